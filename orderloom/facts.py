@@ -15,9 +15,35 @@ def sales(tables: Tables) -> DataFrame:
     return tables["order_lines"].join(tables["sales_orders"], "order_num")
 
 
+def located_sales(tables: Tables) -> DataFrame:
+    """The sales to known customers, each with the customer's `state`.
+
+    The state is joined to the orders and not to their lines, so the lines are shuffled once.
+    """
+    states = tables["customers"].select("customer_num", "state")
+    orders = tables["sales_orders"].join(states, "customer_num")
+    return tables["order_lines"].join(orders, "order_num")
+
+
+def order_values(lines: DataFrame) -> DataFrame:
+    """The `value` of each order number on the lines."""
+    return lines.groupBy("order_num").agg(total(line_value()).alias("value"))
+
+
 def customer_spend(tables: Tables) -> DataFrame:
-    """The `spend` on all lines of each customer number that has any."""
-    return sales(tables).groupBy("customer_num").agg(total(line_value()).alias("spend"))
+    """Per customer number that has any order with lines: their `order_count` and the `spend`."""
+    return (
+        order_values(tables["order_lines"])
+        .join(tables["sales_orders"], "order_num")
+        .groupBy("customer_num")
+        .agg(F.count("*").alias("order_count"), total("value").alias("spend"))
+    )
+
+
+def types_bought(purchases: DataFrame) -> DataFrame:
+    """The number of `distinct_types` per customer number in (customer, type) rows."""
+    distinct_types = F.count_distinct("stock_num").alias("distinct_types")
+    return purchases.groupBy("customer_num").agg(distinct_types)
 
 
 def product_totals(lines: DataFrame) -> DataFrame:
@@ -25,14 +51,3 @@ def product_totals(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*PRODUCT).agg(
         total(line_value()).alias("revenue"), F.sum("quantity").alias("units")
     )
-
-
-def located_sales(tables: Tables) -> DataFrame:
-    """The sales to known customers, each with the customer's `state`.
-
-    The state is joined to the orders and not to their lines, so the lines are shuffled once.
-    """
-    states = tables["customers"].select("customer_num", "state")
-    return tables["order_lines"].join(
-        tables["sales_orders"].join(states, "customer_num"), "order_num"
-    )

@@ -65,12 +65,13 @@ def ingest_catalog(warehouse: Warehouse, feed: DataFrame) -> None:
         violations = warehouse.append("catalog_violations", found)
         accepted, refused = accept_by_group(rows, violations, ["batch_id"])
         makers = materialize(_new_makers(accepted, warehouse["manufacturers"]))
-
-        warehouse.append("products", accepted.select(*PRODUCT, "unit_price"))
-        warehouse.append("manufacturers", makers)
-        reasons = violations.select("seq", "reason")
-        warehouse.append("quarantined_catalog_rows", refused.join(reasons, "seq", "left"))
-        warehouse.append("catalog_batches", _verdicts(rows, violations, makers))
+        explained = refused.join(violations.select("seq", "reason"), "seq", "left")
+        warehouse.together(
+            lambda: warehouse.append("products", accepted.select(*PRODUCT, "unit_price")),
+            lambda: warehouse.append("manufacturers", makers),
+            lambda: warehouse.append("quarantined_catalog_rows", explained),
+            lambda: warehouse.append("catalog_batches", _verdicts(rows, violations, makers)),
+        )
 
 
 def _new_batches(warehouse: Warehouse, feed: DataFrame) -> DataFrame:

@@ -49,10 +49,12 @@ def apply_customer_changes(warehouse: Warehouse, feed: DataFrame) -> None:
         customers, audit = warehouse.stored("customers"), warehouse["customer_audit"]
         changes = materialize(not_logged(check_changes(feed).accepted, audit, ["seq"]))
         known = matching(customers, changes, ["customer_num"])
-        entries = audit_entries(changes, known, highest_id(audit, "audit_id"))
-        warehouse.append("customer_audit", entries)
-        warehouse.upsert("customers", changed_customers(changes, known, audit))
-        quarantine_invalid_changes(warehouse, feed)
+        last_id = highest_id(audit, "audit_id")
+        warehouse.together(
+            lambda: warehouse.append("customer_audit", audit_entries(changes, known, last_id)),
+            lambda: warehouse.upsert("customers", changed_customers(changes, known, audit)),
+            lambda: quarantine_invalid_changes(warehouse, feed),
+        )
 
 
 def audit_entries(changes: DataFrame, customers: DataFrame, last_id: Column | int = 0) -> DataFrame:

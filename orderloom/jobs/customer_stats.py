@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.facts import sales
+from orderloom.facts import sales, types_bought
 from orderloom.functions.rules import in_range
 from orderloom.operators.merge import upsert
 from orderloom.sources.warehouse import Warehouse
@@ -20,13 +20,10 @@ def customer_stats(customers: DataFrame, orders: DataFrame, purchases: DataFrame
     ordered = orders.groupBy("customer_num").agg(
         F.count("*").alias("order_count"), F.max("order_date").alias("last_order_date")
     )
-    bought = purchases.groupBy("customer_num").agg(
-        F.count_distinct("stock_num").alias("distinct_types")
-    )
     return (
         customers.select("customer_num")
         .join(ordered, "customer_num", "left")
-        .join(bought, "customer_num", "left")
+        .join(types_bought(purchases), "customer_num", "left")
         .fillna(0, ["order_count", "distinct_types"])
     )
 

@@ -62,9 +62,12 @@ def admit_lines(
         accepted, refused = accept_by_group(
             lines.withColumns(order_key), violations.withColumns(order_key), unit
         )
-        warehouse.append("quarantined_lines", _with_outcomes(refused, violations))
-        warehouse.append("line_batches", _verdicts(lines, violations))
-        return warehouse.append("admitted_lines", accepted, also_to="order_lines")
+        admitted, *_ = warehouse.together(
+            lambda: warehouse.append("admitted_lines", accepted, also_to="order_lines"),
+            lambda: warehouse.append("quarantined_lines", _with_outcomes(refused, violations)),
+            lambda: warehouse.append("line_batches", _verdicts(lines, violations)),
+        )
+    return admitted
 
 
 def line_outcomes(tables: Tables) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from orderloom.operators.windows import assign_ids
 from orderloom.sources.schemas import BASE_TABLES
 from orderloom.sources.tables import clean_codes
@@ -13,10 +15,8 @@ def load_base_tables(warehouse: Warehouse) -> None:
 
     All schemas are checked before anything is written. Loading again replaces the tables.
     """
-    offered = {name: warehouse.verified(name) for name in BASE_TABLES}
-    with warehouse.atomic():
-        for name, rows in offered.items():
-            warehouse.replace(name, clean_codes(rows))
+    cleaned = {name: clean_codes(warehouse.verified(name)) for name in BASE_TABLES}
+    warehouse.together(*(partial(warehouse.replace, name, rows) for name, rows in cleaned.items()))
 
 
 def number_order_lines(warehouse: Warehouse, last_id: int = 0) -> None:

@@ -61,8 +61,11 @@ def capture_price_changes(warehouse: Warehouse, feed: DataFrame) -> None:
         pairs = materialize(not_logged(images, logged, IMAGE_PAIR).groupBy(*IMAGE_PAIR).agg(*halves))
 
         entries = new_entries(pairs.where(price_changed()), warehouse["price_history"], IMAGE_PAIR)
-        warehouse.append("statement_price_changes", entries, also_to="price_history")
-        warehouse.replace("unpaired_images", pairs.where(F.col("has_before") != F.col("has_after")))
+        unpaired = pairs.where(F.col("has_before") != F.col("has_after"))
+        warehouse.together(
+            lambda: warehouse.append("statement_price_changes", entries, also_to="price_history"),
+            lambda: warehouse.replace("unpaired_images", unpaired),
+        )
 
 
 def _as_half_pairs(images: DataFrame) -> DataFrame:

@@ -42,11 +42,15 @@ def replay_product_updates(warehouse: Warehouse, feed: DataFrame) -> None:
     `latest_product_images` remembers what each product has seen, so an image that comes late or
     again cannot undo a newer change.
     """
+    warehouse.together(
+        lambda: _update_products(warehouse, feed), lambda: capture_price_changes(warehouse, feed)
+    )
+
+
+def _update_products(warehouse: Warehouse, feed: DataFrame) -> None:
     rank = F.struct(*_IMAGE_ORDER)
-    with warehouse.atomic():
-        seen = warehouse["latest_product_images"].select(*PRODUCT, rank.alias("seen"))
-        offered = latest_images(feed).join(seen, PRODUCT, "left")
-        newer = offered.where(F.col("seen").isNull() | (rank > F.col("seen")))
-        applied = warehouse.upsert("latest_product_images", newer)
-        warehouse.replace("products", apply_images(warehouse["products"], applied))
-        capture_price_changes(warehouse, feed)
+    seen = warehouse["latest_product_images"].select(*PRODUCT, rank.alias("seen"))
+    offered = latest_images(feed).join(seen, PRODUCT, "left")
+    newer = offered.where(F.col("seen").isNull() | (rank > F.col("seen")))
+    applied = warehouse.upsert("latest_product_images", newer)
+    warehouse.replace("products", apply_images(warehouse["products"], applied))

@@ -18,7 +18,7 @@ from orderloom.functions.rules import first_label, in_range
 from orderloom.jobs.price_history import new_entries, price_changed
 from orderloom.operators.admission import Admission, accept_by_group
 from orderloom.operators.joins import lookup
-from orderloom.operators.merge import upsert
+from orderloom.operators.merge import replace_where, upsert
 from orderloom.sources.schemas import PRODUCT
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Tables
@@ -62,11 +62,14 @@ def reprice_products(
     under the same `run_id` does nothing.
     """
 
-    def append_lists() -> None:
-        accepted = _reprice_range(warehouse, rate, first_maker, last_maker, publish=False)
+    def append_lists(accepted: DataFrame) -> None:
         warehouse.route(at_new_prices(accepted), "tier", PRICE_LISTS)
 
-    warehouse.once(f"{run_id}/reprice/{first_maker}-{last_maker}", append_lists)
+    makers = in_range("manu_code", first_maker, last_maker)
+    warehouse.once(
+        f"{run_id}/reprice/{first_maker}-{last_maker}",
+        lambda: _reprice(warehouse, rate, makers, append_lists),
+    )
 
 
 def merge_price_lists(
@@ -79,13 +82,15 @@ def merge_price_lists(
 
     Nothing is deleted, so a product that changes tier stands in both. A rerun changes nothing.
     """
-    with warehouse.atomic():
-        accepted = _reprice_range(warehouse, rate, first_maker, last_maker, publish=False)
+
+    def merge_lists(accepted: DataFrame) -> None:
         for tier, name in PRICE_LISTS.items():
             listed = warehouse[name]
             fresh = at_new_prices(accepted).where(F.col("tier") == tier).select(*listed.columns)
             warehouse.replace(name, upsert(listed, fresh, PRODUCT))
 
+    _reprice(warehouse, rate, in_range("manu_code", first_maker, last_maker), merge_lists)
+
 
 def publish_prices(
     warehouse: Warehouse,
@@ -101,14 +106,17 @@ def publish_prices(
     Running the same range again under the same `run_id` does nothing, so no price rises twice.
     """
 
-    def raise_prices() -> None:
-        accepted = _reprice_range(warehouse, rate, first_maker, last_maker, publish=True)
+    def log_changes(accepted: DataFrame) -> None:
         prices = accepted.select(*PRODUCT, F.col("unit_price").alias("old_price"), "new_price")
         changes = materialize(prices.where(price_changed()))
         entries = new_entries(changes, warehouse["price_history"], at=at, user=user)
         warehouse.append("price_history", entries)
 
-    warehouse.once(f"{run_id}/publish_prices/{first_maker}-{last_maker}", raise_prices)
+    makers = in_range("manu_code", first_maker, last_maker)
+    warehouse.once(
+        f"{run_id}/publish_prices/{first_maker}-{last_maker}",
+        lambda: _reprice(warehouse, rate, makers, log_changes, into_catalog=True),
+    )
 
 
 def price_lists(warehouse: Warehouse) -> DataFrame:
@@ -150,21 +158,26 @@ def _tier_rate(rate: Decimal) -> Column:
     return F.when(F.col("tier") == "high", rate * HIGH_VOLUME_SHARE_OF_RATE).otherwise(rate)
 
 
-def _reprice_range(
-    warehouse: Warehouse, rate: Decimal, first: str | None, last: str | None, publish: bool
-) -> DataFrame:
-    """Mark the accepted makers' products, report the refused makers', and return the accepted."""
-    selected = in_range("manu_code", first, last)
-    products = warehouse["products"]
-    tiered = assign_tiers(products.where(selected), warehouse["order_lines"])
-    accepted, refused = propose_prices(tiered, rate)
-
-    repriced = at_new_prices(accepted) if publish else accepted
-    judged = repriced.withColumn("status", F.lit(REPRICED)).unionByName(refused)
-    untouched = products.where(~selected)
-    warehouse.replace("products", judged.select(*products.columns).unionByName(untouched))
-
-    other_rejects = warehouse["reprice_rejects"].where(~selected)
-    rejects = refused.withColumn("attempted_price", F.col("new_price").try_cast(LINE_PRICE))
-    warehouse.replace("reprice_rejects", other_rejects.union(rejects.select(other_rejects.columns)))
-    return accepted
+def _reprice(
+    warehouse: Warehouse,
+    rate: Decimal,
+    makers: Column,
+    store_prices: Callable[[DataFrame], None],
+    into_catalog: bool = False,
+) -> None:
+    """Mark the accepted makers' products, hand them to `store_prices`, and report the others."""
+    with warehouse.atomic():
+        products = warehouse["products"]
+        tiered = assign_tiers(products.where(makers), warehouse["order_lines"])
+        accepted, refused = propose_prices(tiered, rate)
+
+        repriced = at_new_prices(accepted) if into_catalog else accepted
+        judged = repriced.withColumn("status", F.lit(REPRICED)).unionByName(refused)
+        rejects = refused.withColumn("attempted_price", F.col("new_price").try_cast(LINE_PRICE))
+        warehouse.together(
+            lambda: store_prices(accepted),
+            lambda: warehouse.replace("products", replace_where(products, makers, judged)),
+            lambda: warehouse.replace(
+                "reprice_rejects", replace_where(warehouse["reprice_rejects"], makers, rejects)
+            ),
+        )

@@ -120,6 +120,9 @@ def _migrate(
             warehouse.replace(name, members.join(numbers, "customer_num", "left_anti"))
 
     segmented = assign_segments(customers, customer_spend(warehouse), home_state, spend_above)
-    warehouse.route(segmented, "segment", SEGMENT_TABLES)
     flagged = flag_matching(warehouse.stored("customers"), numbers, ["customer_num"], "migrated")
-    warehouse.replace("customers", update_where(flagged, F.col("migrated"), status=F.lit(PROCESSED)))
+    marked = update_where(flagged, F.col("migrated"), status=F.lit(PROCESSED))
+    warehouse.together(
+        lambda: warehouse.route(segmented, "segment", SEGMENT_TABLES),
+        lambda: warehouse.replace("customers", marked),
+    )

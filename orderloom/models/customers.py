@@ -8,8 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.facts import sales
-from orderloom.functions.money import AMOUNT, line_value, total
+from orderloom.facts import customer_spend, sales, types_bought
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Tables
 
@@ -20,14 +19,10 @@ def cluster_customers(tables: Tables, clusters: int = 5, seed: int = 0) -> DataF
     The figures enter as logarithms, or the few largest customers would get a cluster each.
     """
     figures = materialize(
-        sales(tables)
-        .groupBy("customer_num")
-        .agg(
-            F.count_distinct("order_num").alias("order_count"),
-            F.count_distinct("stock_num").alias("distinct_types"),
-            F.zeroifnull(total(line_value())).cast(AMOUNT).alias("spend"),
-        )
-        .join(tables["customers"].select("customer_num"), "customer_num")
+        customer_spend(tables)
+        .join(types_bought(sales(tables)), "customer_num")
+        .join(tables["customers"], "customer_num")
+        .select("customer_num", "order_count", "distinct_types", F.zeroifnull("spend").alias("spend"))
     )
     if figures.isEmpty():
         return figures.withColumn("cluster_num", F.lit(0))

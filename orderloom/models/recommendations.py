@@ -62,20 +62,17 @@ def recommend_product_types(
 
 def association_rules(lines: DataFrame) -> DataFrame:
     """How often (`confidence`) the line beside one of type `stock_num` is of type `companion`."""
-    slots = lines.groupBy("order_num", F.col("item_num").cast("bigint").alias("slot")).agg(
-        F.min("stock_num").alias("stock_num")
-    )
-    following = slots.select(
-        "order_num", (F.col("slot") - 1).alias("slot"), F.col("stock_num").alias("companion")
-    )
-    both_ways = F.array(
-        F.struct("stock_num", "companion"),
-        F.struct(F.col("companion").alias("stock_num"), F.col("stock_num").alias("companion")),
-    )
+    # Each line reports to the gap after it and the gap before it, which pairs them without a join.
+    position, own, no_type = F.col("item_num").cast("bigint"), F.col("stock_num"), F.lit(None)
+    sides = F.stack(F.lit(2), position, own, no_type, position - 1, no_type, own)
+    left, right = F.col("left"), F.col("right")
     pairs = materialize(
-        slots.join(following, ["order_num", "slot"])
-        .where(F.col("stock_num") != F.col("companion"))
-        .select(F.inline(both_ways))
+        lines.dropna(subset="item_num")
+        .select("order_num", sides.alias("gap", "left", "right"))
+        .groupBy("order_num", "gap")
+        .agg(F.min(left).alias("left"), F.min(right).alias("right"))
+        .where(left != right)
+        .select(F.stack(F.lit(2), left, right, right, left).alias("stock_num", "companion"))
         .groupBy("stock_num", "companion")
         .agg(F.count("*").alias("together"))
     )

@@ -126,7 +126,8 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         .where(F.col("position") % SAMPLES_PER_SLICE == 0)
         .agg(F.sort_array(F.collect_list("place")).alias("places"))
     )
-    as_json, cut_count = cuts.select(F.to_json("places"), F.size("places")).first()
+    as_text = F.to_json("places", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+    as_json, cut_count = cuts.select(as_text, F.size("places")).first()
     return F.from_json(F.lit(as_json), cuts.schema["places"].dataType), cut_count
 
 

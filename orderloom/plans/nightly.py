@@ -26,13 +26,15 @@ from orderloom.reports.demand import monthly_demand_top_state
 from orderloom.reports.makers import extreme_maker_sales
 from orderloom.reports.products import ranked_products
 from orderloom.reports.ranges import full_range_buyers
+from orderloom.sources.schemas import FEEDS
+from orderloom.sources.scratch import scratch_block
 from orderloom.sources.tables import Tables
 from orderloom.sources.warehouse import Warehouse
 
 # The mark that holds the warehouse version at which the latest close finished.
 _LAST_CLOSE = "last_close"
 
-# The tables that the summary of a close accounts for, by the step that changes them.
+# The tables that the summary of a close accounts for, by the job that changes them.
 CLOSE_OUTPUTS = {
     "catalog_feed": ("products", "manufacturers", "catalog_batches", "quarantined_catalog_rows"),
     "product_feed": ("price_history", "statement_price_changes", "unpaired_images"),
@@ -78,18 +80,17 @@ def nightly_close(
 ) -> None:
     """Apply the four feeds, run the maintenance jobs, and store the six reports and a summary.
 
-    New products come before updates to products, and all feeds before whatever is derived from
-    them. Readers that go through `last_close` see none of it until the last step has finished.
+    The feeds come first, then what is derived from them. Jobs within a step change different
+    tables and run side by side. Readers that go through `last_close` see none of it until the
+    last step has finished.
     """
-    feed = feeds.verified
     steps = {
-        "catalog_feed": lambda: ingest_catalog(warehouse, feed("catalog_inserts")),
-        "product_feed": lambda: replay_product_updates(warehouse, feed("product_updates")),
-        "customer_feed": lambda: apply_customer_changes(warehouse, feed("customer_changes")),
-        "line_feed": lambda: admit_lines(warehouse, feed("incoming_lines")),
-        "customer_stats": lambda: refresh_customer_stats(warehouse),
-        "segments": lambda: segment_customers(warehouse, checked=()),
-        "price_lists": lambda: merge_price_lists(warehouse, rate),
+        "feeds": lambda: _apply_feeds(warehouse, feeds),
+        "maintenance": lambda: warehouse.together(
+            lambda: refresh_customer_stats(warehouse),
+            lambda: segment_customers(warehouse, checked=()),
+            lambda: merge_price_lists(warehouse, rate),
+        ),
         "reports": lambda: _store_reports(warehouse),
         "summary": lambda: _seal(warehouse),
     }
@@ -106,27 +107,47 @@ def last_close(warehouse: Warehouse) -> Warehouse:
 
 def _run_steps(warehouse: Warehouse, run: str, steps: Mapping[str, Callable[[], object]]) -> None:
     for name, work in steps.items():
-        warehouse.once(f"{run}/{name}", work)
+        with scratch_block(warehouse.spark):
+            warehouse.once(f"{run}/{name}", work)
+
+
+def _apply_feeds(warehouse: Warehouse, feeds: Tables) -> None:
+    offered = {name: feeds.verified(name) for name in FEEDS}
+
+    def add_then_update_products() -> None:
+        ingest_catalog(warehouse, offered["catalog_inserts"])
+        replay_product_updates(warehouse, offered["product_updates"])
+
+    warehouse.together(
+        add_then_update_products,
+        lambda: apply_customer_changes(warehouse, offered["customer_changes"]),
+        lambda: admit_lines(warehouse, offered["incoming_lines"]),
+    )
 
 
 def _store_reports(warehouse: Warehouse) -> None:
-    ranking = warehouse.replace("product_ranking", ranked_products(warehouse))
-    warehouse.replace("monthly_demand_top_state", monthly_demand_top_state(warehouse, ranking))
-    warehouse.replace("above_average_customers", above_average_customers(warehouse))
-    warehouse.replace("full_range_buyers", full_range_buyers(warehouse))
-    warehouse.replace("extreme_maker_sales", extreme_maker_sales(warehouse))
-    warehouse.replace("product_catalog", product_catalog(warehouse))
+    def store_ranking_and_demand() -> None:
+        ranking = warehouse.replace("product_ranking", ranked_products(warehouse))
+        warehouse.replace("monthly_demand_top_state", monthly_demand_top_state(warehouse, ranking))
+
+    warehouse.together(
+        store_ranking_and_demand,
+        lambda: warehouse.replace("above_average_customers", above_average_customers(warehouse)),
+        lambda: warehouse.replace("full_range_buyers", full_range_buyers(warehouse)),
+        lambda: warehouse.replace("extreme_maker_sales", extreme_maker_sales(warehouse)),
+        lambda: warehouse.replace("product_catalog", product_catalog(warehouse)),
+    )
 
 
 def _seal(warehouse: Warehouse) -> None:
     """Store the row counts as `close_summary`, and point readers to the version that holds it."""
     counts = [
         warehouse.stored(table).agg(
-            F.lit(step).alias("step"),
+            F.lit(job).alias("job"),
             F.lit(table).alias("table_name"),
             F.count("*").alias("row_count"),
         )
-        for step, tables in CLOSE_OUTPUTS.items()
+        for job, tables in CLOSE_OUTPUTS.items()
         for table in tables
     ]
     warehouse.replace("close_summary", reduce(DataFrame.union, counts).coalesce(1))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import AMOUNT, line_value
+from orderloom.facts import order_values
+from orderloom.functions.money import AMOUNT
 from orderloom.functions.text import digits_only, fold_text
 from orderloom.operators.components import connected_components
 from orderloom.operators.joins import lookup
@@ -24,12 +25,12 @@ def above_average_customers(
     orders = tables["sales_orders"]
     area = tables["customers"].where(F.col("zipcode").startswith(zip_prefix))
     area_orders = orders.join(area, "customer_num", "left_semi")
-    order_values = tables["order_lines"].groupBy("order_num").agg(F.sum(line_value()).alias("value"))
 
     # All orders from outside the area end up in one row without a customer. That way a single
     # pass over the lines gives both the customers' figures and the overall ones.
     spend = materialize(
-        order_values.join(area_orders, "order_num", "left")
+        order_values(tables["order_lines"])
+        .join(area_orders, "order_num", "left")
         .groupBy("customer_num")
         .agg(F.sum("value").alias("spend"), F.count("order_num").alias("order_count"))
     )

@@ -1,23 +1,30 @@
-"""The Spark settings that the library's plans are written for."""
+"""The Spark settings that the library's plans are written for, and running actions side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Joins that must keep every order line count on adaptive execution to split a hot key over many
-# tasks, also where the split costs one more shuffle further on.
-SKEW_SETTINGS = {
+# None of these changes a result.
+PLAN_SETTINGS = {
+    # Joins that must keep every order line count on adaptive execution to split a hot key over
+    # many tasks, also where the split costs one more shuffle further on.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    # A task can then hold a sketch per maker and year, where it would otherwise sort its lines.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
 # Chosen only for sessions that the library starts itself.
 OWN_SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -34,8 +41,20 @@ def build_session(
     return builder.config(map={**OWN_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def enable_skew_handling(spark: SparkSession) -> None:
-    """Fill in `SKEW_SETTINGS`, leaving alone every value that the session already sets."""
-    for key, value in SKEW_SETTINGS.items():
+def apply_plan_settings(spark: SparkSession) -> None:
+    """Fill in `PLAN_SETTINGS`, leaving alone every value that the session already sets."""
+    for key, value in PLAN_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at once, and return their results in order.
+
+    One action's tasks then fill the executors that another leaves idle. If any fails, its error
+    is raised once all have ended.
+    """
+    in_this_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(copy_context().run, in_this_job_group(work)) for work in actions]
+    return [action.result() for action in running]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import clean_code
-from orderloom.session import enable_skew_handling
+from orderloom.session import apply_plan_settings
 from orderloom.sources import files
 from orderloom.sources.schemas import CODE_COLUMNS, KEPT_TABLES, SCHEMAS, ddl
 
@@ -54,7 +54,7 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        enable_skew_handling(spark)
+        apply_plan_settings(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.constraints import enforce_allowed
 from orderloom.operators.merge import conform, pick_per_key, upsert
+from orderloom.session import concurrently
 from orderloom.sources import files
 from orderloom.sources.schemas import SCHEMAS
 from orderloom.sources.scratch import scratch_path
@@ -53,6 +54,8 @@ class Warehouse(Tables):
             "marks": {},
         }
         super().__init__(spark, self._manifest["source"])
+        if source is not None and files.absolute(spark, str(source)) != self.folder:
+            raise ValueError(f"{self.root} started from {self.folder}, not from {source}")
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Warehouse:
@@ -93,6 +96,11 @@ class Warehouse(Tables):
         finally:
             self._manifest, self._changing = published, False
 
+    def together(self, *changes: Callable[[], object]) -> list:
+        """Make changes to different tables side by side, and publish them at once."""
+        with self.atomic():
+            return concurrently(self.spark, *changes)
+
     def once(self, step: str, work: Callable[[], object], position: int = 0) -> bool:
         """Do `work` unless `step` has already reached `position`, and say whether it was done.
 
