@@ -61,6 +61,11 @@ def buyers_by_period(sketches: DataFrame) -> DataFrame:
     return yearly.unionByName(buyers_between(sketches).withColumn("period", F.lit("all")))
 
 
+def approx_distinct_buyers(tables: Tables) -> DataFrame:
+    """Each maker's estimated distinct buyers per year and overall, without keeping the sketches."""
+    return buyers_by_period(materialize(buyer_sketches(tables)))
+
+
 def approx_shared_buyers(tables: Tables) -> DataFrame:
     """The estimated number of common customers for each two known makers that have any buyer.
 

@@ -42,7 +42,8 @@ def catalog_violations(rows: DataFrame, products: DataFrame) -> DataFrame:
         }
     )
     judged = lookup(rows.join(claims, ["batch_id", *PRODUCT], "left"), added, PRODUCT)
-    return judged.select("seq", "batch_id", *PRODUCT, reason.alias("reason")).dropna(subset="reason")
+    offending = judged.withColumn("reason", reason).dropna(subset="reason")
+    return offending.select("seq", "batch_id", *PRODUCT, "reason")
 
 
 def check_catalog_feed(warehouse: Warehouse, feed: DataFrame) -> None:
@@ -90,7 +91,8 @@ def _verdicts(rows: DataFrame, violations: DataFrame, new_makers: DataFrame) ->
     batches = rows.groupBy("batch_id").agg(F.count("*").alias("row_count"))
     created = new_makers.groupBy("batch_id").agg(F.count("*").alias("new_makers"))
     return (
-        flag_matching(batches.join(created, "batch_id", "left"), violations, ["batch_id"], "refused")
+        flag_matching(batches, violations, ["batch_id"], "refused")
+        .join(created, "batch_id", "left")
         .withColumn("accepted", ~F.col("refused"))
         .fillna({"new_makers": 0})
     )

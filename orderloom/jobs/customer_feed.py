@@ -30,7 +30,7 @@ CHANGED_COLUMNS = ("lname", "fname", "company")
 
 
 def check_changes(feed: DataFrame) -> Admission:
-    """Split the distinct changes into valid ones and those without a key or with too wide a text."""
+    """Accept the distinct changes, except those without a key or with too wide a text."""
     too_wide = width_rules(SCHEMAS["customer_changes"].widths)
     return accept_by_row(feed.distinct(), {"null_key": F.col("customer_num").isNull(), **too_wide})
 

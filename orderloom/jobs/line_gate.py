@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.money import line_value, total
 from orderloom.functions.rules import first_label
 from orderloom.functions.text import key_text, sentence
 from orderloom.operators.admission import accept_by_group
@@ -16,8 +17,14 @@ from orderloom.sources.warehouse import Warehouse
 
 
 def with_customers(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add to a table or stream of lines their order's `customer_num`, and `known_order`."""
-    owners = orders.select("order_num", "customer_num", F.lit(True).alias("known_order"))
+    """Add to lines their order's `customer_num`, and whether it is a `known_order`.
+
+    Orders here, and permissions below, are first cut down to those that the lines name. A few
+    lines thus only scan these large tables, where an outer join would shuffle them.
+    """
+    owners = matching(orders, lines, ["order_num"]).select(
+        "order_num", "customer_num", F.lit(True).alias("known_order")
+    )
     return lookup(lines, owners, ["order_num"]).fillna({"known_order": False})
 
 
@@ -30,13 +37,16 @@ def with_reasons(owned: DataFrame, permissions: DataFrame) -> DataFrame:
             "not_permitted": ~F.col("permitted"),
         }
     )
-    return flag_matching(owned, permissions, PERMISSION, "permitted").withColumn("reason", reason)
+    granted = matching(permissions, owned, PERMISSION)
+    return flag_matching(owned, granted, PERMISSION, "permitted").withColumn("reason", reason)
 
 
-def check_line_feed(warehouse: Warehouse, feed: DataFrame) -> None:
+def check_line_feed(
+    warehouse: Warehouse, feed: DataFrame, unknown_orders_pass: bool = False
+) -> None:
     """Store as `line_feed_check` the lines that the gate would object to, admitting none."""
     with warehouse.atomic():
-        violations = _violations(_new_lines(warehouse, feed), warehouse)
+        violations = _violations(_new_lines(warehouse, feed), warehouse, unknown_orders_pass)
         warehouse.replace("line_feed_check", violations)
 
 
@@ -57,8 +67,8 @@ def admit_lines(
     order_key = {"order_key": key_text("order_num")}
     with warehouse.atomic():
         lines = _new_lines(warehouse, feed)
-        judged = lines.where("known_order") if unknown_orders_pass else lines
-        violations = warehouse.append("line_violations", _violations(judged, warehouse))
+        found = _violations(lines, warehouse, unknown_orders_pass)
+        violations = warehouse.append("line_violations", found)
         accepted, refused = accept_by_group(
             lines.withColumns(order_key), violations.withColumns(order_key), unit
         )
@@ -83,23 +93,32 @@ def batch_verdicts(tables: Tables) -> DataFrame:
     return tables["line_batches"].join(stored, "batch_id", "left").fillna({"stored_lines": 0})
 
 
-def _new_lines(tables: Tables, feed: DataFrame) -> DataFrame:
-    """The lines of the batches not yet judged, with their customers.
+def refused_batch_customers(tables: Tables) -> DataFrame:
+    """For each refused batch, which customers caused that and which were only held up by it."""
+    return (
+        tables["quarantined_lines"]
+        .groupBy("batch_id", "customer_num")
+        .agg(
+            F.count_if(F.col("outcome") == "offending").alias("offending_lines"),
+            F.count_if(F.col("outcome") == "held").alias("held_lines"),
+            total(line_value()).alias("refused_value"),
+        )
+    )
 
-    Orders here, and permissions below, are first cut down to those that the lines name. A small
-    feed thus only scans these large tables, where an outer join would shuffle them.
-    """
+
+def _new_lines(tables: Tables, feed: DataFrame) -> DataFrame:
+    """The lines of the batches not yet judged, with their customers."""
     lines = not_logged(clean_codes(feed), tables["line_batches"], ["batch_id"])
-    orders = matching(tables["sales_orders"], feed, ["order_num"])
-    return materialize(with_customers(lines, orders))
+    return materialize(with_customers(lines, tables["sales_orders"]))
 
 
-def _violations(lines: DataFrame, tables: Tables) -> DataFrame:
-    permissions = matching(tables["purchase_permissions"], lines, PERMISSION)
+def _violations(lines: DataFrame, tables: Tables, unknown_orders_pass: bool) -> DataFrame:
+    if unknown_orders_pass:
+        lines = lines.where("known_order")
     message = sentence(
         "Customer ", F.col("customer_num"), " may not buy product ", key_text(*PRODUCT)
     )
-    offending = with_reasons(lines, permissions).dropna(subset="reason")
+    offending = with_reasons(lines, tables["purchase_permissions"]).dropna(subset="reason")
     return offending.withColumn("message", message).select(*SCHEMAS["line_violations"].columns)
 
 

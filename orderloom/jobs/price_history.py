@@ -58,7 +58,8 @@ def capture_price_changes(warehouse: Warehouse, feed: DataFrame) -> None:
         logged = warehouse["statement_price_changes"]
         images = _as_half_pairs(clean_codes(feed)).unionByName(warehouse["unpaired_images"])
         halves = [F.max(name).alias(name) for name in images.columns if name not in IMAGE_PAIR]
-        pairs = materialize(not_logged(images, logged, IMAGE_PAIR).groupBy(*IMAGE_PAIR).agg(*halves))
+        unlogged = not_logged(images, logged, IMAGE_PAIR)
+        pairs = materialize(unlogged.groupBy(*IMAGE_PAIR).agg(*halves))
 
         entries = new_entries(pairs.where(price_changed()), warehouse["price_history"], IMAGE_PAIR)
         unpaired = pairs.where(F.col("has_before") != F.col("has_after"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.jobs.price_history import capture_price_changes
-from orderloom.operators.merge import pick_per_key, update_where
+from orderloom.operators.merge import conform, pick_per_key, upsert
 from orderloom.sources.schemas import PRODUCT
 from orderloom.sources.tables import clean_codes
 from orderloom.sources.warehouse import Warehouse
@@ -20,20 +20,15 @@ def latest_images(feed: DataFrame) -> DataFrame:
 
     If that is an old image, the product was renumbered and is no longer `listed` under this key.
     """
-    images = clean_codes(feed).select(
-        *PRODUCT, "unit_price", "unit_code", "statement_id", (F.col("side") == "after").alias("listed")
-    )
+    listed = (F.col("side") == "after").alias("listed")
+    images = clean_codes(feed).select(*PRODUCT, "unit_price", "unit_code", "statement_id", listed)
     return pick_per_key(images, PRODUCT, _IMAGE_ORDER, last=True)
 
 
 def apply_images(products: DataFrame, images: DataFrame) -> DataFrame:
-    """The products after their latest images. An image sets price and unit, but no status."""
-    new_values = images.select(*PRODUCT, "listed", F.struct("unit_price", "unit_code").alias("new"))
-    merged = products.join(new_values, PRODUCT, "full").where(~F.col("listed").eqNullSafe(False))
-    updated = update_where(
-        merged, F.col("listed"), unit_price=F.col("new.unit_price"), unit_code=F.col("new.unit_code")
-    )
-    return updated.select(*products.columns)
+    """The products with their latest images in their place, less those no longer listed."""
+    untouched = products.join(images, PRODUCT, "left_anti")
+    return untouched.unionByName(conform(images.where("listed"), dict(products.dtypes)))
 
 
 def replay_product_updates(warehouse: Warehouse, feed: DataFrame) -> None:
@@ -48,9 +43,15 @@ def replay_product_updates(warehouse: Warehouse, feed: DataFrame) -> None:
 
 
 def _update_products(warehouse: Warehouse, feed: DataFrame) -> None:
+    products, seen = warehouse["products"], warehouse["latest_product_images"]
     rank = F.struct(*_IMAGE_ORDER)
-    seen = warehouse["latest_product_images"].select(*PRODUCT, rank.alias("seen"))
-    offered = latest_images(feed).join(seen, PRODUCT, "left")
-    newer = offered.where(F.col("seen").isNull() | (rank > F.col("seen")))
-    applied = warehouse.upsert("latest_product_images", newer)
-    warehouse.replace("products", apply_images(warehouse["products"], applied))
+    newer = (
+        latest_images(feed)
+        .join(seen.select(*PRODUCT, rank.alias("seen_rank")), PRODUCT, "left")
+        .where(F.col("seen_rank").isNull() | (rank > F.col("seen_rank")))
+    )
+    # Images carry no status. A removed product's is kept, as its new image may only be late.
+    removed = seen.where(~F.col("listed")).select(*PRODUCT, "status")
+    statuses = upsert(removed, products.select(*PRODUCT, "status"), PRODUCT)
+    applied = warehouse.upsert("latest_product_images", newer.join(statuses, PRODUCT, "left"))
+    warehouse.replace("products", apply_images(products, applied))

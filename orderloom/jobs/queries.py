@@ -56,12 +56,22 @@ def refresh_customer_stats(
 
 def segment_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Migrate all customers, and return the segment tables. A refusal is logged and adds none."""
-    warehouse = Warehouse.over(spark, data_dir, out_dir)
+    return segments.segmented_customers(_migrated(Warehouse.over(spark, data_dir, out_dir)))
+
+
+def mark_customers_processed(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Migrate all customers, and return the next `customers`. A refusal leaves them unmarked."""
+    return _migrated(Warehouse.over(spark, data_dir, out_dir)).stored("customers")
+
+
+def _migrated(warehouse: Warehouse) -> Warehouse:
     try:
         segments.segment_customers(warehouse)
     except Refused as refusal:
         _log.error("No customer was migrated. %s", refusal)
-    return segments.segmented_customers(warehouse)
+    return warehouse
 
 
 def apply_customer_changes(
@@ -232,6 +242,25 @@ def permission_violations(
     return warehouse["line_feed_check"]
 
 
+def permission_violations_known_orders(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Check the incoming lines, letting unknown orders pass, and return those not permitted."""
+    warehouse = Warehouse.over(spark, data_dir, out_dir)
+    lines = warehouse.verified("incoming_lines")
+    line_gate.check_line_feed(warehouse, lines, unknown_orders_pass=True)
+    return warehouse["line_feed_check"]
+
+
+def refused_batch_customers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Gate the incoming lines, and return each customer's part in each refused batch."""
+    warehouse = Warehouse.over(spark, data_dir, out_dir)
+    line_gate.admit_lines(warehouse, warehouse.verified("incoming_lines"))
+    return line_gate.refused_batch_customers(warehouse)
+
+
 def number_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the order lines with ids from 1, and return them."""
     warehouse = Warehouse.over(spark, data_dir, out_dir)

@@ -84,7 +84,8 @@ def segment_customers_by_range(
     range_start = F.col("customer_num") - F.pmod("customer_num", F.lit(range_size))
     with warehouse.atomic():
         customers = warehouse["customers"]
-        violations = warehouse.replace("segment_violations", customer_violations(customers, checked))
+        found = customer_violations(customers, checked)
+        violations = warehouse.replace("segment_violations", found)
         ranges = accept_by_group(
             customers.withColumn("range_start", range_start),
             violations.withColumn("range_start", range_start),

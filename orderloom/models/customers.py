@@ -22,7 +22,8 @@ def cluster_customers(tables: Tables, clusters: int = 5, seed: int = 0) -> DataF
         customer_spend(tables)
         .join(types_bought(sales(tables)), "customer_num")
         .join(tables["customers"], "customer_num")
-        .select("customer_num", "order_count", "distinct_types", F.zeroifnull("spend").alias("spend"))
+        .withColumn("spend", F.zeroifnull("spend"))
+        .select("customer_num", "order_count", "distinct_types", "spend")
     )
     if figures.isEmpty():
         return figures.withColumn("cluster_num", F.lit(0))

@@ -26,7 +26,8 @@ def forecast_maker_demand(tables: Tables) -> DataFrame:
     monthly = materialize(
         sales(tables)
         .dropna(subset=["manu_code", "order_date"])
-        .groupBy("manu_code", F.year("order_date").alias("year"), F.month("order_date").alias("month"))
+        .withColumns({"year": F.year("order_date"), "month": F.month("order_date")})
+        .groupBy("manu_code", "year", "month")
         .agg(F.zeroifnull(F.sum("quantity")).alias("units"))
     )
     held_out = F.lit(monthly.agg(F.max("year")).first()[0]).cast("int")

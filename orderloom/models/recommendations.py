@@ -30,7 +30,7 @@ def recommend_product_types(
 ) -> DataFrame:
     """For each customer who bought anything, the best types that others bought and they did not.
 
-    With `before`, only orders dated before that day are used, and later ones can judge the result.
+    With `before`, only orders dated before that day are used, so later ones can test the result.
     """
     orders = tables["sales_orders"].dropna(subset="order_date")
     if before is not None:

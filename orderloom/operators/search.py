@@ -20,4 +20,6 @@ def count_at_most(
         step = 1 << bit
         reached = F.get(ascending, found + (step - 1)) <= value
         rows = rows.withColumn(name, found + F.when(reached, step).otherwise(0))
-    return rows
+    # Spark would push a later filter through all the steps, doubling its size with each one. It
+    # does not push a filter through the generator that made the column.
+    return rows.withColumn(name, F.explode(F.array(found)))

@@ -80,26 +80,27 @@ def over_slices(
     `order` should tell a group's rows apart, as ties share a slice. The rows are read up to four
     times, so pass a stored or materialized table.
     """
-    place = F.struct(*keys, *order)
-    cuts, cut_count = _choose_cuts(rows, keys, order)
-    if cut_count == 0:
+    cuts = _choose_cuts(rows, keys, order)
+    if cuts is None:
         window = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns(
             {name: function.result(F.lit(None), window) for name, function in functions.items()}
         )
 
-    placed = rows.withColumn("_place", place)
-    sliced = count_at_most(placed, "_slice", cuts, F.col("_place"), cut_count).drop("_place")
+    place, group_slice = F.struct(*keys, *order), F.struct(*keys, "_slice")
     summaries = (
-        sliced.where(_group_is_cut(cuts, keys))
+        cuts.label(rows.where(_group_hash(keys).isin(cuts.group_hashes)), place)
         .groupBy(*keys, "_slice")
         .agg(*(function.summary(place).alias(name) for name, function in functions.items()))
     )
     slices = Window.partitionBy(*keys).orderBy("_slice")
-    group_slice = F.struct(*keys, "_slice")
     carried = [functions[name].carry(F.col(name), slices).alias(name) for name in functions]
     carries = summaries.select(group_slice.alias("_for"), F.struct(*carried).alias("_carry"))
 
+    sliced = cuts.label(rows, place)
+    if not keys:
+        # Dealing the slices out in turn spreads them more evenly than hashing their numbers.
+        sliced = sliced.repartitionById(min(cuts.count + 1, shuffle_partitions(rows)), "_slice")
     window = Window.partitionBy(*keys, "_slice").orderBy(*order)
     results = [
         function.result(F.col("_carry")[name], window).alias(name)
@@ -109,37 +110,51 @@ def over_slices(
     return with_carry.select(*rows.columns, *results)
 
 
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Column, int]:
-    """A constant, sorted array of the places at which slices start, and its length.
+@dataclass(frozen=True)
+class _Cuts:
+    """The places at which slices start, and the groups that they divide.
 
-    Being a constant, it puts a row into the same slice however often a task is retried.
+    They are constants, so a row falls into the same slice however often a task is retried.
     """
+
+    places: Column
+    count: int
+    group_hashes: list[int]
+
+    def label(self, rows: DataFrame, place: Column) -> DataFrame:
+        placed = rows.withColumn("_place", place)
+        labelled = count_at_most(placed, "_slice", self.places, F.col("_place"), self.count)
+        return labelled.drop("_place")
+
+
+def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+    """Cut each group at every so many sampled rows. None means that no group exceeds a slice."""
     row_count = rows.count()
     slice_count = min(SLICES_PER_TASK * shuffle_partitions(rows), MAX_SLICES)
     slice_rows = max(row_count / slice_count, MIN_SLICE_ROWS)
     if row_count <= slice_rows:
-        return F.array(), 0
-    sample = rows.select(*keys, *order).sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
+        return None
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    cuts = (
-        sample.select(F.struct(*keys, *order).alias("place"), position.alias("position"))
-        .where(F.col("position") % SAMPLES_PER_SLICE == 0)
-        .agg(F.sort_array(F.collect_list("place")).alias("places"))
+    chosen = (
+        rows.select(*keys, *order)
+        .sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
+        .withColumn("_position", position)
+        .where(F.col("_position") % SAMPLES_PER_SLICE == 0)
+        .agg(
+            F.sort_array(F.collect_list(F.struct(*keys, *order))).alias("places"),
+            F.collect_set(_group_hash(keys)).alias("hashes"),
+        )
     )
-    as_text = F.to_json("places", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-    as_json, cut_count = cuts.select(as_text, F.size("places")).first()
-    return F.from_json(F.lit(as_json), cuts.schema["places"].dataType), cut_count
+    # One JSON text becomes one constant in the plan, whatever the types and the number of cuts.
+    as_json = F.to_json("places", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+    text, count, hashes = chosen.select(as_json, F.size("places"), "hashes").first()
+    if count == 0:
+        return None
+    return _Cuts(F.from_json(F.lit(text), chosen.schema["places"].dataType), count, hashes)
 
 
-def _group_is_cut(cuts: Column, keys: Sequence[str]) -> Column:
-    """Whether one of the two cuts around a row's slice lies within the row's own group."""
-    if not keys:
-        return F.lit(True)
-    lower, upper = (
-        F.struct(*(F.get(cuts, index)[key].alias(key) for key in keys)) == F.struct(*keys)
-        for index in (F.col("_slice") - 1, F.col("_slice"))
-    )
-    return lower | upper
+def _group_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *keys)
 
 
 def assign_ids(

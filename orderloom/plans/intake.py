@@ -24,7 +24,8 @@ def gate_then_rank_products(warehouse: Warehouse, feed: DataFrame, run_id: str)
     """
 
     def admit_and_rank() -> None:
-        added = admit_lines(warehouse, feed).groupBy(*PRODUCT).agg(F.count("*").alias("added_lines"))
+        admitted = admit_lines(warehouse, feed)
+        added = admitted.groupBy(*PRODUCT).agg(F.count("*").alias("added_lines"))
         ranking = warehouse.replace("product_ranking", ranked_products(warehouse))
         with_gains = ranking.join(added, PRODUCT, "left").fillna({"added_lines": 0})
         warehouse.replace("ranking_after_intake", with_gains)

@@ -54,6 +54,20 @@ def price_history_breaks(tables: Tables) -> DataFrame:
     )
 
 
+def unlogged_catalog_prices(tables: Tables) -> DataFrame:
+    """Products whose price is not the one that their last entry left, whatever its status.
+
+    Such a change went unlogged after the history's end, where no later entry can give it away.
+    """
+    entries = _dated_entries(tables).select(*PRODUCT, *TIME_ORDER, "new_price")
+    return (
+        pick_per_key(entries, PRODUCT, TIME_ORDER, last=True)
+        .join(tables["products"], PRODUCT)
+        .where(~F.col("unit_price").eqNullSafe(F.col("new_price")))
+        .select(*PRODUCT, "unit_price", *TIME_ORDER, F.col("new_price").alias("logged_price"))
+    )
+
+
 def catalog_as_of(tables: Tables, moment: datetime) -> DataFrame:
     """Each product's price at a past moment, and the history entry that tells it.
 

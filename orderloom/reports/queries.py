@@ -116,6 +116,11 @@ def price_history_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_history_breaks(Tables(spark, data_dir))
 
 
+def unlogged_catalog_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose present price is not the last one logged."""
+    return prices.unlogged_catalog_prices(Tables(spark, data_dir))
+
+
 def catalog_as_of(
     spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 1, 1)
 ) -> DataFrame:

@@ -134,6 +134,7 @@ INPUT_TABLES = {
     "purchase_permissions": Schema(
         {"customer_num": "bigint", "manu_code": "string", "stock_num": "bigint"}
     ),
+    "history_deletes": Schema({"history_id": "bigint"}),
 }
 
 # Tables that the jobs build up from run to run: one that is missing is empty.
@@ -175,7 +176,8 @@ KEPT_TABLES = {
         {"statement_id": "bigint", **_PRICE_CHANGE, "has_before": "boolean", "has_after": "boolean"}
     ),
     "latest_product_images": Schema(
-        {**_PRICED_PRODUCT, "statement_id": "bigint", "listed": "boolean"}, key=tuple(PRODUCT)
+        {**_PRICED_PRODUCT, "status": "string", "statement_id": "bigint", "listed": "boolean"},
+        key=tuple(PRODUCT),
     ),
     "catalog_batches": Schema(
         {"batch_id": "bigint", "row_count": "bigint", "accepted": "boolean", "new_makers": "bigint"}

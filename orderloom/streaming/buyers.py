@@ -63,7 +63,7 @@ def _update_stats(warehouse: Warehouse, arrivals: DataFrame) -> None:
 def _settle_lines(warehouse: Warehouse, arrived: DataFrame) -> DataFrame:
     """Return the purchases of all lines whose order is now known, and leave the rest waiting."""
     lines = arrived.select("order_num", "stock_num").union(warehouse["waiting_lines"])
-    owned = with_customers(lines, matching(warehouse["arrived_orders"], lines, ["order_num"]))
+    owned = with_customers(lines, warehouse["arrived_orders"])
     awaited = F.when(~F.col("known_order"), F.col("order_num")).alias("order_num")
     settled = materialize(owned.select(awaited, "customer_num", "stock_num").distinct())
     warehouse.replace("waiting_lines", settled.dropna(subset="order_num"))

@@ -1,7 +1,7 @@
-"""Running totals, held in Spark's state store.
+"""Running totals.
 
-There is no watermark, because a row counts however late it is. The state has one row per row of
-the result, and each micro-batch stores only the totals that it changed.
+There is no watermark, because a row counts however late it is. All that is remembered is one row
+per row of the result, and each micro-batch stores only the totals that it changed.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.facts import product_totals
 from orderloom.functions.money import line_value, total
 from orderloom.jobs.line_gate import with_customers, with_reasons
+from orderloom.operators.joins import matching
 from orderloom.reports.products import rank_totals
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import clean_codes
@@ -23,7 +24,7 @@ from orderloom.streaming.runner import start_stream
 def stream_product_sales(
     warehouse: Warehouse, lines: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `product_ranking` current from a stream of all order lines."""
+    """Keep `product_ranking` current from a stream of all order lines, by a stateful sum."""
     totals = product_totals(clean_codes(lines))
     return start_stream(warehouse, "product_sales", totals, _store_ranking, every, "update")
 
@@ -38,21 +39,32 @@ def stream_daily_intake(
 ) -> StreamingQuery:
     """Keep `daily_intake` current: lines offered, lines not permitted and value per day and maker.
 
-    Lines are judged by the orders and permissions as they stood when the stream was started.
+    Lines are judged by the orders and permissions of the moment at which they arrive. The totals
+    are added up in the table and not in the state store, as a stateful query runs without
+    adaptive execution and so could not split a hot order in these joins.
     """
     dated = clean_codes(feed).dropna(subset="entered_at")
-    owned = with_customers(dated, warehouse["sales_orders"])
-    totals = (
-        with_reasons(owned, warehouse["purchase_permissions"])
-        .groupBy(F.to_date("entered_at").alias("entry_date"), "manu_code")
+    return start_stream(warehouse, "daily_intake", dated, _add_to_days, every)
+
+
+def _add_to_days(warehouse: Warehouse, lines: DataFrame) -> None:
+    owned = materialize(with_customers(lines, warehouse["sales_orders"]))
+    owned = owned.withColumn("entry_date", F.to_date("entered_at"))
+    increments = with_reasons(owned, warehouse["purchase_permissions"]).select(
+        "entry_date",
+        "manu_code",
+        F.lit(1).alias("line_count"),
+        F.col("reason").isNotNull().cast("int").alias("violation_count"),
+        line_value().alias("offered_value"),
+    )
+    so_far = matching(warehouse["daily_intake"], owned, ["entry_date"])
+    corrected = (
+        increments.unionByName(so_far)
+        .groupBy("entry_date", "manu_code")
         .agg(
-            F.count("*").alias("line_count"),
-            F.count("reason").alias("violation_count"),
-            total(line_value()).alias("offered_value"),
+            F.sum("line_count").alias("line_count"),
+            F.sum("violation_count").alias("violation_count"),
+            total("offered_value").alias("offered_value"),
         )
     )
-    return start_stream(warehouse, "daily_intake", totals, _store_days, every, "update")
-
-
-def _store_days(warehouse: Warehouse, changed: DataFrame) -> None:
-    warehouse.upsert("daily_intake", changed)
+    warehouse.upsert("daily_intake", corrected)
