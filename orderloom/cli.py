@@ -93,6 +93,7 @@ REPORTS = (
 # Each job and stream, with the table that each of its DataFrame parameters is read from.
 JOBS = {
     loading.load_base_tables: {},
+    loading.compact_tables: {},
     loading.number_order_lines: {},
     customer_stats.refresh_customer_stats: {},
     segments.segment_customers: {},

@@ -1,7 +1,8 @@
-"""Taking the base tables over from their source, and giving the order lines a key."""
+"""Taking the base tables over from their source, compacting tables, and keying order lines."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from orderloom.operators.windows import assign_ids
@@ -19,6 +20,11 @@ def load_base_tables(warehouse: Warehouse) -> None:
     warehouse.together(*(partial(warehouse.replace, name, rows) for name, rows in cleaned.items()))
 
 
+def compact_tables(warehouse: Warehouse, names: Sequence[str]) -> None:
+    """Rewrite tables that many small appends have left in as many folders. No row changes."""
+    warehouse.together(*(partial(warehouse.compact, name) for name in names))
+
+
 def number_order_lines(warehouse: Warehouse, last_id: int = 0) -> None:
     """Store the order lines as `numbered_order_lines`, with dense ids from `last_id + 1`.
 

@@ -27,10 +27,10 @@ def cluster_customers(tables: Tables, clusters: int = 5, seed: int = 0) -> DataF
     )
     if figures.isEmpty():
         return figures.withColumn("cluster_num", F.lit(0))
-    spend = F.greatest("spend", F.lit(0))
-    points = figures.withColumn("features", _log_vector("order_count", "distinct_types", spend))
-    model = KMeans(k=clusters, seed=seed, tol=0.01, predictionCol="cluster_num").fit(points)
-    return model.transform(points).drop("features")
+    sizes = ("order_count", "distinct_types", F.greatest("spend", F.lit(0)))
+    points = figures.withColumn("features", _vector(*map(F.log1p, sizes)))
+    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_num")
+    return k_means.fit(points).transform(points).drop("features")
 
 
 def predict_customer_reorder(tables: Tables, horizon_days: int = 180) -> DataFrame:
@@ -51,7 +51,8 @@ def predict_customer_reorder(tables: Tables, horizon_days: int = 180) -> DataFra
         )
         .join(tables["customers"].select("customer_num"), "customer_num")
     )
-    features = _log_vector("past_orders", "recent_orders", "days_quiet", "days_known")
+    sizes = ("past_orders", "last_horizon", "last_two_horizons", "days_quiet", "days_known")
+    features = _vector(*map(F.log1p, sizes), F.col("days_quiet") / horizon_days)
     training, scored = (
         histories.select("customer_num", f"{name}.*")
         .where(F.col("past_orders") > 0)
@@ -73,12 +74,13 @@ def _history_at(cutoff_age: int, horizon_days: int) -> Column:
     age = F.col("age") - cutoff_age
     return F.struct(
         F.count_if(age >= 0).alias("past_orders"),
-        F.count_if(age.between(0, 2 * horizon_days)).alias("recent_orders"),
+        F.count_if(age.between(0, horizon_days - 1)).alias("last_horizon"),
+        F.count_if(age.between(0, 2 * horizon_days - 1)).alias("last_two_horizons"),
         F.min(F.when(age >= 0, age)).alias("days_quiet"),
         F.max(age).alias("days_known"),
         F.bool_or(age.between(-horizon_days, -1)).alias("reordered"),
     )
 
 
-def _log_vector(*figures: Column | str) -> Column:
-    return array_to_vector(F.array(*(F.log1p(figure) for figure in figures)))
+def _vector(*coordinates: Column) -> Column:
+    return array_to_vector(F.array(*coordinates))

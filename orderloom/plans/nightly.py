@@ -150,5 +150,5 @@ def _seal(warehouse: Warehouse) -> None:
         for job, tables in CLOSE_OUTPUTS.items()
         for table in tables
     ]
-    warehouse.replace("close_summary", reduce(DataFrame.union, counts).coalesce(1))
+    warehouse.replace("close_summary", reduce(DataFrame.union, counts).hint("rebalance"))
     warehouse.mark(_LAST_CLOSE, warehouse.version + 1)

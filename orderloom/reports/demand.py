@@ -47,7 +47,7 @@ def monthly_demand_top_state(tables: Tables, ranking: DataFrame | None = None) -
         "order_count",
         "units",
         "revenue",
-    ).orderBy("month", "description", F.desc("units"))
+    ).orderBy("month", "description", F.desc("units"), "customer_num", "stock_num")
 
 
 def monthly_demand_all_states(tables: Tables) -> DataFrame:

@@ -39,7 +39,7 @@ def extreme_maker_sales(tables: Tables, units_above: int = 2) -> DataFrame:
         .join(makers, "manu_code")
         .join(tables["product_types"], "stock_num")
         .select("manu_code", "manu_name", "stock_num", "description", "units")
-        .orderBy(F.desc("manu_code"), F.desc("units"))
+        .orderBy(F.desc("manu_code"), F.desc("units"), "stock_num")
     )
 
 

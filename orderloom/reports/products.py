@@ -46,7 +46,12 @@ def ranked_products(tables: Tables, min_products: int = MIN_RANKED_PRODUCTS) ->
 
 def product_sales_ranking(tables: Tables, min_products: int = MIN_RANKED_PRODUCTS) -> DataFrame:
     """Revenue and units of each sold product of the makers with a large catalogue, best first."""
-    return ranked_products(tables, min_products).orderBy(F.desc("revenue"))
+    return best_first(ranked_products(tables, min_products))
+
+
+def best_first(ranking: DataFrame) -> DataFrame:
+    """A ranking by falling revenue. The product breaks ties, so a sort can split a run of them."""
+    return ranking.orderBy(F.desc("revenue"), *PRODUCT)
 
 
 def product_abc_classes(
@@ -61,9 +66,9 @@ def product_abc_classes(
         ranked_products(tables).where(F.col("revenue") > 0).select(*PRODUCT, "revenue")
     )
     ranked = over_slices(
-        earners.withColumn("best_first", -F.col("revenue")),
+        earners.withColumn("falling_revenue", -F.col("revenue")),
         keys=[],
-        order=["best_first", *PRODUCT],
+        order=["falling_revenue", *PRODUCT],
         revenue_rank=row_number(),
         cumulative=running_total(F.col("revenue")),
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderloom.reports import (
     catalog,
@@ -35,7 +34,7 @@ def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products by revenue, kept for later queries as the session's table `product_ranking`."""
     ranking = named_table(products.ranked_products(Tables(spark, data_dir)), "product_ranking")
-    return ranking.orderBy(F.desc("revenue"))
+    return products.best_first(ranking)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     is raised once all have ended.
     """
     in_this_job_group = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         running = [pool.submit(copy_context().run, in_this_job_group(work)) for work in actions]
     return [action.result() for action in running]

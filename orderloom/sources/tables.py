@@ -12,6 +12,9 @@ from orderloom.session import apply_plan_settings
 from orderloom.sources import files
 from orderloom.sources.schemas import CODE_COLUMNS, KEPT_TABLES, SCHEMAS, ddl
 
+# Some sessions infer a time zone for every Parquet timestamp. It is read without one all the same.
+_READ_AS = {"timestamp": "timestamp_ntz"}
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it under another type."""
@@ -23,18 +26,16 @@ def clean_codes(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: clean_code(name) for name in codes})
 
 
-def require_schema(rows: DataFrame, name: str) -> DataFrame:
-    """The declared columns of table `name`, or an error that names every missing or wrong one."""
-    found = dict(rows.dtypes)
-    declared = SCHEMAS[name].columns
+def require_schema(rows: DataFrame, name: str) -> None:
+    """Raise an error that names each declared column of table `name` that is missing or wrong."""
+    found = {column: _READ_AS.get(data_type, data_type) for column, data_type in rows.dtypes}
     faults = [
         f"{name}.{column} should be {data_type} but is {found.get(column, 'missing')}"
-        for column, data_type in declared.items()
+        for column, data_type in SCHEMAS[name].columns.items()
         if found.get(column) != data_type
     ]
     if faults:
         raise SchemaMismatch("; ".join(faults))
-    return rows.select(*declared)
 
 
 def read_parquet(
@@ -67,8 +68,9 @@ class Tables:
 
     def verified(self, name: str) -> DataFrame:
         """A table of the folder whose files are first checked against the declared schema."""
-        reader = self.spark.read.option("mergeSchema", True)
-        return require_schema(reader.parquet(f"{self.folder}/{name}.parquet"), name)
+        path = f"{self.folder}/{name}.parquet"
+        require_schema(self.spark.read.option("mergeSchema", True).parquet(path), name)
+        return read_parquet(self.spark, SCHEMAS[name].columns, [path])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that it holds now and gains later, oldest first."""

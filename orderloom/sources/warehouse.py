@@ -189,6 +189,11 @@ class Warehouse(Tables):
         with self.atomic():
             self.replace(name, self.stored(name))
 
+    def folders_in_use(self) -> set[str]:
+        """The folders of this version's changed tables. Others hold old or unfinished work."""
+        entries = self._manifest["tables"].values()
+        return {path for entry in entries for path in entry["parts"] + entry["patches"]}
+
     def _entry(self, name: str) -> dict:
         if name in self._manifest["tables"]:
             return self._manifest["tables"][name]

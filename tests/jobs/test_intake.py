@@ -28,6 +28,16 @@ def test_a_wrong_type_stops_the_load_before_any_write(make_warehouse, tmp_path):
     assert list(tmp_path.glob("*-warehouse")) == []
 
 
+def test_compaction_leaves_one_folder_and_all_rows(spark, make_warehouse):
+    warehouse = make_warehouse(manufacturers=[("aaa",)])
+    for code in ("BBB", "CCC"):
+        warehouse.append("manufacturers", feed(spark, "manufacturers", [(code,)]))
+    assert len(warehouse.folders_in_use()) == 3
+    loading.compact_tables(warehouse, ["manufacturers"])
+    assert len(warehouse.folders_in_use()) == 1
+    assert rows_of(warehouse.stored("manufacturers"), "manu_code") == [("BBB",), ("CCC",), ("aaa",)]
+
+
 def test_thousands_of_equal_lines_get_consecutive_ids(make_warehouse):
     orders = [None] + [5] * 3000 + list(range(6, 3000))
     warehouse = make_warehouse(order_lines=[(order,) for order in reversed(orders)])
