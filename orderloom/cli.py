@@ -7,12 +7,15 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from decimal import Decimal, InvalidOperation
 from types import NoneType, UnionType
 from typing import get_args, get_origin, get_type_hints
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.estimates.buyers import approx_distinct_buyers, approx_shared_buyers
@@ -45,6 +48,7 @@ from orderloom.reports import (
     ranges,
 )
 from orderloom.session import build_session
+from orderloom.sources.schemas import UnknownTable
 from orderloom.sources.tables import SchemaMismatch, Tables
 from orderloom.sources.warehouse import ConcurrentWrite, Warehouse
 from orderloom.streaming import buyers, feeds, totals
@@ -74,6 +78,10 @@ REPORTS = (
     permissions.unused_permissions,
     permissions.unpermitted_past_sales,
     repricing.repeated_repricing,
+    customer_feed.customer_versions,
+    line_gate.line_outcomes,
+    line_gate.batch_verdicts,
+    line_gate.refused_batch_customers,
     checks.check_keys,
     checks.check_status_domains,
     checks.check_feed_widths,
@@ -136,9 +144,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser.parse_args(argv)
     if args.data is None and args.warehouse is None:
         parser.error("give --data, --warehouse or both")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("orderloom").setLevel(logging.INFO)
     try:
         args.run(spark or build_session(), args)
-    except (Refused, SchemaMismatch, ConcurrentWrite) as error:
+    except (Refused, SchemaMismatch, UnknownTable, ConcurrentWrite, AnalysisException) as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return 1
     return 0
@@ -205,7 +215,15 @@ def _parsing(hint: type) -> dict:
         return {"action": "store_true"}
     if get_origin(hint) is Sequence:
         return {"nargs": "*", "type": get_args(hint)[0]}
-    return {"type": hint.fromisoformat if hint in (date, datetime) else hint}
+    parsers = {date: date.fromisoformat, datetime: datetime.fromisoformat, Decimal: _decimal}
+    return {"type": parsers.get(hint, hint)}
+
+
+def _decimal(text: str) -> Decimal:
+    try:
+        return Decimal(text)
+    except InvalidOperation:
+        raise argparse.ArgumentTypeError(f"not a number: {text}") from None
 
 
 def _open(spark: SparkSession, args: argparse.Namespace) -> Tables:

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from orderloom.facts import customer_spend
 from orderloom.functions.text import key_text
 from orderloom.sources.schemas import PRODUCT
+from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Tables
 
 # A quantile's rank is off by at most one in this many rows.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 1_000
+# The sketches of the scan tasks are merged in this many groups, so that no task merges them all.
+MERGE_GROUPS = 1_000
 
 
 def approx_spend_quantiles(
@@ -40,29 +43,27 @@ def approx_spend_quantiles(
 def approx_heavy_products(
     tables: Tables, min_share: float = 0.005, tolerance: float = 0.001
 ) -> DataFrame:
-    """The products on at least `min_share` of all order lines, from one pass and one sketch.
+    """The products on at least `min_share` of all order lines, from one pass over them.
 
     None of them is missed, none below `min_share - tolerance` is reported, and an estimate is off
     by less than `tolerance` of all lines.
     """
-    # A frequent-items sketch errs by less than 3.5 / tracked, which is here half the tolerance.
-    tracked = math.ceil(7 / tolerance)
-    cutoff = min_share - tolerance / 2
-    heaviest = F.call_function(
-        "approx_top_k", key_text(*PRODUCT), F.lit(math.ceil(1 / cutoff)), F.lit(tracked)
-    )
-    summary = (
+    # Each group's sketch errs by less than 3.5 / tracked of its lines, and a product that it does
+    # not name has at most 1 / named of them. Together that stays below half the tolerance.
+    named, tracked = math.ceil(4 / tolerance), math.ceil(14 / tolerance)
+    heaviest = F.call_function("approx_top_k", key_text(*PRODUCT), F.lit(named), F.lit(tracked))
+    groups = materialize(
         tables["order_lines"]
         .dropna(subset=PRODUCT)
+        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("merge_group")
         .agg(F.count("*").alias("lines"), heaviest.alias("heaviest"))
     )
+    cutoff = groups.agg(F.sum("lines")).scalar() * (min_share - tolerance / 2)
     product = F.split("item", r"\|", 2)
     return (
-        summary.select("lines", F.inline("heaviest"))
-        .where(F.col("count") >= F.col("lines") * cutoff)
-        .select(
-            product[0].cast("bigint").alias("stock_num"),
-            product[1].alias("manu_code"),
-            F.col("count").alias("line_estimate"),
-        )
+        groups.select(F.inline("heaviest"))
+        .groupBy(product[0].cast("bigint").alias("stock_num"), product[1].alias("manu_code"))
+        .agg(F.sum("count").alias("line_estimate"))
+        .where(F.col("line_estimate") >= cutoff)
     )

@@ -23,6 +23,7 @@ from orderloom.operators.windows import (
 )
 from orderloom.sources.schemas import SCHEMAS
 from orderloom.sources.scratch import materialize
+from orderloom.sources.tables import Tables
 from orderloom.sources.warehouse import Warehouse
 
 # The columns that a change overwrites, even with nulls.
@@ -86,13 +87,15 @@ def changed_customers(changes: DataFrame, customers: DataFrame, audit: DataFrame
     )
 
 
-def customer_versions(customers: DataFrame, feed: DataFrame) -> DataFrame:
+def customer_versions(tables: Tables) -> DataFrame:
     """Every version of each customer's names and company, with the span of `seq` that it lasted.
 
-    The stored row is the first version, and a change that alters nothing opens none.
+    The stored row is the first version, so the feed must not have been applied to it yet. A
+    change that alters nothing opens no version.
     """
-    stored = customers.select("customer_num", *CHANGED_COLUMNS)
-    states = materialize(check_changes(feed).accepted.unionByName(stored, allowMissingColumns=True))
+    stored = tables["customers"].select("customer_num", *CHANGED_COLUMNS)
+    changes = check_changes(tables["customer_changes"]).accepted
+    states = materialize(changes.unionByName(stored, allowMissingColumns=True))
     compared = over_slices(states, ["customer_num"], ["seq"], before=previous_row(*CHANGED_COLUMNS))
     opening = compared.where(~F.struct(*CHANGED_COLUMNS).eqNullSafe(F.col("before")))
     versions = over_slices(

@@ -10,7 +10,7 @@ from orderloom.functions.rules import first_label
 from orderloom.functions.text import key_text, sentence
 from orderloom.operators.admission import accept_by_group
 from orderloom.operators.joins import flag_matching, lookup, matching, not_logged
-from orderloom.sources.schemas import PERMISSION, PRODUCT, SCHEMAS
+from orderloom.sources.schemas import PERMISSION, PRODUCT, columns_of
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Tables, clean_codes
 from orderloom.sources.warehouse import Warehouse
@@ -119,7 +119,7 @@ def _violations(lines: DataFrame, tables: Tables, unknown_orders_pass: bool) ->
         "Customer ", F.col("customer_num"), " may not buy product ", key_text(*PRODUCT)
     )
     offending = with_reasons(lines, tables["purchase_permissions"]).dropna(subset="reason")
-    return offending.withColumn("message", message).select(*SCHEMAS["line_violations"].columns)
+    return offending.withColumn("message", message).select(*columns_of("line_violations"))
 
 
 def _with_outcomes(refused: DataFrame, violations: DataFrame) -> DataFrame:

@@ -103,9 +103,8 @@ def customer_change_rejects(
 
 def customer_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every version that the feed gives each customer as `customer_versions`."""
-    warehouse, source = Warehouse.over(spark, data_dir, out_dir), Tables(spark, data_dir)
-    versions = customer_feed.customer_versions(source["customers"], source["customer_changes"])
-    return warehouse.replace("customer_versions", versions)
+    versions = customer_feed.customer_versions(Tables(spark, data_dir))
+    return Warehouse.over(spark, data_dir, out_dir).replace("customer_versions", versions)
 
 
 def reprice_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,17 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.facts import customer_spend
 from orderloom.functions.rules import first_label, in_range
 from orderloom.functions.text import key_text, sentence
-from orderloom.operators.admission import accept_by_group, accept_by_row, refusal_of_all
+from orderloom.operators.admission import accept_by_row, refusal_of_all
 from orderloom.operators.constraints import key_violations, width_rules
 from orderloom.operators.joins import flag_matching
 from orderloom.operators.merge import update_where
 from orderloom.sources.schemas import SCHEMAS
+from orderloom.sources.tables import clean_codes
 from orderloom.sources.warehouse import Warehouse
 
 SEGMENT_TABLES = {"home": "customers_home", "high": "customers_high", "low": "customers_low"}
@@ -61,11 +62,10 @@ def segment_customers(
     """
     selected = in_range("customer_num", first_customer, last_customer)
     with warehouse.atomic():
-        customers = warehouse["customers"].where(selected)
-        violations = customer_violations(customers, checked)
+        violations = customer_violations(warehouse["customers"].where(selected), checked)
         refusal = refusal_of_all(warehouse.replace("segment_violations", violations))
         if refusal is None:
-            _migrate(warehouse, customers, home_state, spend_above)
+            _migrate(warehouse, warehouse.stored("customers"), selected, home_state, spend_above)
     if refusal is not None:
         raise refusal
 
@@ -81,17 +81,13 @@ def segment_customers_by_range(
 
     All ranges are judged in one pass and published together.
     """
-    range_start = F.col("customer_num") - F.pmod("customer_num", F.lit(range_size))
+    range_start = {"range_start": F.col("customer_num") - F.pmod("customer_num", F.lit(range_size))}
     with warehouse.atomic():
-        customers = warehouse["customers"]
-        found = customer_violations(customers, checked)
-        violations = warehouse.replace("segment_violations", found)
-        ranges = accept_by_group(
-            customers.withColumn("range_start", range_start),
-            violations.withColumn("range_start", range_start),
-            ["range_start"],
-        )
-        _migrate(warehouse, ranges.accepted, home_state, spend_above)
+        found = customer_violations(warehouse["customers"], checked)
+        violations = warehouse.replace("segment_violations", found).withColumns(range_start)
+        customers = warehouse.stored("customers").withColumns(range_start)
+        judged = flag_matching(customers, violations, ["range_start"], "refused")
+        _migrate(warehouse, judged, ~F.col("refused"), home_state, spend_above)
 
 
 def segmented_customers(warehouse: Warehouse) -> DataFrame:
@@ -111,18 +107,18 @@ def migration_status(warehouse: Warehouse) -> DataFrame:
 
 
 def _migrate(
-    warehouse: Warehouse, customers: DataFrame, home_state: str, spend_above: Decimal
+    warehouse: Warehouse, stored: DataFrame, chosen: Column, home_state: str, spend_above: Decimal
 ) -> None:
-    numbers = customers.select("customer_num")
+    """Send the chosen ones among all stored customers to their segments, and mark them."""
+    customers = clean_codes(stored.where(chosen))
     # A customer who was migrated before moves, so as to stay in exactly one of the tables.
     for name in SEGMENT_TABLES.values():
         members = warehouse.stored(name)
-        if not members.join(numbers, "customer_num", "left_semi").isEmpty():
-            warehouse.replace(name, members.join(numbers, "customer_num", "left_anti"))
+        if not members.join(customers, "customer_num", "left_semi").isEmpty():
+            warehouse.replace(name, members.join(customers, "customer_num", "left_anti"))
 
     segmented = assign_segments(customers, customer_spend(warehouse), home_state, spend_above)
-    flagged = flag_matching(warehouse.stored("customers"), numbers, ["customer_num"], "migrated")
-    marked = update_where(flagged, F.col("migrated"), status=F.lit(PROCESSED))
+    marked = update_where(stored, chosen, status=F.lit(PROCESSED))
     warehouse.together(
         lambda: warehouse.route(segmented, "segment", SEGMENT_TABLES),
         lambda: warehouse.replace("customers", marked),

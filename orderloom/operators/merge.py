@@ -32,7 +32,8 @@ def update_where(rows: DataFrame, condition: Column, **values: Column) -> DataFr
 
 def replace_where(target: DataFrame, condition: Column, rows: DataFrame) -> DataFrame:
     """Put `rows` in the place of the target's rows for which a condition holds."""
-    return target.where(~condition.eqNullSafe(True)).union(rows.select(*target.columns))
+    kept = target.where(~F.coalesce(condition, F.lit(False)))
+    return kept.union(rows.select(*target.columns))
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

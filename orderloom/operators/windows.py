@@ -3,7 +3,8 @@
 A plain window sorts each group in one task. Here a sample of the rows first cuts the large groups
 into slices of the sort order. The window runs within each slice, and one summary row per slice
 then carries totals and neighbours across the cuts. The sample decides only how work is spread,
-never the result.
+never the result. Where Spark warns of a window without a partition, that window holds only the
+sample, the summaries or a table no larger than one slice.
 """
 
 from __future__ import annotations
@@ -145,12 +146,14 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
             F.collect_set(_group_hash(keys)).alias("hashes"),
         )
     )
-    # One JSON text becomes one constant in the plan, whatever the types and the number of cuts.
-    as_json = F.to_json("places", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-    text, count, hashes = chosen.select(as_json, F.size("places"), "hashes").first()
+    fixed = chosen.toArrow()
+    count = len(fixed["places"][0])
     if count == 0:
         return None
-    return _Cuts(F.from_json(F.lit(text), chosen.schema["places"].dataType), count, hashes)
+    # A subquery's value reaches the tasks as flat bytes. A literal would take each of them seconds
+    # to unpack.
+    places = rows.sparkSession.createDataFrame(fixed, chosen.schema).select("places").scalar()
+    return _Cuts(places, count, fixed["hashes"][0].as_py())
 
 
 def _group_hash(keys: Sequence[str]) -> Column:

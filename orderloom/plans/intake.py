@@ -57,7 +57,8 @@ def _touched_stats(
         .agg(F.count("*").alias("added_lines"))
         .join(customers.select("customer_num"), "customer_num")
     )
-    their_orders = orders.join(touched, "customer_num", "left_semi")
+    # If these orders prove to be few, Spark broadcasts them and the stored lines are only scanned.
+    their_orders = materialize(orders.join(touched, "customer_num", "left_semi"))
     lines = earlier.select("order_num", "stock_num", F.lit(False).alias("is_new")).union(
         added.select("order_num", "stock_num", F.lit(True))
     )

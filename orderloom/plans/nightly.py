@@ -2,10 +2,13 @@
 
 Each step publishes its tables together with a mark under the run's id. A run that is started
 again under the same id therefore skips its finished steps and resumes with the first open one.
+If another job has changed the warehouse in the meantime, it starts over, so that its tables still
+agree with each other. No step has a second effect when it is repeated.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from decimal import Decimal
 from functools import reduce
@@ -29,7 +32,9 @@ from orderloom.reports.ranges import full_range_buyers
 from orderloom.sources.schemas import FEEDS
 from orderloom.sources.scratch import scratch_block
 from orderloom.sources.tables import Tables
-from orderloom.sources.warehouse import Warehouse
+from orderloom.sources.warehouse import ConcurrentWrite, Warehouse
+
+_log = logging.getLogger(__name__)
 
 # The mark that holds the warehouse version at which the latest close finished.
 _LAST_CLOSE = "last_close"
@@ -106,9 +111,19 @@ def last_close(warehouse: Warehouse) -> Warehouse:
 
 
 def _run_steps(warehouse: Warehouse, run: str, steps: Mapping[str, Callable[[], object]]) -> None:
-    for name, work in steps.items():
-        with scratch_block(warehouse.spark):
-            warehouse.once(f"{run}/{name}", work)
+    """Do the open steps of a run. Each step's mark is the version that it published."""
+    latest = warehouse.latest()
+    published = [latest.position(f"{run}/{name}") for name in steps]
+    if published[-1] is not None:
+        return
+    finished = published.index(latest.version) + 1 if latest.version in published else 0
+    for version, name in enumerate(list(steps)[finished:], start=latest.version):
+        with scratch_block(warehouse.spark), warehouse.atomic():
+            if warehouse.version != version:
+                raise ConcurrentWrite(f"{warehouse.root} was changed during {run}")
+            _log.info("%s: starting step %s", run, name)
+            steps[name]()
+            warehouse.mark(f"{run}/{name}", version + 1)
 
 
 def _apply_feeds(warehouse: Warehouse, feeds: Tables) -> None:

@@ -16,7 +16,7 @@ from orderloom.functions.stamps import wall_time
 from orderloom.operators.as_of import join_as_of_date
 from orderloom.operators.merge import pick_per_key
 from orderloom.operators.windows import next_row, over_slices, previous_row
-from orderloom.sources.schemas import PRODUCT, SCHEMAS
+from orderloom.sources.schemas import PRODUCT, columns_of
 from orderloom.sources.tables import Tables
 
 TIME_ORDER = ["changed_at", "history_id"]
@@ -95,7 +95,7 @@ def order_line_list_prices(tables: Tables) -> DataFrame:
     priced = join_as_of_date(lines, _daily_prices(tables), PRODUCT, "order_date", "since", "listed")
     list_price = F.col("listed.price")
     return priced.select(
-        *SCHEMAS["order_lines"].columns,
+        *columns_of("order_lines"),
         "order_date",
         list_price.alias("list_price"),
         ((list_price - F.col("unit_price")) * F.col("quantity")).cast(AMOUNT).alias("discount"),

@@ -240,6 +240,17 @@ KEPT_TABLES = {
 SCHEMAS = {**INPUT_TABLES, **KEPT_TABLES}
 
 
+class UnknownTable(LookupError):
+    """No table of this name is declared or has been written."""
+
+
+def columns_of(name: str) -> dict[str, str]:
+    """The declared column types of a table."""
+    if name not in SCHEMAS:
+        raise UnknownTable(name)
+    return dict(SCHEMAS[name].columns)
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """Column types in the form that Spark's readers take."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())

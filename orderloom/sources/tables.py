@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.text import clean_code
 from orderloom.session import apply_plan_settings
 from orderloom.sources import files
-from orderloom.sources.schemas import CODE_COLUMNS, KEPT_TABLES, SCHEMAS, ddl
+from orderloom.sources.schemas import CODE_COLUMNS, KEPT_TABLES, columns_of, ddl
 
 # Some sessions infer a time zone for every Parquet timestamp. It is read without one all the same.
 _READ_AS = {"timestamp": "timestamp_ntz"}
@@ -31,7 +31,7 @@ def require_schema(rows: DataFrame, name: str) -> None:
     found = {column: _READ_AS.get(data_type, data_type) for column, data_type in rows.dtypes}
     faults = [
         f"{name}.{column} should be {data_type} but is {found.get(column, 'missing')}"
-        for column, data_type in SCHEMAS[name].columns.items()
+        for column, data_type in columns_of(name).items()
         if found.get(column) != data_type
     ]
     if faults:
@@ -64,17 +64,17 @@ class Tables:
 
     def stored(self, name: str) -> DataFrame:
         """A table with its values as written."""
-        return read_parquet(self.spark, SCHEMAS[name].columns, self._supplied_paths(name))
+        return read_parquet(self.spark, columns_of(name), self._supplied_paths(name))
 
     def verified(self, name: str) -> DataFrame:
         """A table of the folder whose files are first checked against the declared schema."""
         path = f"{self.folder}/{name}.parquet"
         require_schema(self.spark.read.option("mergeSchema", True).parquet(path), name)
-        return read_parquet(self.spark, SCHEMAS[name].columns, [path])
+        return read_parquet(self.spark, columns_of(name), [path])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that it holds now and gains later, oldest first."""
-        reader = self.spark.readStream.schema(ddl(SCHEMAS[name].columns))
+        reader = self.spark.readStream.schema(ddl(columns_of(name)))
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source insists that a plain path is a folder. A glob may also match one file.

@@ -9,6 +9,7 @@ ever overwritten or removed.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
@@ -22,13 +23,15 @@ from orderloom.operators.constraints import enforce_allowed
 from orderloom.operators.merge import conform, pick_per_key, upsert
 from orderloom.session import concurrently
 from orderloom.sources import files
-from orderloom.sources.schemas import SCHEMAS
+from orderloom.sources.schemas import SCHEMAS, columns_of
 from orderloom.sources.scratch import scratch_path
 from orderloom.sources.tables import Tables, read_parquet
 
 # Upserts store only the changed rows. After this many, the next one writes the table anew.
 MAX_PATCHES = 8
 
+_log = logging.getLogger(__name__)
+
 
 class ConcurrentWrite(RuntimeError):
     """Another job published first. This one changed nothing and can simply be run again."""
@@ -110,6 +113,7 @@ class Warehouse(Tables):
         with self.atomic():
             reached = self.position(step)
             if reached is not None and reached >= position:
+                _log.info("skipping %s, which is already published", step)
                 return False
             work()
             self.mark(step, position)
@@ -151,6 +155,11 @@ class Warehouse(Tables):
                 self._add_part(target, path)
         return read_parquet(self.spark, columns, [path])
 
+    def append_by_position(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows that have exactly the table's columns, in its order but under any names."""
+        with self.atomic():
+            return self.append(name, rows.toDF(*self._entry(name)["columns"]))
+
     def route(self, rows: DataFrame, label: str, targets: Mapping[str, str]) -> None:
         """Append each row to the one table that its `label` names, all in a single write."""
         with self.atomic():
@@ -197,8 +206,7 @@ class Warehouse(Tables):
     def _entry(self, name: str) -> dict:
         if name in self._manifest["tables"]:
             return self._manifest["tables"][name]
-        columns = dict(SCHEMAS[name].columns)
-        return {"columns": columns, "parts": self._supplied_paths(name), "patches": []}
+        return {"columns": columns_of(name), "parts": self._supplied_paths(name), "patches": []}
 
     def _writable_entry(self, name: str) -> dict:
         if name not in self._manifest["tables"]:
@@ -235,6 +243,7 @@ class Warehouse(Tables):
             files.create_text(self.spark, self._manifest_path(self.version), text)
         except FileExistsError as error:
             raise ConcurrentWrite(f"{self.root} was changed by another job") from error
+        _log.info("published version %d of %s", self.version, self.root)
 
 
 def _newest_rows(patches: list[DataFrame], key: tuple[str, ...]) -> DataFrame:

@@ -35,7 +35,10 @@ def stream_price_history(
 def stream_product_updates(
     warehouse: Warehouse, feed: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `products` current from the images of update statements, and log their price changes."""
+    """Keep `products` current from the images of update statements, and log their price changes.
+
+    Each micro-batch writes `products` anew, so choose `every` to suit the size of the catalogue.
+    """
     return start_stream(warehouse, "product_updates", feed, replay_product_updates, every)
 
 

@@ -53,10 +53,12 @@ def test_no_change_is_stored_without_its_audit_row(spark, make_warehouse):
     assert warehouse.latest().version == 0
 
 
-def test_only_a_real_change_opens_a_version(spark):
-    stored = feed(spark, "customers", [{"customer_num": 1, "lname": "A"}])
-    sent = changes(spark, (1, 1, "A"), (2, 1, "A "), (3, 1, "A"), (4, 2, None), (5, 2, None))
-    versions = customer_versions(stored, sent)
+def test_only_a_real_change_opens_a_version(make_tables):
+    tables = make_tables(
+        customers=[{"customer_num": 1, "lname": "A"}],
+        customer_changes=[(1, 1, "A"), (2, 1, "A "), (3, 1, "A"), (4, 2, None), (5, 2, None)],
+    )
+    versions = customer_versions(tables)
     assert rows_of(versions, "customer_num", "version_num", "lname", "from_seq", "to_seq") == [
         (1, 1, "A", None, 2),
         (1, 2, "A ", 2, 3),

@@ -58,3 +58,12 @@ def test_a_refused_job_fails_and_names_the_customer(spark, make_warehouse, capsy
     command = "job segment_customers --warehouse {} --data {}"
     assert run(spark, command, warehouse.root, warehouse.folder) == 1
     assert "customer 42: fname_too_wide" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    "command, complaint",
+    [("table x --data {}", "UnknownTable: x"), ("table products --data {}", "PATH_NOT_FOUND")],
+)
+def test_a_missing_table_is_reported_plainly(spark, tmp_path, capsys, command, complaint):
+    assert run(spark, command, tmp_path) == 1
+    assert complaint in capsys.readouterr().err

@@ -7,12 +7,13 @@ import pytest
 
 from orderloom import Tables, Warehouse
 from orderloom.jobs import queries as jobs
+from orderloom.jobs.customer_feed import apply_customer_changes
 from orderloom.jobs.repricing import price_lists
 from orderloom.jobs.segments import segmented_customers
 from orderloom.plans import nightly, queries
 from orderloom.reports import queries as reports
 from orderloom.sources.schemas import BASE_TABLES
-from tests.support import assert_matches_sql, rows_of, stopped_after_writing
+from tests.support import assert_matches_sql, feed, rows_of, stopped_after_writing
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +84,15 @@ def test_a_restarted_run_counts_nothing_twice(spark, odd_dir, tmp_path, query, l
     finished = Warehouse(spark, tmp_path).version
     assert_matches_sql(query(spark, odd_dir, tmp_path), odd_dir, query)
     assert Warehouse(spark, tmp_path).version == finished
+
+
+def test_a_run_starts_over_if_another_job_got_in_between(spark, make_warehouse):
+    warehouse = make_warehouse(customer_changes=[(1, 1)])
+    with stopped_after_writing("by_segment"):
+        nightly.nightly_customer_maintenance(warehouse, warehouse["customer_changes"], "night")
+    apply_customer_changes(warehouse, feed(spark, "customer_changes", [(2, 2)]))
+    nightly.nightly_customer_maintenance(warehouse, warehouse["customer_changes"], "night")
+
+    overview = rows_of(nightly.customer_overview(warehouse), "customer_num", "order_count")
+    assert overview == [(1, 0), (2, 0)]
+    assert rows_of(warehouse["customer_audit"], "audit_id", "seq") == [(1, 1), (2, 2)]

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from orderloom import Tables, Warehouse
@@ -41,6 +41,14 @@ def test_appending_leaves_the_source_alone(spark, make_warehouse):
     assert rows_of(Tables(spark, warehouse.folder)["product_types"]) == [(1, "oar")]
 
 
+def test_appending_by_position_ignores_names_but_needs_every_column(spark, make_warehouse):
+    warehouse = make_warehouse()
+    warehouse.append_by_position("product_types", frame(spark, [(1, "oar")], a="int", b="string"))
+    assert rows_of(warehouse["product_types"]) == [(1, "oar")]
+    with pytest.raises(PySparkException):
+        warehouse.append_by_position("product_types", frame(spark, [(2,)], stock_num="int"))
+
+
 def test_a_warehouse_keeps_to_its_source(spark, make_warehouse, tmp_path):
     warehouse = make_warehouse()
     warehouse.mark("step", 0)
