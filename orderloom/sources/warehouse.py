@@ -19,11 +19,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.text import clean_code
 from orderloom.operators.constraints import enforce_allowed
 from orderloom.operators.merge import conform, pick_per_key, upsert
 from orderloom.session import concurrently
 from orderloom.sources import files
-from orderloom.sources.schemas import SCHEMAS, columns_of
+from orderloom.sources.schemas import CODE_COLUMNS, SCHEMAS, columns_of
 from orderloom.sources.scratch import scratch_path
 from orderloom.sources.tables import Tables, read_parquet
 
@@ -49,7 +50,7 @@ class Warehouse(Tables):
         self, spark: SparkSession, root: str, source: str | None = None, version: int | None = None
     ):
         self.root = files.absolute(spark, str(root))
-        self._changing = False
+        self._changing = self._half_done = False
         self._manifest = self._read_manifest(spark, version) or {
             "version": 0,
             "source": files.absolute(spark, str(source or root)),
@@ -79,20 +80,28 @@ class Warehouse(Tables):
         entry = self._entry(name)
         rows = read_parquet(self.spark, entry["columns"], entry["parts"])
         patches = [read_parquet(self.spark, entry["columns"], [path]) for path in entry["patches"]]
-        if not patches:
-            return rows
-        return upsert(rows, _newest_rows(patches, SCHEMAS[name].key), SCHEMAS[name].key)
+        return _patched(rows, patches, SCHEMAS[name].key) if patches else rows
 
     @contextmanager
     def atomic(self) -> Iterator[None]:
-        """Publish all changes made in the block at its end. An inner block joins the outer one."""
+        """Publish all changes made in the block at its end.
+
+        An inner block joins the outer one. If it fails, so does the outer one, even if the error
+        is caught between them.
+        """
         if self._changing:
-            yield
+            try:
+                yield
+            except BaseException:
+                self._half_done = True
+                raise
             return
         published = self._read_manifest(self.spark) or self._manifest
-        self._manifest, self._changing = deepcopy(published), True
+        self._manifest, self._changing, self._half_done = deepcopy(published), True, False
         try:
             yield
+            if self._half_done:
+                raise RuntimeError("A part of this change failed, so none of it is published.")
             if self._manifest != published:
                 self._publish()
                 published = self._manifest
@@ -162,6 +171,9 @@ class Warehouse(Tables):
 
     def route(self, rows: DataFrame, label: str, targets: Mapping[str, str]) -> None:
         """Append each row to the one table that its `label` names, all in a single write."""
+        stray = F.raise_error(f"{label} must be one of {tuple(targets)}")
+        checked = F.when(F.col(label).isin(*targets), F.col(label)).otherwise(stray)
+        rows = rows.withColumn(label, checked)
         with self.atomic():
             columns = self._entry(next(iter(targets.values())))["columns"]
             path = self._write(f"by_{label}", conform(rows, {**columns, label: "string"}), label)
@@ -177,6 +189,8 @@ class Warehouse(Tables):
 
     def upsert(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace or insert one whole row per declared key, and return these rows as stored."""
+        if name not in SCHEMAS or not SCHEMAS[name].key:
+            raise ValueError(f"{name} has no declared key")
         with self.atomic():
             entry = self._writable_entry(name)
             path = self._write(name, conform(rows, entry["columns"]))
@@ -246,9 +260,11 @@ class Warehouse(Tables):
         _log.info("published version %d of %s", self.version, self.root)
 
 
-def _newest_rows(patches: list[DataFrame], key: tuple[str, ...]) -> DataFrame:
-    if len(patches) == 1:
-        return patches[0]
-    aged = [rows.withColumn("_patch", F.lit(number)) for number, rows in enumerate(patches)]
-    newest = pick_per_key(reduce(DataFrame.unionByName, aged), key, ["_patch"], last=True)
-    return newest.drop("_patch")
+def _patched(rows: DataFrame, patches: list[DataFrame], key: tuple[str, ...]) -> DataFrame:
+    """A table after its upserts, of which the latest wins. Codes in the key get one spelling."""
+    codes = {column: clean_code(column) for column in key if column in CODE_COLUMNS}
+    aged = [patch.withColumn("_patch", F.lit(number)) for number, patch in enumerate(patches)]
+    changed = reduce(DataFrame.unionByName, aged).withColumns(codes)
+    if len(patches) > 1:
+        changed = pick_per_key(changed, key, ["_patch"], last=True)
+    return upsert(rows.withColumns(codes), changed.drop("_patch"), key)

@@ -10,7 +10,8 @@ from orderloom.functions.rules import in_range
 from orderloom.jobs.customer_stats import customer_stats
 from orderloom.operators.joins import matching, not_logged
 from orderloom.reports import catalog, demand, makers, permissions, prices, products, ranges
-from tests.support import feed, settings
+from orderloom.sources.database import DatabaseTables, copy_to_database
+from tests.support import feed, rows_of, settings
 
 
 @pytest.fixture
@@ -80,3 +81,13 @@ def test_a_few_keys_are_found_without_shuffling_the_table(spark, tables, plan_of
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1KB"}):
         plan = plan_of(matching(tables["sales_orders"], lines, ["order_num"]))
     assert "BroadcastHashJoin LeftSemi" in plan
+
+
+def test_bucketed_lines_meet_their_orders_without_a_shuffle(spark, tables, plan_of):
+    copy_to_database(tables, "bucketed", buckets=3)
+    bucketed = DatabaseTables(spark, "bucketed")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Exchange" not in plan_of(sales(bucketed))
+        assert "Exchange" in plan_of(sales(tables))
+    report = demand.monthly_demand_all_states
+    assert rows_of(report(bucketed)) == rows_of(report(tables))

@@ -75,6 +75,15 @@ def test_a_stop_between_two_tables_changes_neither(spark, make_warehouse):
         assert rows_of(reader["manufacturers"]) == []
 
 
+def test_catching_an_inner_failure_does_not_publish_half_a_job(spark, make_warehouse):
+    warehouse = make_warehouse()
+    with pytest.raises(RuntimeError, match="none of it is published"), warehouse.atomic():
+        with stopped_after_writing("manufacturers"), warehouse.atomic():
+            warehouse.append("product_types", types(spark, (1, "oar")))
+            warehouse.append("manufacturers", feed(spark, "manufacturers", [("AAA",)]))
+    assert warehouse.latest().version == 0
+
+
 def test_the_later_of_two_writers_is_refused(spark, make_warehouse):
     warehouse = make_warehouse()
     with pytest.raises(ConcurrentWrite), warehouse.atomic():
@@ -106,6 +115,14 @@ def test_the_latest_upsert_wins_before_and_after_compaction(spark, make_warehous
         assert rows_of(warehouse.latest()["product_types"]) == list(expected.items())
 
 
+def test_an_upsert_needs_a_key_and_matches_its_codes_in_any_spelling(spark, make_warehouse):
+    warehouse = make_warehouse(manufacturers=[("aaa ", "Old")])
+    warehouse.upsert("manufacturers", feed(spark, "manufacturers", [("Aaa", "New")]))
+    assert rows_of(warehouse["manufacturers"]) == [("AAA", "New", None)]
+    with pytest.raises(ValueError, match="no declared key"):
+        warehouse.upsert("order_lines", warehouse["order_lines"])
+
+
 def test_an_upsert_does_not_hide_rows_appended_after_it(spark, make_warehouse):
     warehouse = make_warehouse(product_types=[(1, "a")])
     warehouse.upsert("product_types", types(spark, (1, "b")))
@@ -129,6 +146,8 @@ def test_routing_sends_each_row_to_one_table(spark, make_warehouse):
         warehouse.route(rows, "tier", targets)
     routed = warehouse.routed("tier", targets)
     assert rows_of(routed, "stock_num", "tier") == [(1, "low"), (2, "low")]
+    with pytest.raises(Exception, match="tier must be one of"):
+        warehouse.route(frame(spark, [(3,)], stock_num="bigint", tier="string"), "tier", targets)
 
 
 def test_a_code_that_a_table_does_not_allow_is_not_appended(spark, make_warehouse):
