@@ -28,6 +28,7 @@ from orderloom.jobs import (
     loading,
     price_history,
     product_feed,
+    product_ranking,
     repricing,
     segments,
 )
@@ -108,6 +109,7 @@ JOBS = {
     segments.segment_customers_by_range: {},
     customer_feed.apply_customer_changes: {"feed": "customer_changes"},
     customer_feed.quarantine_invalid_changes: {"feed": "customer_changes"},
+    product_ranking.refresh_product_ranking: {},
     repricing.reprice_products: {},
     repricing.merge_price_lists: {},
     repricing.publish_prices: {},

@@ -17,6 +17,7 @@ from orderloom.facts import product_totals
 from orderloom.functions.money import CATALOG_PRICE, LINE_PRICE, overflows_catalog, raised_price
 from orderloom.functions.rules import first_label, in_range
 from orderloom.jobs.price_history import new_entries, price_changed
+from orderloom.jobs.product_ranking import current_totals
 from orderloom.operators.admission import Admission, accept_by_group
 from orderloom.operators.joins import lookup
 from orderloom.operators.merge import replace_where, upsert
@@ -33,11 +34,11 @@ REPRICED = "A"
 
 
 def assign_tiers(
-    products: DataFrame, lines: DataFrame, min_units: int = HIGH_VOLUME_UNITS
+    products: DataFrame, totals: DataFrame, min_units: int = HIGH_VOLUME_UNITS
 ) -> DataFrame:
     """Add each product's `tier`: 'high' from `min_units` sold, else 'low', also if unsold."""
     tier = first_label({"high": F.col("units") >= min_units}, "low")
-    with_units = products.join(product_totals(lines), PRODUCT, "left")
+    with_units = products.join(totals, PRODUCT, "left")
     return with_units.select(*products.columns, tier.alias("tier"))
 
 
@@ -136,7 +137,7 @@ def repeated_repricing(tables: Tables, rate: Decimal = STANDARD_RATE, times: int
     A maker stops for good at the first repricing that one of its prices does not survive, and
     `rounds_applied` says how many it got through. Nothing is stored.
     """
-    projected = assign_tiers(tables["products"], tables["order_lines"])
+    projected = assign_tiers(tables["products"], product_totals(tables["order_lines"]))
     steps = ["unit_price"]
     for step in range(times):
         raised = raised_price(F.col(steps[-1]), _tier_rate(rate))
@@ -169,7 +170,7 @@ def _reprice(
     """Mark the accepted makers' products, hand them to `store_prices`, and report the others."""
     with warehouse.atomic():
         products = warehouse["products"]
-        tiered = assign_tiers(products.where(makers), warehouse["order_lines"])
+        tiered = assign_tiers(products.where(makers), current_totals(warehouse))
         accepted, refused = propose_prices(tiered, rate)
 
         repriced = at_new_prices(accepted) if into_catalog else accepted

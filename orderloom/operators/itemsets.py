@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -15,43 +13,47 @@ from orderloom.sources.scratch import materialize
 
 
 def frequent_itemsets(contents: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
-    """Every set of 1 to `max_size` items that at least `min_baskets` baskets hold.
+    """Every set of 2 to `max_size` items that at least `min_baskets` baskets hold.
 
-    `contents` has distinct (basket, item) rows with whole numbers as items. The result has the
-    sorted array `items` and the exact number of `baskets`.
+    `contents` has (basket, item) rows, repeated or not, with whole numbers as items. The result
+    has the sorted array `items` and the exact number of `baskets`.
 
-    There are at most `rows of contents / min_baskets` frequent items. That bounds the list of
-    them that all tasks share, and also a basket, which keeps only its frequent items. Baskets
-    are never spelled out as pairs: each adds its 0/1 vector to the frequent sets that it holds,
-    and the sums say which item extends a set often enough.
+    Only an item on `min_baskets` rows can be in such a set, and at most `rows / min_baskets` are.
+    That bounds the list of them that all tasks share, and also a basket, which keeps no others.
+    Baskets are never spelled out as pairs: each adds its 0/1 vector to the frequent sets that it
+    holds, and the sums say which item extends a set often enough.
     """
     contents = contents.toDF("basket", "item")
-    counted = contents.groupBy("item").agg(F.count("*").alias("baskets"))
-    singles = materialize(counted.where(F.col("baskets") >= min_baskets))
-    found = [singles.select(F.array("item").alias("items"), "baskets")]
-    vocabulary = singles.agg(F.collect_list(F.col("item").cast("string"))).first()[0]
+    common = materialize(contents.groupBy("item").count().where(F.col("count") >= min_baskets))
+    vocabulary = common.agg(F.collect_list(F.col("item").cast("string"))).first()[0]
+    found = common.select(F.array("item").alias("items"), F.col("count").alias("baskets")).limit(0)
     if not vocabulary:
-        return found[0]
+        return found
 
-    holders = _weighted_baskets(contents.join(singles, "item", "left_semi"), vocabulary)
+    holders = _weighted_baskets(contents.join(common, "item", "left_semi"), vocabulary)
     holders = holders.withColumn("items", F.explode("held")).withColumn("items", F.array("items"))
     for _ in range(max_size - 1):
         extensions = materialize(_frequent_extensions(holders, vocabulary, min_baskets))
         extended = F.array_append("items", F.col("item"))
-        found.append(extensions.select(extended.alias("items"), "baskets"))
+        found = found.union(extensions.select(extended, "baskets"))
         choices = extensions.groupBy("items").agg(F.collect_list("item").alias("choices"))
         holders = (
             lookup(holders, choices, ["items"], "inner")
             .withColumn("item", F.explode(F.array_intersect("held", "choices")))
             .select("held", "vector", "weight", extended.alias("items"))
         )
-    return reduce(DataFrame.union, found)
+    return found
 
 
 def _weighted_baskets(contents: DataFrame, vocabulary: list[str]) -> DataFrame:
     """Equal baskets merged into one row: the items `held`, their `vector` and a `weight`."""
-    baskets = contents.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("held"))
-    merged = materialize(baskets.groupBy("held").agg(F.count("*").cast("double").alias("weight")))
+    merged = materialize(
+        contents.groupBy("basket")
+        .agg(F.sort_array(F.collect_set("item")).alias("held"))
+        .where(F.size("held") > 1)
+        .groupBy("held")
+        .agg(F.count("*").cast("double").alias("weight"))
+    )
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, "words", "vector")
     return encoder.transform(merged.withColumn("words", F.col("held").cast("array<string>")))
 
@@ -61,7 +63,8 @@ def _frequent_extensions(holders: DataFrame, vocabulary: list[str], min_baskets:
     sums = vector_to_array(Summarizer.sum(F.col("vector"), F.col("weight")))
     item_at = F.split(F.lit(",".join(vocabulary)), ",").cast("array<bigint>")
     return (
-        holders.groupBy("items")
+        holders.where(F.array_max("held") > F.array_max("items"))
+        .groupBy("items")
         .agg(sums.alias("sums"))
         .select("items", F.posexplode("sums").alias("index", "baskets"))
         .select("items", item_at[F.col("index")].alias("item"), F.col("baskets").cast("bigint"))

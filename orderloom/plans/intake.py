@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom.jobs.customer_stats import customer_stats
 from orderloom.jobs.line_gate import admit_lines
-from orderloom.reports.products import ranked_products
+from orderloom.jobs.product_ranking import refresh_product_ranking
 from orderloom.sources.schemas import PRODUCT
 from orderloom.sources.scratch import materialize
 from orderloom.sources.warehouse import Warehouse
@@ -26,9 +26,9 @@ def gate_then_rank_products(warehouse: Warehouse, feed: DataFrame, run_id: str)
     def admit_and_rank() -> None:
         admitted = admit_lines(warehouse, feed)
         added = admitted.groupBy(*PRODUCT).agg(F.count("*").alias("added_lines"))
-        ranking = warehouse.replace("product_ranking", ranked_products(warehouse))
-        with_gains = ranking.join(added, PRODUCT, "left").fillna({"added_lines": 0})
-        warehouse.replace("ranking_after_intake", with_gains)
+        refresh_product_ranking(warehouse)
+        with_gains = warehouse["product_ranking"].join(added, PRODUCT, "left")
+        warehouse.replace("ranking_after_intake", with_gains.fillna({"added_lines": 0}))
 
     warehouse.once(f"{run_id}/gate_then_rank_products", admit_and_rank)
 

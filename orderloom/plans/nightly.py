@@ -21,13 +21,13 @@ from orderloom.jobs.customer_feed import CHANGED_COLUMNS, apply_customer_changes
 from orderloom.jobs.customer_stats import refresh_customer_stats
 from orderloom.jobs.line_gate import admit_lines
 from orderloom.jobs.product_feed import replay_product_updates
+from orderloom.jobs.product_ranking import refresh_product_ranking
 from orderloom.jobs.repricing import PRICE_LISTS, STANDARD_RATE, merge_price_lists
 from orderloom.jobs.segments import SEGMENT_TABLES, segment_customers, segmented_customers
 from orderloom.reports.catalog import product_catalog
 from orderloom.reports.customers import above_average_customers
 from orderloom.reports.demand import monthly_demand_top_state
 from orderloom.reports.makers import extreme_maker_sales
-from orderloom.reports.products import ranked_products
 from orderloom.reports.ranges import full_range_buyers
 from orderloom.sources.schemas import FEEDS
 from orderloom.sources.scratch import scratch_block
@@ -48,8 +48,8 @@ CLOSE_OUTPUTS = {
     "customer_stats": ("customer_stats",),
     "segments": tuple(SEGMENT_TABLES.values()),
     "price_lists": (*PRICE_LISTS.values(), "reprice_rejects"),
+    "product_ranking": ("product_totals", "product_ranking"),
     "reports": (
-        "product_ranking",
         "monthly_demand_top_state",
         "above_average_customers",
         "full_range_buyers",
@@ -94,7 +94,7 @@ def nightly_close(
         "maintenance": lambda: warehouse.together(
             lambda: refresh_customer_stats(warehouse),
             lambda: segment_customers(warehouse, checked=()),
-            lambda: merge_price_lists(warehouse, rate),
+            lambda: _rank_then_reprice(warehouse, rate),
         ),
         "reports": lambda: _store_reports(warehouse),
         "summary": lambda: _seal(warehouse),
@@ -140,17 +140,21 @@ def _apply_feeds(warehouse: Warehouse, feeds: Tables) -> None:
     )
 
 
+def _rank_then_reprice(warehouse: Warehouse, rate: Decimal) -> None:
+    refresh_product_ranking(warehouse)
+    merge_price_lists(warehouse, rate)
+
+
 def _store_reports(warehouse: Warehouse) -> None:
-    def store_ranking_and_demand() -> None:
-        ranking = warehouse.replace("product_ranking", ranked_products(warehouse))
-        warehouse.replace("monthly_demand_top_state", monthly_demand_top_state(warehouse, ranking))
+    def store(report: Callable[..., DataFrame], **stored: DataFrame) -> Callable[[], object]:
+        return lambda: warehouse.replace(report.__name__, report(warehouse, **stored))
 
     warehouse.together(
-        store_ranking_and_demand,
-        lambda: warehouse.replace("above_average_customers", above_average_customers(warehouse)),
-        lambda: warehouse.replace("full_range_buyers", full_range_buyers(warehouse)),
-        lambda: warehouse.replace("extreme_maker_sales", extreme_maker_sales(warehouse)),
-        lambda: warehouse.replace("product_catalog", product_catalog(warehouse)),
+        store(monthly_demand_top_state, ranking=warehouse["product_ranking"]),
+        store(extreme_maker_sales, totals=warehouse["product_totals"]),
+        store(above_average_customers),
+        store(full_range_buyers),
+        store(product_catalog),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import key_text
@@ -85,30 +85,35 @@ def _count_orphans(tables: Tables, child: str, parent: str) -> DataFrame:
     return pointers.join(parents, key, "left").agg(
         F.lit(child).alias("child_table"),
         F.lit(parent).alias("parent_table"),
-        F.zeroifnull(F.sum("rows")).alias("row_count"),
-        F.zeroifnull(F.sum(F.when(has_null(key), F.col("rows")))).alias("null_rows"),
-        F.zeroifnull(F.sum(F.when(is_orphan, F.col("rows")))).alias("orphan_rows"),
+        _rows_where(F.lit(True)).alias("row_count"),
+        _rows_where(has_null(key)).alias("null_rows"),
+        _rows_where(is_orphan).alias("orphan_rows"),
         F.count_if(is_orphan).alias("orphan_keys"),
     )
 
 
 def profile_columns(tables: Tables, names: Sequence[str] = tuple(BASE_TABLES)) -> DataFrame:
     """Rows, nulls and exact distinct values of every column of these tables, as stored."""
-    return _union(_profile(tables.stored(name), name) for name in names)
+    stored = {name: tables.stored(name) for name in names}
+    return _union(
+        _profile(rows, name, column) for name, rows in stored.items() for column in rows.columns
+    )
 
 
-def _profile(rows: DataFrame, table: str) -> DataFrame:
-    figures = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
-        )
-        for name in rows.columns
-    ]
-    summary = rows.agg(F.array(*figures).alias("columns"))
-    return summary.select(F.lit(table).alias("table_name"), F.inline("columns"))
+def _profile(rows: DataFrame, table: str, column: str) -> DataFrame:
+    """Scans just this column. Several distinct counts at once would multiply every whole row."""
+    values = rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("rows"))
+    return values.agg(
+        F.lit(table).alias("table_name"),
+        F.lit(column).alias("column_name"),
+        _rows_where(F.lit(True)).alias("row_count"),
+        _rows_where(F.col("value").isNull()).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+    )
+
+
+def _rows_where(condition: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(condition, F.col("rows"))))
 
 
 def _union(parts: Iterable[DataFrame]) -> DataFrame:

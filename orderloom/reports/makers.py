@@ -6,9 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.facts import located_sales
+from orderloom.facts import located_sales, product_totals
 from orderloom.operators.top import top_groups
-from orderloom.sources.schemas import PRODUCT
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Tables
 
@@ -22,20 +21,22 @@ _PICKS = pa.schema(
 )
 
 
-def extreme_maker_sales(tables: Tables, units_above: int = 2) -> DataFrame:
+def extreme_maker_sales(
+    tables: Tables, units_above: int = 2, totals: DataFrame | None = None
+) -> DataFrame:
     """Units per product for the maker that sold most units and the one that sold fewest.
 
     Every code on an order line competes, so a null or unknown one can take a place and then
     yields no rows. `units_above` hides small products but has no say in the choice of makers.
+    Pass stored product `totals` to save reading the lines.
     """
-    units = materialize(
-        tables["order_lines"].groupBy(*PRODUCT).agg(F.sum("quantity").alias("units"))
-    )
-    best = top_groups(units, "manu_code", F.sum("units"))
-    worst = top_groups(units, "manu_code", F.sum("units"), lowest=True)
+    if totals is None:
+        totals = materialize(product_totals(tables["order_lines"]).drop("revenue"))
+    best = top_groups(totals, "manu_code", F.sum("units"))
+    worst = top_groups(totals, "manu_code", F.sum("units"), lowest=True)
     makers = tables["manufacturers"].join(best.union(worst), "manu_code", "left_semi")
     return (
-        units.where(F.col("units") > units_above)
+        totals.where(F.col("units") > units_above)
         .join(makers, "manu_code")
         .join(tables["product_types"], "stock_num")
         .select("manu_code", "manu_name", "stock_num", "description", "units")

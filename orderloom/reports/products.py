@@ -106,12 +106,9 @@ def frequent_type_bundles(
     tables: Tables, min_share: Decimal = Decimal("0.005"), max_types: int = 4
 ) -> DataFrame:
     """The sets of 2 to `max_types` product types that at least `min_share` of all orders hold."""
-    contents = materialize(
-        tables["order_lines"].select("order_num", "stock_num").dropna().distinct()
-    )
+    contents = tables["order_lines"].select("order_num", "stock_num").dropna()
     orders = contents.select("order_num").distinct().count()
-    bundles = frequent_itemsets(contents, math.ceil(min_share * orders), max_types)
-    return bundles.where(F.size("items") > 1).select(
+    return frequent_itemsets(contents, math.ceil(min_share * orders), max_types).select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("bundle"),
         F.size("items").alias("type_count"),
         F.col("baskets").alias("order_count"),

@@ -26,7 +26,7 @@ from orderloom.session import concurrently
 from orderloom.sources import files
 from orderloom.sources.schemas import CODE_COLUMNS, SCHEMAS, columns_of
 from orderloom.sources.scratch import scratch_path
-from orderloom.sources.tables import Tables, read_parquet
+from orderloom.sources.tables import Tables, clean_codes, read_parquet
 
 # Upserts store only the changed rows. After this many, the next one writes the table anew.
 MAX_PATCHES = 8
@@ -212,6 +212,20 @@ class Warehouse(Tables):
         with self.atomic():
             self.replace(name, self.stored(name))
 
+    def bookmark(self, name: str, reader: str) -> None:
+        """Note that a reader has seen all rows of a table so far."""
+        with self.atomic():
+            entry = self._writable_entry(name)
+            entry.setdefault("bookmarks", {})[reader] = len(entry["parts"])
+
+    def since_bookmark(self, name: str, reader: str) -> DataFrame | None:
+        """The rows appended after a bookmark, or None if there is none or other changes came."""
+        entry = self._entry(name)
+        seen = entry.get("bookmarks", {}).get(reader)
+        if seen is None or entry["patches"]:
+            return None
+        return clean_codes(read_parquet(self.spark, entry["columns"], entry["parts"][seen:]))
+
     def folders_in_use(self) -> set[str]:
         """The folders of this version's changed tables. Others hold old or unfinished work."""
         entries = self._manifest["tables"].values()

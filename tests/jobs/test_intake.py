@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderloom.jobs import catalog_feed, line_gate, loading
+from orderloom.jobs.product_ranking import current_totals, refresh_product_ranking
 from orderloom.sources.tables import SchemaMismatch
 from tests.support import feed, rows_of, stopped_after_writing
 
@@ -125,3 +126,25 @@ def test_a_rerun_of_the_gate_appends_no_batch_twice(gated):
         (5, "unknown_order", None),
         (6, "no_customer", None),
     ]
+
+
+def test_the_ranking_reads_only_new_lines_until_the_lines_are_rewritten(spark, make_warehouse):
+    warehouse = make_warehouse(
+        products=[(number, "AAA") for number in range(9)],
+        product_types=[(1,), (2,)],
+        manufacturers=[("AAA",)],
+        order_lines=[(1, 1, 1, "AAA", 2, 10), (1, 2, 2, "AAA", None, 10)],
+    )
+
+    def refreshed():
+        refresh_product_ranking(warehouse)
+        return rows_of(warehouse["product_ranking"], "stock_num", "revenue", "units")
+
+    assert refreshed() == []
+    warehouse.append("products", feed(spark, "products", [(9, "AAA")]))
+    warehouse.append("order_lines", feed(spark, "order_lines", [(2, 1, 1, "aaa ", 1, 5)]))
+    assert not any("order_lines.parquet" in path for path in current_totals(warehouse).inputFiles())
+    assert refreshed() == refreshed() == [(1, 25, 3), (2, None, None)]
+
+    warehouse.replace("order_lines", feed(spark, "order_lines", [(3, 1, 2, "AAA", 7, 1)]))
+    assert refreshed() == [(2, 7, 7)]

@@ -69,8 +69,9 @@ def test_frequent_itemsets_agree_with_counting_every_subset(spark, min_baskets):
     items = [-3, *range(9), 10, 2**40]
     baskets = [sorted(random.sample(items, random.randint(1, 7))) for _ in range(80)] + [items] * 3
     counts = Counter(
-        subset for held in baskets for size in (1, 2, 3, 4) for subset in combinations(held, size)
+        subset for held in baskets for size in (2, 3, 4) for subset in combinations(held, size)
     )
     rows = [(number, item) for number, held in enumerate(baskets) for item in held]
+    rows += rows[::3]
     found = frequent_itemsets(frame(spark, rows, basket="int", item="bigint"), min_baskets, 4)
     assert rows_of(found) == sorted((list(s), n) for s, n in counts.items() if n >= min_baskets)
