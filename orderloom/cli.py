@@ -1,4 +1,4 @@
-"""The command line: `python -m orderloom {report,job,stream,table} NAME ...`.
+"""The command line: `python -m orderloom {report,job,stream,table,sql} ...`.
 
 A command is a library function, and its options are that function's parameters.
 """
@@ -30,6 +30,7 @@ from orderloom.jobs import (
     product_feed,
     product_ranking,
     repricing,
+    repricing_trials,
     segments,
 )
 from orderloom.models.customers import cluster_customers, predict_customer_reorder
@@ -37,11 +38,12 @@ from orderloom.models.demand import forecast_maker_demand, maker_price_sensitivi
 from orderloom.models.recommendations import recommend_product_types
 from orderloom.operators.admission import Refused
 from orderloom.plans import intake, nightly
-from orderloom.quality import checks
+from orderloom.quality import checks, reconciliation
 from orderloom.reports import (
     catalog,
     customers,
     demand,
+    gate,
     makers,
     permissions,
     prices,
@@ -49,8 +51,10 @@ from orderloom.reports import (
     ranges,
 )
 from orderloom.session import build_session
+from orderloom.sources.exports import FORMATS, ExportedTables, export
 from orderloom.sources.schemas import UnknownTable
 from orderloom.sources.tables import SchemaMismatch, Tables
+from orderloom.sources.views import register_views
 from orderloom.sources.warehouse import ConcurrentWrite, Warehouse
 from orderloom.streaming import buyers, feeds, totals
 
@@ -78,16 +82,19 @@ REPORTS = (
     prices.order_line_list_prices,
     permissions.unused_permissions,
     permissions.unpermitted_past_sales,
-    repricing.repeated_repricing,
+    repricing_trials.repricing_outlook,
+    repricing_trials.repeated_repricing,
     customer_feed.customer_versions,
-    line_gate.line_outcomes,
-    line_gate.batch_verdicts,
-    line_gate.refused_batch_customers,
+    gate.line_outcomes,
+    gate.batch_verdicts,
+    gate.refused_batch_customers,
+    gate.blocking_permissions,
     checks.check_keys,
     checks.check_status_domains,
     checks.check_feed_widths,
     checks.check_references,
     checks.profile_columns,
+    reconciliation.reconcile_feeds,
     approx_distinct_buyers,
     approx_shared_buyers,
     approx_spend_quantiles,
@@ -102,6 +109,7 @@ REPORTS = (
 # Each job and stream, with the table that each of its DataFrame parameters is read from.
 JOBS = {
     loading.load_base_tables: {},
+    loading.import_tables: {},
     loading.compact_tables: {},
     loading.number_order_lines: {},
     customer_stats.refresh_customer_stats: {},
@@ -118,12 +126,16 @@ JOBS = {
     price_history.soft_delete_entries: {"ids": "history_deletes"},
     price_history.soft_delete_entries_before: {},
     product_feed.replay_product_updates: {"feed": "product_updates"},
+    product_feed.replace_catalog: {"snapshot": "products"},
     catalog_feed.check_catalog_feed: {"feed": "catalog_inserts"},
     catalog_feed.ingest_catalog: {"feed": "catalog_inserts"},
     line_gate.check_line_feed: {"feed": "incoming_lines"},
     line_gate.admit_lines: {"feed": "incoming_lines"},
+    line_gate.grant_permissions: {"grants": "permission_grants"},
+    line_gate.retry_quarantined_lines: {},
     intake.gate_then_rank_products: {"feed": "incoming_lines"},
     intake.gate_then_refresh_stats: {"feed": "incoming_lines"},
+    nightly.apply_feeds: {},
     nightly.nightly_customer_maintenance: {"feed": "customer_changes"},
     nightly.nightly_close: {},
 }
@@ -168,30 +180,43 @@ def build_parser() -> argparse.ArgumentParser:
         group = kinds.add_parser(kind, help=purpose)
         commands = group.add_subparsers(required=True, metavar="NAME")
         for function in functions:
-            about = inspect.getdoc(function)
-            summary = about.splitlines()[0].replace("%", "%%")
-            command = commands.add_parser(function.__name__, help=summary, description=about)
-            _add_locations(command, writes=kind != "report")
-            if kind == "stream":
-                command.add_argument("--files-per-batch", type=int, help="default: all there are")
-            options = _add_options(command, function)
-            command.set_defaults(run=run, function=function, options=options)
-
-    table = kinds.add_parser("table", help="show or export a table")
-    table.add_argument("name")
-    _add_locations(table, writes=False)
-    table.set_defaults(run=lambda spark, args: _emit(_open(spark, args).stored(args.name), args))
+            _add_command(commands, kind, function).set_defaults(run=run)
+
+    for kind, purpose, argument, run in (
+        ("table", "show or export a table", "name", _run_table),
+        ("sql", "run Spark SQL in which every table is a view", "query", _run_sql),
+    ):
+        command = kinds.add_parser(kind, help=purpose)
+        command.add_argument(argument)
+        _add_locations(command, writes=False)
+        command.set_defaults(run=run)
     return parser
 
 
+def _add_command(commands, kind: str, function: Callable) -> argparse.ArgumentParser:
+    about = inspect.getdoc(function)
+    summary = about.splitlines()[0].replace("%", "%%")
+    command = commands.add_parser(function.__name__, help=summary, description=about)
+    _add_locations(command, writes=kind != "report")
+    if (JOBS | STREAMS).get(function) or _takes_all_feeds(function):
+        command.add_argument("--feeds", help="folder of feeds; default: that of the source tables")
+        command.add_argument("--feeds-format", default="parquet", choices=FORMATS)
+    if kind == "stream":
+        command.add_argument("--files-per-batch", type=int, help="default: all there are")
+    command.set_defaults(function=function, options=_add_options(command, function))
+    return command
+
+
 def _add_locations(command: argparse.ArgumentParser, writes: bool) -> None:
     command.add_argument("--data", help="folder of source tables, which is only read")
     command.add_argument("--warehouse", required=writes, help="folder that jobs publish to")
-    if writes:
-        command.add_argument("--feeds", help="folder of feeds; default: that of the source tables")
-    else:
+    if not writes:
         command.add_argument("--out", help="new folder for the result; default: show a few rows")
-        command.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
+        command.add_argument("--format", default="parquet", choices=FORMATS)
+
+
+def _takes_all_feeds(function: Callable) -> bool:
+    return "feeds" in inspect.signature(function).parameters
 
 
 def _add_options(command: argparse.ArgumentParser, function: Callable) -> list[str]:
@@ -234,7 +259,13 @@ def _open(spark: SparkSession, args: argparse.Namespace) -> Tables:
     return Warehouse(spark, args.warehouse, args.data)
 
 
+def _feeds(tables: Tables, args: argparse.Namespace) -> Tables:
+    return ExportedTables(tables.spark, args.feeds or tables.folder, args.feeds_format)
+
+
 def _call(args: argparse.Namespace, tables: Tables, **inputs: object):
+    if _takes_all_feeds(args.function):
+        inputs["feeds"] = _feeds(tables, args)
     return args.function(tables, **inputs, **{name: getattr(args, name) for name in args.options})
 
 
@@ -242,7 +273,16 @@ def _emit(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.out is None:
         rows.show(truncate=False)
     else:
-        rows.write.format(args.format).option("header", True).save(args.out)
+        export(rows, args.out, args.format)
+
+
+def _run_table(spark: SparkSession, args: argparse.Namespace) -> None:
+    _emit(_open(spark, args).stored(args.name), args)
+
+
+def _run_sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    register_views(_open(spark, args))
+    _emit(spark.sql(args.query), args)
 
 
 def _run_report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -251,17 +291,17 @@ def _run_report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = _open(spark, args)
-    offered = Tables(spark, args.feeds or warehouse.folder)
-    if args.function is nightly.nightly_close:
-        inputs = {"feeds": offered}
-    else:
-        inputs = {name: offered.verified(table) for name, table in JOBS[args.function].items()}
+    inputs = {
+        parameter: _feeds(warehouse, args).verified(table)
+        for parameter, table in JOBS[args.function].items()
+    }
     _call(args, warehouse, **inputs)
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = _open(spark, args)
-    offered = Tables(spark, args.feeds or warehouse.folder)
-    sources = STREAMS[args.function]
-    inputs = {name: offered.stream(table, args.files_per_batch) for name, table in sources.items()}
+    inputs = {
+        parameter: _feeds(warehouse, args).stream(table, args.files_per_batch)
+        for parameter, table in STREAMS[args.function].items()
+    }
     _call(args, warehouse, **inputs).awaitTermination()

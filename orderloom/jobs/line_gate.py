@@ -1,20 +1,30 @@
-"""The gate that admits new order lines only if their customers may buy the products."""
+"""The gate that admits new order lines only if their customers may buy the products.
+
+A line is permitted if `purchase_permissions` holds its order's customer with its exact product.
+Lines come in batches, each of which stands for one insert and succeeds or fails as a whole.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import line_value, total
 from orderloom.functions.rules import first_label
 from orderloom.functions.text import key_text, sentence
-from orderloom.operators.admission import accept_by_group
-from orderloom.operators.joins import flag_matching, lookup, matching, not_logged
+from orderloom.operators.joins import flag_matching, lookup, matching, not_logged, not_matching
+from orderloom.operators.merge import upsert
 from orderloom.sources.schemas import PERMISSION, PRODUCT, columns_of
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Tables, clean_codes
 from orderloom.sources.warehouse import Warehouse
 
+# A line is 'held' if it is permitted itself, but refused along with an offending one.
+OUTCOME_TABLES = {
+    "accepted": "admitted_lines",
+    "held": "quarantined_lines",
+    "offending": "quarantined_lines",
+}
+
 
 def with_customers(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Add to lines their order's `customer_num`, and whether it is a `known_order`.
@@ -46,7 +56,8 @@ def check_line_feed(
 ) -> None:
     """Store as `line_feed_check` the lines that the gate would object to, admitting none."""
     with warehouse.atomic():
-        violations = _violations(_new_lines(warehouse, feed), warehouse, unknown_orders_pass)
+        judged = _judge(_new_lines(warehouse, feed), warehouse, unknown_orders_pass)
+        violations = judged.dropna(subset="reason").select(*columns_of("line_violations"))
         warehouse.replace("line_feed_check", violations)
 
 
@@ -61,75 +72,87 @@ def admit_lines(
     One offending line refuses its whole batch, across all its customers, or with `per_order`
     only the lines that its order has in that batch. A line of an unknown order offends unless
     `unknown_orders_pass`. Offending lines are explained in `line_violations`, and all refused
-    ones are kept in `quarantined_lines`. A batch that `line_batches` lists is not judged again.
+    ones wait in `quarantined_lines`. A batch that `line_batches` lists is not judged again.
     """
-    unit = ["batch_id", "order_key"] if per_order else ["batch_id"]
-    order_key = {"order_key": key_text("order_num")}
     with warehouse.atomic():
-        lines = _new_lines(warehouse, feed)
-        found = _violations(lines, warehouse, unknown_orders_pass)
-        violations = warehouse.append("line_violations", found)
-        accepted, refused = accept_by_group(
-            lines.withColumns(order_key), violations.withColumns(order_key), unit
-        )
-        admitted, *_ = warehouse.together(
-            lambda: warehouse.append("admitted_lines", accepted, also_to="order_lines"),
-            lambda: warehouse.append("quarantined_lines", _with_outcomes(refused, violations)),
-            lambda: warehouse.append("line_batches", _verdicts(lines, violations)),
+        judged = materialize(_judge(_new_lines(warehouse, feed), warehouse, unknown_orders_pass))
+        admitted, _ = warehouse.together(
+            lambda: _store_outcomes(warehouse, judged, per_order),
+            lambda: warehouse.append("line_batches", _verdicts(judged)),
         )
     return admitted
 
 
-def line_outcomes(tables: Tables) -> DataFrame:
-    """What became of each line offered so far: 'accepted', 'offending', or 'held' for another."""
-    identity = ["seq", "batch_id", "order_num"]
-    admitted = tables["admitted_lines"].select(*identity, F.lit("accepted").alias("outcome"))
-    return admitted.unionByName(tables["quarantined_lines"].select(*identity, "outcome"))
-
+def grant_permissions(warehouse: Warehouse, grants: DataFrame) -> None:
+    """Add to `purchase_permissions` those of the grants that are complete and not there yet."""
+    with warehouse.atomic():
+        wanted = clean_codes(grants).select(*PERMISSION).dropna().distinct()
+        held = matching(warehouse["purchase_permissions"], wanted, PERMISSION)
+        warehouse.append("purchase_permissions", not_matching(wanted, held, PERMISSION))
 
-def batch_verdicts(tables: Tables) -> DataFrame:
-    """The verdict on each batch offered so far, beside the number of its lines really stored."""
-    stored = tables["admitted_lines"].groupBy("batch_id").agg(F.count("*").alias("stored_lines"))
-    return tables["line_batches"].join(stored, "batch_id", "left").fillna({"stored_lines": 0})
 
+def retry_quarantined_lines(
+    warehouse: Warehouse, unknown_orders_pass: bool = False, per_order: bool = False
+) -> DataFrame:
+    """Put all quarantined lines through the gate again, and return those that it now admits.
 
-def refused_batch_customers(tables: Tables) -> DataFrame:
-    """For each refused batch, which customers caused that and which were only held up by it."""
-    return (
-        tables["quarantined_lines"]
-        .groupBy("batch_id", "customer_num")
-        .agg(
-            F.count_if(F.col("outcome") == "offending").alias("offending_lines"),
-            F.count_if(F.col("outcome") == "held").alias("held_lines"),
-            total(line_value()).alias("refused_value"),
+    Run this once missing permissions or orders have been added. The quarantine, the violations
+    and the verdicts then describe only what is still refused, so no line is admitted twice.
+    """
+    with warehouse.atomic():
+        waiting = warehouse["quarantined_lines"].select(*columns_of("incoming_lines"))
+        judged = materialize(_judge(waiting, warehouse, unknown_orders_pass))
+        warehouse.clear("quarantined_lines")
+        warehouse.clear("line_violations")
+
+        # A batch keeps its size, of which a part may have been admitted order by order.
+        verdicts = warehouse["line_batches"]
+        sizes = verdicts.select("batch_id", "line_count")
+        revised = sizes.join(_verdicts(judged).drop("line_count"), "batch_id")
+        admitted, _ = warehouse.together(
+            lambda: _store_outcomes(warehouse, judged, per_order),
+            lambda: warehouse.replace("line_batches", upsert(verdicts, revised, ["batch_id"])),
         )
-    )
+    return admitted
 
 
 def _new_lines(tables: Tables, feed: DataFrame) -> DataFrame:
-    """The lines of the batches not yet judged, with their customers."""
-    lines = not_logged(clean_codes(feed), tables["line_batches"], ["batch_id"])
-    return materialize(with_customers(lines, tables["sales_orders"]))
+    """The lines of the batches on which no earlier run has passed a verdict."""
+    return not_logged(clean_codes(feed), tables["line_batches"], ["batch_id"])
 
 
-def _violations(lines: DataFrame, tables: Tables, unknown_orders_pass: bool) -> DataFrame:
+def _judge(lines: DataFrame, tables: Tables, unknown_orders_pass: bool) -> DataFrame:
+    """Give each line its `customer_num`, and an offending one also a `reason` and a `message`."""
+    owned = materialize(with_customers(lines, tables["sales_orders"]))
+    judged = with_reasons(owned, tables["purchase_permissions"])
     if unknown_orders_pass:
-        lines = lines.where("known_order")
+        judged = judged.withColumn("reason", F.when(F.col("known_order"), F.col("reason")))
     message = sentence(
         "Customer ", F.col("customer_num"), " may not buy product ", key_text(*PRODUCT)
     )
-    offending = with_reasons(lines, tables["purchase_permissions"]).dropna(subset="reason")
-    return offending.withColumn("message", message).select(*columns_of("line_violations"))
-
-
-def _with_outcomes(refused: DataFrame, violations: DataFrame) -> DataFrame:
-    outcome = first_label({"offending": F.col("reason").isNotNull()}, "held")
-    explained = refused.join(violations.select("seq", "reason"), "seq", "left")
-    return explained.withColumn("outcome", outcome)
+    return judged.withColumn("message", F.when(F.col("reason").isNotNull(), message))
+
+
+def _store_outcomes(warehouse: Warehouse, judged: DataFrame, per_order: bool) -> DataFrame:
+    """Send each line to the tables for its outcome, and return the accepted ones."""
+    unit = ["batch_id"]
+    if per_order:
+        # As text, a missing order number is a key like any other.
+        judged, unit = judged.withColumn("order_key", key_text("order_num")), [*unit, "order_key"]
+    offends = F.col("reason").isNotNull()
+    outcome = first_label({"offending": offends, "held": F.col("refused")}, "accepted")
+    flagged = flag_matching(judged, judged.where(offends), unit, "refused")
+    stored = warehouse.route(
+        flagged.withColumn("outcome", outcome),
+        "outcome",
+        OUTCOME_TABLES,
+        also_to={"accepted": "order_lines", "offending": "line_violations"},
+    )
+    return stored.where(F.col("outcome") == "accepted").select(*columns_of("admitted_lines"))
 
 
-def _verdicts(lines: DataFrame, violations: DataFrame) -> DataFrame:
-    offered = lines.groupBy("batch_id").agg(F.count("*").alias("line_count"))
-    offending = violations.groupBy("batch_id").agg(F.count("*").alias("violation_count"))
-    counted = offered.join(offending, "batch_id", "left").fillna({"violation_count": 0})
+def _verdicts(judged: DataFrame) -> DataFrame:
+    counted = judged.groupBy("batch_id").agg(
+        F.count("*").alias("line_count"), F.count("reason").alias("violation_count")
+    )
     return counted.withColumn("accepted", F.col("violation_count") == 0)

@@ -1,4 +1,4 @@
-"""Taking the base tables over from their source, compacting tables, and keying order lines."""
+"""Taking tables over from their source, compacting them, and keying the order lines."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from functools import partial
 
 from orderloom.operators.windows import assign_ids
 from orderloom.sources.schemas import BASE_TABLES
-from orderloom.sources.tables import clean_codes
+from orderloom.sources.tables import Tables, clean_codes
 from orderloom.sources.warehouse import Warehouse
 
 
@@ -16,7 +16,17 @@ def load_base_tables(warehouse: Warehouse) -> None:
 
     All schemas are checked before anything is written. Loading again replaces the tables.
     """
-    cleaned = {name: clean_codes(warehouse.verified(name)) for name in BASE_TABLES}
+    import_tables(warehouse, feeds=warehouse)
+
+
+def import_tables(
+    warehouse: Warehouse, feeds: Tables, names: Sequence[str] = tuple(BASE_TABLES)
+) -> None:
+    """Replace tables by those of another folder, such as a database's CSV export.
+
+    If one of them cannot be read under its declared schema, none is replaced.
+    """
+    cleaned = {name: clean_codes(feeds.verified(name)) for name in names}
     warehouse.together(*(partial(warehouse.replace, name, rows) for name, rows in cleaned.items()))
 
 

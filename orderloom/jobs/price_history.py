@@ -1,4 +1,7 @@
-"""Keeping the log of price changes."""
+"""Keeping `price_history`, the log that tells who changed which catalogue price and when.
+
+Entries are numbered without gaps and never removed. Deleting one only marks it inactive.
+"""
 
 from __future__ import annotations
 
@@ -14,7 +17,7 @@ from orderloom.operators.merge import apply_defaults, update_where
 from orderloom.operators.windows import assign_ids, highest_id
 from orderloom.sources.schemas import PRODUCT
 from orderloom.sources.scratch import materialize
-from orderloom.sources.tables import clean_codes
+from orderloom.sources.tables import Tables, clean_codes
 from orderloom.sources.warehouse import Warehouse
 
 ACTIVE = "A"
@@ -48,6 +51,23 @@ def new_entries(
     )
 
 
+def log_price_changes(
+    warehouse: Warehouse, prices: DataFrame, at: datetime | None = None, user: str | None = None
+) -> None:
+    """Append to `price_history` the products whose `old_price` and `new_price` differ."""
+    changes = materialize(prices.select(*PRODUCT, "old_price", "new_price").where(price_changed()))
+    with warehouse.atomic():
+        entries = new_entries(changes, warehouse["price_history"], at=at, user=user)
+        warehouse.append("price_history", entries)
+
+
+def entries_since_source(warehouse: Warehouse) -> DataFrame:
+    """The entries that jobs have added to the history with which the warehouse started."""
+    supplied = Tables(warehouse.spark, warehouse.folder)["price_history"]
+    is_new = F.col("history_id") > highest_id(supplied, "history_id")
+    return warehouse["price_history"].where(is_new)
+
+
 def capture_price_changes(warehouse: Warehouse, feed: DataFrame) -> None:
     """Log the price changes in a feed of old and new product images, each of them once.
 

@@ -1,12 +1,21 @@
-"""Bringing the catalogue up to date from the row images of update statements."""
+"""Updating the catalogue, from the row images of update statements or from a whole new snapshot.
+
+Either way, each change from one price to another is logged along with the update.
+"""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.jobs.price_history import capture_price_changes
+from orderloom.functions.text import key_text, sentence
+from orderloom.jobs.price_history import capture_price_changes, log_price_changes
+from orderloom.operators.admission import refusal_of_all
+from orderloom.operators.constraints import key_violations
 from orderloom.operators.merge import conform, pick_per_key, upsert
+from orderloom.reports.catalog import catalog_changes
 from orderloom.sources.schemas import PRODUCT
 from orderloom.sources.tables import clean_codes
 from orderloom.sources.warehouse import Warehouse
@@ -42,6 +51,24 @@ def replay_product_updates(warehouse: Warehouse, feed: DataFrame) -> None:
     )
 
 
+def replace_catalog(
+    warehouse: Warehouse, snapshot: DataFrame, at: datetime | None = None, user: str | None = None
+) -> None:
+    """Make a snapshot the new `products`, and log each price in which it differs from the old.
+
+    This serves any update for which there are no row images: compute the next catalogue and pass
+    it here. A null or repeated product key in it raises `Refused`, and then nothing changes.
+    """
+    message = sentence("product ", key_text(*PRODUCT), ": ", F.col("reason"))
+    with warehouse.atomic():
+        before = warehouse["products"]
+        after = warehouse.replace("products", clean_codes(snapshot))
+        refusal = refusal_of_all(key_violations(after, PRODUCT).withColumn("message", message))
+        if refusal is not None:
+            raise refusal
+        log_price_changes(warehouse, catalog_changes(before, after), at, user)
+
+
 def _update_products(warehouse: Warehouse, feed: DataFrame) -> None:
     products, seen = warehouse["products"], warehouse["latest_product_images"]
     rank = F.struct(*_IMAGE_ORDER)

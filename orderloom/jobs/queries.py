@@ -10,7 +10,6 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderloom.jobs import (
     catalog_feed,
@@ -21,11 +20,12 @@ from orderloom.jobs import (
     price_history,
     product_feed,
     repricing,
+    repricing_trials,
     segments,
 )
 from orderloom.operators.admission import Refused
-from orderloom.operators.windows import highest_id
 from orderloom.quality.checks import profile_columns
+from orderloom.reports import gate
 from orderloom.sources.schemas import PRODUCT
 from orderloom.sources.tables import Tables
 from orderloom.sources.warehouse import Warehouse
@@ -133,7 +133,12 @@ def reprice_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def repeated_repricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices after twelve repricings by 10%, as a projection that stores nothing."""
-    return repricing.repeated_repricing(Tables(spark, data_dir))
+    return repricing_trials.repeated_repricing(Tables(spark, data_dir))
+
+
+def repricing_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a repricing by 10% would mean for each maker, and the highest rate that it can take."""
+    return repricing_trials.repricing_outlook(Tables(spark, data_dir))
 
 
 def publish_prices_with_history(
@@ -142,8 +147,7 @@ def publish_prices_with_history(
     """Raise the catalogue's prices by 10%, and return the entries that the history gained."""
     warehouse = Warehouse.over(spark, data_dir, out_dir)
     repricing.publish_prices(warehouse, RUN_ID, at=RUN_TIME, user=RUN_USER)
-    last_supplied = highest_id(Tables(spark, data_dir)["price_history"], "history_id")
-    return warehouse["price_history"].where(F.col("history_id") > last_supplied)
+    return price_history.entries_since_source(warehouse)
 
 
 def capture_price_changes(
@@ -229,7 +233,7 @@ def permission_gate_by_order(
     """Gate the incoming lines order by order, and return the outcome of each line."""
     warehouse = Warehouse.over(spark, data_dir, out_dir)
     line_gate.admit_lines(warehouse, warehouse.verified("incoming_lines"), per_order=True)
-    return line_gate.line_outcomes(warehouse)
+    return gate.line_outcomes(warehouse)
 
 
 def permission_violations(
@@ -257,7 +261,16 @@ def refused_batch_customers(
     """Gate the incoming lines, and return each customer's part in each refused batch."""
     warehouse = Warehouse.over(spark, data_dir, out_dir)
     line_gate.admit_lines(warehouse, warehouse.verified("incoming_lines"))
-    return line_gate.refused_batch_customers(warehouse)
+    return gate.refused_batch_customers(warehouse)
+
+
+def blocking_permissions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Gate the incoming lines, and return what each missing permission keeps in quarantine."""
+    warehouse = Warehouse.over(spark, data_dir, out_dir)
+    line_gate.admit_lines(warehouse, warehouse.verified("incoming_lines"))
+    return gate.blocking_permissions(warehouse)
 
 
 def number_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

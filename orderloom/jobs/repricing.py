@@ -13,17 +13,14 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.facts import product_totals
-from orderloom.functions.money import CATALOG_PRICE, LINE_PRICE, overflows_catalog, raised_price
+from orderloom.functions.money import LINE_PRICE, overflows_catalog, raised_price
 from orderloom.functions.rules import first_label, in_range
-from orderloom.jobs.price_history import new_entries, price_changed
+from orderloom.jobs.price_history import log_price_changes
 from orderloom.jobs.product_ranking import current_totals
 from orderloom.operators.admission import Admission, accept_by_group
-from orderloom.operators.joins import lookup
 from orderloom.operators.merge import replace_where, upsert
 from orderloom.sources.schemas import PRODUCT
 from orderloom.sources.scratch import materialize
-from orderloom.sources.tables import Tables
 from orderloom.sources.warehouse import Warehouse
 
 PRICE_LISTS = {"high": "price_list_high", "low": "price_list_low"}
@@ -36,15 +33,20 @@ REPRICED = "A"
 def assign_tiers(
     products: DataFrame, totals: DataFrame, min_units: int = HIGH_VOLUME_UNITS
 ) -> DataFrame:
-    """Add each product's `tier`: 'high' from `min_units` sold, else 'low', also if unsold."""
+    """Add each product's `units` sold and its `tier`: 'high' from `min_units` on, else 'low'."""
     tier = first_label({"high": F.col("units") >= min_units}, "low")
     with_units = products.join(totals, PRODUCT, "left")
-    return with_units.select(*products.columns, tier.alias("tier"))
+    return with_units.select(*products.columns, "units", tier.alias("tier"))
+
+
+def tier_rate(rate: Decimal) -> Column:
+    """The fraction by which a repricing at `rate` raises a product, given its `tier`."""
+    return F.when(F.col("tier") == "high", rate * HIGH_VOLUME_SHARE_OF_RATE).otherwise(rate)
 
 
 def propose_prices(tiered: DataFrame, rate: Decimal) -> Admission:
     """Add each product's `new_price`, and refuse the makers for which any of them `overflowed`."""
-    new_price = raised_price(F.col("unit_price"), _tier_rate(rate))
+    new_price = raised_price(F.col("unit_price"), tier_rate(rate))
     proposed = materialize(
         tiered.withColumns({"new_price": new_price, "overflowed": overflows_catalog(new_price)})
     )
@@ -109,10 +111,8 @@ def publish_prices(
     """
 
     def log_changes(accepted: DataFrame) -> None:
-        prices = accepted.select(*PRODUCT, F.col("unit_price").alias("old_price"), "new_price")
-        changes = materialize(prices.where(price_changed()))
-        entries = new_entries(changes, warehouse["price_history"], at=at, user=user)
-        warehouse.append("price_history", entries)
+        prices = accepted.withColumnRenamed("unit_price", "old_price")
+        log_price_changes(warehouse, prices, at, user)
 
     makers = in_range("manu_code", first_maker, last_maker)
     warehouse.once(
@@ -131,35 +131,6 @@ def at_new_prices(proposed: DataFrame) -> DataFrame:
     return proposed.withColumn("unit_price", F.col("new_price"))
 
 
-def repeated_repricing(tables: Tables, rate: Decimal = STANDARD_RATE, times: int = 12) -> DataFrame:
-    """Where prices would stand after repricing several times, rounding to cents each time.
-
-    A maker stops for good at the first repricing that one of its prices does not survive, and
-    `rounds_applied` says how many it got through. Nothing is stored.
-    """
-    projected = assign_tiers(tables["products"], product_totals(tables["order_lines"]))
-    steps = ["unit_price"]
-    for step in range(times):
-        raised = raised_price(F.col(steps[-1]), _tier_rate(rate))
-        steps.append(f"price_{step}")
-        projected = projected.withColumn(steps[-1], raised.try_cast(CATALOG_PRICE))
-    projected = materialize(projected.select(*PRODUCT, "tier", F.array(*steps).alias("prices")))
-
-    # A price is null from the step at which it overflows, unless it was missing to begin with.
-    survived = F.when(F.col("prices")[0].isNotNull(), F.size(F.array_compact("prices")) - 1)
-    makers = projected.groupBy("manu_code").agg(
-        F.coalesce(F.min(survived), F.lit(times)).alias("rounds_applied")
-    )
-    final_price = F.get("prices", "rounds_applied").alias("final_price")
-    return lookup(projected, makers, ["manu_code"]).select(
-        *PRODUCT, "tier", final_price, "rounds_applied"
-    )
-
-
-def _tier_rate(rate: Decimal) -> Column:
-    return F.when(F.col("tier") == "high", rate * HIGH_VOLUME_SHARE_OF_RATE).otherwise(rate)
-
-
 def _reprice(
     warehouse: Warehouse,
     rate: Decimal,

@@ -14,31 +14,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup, not_matching
+from orderloom.operators.windows import over_slices, running_total
 from orderloom.sources.scratch import materialize
 
-# About how many contested claims one task walks through in order.
-HEAD_CLAIMS = 200_000
-HEAD_SAMPLES = 200
+# No task walks through more than twice this many claims.
+BLOCK_CLAIMS = 200_000
 
 
 def losing_claimants(
-    claims: DataFrame, claimant: str, keys: Sequence[str], head_claims: int = HEAD_CLAIMS
+    claims: DataFrame, claimant: str, keys: Sequence[str], block_claims: int = BLOCK_CLAIMS
 ) -> DataFrame:
     """The claimants that lose when all are served in ascending order.
 
     `claims` has one row per claimant and key, without nulls. Only keys with several claimants
-    matter. Each pass removes the rivals of all claimants that nobody precedes, which settles any
-    number of short chains at once. It also walks through the earliest `head_claims` in order,
-    so that a long chain does not cost a pass for each of its links.
+    matter. Each pass removes sure losers, until what is left fits into one block. It finds them
+    in two ways:
+
+    - By joins, which cope with claimants and keys of any size, but advance one link per pass.
+    - By walking through all blocks of consecutive claimants in parallel, which settles a chain
+      of any length that stays within its block.
     """
     losers = []
     contested = _contested(claims, claimant, keys)
-    while contested.count() > head_claims:
-        in_order = _lose_in_order(_head(contested, claimant, head_claims), claimant, keys)
+    while contested.count() > block_claims:
+        in_order = _lose_in_order(_in_blocks(contested, claimant, block_claims), claimant, keys)
         lost = materialize(_lose_to_leaders(contested, claimant).union(in_order).distinct())
         losers.append(lost)
         contested = _contested(not_matching(contested, lost, [claimant]), claimant, keys)
-    return reduce(DataFrame.union, losers, _lose_in_order(contested, claimant, keys))
+    last_block = contested.withColumn("_block", F.lit(0))
+    return reduce(DataFrame.union, losers, _lose_in_order(last_block, claimant, keys))
 
 
 def _contested(claims: DataFrame, claimant: str, keys: Sequence[str]) -> DataFrame:
@@ -57,27 +61,40 @@ def _lose_to_leaders(contested: DataFrame, claimant: str) -> DataFrame:
     return not_matching(behind, not_leading, ["_earliest"]).select(claimant)
 
 
-def _head(contested: DataFrame, claimant: str, size: int) -> DataFrame:
-    """All claims of the earliest claimants, as many of them as have about `size` claims."""
-    samples = min(HEAD_SAMPLES, size)
-    earliest = contested.select(claimant).sample(samples / size, seed=0).orderBy(claimant)
-    bound = earliest.limit(samples).agg(F.max(claimant)).first()[0]
-    return contested.where(F.col(claimant) < F.lit(bound))
+def _in_blocks(contested: DataFrame, claimant: str, size: int) -> DataFrame:
+    """Give runs of consecutive claimants with about `size` claims a `_block` number.
+
+    A claimant with more claims than that is left out. It would always be the first of its block,
+    so the others still follow each other without a gap.
+    """
+    claimants = materialize(contested.groupBy(claimant).agg(F.count("*").alias("_claims")))
+    blocks = (
+        over_slices(claimants, [], [claimant], _reached=running_total(F.col("_claims")))
+        .where(F.col("_claims") <= size)
+        .select(claimant, F.floor(F.col("_reached") / size).alias("_block"))
+    )
+    return lookup(contested, blocks, [claimant], "inner")
 
 
 def _lose_in_order(claims: DataFrame, claimant: str, keys: Sequence[str]) -> DataFrame:
-    """The losers among a bounded number of claims that no other claim precedes."""
-
-    def serve(rows):
-        taken, lost = set(), []
-        in_order = rows.sort_values(claimant).itertuples(index=False, name=None)
-        for who, own in groupby(in_order, key=lambda claim: claim[0]):
-            wanted = {claim[1:] for claim in own}
-            if taken.isdisjoint(wanted):
-                taken |= wanted
-            else:
+    """The claimants that lose to a sure winner of their own block.
+
+    A claimant stays in doubt if one of its keys is also claimed before the block, or by another
+    one in doubt.
+    """
+
+    def walk(block):
+        first = block[claimant].min()
+        held, in_doubt, lost = set(), set(), []
+        in_order = block.sort_values(claimant)[[claimant, "_earliest", *keys]]
+        for who, own in groupby(in_order.itertuples(index=False, name=None), lambda row: row[0]):
+            earliest = {row[2:]: row[1] for row in own}
+            if not held.isdisjoint(earliest):
                 lost.append(who)
-        return rows.loc[rows[claimant].isin(lost), [claimant]].drop_duplicates()
+            elif min(earliest.values()) >= first and in_doubt.isdisjoint(earliest):
+                held.update(earliest)
+            else:
+                in_doubt.update(earliest)
+        return block.loc[block[claimant].isin(lost), [claimant]].drop_duplicates()
 
-    result_schema = claims.select(claimant).schema
-    return claims.select(claimant, *keys).groupBy().applyInPandas(serve, result_schema)
+    return claims.groupBy("_block").applyInPandas(walk, claims.select(claimant).schema)

@@ -19,8 +19,10 @@ def apply_defaults(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame
 def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Give rows exactly these columns and types, matched by name. Omitted columns are null."""
     present = set(rows.columns)
-    values = {name: F.col(name) if name in present else F.lit(None) for name in columns}
-    return rows.select(*(value.cast(columns[name]).alias(name) for name, value in values.items()))
+    values = {name: f"`{name}`" if name in present else "NULL" for name in columns}
+    return rows.selectExpr(
+        *(f"CAST({value} AS {columns[name]}) AS `{name}`" for name, value in values.items())
+    )
 
 
 def update_where(rows: DataFrame, condition: Column, **values: Column) -> DataFrame:

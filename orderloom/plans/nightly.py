@@ -24,6 +24,7 @@ from orderloom.jobs.product_feed import replay_product_updates
 from orderloom.jobs.product_ranking import refresh_product_ranking
 from orderloom.jobs.repricing import PRICE_LISTS, STANDARD_RATE, merge_price_lists
 from orderloom.jobs.segments import SEGMENT_TABLES, segment_customers, segmented_customers
+from orderloom.quality.reconciliation import reconcile_feeds
 from orderloom.reports.catalog import product_catalog
 from orderloom.reports.customers import above_average_customers
 from orderloom.reports.demand import monthly_demand_top_state
@@ -55,6 +56,7 @@ CLOSE_OUTPUTS = {
         "full_range_buyers",
         "extreme_maker_sales",
         "product_catalog",
+        "feed_reconciliation",
     ),
 }
 
@@ -80,6 +82,24 @@ def customer_overview(warehouse: Warehouse) -> DataFrame:
     return joined.select("customer_num", *CHANGED_COLUMNS, *figures, "segment")
 
 
+def apply_feeds(warehouse: Warehouse, feeds: Tables) -> None:
+    """Apply the four feeds of a folder side by side, and publish all of them or none.
+
+    New products are added before updates are replayed, as an update may be to one of them.
+    """
+    offered = {name: feeds.verified(name) for name in FEEDS}
+
+    def add_then_update_products() -> None:
+        ingest_catalog(warehouse, offered["catalog_inserts"])
+        replay_product_updates(warehouse, offered["product_updates"])
+
+    warehouse.together(
+        add_then_update_products,
+        lambda: apply_customer_changes(warehouse, offered["customer_changes"]),
+        lambda: admit_lines(warehouse, offered["incoming_lines"]),
+    )
+
+
 def nightly_close(
     warehouse: Warehouse, feeds: Tables, run_id: str, rate: Decimal = STANDARD_RATE
 ) -> None:
@@ -87,16 +107,16 @@ def nightly_close(
 
     The feeds come first, then what is derived from them. Jobs within a step change different
     tables and run side by side. Readers that go through `last_close` see none of it until the
-    last step has finished.
+    last step has finished. `feed_reconciliation` accounts for the rows of the night's feeds.
     """
     steps = {
-        "feeds": lambda: _apply_feeds(warehouse, feeds),
+        "feeds": lambda: apply_feeds(warehouse, feeds),
         "maintenance": lambda: warehouse.together(
             lambda: refresh_customer_stats(warehouse),
             lambda: segment_customers(warehouse, checked=()),
             lambda: _rank_then_reprice(warehouse, rate),
         ),
-        "reports": lambda: _store_reports(warehouse),
+        "reports": lambda: _store_reports(warehouse, feeds),
         "summary": lambda: _seal(warehouse),
     }
     _run_steps(warehouse, f"{run_id}/close", steps)
@@ -126,26 +146,12 @@ def _run_steps(warehouse: Warehouse, run: str, steps: Mapping[str, Callable[[],
             warehouse.mark(f"{run}/{name}", version + 1)
 
 
-def _apply_feeds(warehouse: Warehouse, feeds: Tables) -> None:
-    offered = {name: feeds.verified(name) for name in FEEDS}
-
-    def add_then_update_products() -> None:
-        ingest_catalog(warehouse, offered["catalog_inserts"])
-        replay_product_updates(warehouse, offered["product_updates"])
-
-    warehouse.together(
-        add_then_update_products,
-        lambda: apply_customer_changes(warehouse, offered["customer_changes"]),
-        lambda: admit_lines(warehouse, offered["incoming_lines"]),
-    )
-
-
 def _rank_then_reprice(warehouse: Warehouse, rate: Decimal) -> None:
     refresh_product_ranking(warehouse)
     merge_price_lists(warehouse, rate)
 
 
-def _store_reports(warehouse: Warehouse) -> None:
+def _store_reports(warehouse: Warehouse, feeds: Tables) -> None:
     def store(report: Callable[..., DataFrame], **stored: DataFrame) -> Callable[[], object]:
         return lambda: warehouse.replace(report.__name__, report(warehouse, **stored))
 
@@ -155,6 +161,7 @@ def _store_reports(warehouse: Warehouse) -> None:
         store(above_average_customers),
         store(full_range_buyers),
         store(product_catalog),
+        lambda: warehouse.replace("feed_reconciliation", reconcile_feeds(warehouse, feeds)),
     )
 
 

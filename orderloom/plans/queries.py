@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.jobs.catalog_feed import ingest_catalog
 from orderloom.jobs.queries import RUN_ID
 from orderloom.plans import intake, nightly
+from orderloom.quality.reconciliation import reconcile_feeds
 from orderloom.reports.catalog import product_catalog
 from orderloom.sources.tables import Tables
 from orderloom.sources.views import named_view
@@ -44,6 +45,15 @@ def gate_then_refresh_stats(
     return warehouse["stats_after_intake"]
 
 
+def apply_then_reconcile_feeds(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Apply the four feeds, and return how many of their rows were applied, set aside or lost."""
+    warehouse, feeds = Warehouse.over(spark, data_dir, out_dir), Tables(spark, data_dir)
+    nightly.apply_feeds(warehouse, feeds)
+    return reconcile_feeds(warehouse, feeds)
+
+
 def nightly_customer_maintenance(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

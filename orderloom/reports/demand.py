@@ -53,22 +53,18 @@ def monthly_demand_top_state(tables: Tables, ranking: DataFrame | None = None) -
 def monthly_demand_all_states(tables: Tables) -> DataFrame:
     """Customers, orders, units and revenue per product type, state and calendar month."""
     cell = ["stock_num", "state", "month_start"]
-    # An order has one customer, so orders counted per customer add up. Two distinct counts in one
-    # aggregate would instead have Spark triple every line.
-    per_customer = (
+    # The join has brought each order's lines together, so this grouping needs no shuffle. It saves
+    # a second distinct count, for which Spark would triple every line.
+    per_order = (
         located_sales(tables)
         .dropna(subset=["stock_num", "order_date"])
         .withColumn("month_start", F.trunc("order_date", "month"))
-        .groupBy(*cell, "customer_num")
-        .agg(
-            F.count_distinct("order_num").alias("order_count"),
-            F.sum("quantity").alias("units"),
-            total(line_value()).alias("revenue"),
-        )
+        .groupBy(*cell, "customer_num", "order_num")
+        .agg(F.sum("quantity").alias("units"), total(line_value()).alias("revenue"))
     )
-    return per_customer.groupBy(*cell).agg(
-        F.count("*").alias("customer_count"),
-        F.sum("order_count").alias("order_count"),
+    return per_order.groupBy(*cell).agg(
+        F.count_distinct("customer_num").alias("customer_count"),
+        F.count("*").alias("order_count"),
         F.sum("units").alias("units"),
         total("revenue").alias("revenue"),
     )

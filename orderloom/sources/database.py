@@ -32,6 +32,11 @@ class DatabaseTables(Tables):
         require_schema(rows, name)
         return rows.select(*columns_of(name))
 
+    def names(self) -> list[str]:
+        """The declared tables that the database holds."""
+        held = self.spark.catalog.listTables(self.database)
+        return sorted(SCHEMAS.keys() & {table.name for table in held if not table.isTemporary})
+
 
 def copy_to_database(tables: Tables, database: str, buckets: int) -> None:
     """Copy the tables that reports read into a new database, bucketing orders and their lines."""

@@ -29,6 +29,7 @@ class Schema:
 
 
 _PRODUCT = {"stock_num": "bigint", "manu_code": "string"}
+_PERMISSION = {"customer_num": "bigint", "manu_code": "string", "stock_num": "bigint"}
 _FEED_ROW = {"seq": "bigint", "batch_id": "bigint"}
 _CUSTOMER = {
     "customer_num": "bigint",
@@ -131,9 +132,8 @@ FEEDS = {
 INPUT_TABLES = {
     **BASE_TABLES,
     **FEEDS,
-    "purchase_permissions": Schema(
-        {"customer_num": "bigint", "manu_code": "string", "stock_num": "bigint"}
-    ),
+    "purchase_permissions": Schema(_PERMISSION),
+    "permission_grants": Schema(_PERMISSION),
     "history_deletes": Schema({"history_id": "bigint"}),
 }
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderloom.functions.text import clean_code
+from orderloom.operators.merge import conform
 from orderloom.session import apply_plan_settings
 from orderloom.sources import files
-from orderloom.sources.schemas import CODE_COLUMNS, KEPT_TABLES, columns_of, ddl
+from orderloom.sources.schemas import CODE_COLUMNS, KEPT_TABLES, SCHEMAS, columns_of, ddl
 
 # Some sessions infer a time zone for every Parquet timestamp. It is read without one all the same.
 _READ_AS = {"timestamp": "timestamp_ntz"}
@@ -23,7 +23,7 @@ class SchemaMismatch(ValueError):
 def clean_codes(rows: DataFrame) -> DataFrame:
     """Bring maker and state codes to their one spelling."""
     codes = [name for name in rows.columns if name in CODE_COLUMNS]
-    return rows.withColumns({name: clean_code(name) for name in codes})
+    return rows.withColumns({name: clean_code(name) for name in codes}) if codes else rows
 
 
 def require_schema(rows: DataFrame, name: str) -> None:
@@ -44,8 +44,7 @@ def read_parquet(
     """Read paths as one table. Without any, the table is one that the planner knows is empty."""
     if paths:
         return spark.read.schema(ddl(columns)).parquet(*paths)
-    nulls = [F.lit(None).cast(data_type).alias(name) for name, data_type in columns.items()]
-    return spark.range(1).select(*nulls).limit(0)
+    return conform(spark.range(1), columns).limit(0)
 
 
 class Tables:
@@ -54,6 +53,9 @@ class Tables:
     `tables[name]` has its codes cleaned, and `tables.stored(name)` is exactly as written.
     """
 
+    file_format = "parquet"
+    read_options: Mapping[str, object] = {}
+
     def __init__(self, spark: SparkSession, folder: str):
         apply_plan_settings(spark)
         self.spark = spark
@@ -62,13 +64,17 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return clean_codes(self.stored(name))
 
+    def names(self) -> list[str]:
+        """The tables that can be read: those in the folder, and those that start out empty."""
+        return sorted(name for name in SCHEMAS if name in KEPT_TABLES or self._holds(name))
+
     def stored(self, name: str) -> DataFrame:
         """A table with its values as written."""
         return read_parquet(self.spark, columns_of(name), self._supplied_paths(name))
 
     def verified(self, name: str) -> DataFrame:
         """A table of the folder whose files are first checked against the declared schema."""
-        path = f"{self.folder}/{name}.parquet"
+        path = self._path(name)
         require_schema(self.spark.read.option("mergeSchema", True).parquet(path), name)
         return read_parquet(self.spark, columns_of(name), [path])
 
@@ -78,8 +84,14 @@ class Tables:
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source insists that a plain path is a folder. A glob may also match one file.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        pattern = f"{self.folder}/{{{name}.{self.file_format}}}"
+        return reader.load(pattern, self.file_format, **self.read_options)
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.{self.file_format}"
+
+    def _holds(self, name: str) -> bool:
+        return files.exists(self.spark, self._path(name))
 
     def _supplied_paths(self, name: str) -> list[str]:
-        path = f"{self.folder}/{name}.parquet"
-        return [] if name in KEPT_TABLES and not files.exists(self.spark, path) else [path]
+        return [] if name in KEPT_TABLES and not self._holds(name) else [self._path(name)]

@@ -5,6 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from orderloom.sources.scratch import materialize
+from orderloom.sources.tables import Tables
+
+
+def register_views(tables: Tables) -> None:
+    """Offer every table, with its codes cleaned, as a view of the session under its own name."""
+    for name in tables.names():
+        tables[name].createOrReplaceTempView(name)
 
 
 def named_view(rows: DataFrame, name: str) -> DataFrame:

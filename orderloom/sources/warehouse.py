@@ -8,9 +8,8 @@ ever overwritten or removed.
 
 from __future__ import annotations
 
-import json
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
 from functools import reduce
@@ -24,6 +23,7 @@ from orderloom.operators.constraints import enforce_allowed
 from orderloom.operators.merge import conform, pick_per_key, upsert
 from orderloom.session import concurrently
 from orderloom.sources import files
+from orderloom.sources.manifest import Manifest, TableFolders, read_manifest, write_manifest
 from orderloom.sources.schemas import CODE_COLUMNS, SCHEMAS, columns_of
 from orderloom.sources.scratch import scratch_path
 from orderloom.sources.tables import Tables, clean_codes, read_parquet
@@ -51,14 +51,10 @@ class Warehouse(Tables):
     ):
         self.root = files.absolute(spark, str(root))
         self._changing = self._half_done = False
-        self._manifest = self._read_manifest(spark, version) or {
-            "version": 0,
-            "source": files.absolute(spark, str(source or root)),
-            "tables": {},
-            "marks": {},
-        }
-        super().__init__(spark, self._manifest["source"])
-        if source is not None and files.absolute(spark, str(source)) != self.folder:
+        asked_for = self.root if source is None else files.absolute(spark, str(source))
+        self._manifest = read_manifest(spark, self.root, version) or Manifest(asked_for)
+        super().__init__(spark, self._manifest.source)
+        if source is not None and asked_for != self.folder:
             raise ValueError(f"{self.root} started from {self.folder}, not from {source}")
 
     @classmethod
@@ -73,13 +69,17 @@ class Warehouse(Tables):
     @property
     def version(self) -> int:
         """How many times something had been published when this warehouse was last read."""
-        return self._manifest["version"]
+        return self._manifest.version
+
+    def names(self) -> list[str]:
+        """The tables that can be read: those of the source, and all that jobs have written."""
+        return sorted({*super().names(), *self._manifest.tables})
 
     def stored(self, name: str) -> DataFrame:
         """A table with its values as written, including the changes of an open `atomic` block."""
-        entry = self._entry(name)
-        rows = read_parquet(self.spark, entry["columns"], entry["parts"])
-        patches = [read_parquet(self.spark, entry["columns"], [path]) for path in entry["patches"]]
+        table = self._table(name)
+        rows = read_parquet(self.spark, table.columns, table.parts)
+        patches = [read_parquet(self.spark, table.columns, [path]) for path in table.patches]
         return _patched(rows, patches, SCHEMAS[name].key) if patches else rows
 
     @contextmanager
@@ -96,7 +96,7 @@ class Warehouse(Tables):
                 self._half_done = True
                 raise
             return
-        published = self._read_manifest(self.spark) or self._manifest
+        published = read_manifest(self.spark, self.root) or self._manifest
         self._manifest, self._changing, self._half_done = deepcopy(published), True, False
         try:
             yield
@@ -131,11 +131,11 @@ class Warehouse(Tables):
     def mark(self, step: str, position: int) -> None:
         """Record how far a step has got."""
         with self.atomic():
-            self._manifest["marks"][step] = position
+            self._manifest.marks[step] = position
 
     def position(self, step: str) -> int | None:
         """How far a step has got, or None if it never finished."""
-        return self._manifest["marks"].get(step)
+        return self._manifest.marks.get(step)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored.
@@ -143,11 +143,16 @@ class Warehouse(Tables):
         A table without a declared schema takes that of the rows.
         """
         with self.atomic():
-            columns = self._entry(name)["columns"] if name in SCHEMAS else dict(rows.dtypes)
+            columns = self._table(name).columns if name in SCHEMAS else dict(rows.dtypes)
             path = self._write(name, conform(rows, columns))
-            self._manifest["tables"][name] = {"columns": columns, "parts": [path], "patches": []}
+            self._manifest.tables[name] = TableFolders(columns, [path])
         return read_parquet(self.spark, columns, [path])
 
+    def clear(self, name: str) -> None:
+        """Leave a table without rows. DataFrames that were taken from it before keep theirs."""
+        with self.atomic():
+            self._manifest.tables[name] = TableFolders(self._table(name).columns, [])
+
     def append(self, name: str, rows: DataFrame, also_to: str | None = None) -> DataFrame:
         """Add rows by column name, leaving missing columns null, and return them as stored.
 
@@ -155,11 +160,8 @@ class Warehouse(Tables):
         """
         names = [name] if also_to is None else [name, also_to]
         with self.atomic():
-            columns = self._entry(name)["columns"]
-            rows = conform(rows, columns)
-            for schema in (SCHEMAS[target] for target in names if target in SCHEMAS):
-                rows = enforce_allowed(rows, schema.allowed)
-            path = self._write(name, rows)
+            columns = self._table(name).columns
+            path = self._write(name, _only_allowed(conform(rows, columns), names))
             for target in names:
                 self._add_part(target, path)
         return read_parquet(self.spark, columns, [path])
@@ -167,20 +169,35 @@ class Warehouse(Tables):
     def append_by_position(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows that have exactly the table's columns, in its order but under any names."""
         with self.atomic():
-            return self.append(name, rows.toDF(*self._entry(name)["columns"]))
-
-    def route(self, rows: DataFrame, label: str, targets: Mapping[str, str]) -> None:
-        """Append each row to the one table that its `label` names, all in a single write."""
+            return self.append(name, rows.toDF(*self._table(name).columns))
+
+    def route(
+        self,
+        rows: DataFrame,
+        label: str,
+        targets: Mapping[str, str],
+        also_to: Mapping[str, str] | None = None,
+    ) -> DataFrame:
+        """Append each row to the table that `targets` names for its `label`, all in one write.
+
+        `also_to` names a second table for some labels. All rows are returned as stored.
+        """
+        routes = [*targets.items(), *(also_to or {}).items()]
+        names = dict.fromkeys(name for _, name in routes)
         stray = F.raise_error(f"{label} must be one of {tuple(targets)}")
-        checked = F.when(F.col(label).isin(*targets), F.col(label)).otherwise(stray)
-        rows = rows.withColumn(label, checked)
+        folder = F.when(F.col(label).isin(*targets), F.col(label)).otherwise(stray)
         with self.atomic():
-            columns = self._entry(next(iter(targets.values())))["columns"]
-            path = self._write(f"by_{label}", conform(rows, {**columns, label: "string"}), label)
-            for value, name in targets.items():
-                part = f"{path}/{label}={value}"
-                if files.exists(self.spark, part):
-                    self._add_part(name, part)
+            columns = {label: "string"}
+            for name in names:
+                columns |= self._table(name).columns
+            rows = _only_allowed(conform(rows, columns), names).withColumn("route", folder)
+            path = self._write(f"by_{label}", rows, "route")
+            parts = {value: f"{path}/route={value}" for value in targets}
+            parts = {value: part for value, part in parts.items() if files.exists(self.spark, part)}
+            for value, name in routes:
+                if value in parts:
+                    self._add_part(name, parts[value])
+        return read_parquet(self.spark, columns, list(parts.values()))
 
     def routed(self, label: str, targets: Mapping[str, str]) -> DataFrame:
         """The tables that `route` fills as one, with the `label` of each row."""
@@ -192,20 +209,26 @@ class Warehouse(Tables):
         if name not in SCHEMAS or not SCHEMAS[name].key:
             raise ValueError(f"{name} has no declared key")
         with self.atomic():
-            entry = self._writable_entry(name)
-            path = self._write(name, conform(rows, entry["columns"]))
-            entry["patches" if entry["parts"] else "parts"].append(path)
-            if len(entry["patches"]) > MAX_PATCHES:
+            table = self._writable_table(name)
+            path = self._write(name, conform(rows, table.columns))
+            (table.patches if table.parts else table.parts).append(path)
+            if len(table.patches) > MAX_PATCHES:
                 self.compact(name)
-        return read_parquet(self.spark, entry["columns"], [path])
+        return read_parquet(self.spark, table.columns, [path])
 
     def add_column(self, name: str, column: str, data_type: str) -> None:
-        """Add a column that is null in all stored rows, without rewriting any of them."""
+        """Add a column that is null in all stored rows.
+
+        They are rewritten only if files shared with a wider table hold a column of that name.
+        """
         with self.atomic():
-            columns = self._writable_entry(name)["columns"]
-            if column in columns:
+            table = self._writable_table(name)
+            if column in table.columns:
                 raise ValueError(f"{name} already has a column {column}")
-            columns[column] = data_type
+            reader = self.spark.read.option("mergeSchema", True)
+            if table.parts and column in reader.parquet(*table.parts).columns:
+                self.compact(name)
+            self._writable_table(name).columns[column] = data_type
 
     def compact(self, name: str) -> None:
         """Write a table anew as one folder, after many small appends or upserts."""
@@ -215,65 +238,61 @@ class Warehouse(Tables):
     def bookmark(self, name: str, reader: str) -> None:
         """Note that a reader has seen all rows of a table so far."""
         with self.atomic():
-            entry = self._writable_entry(name)
-            entry.setdefault("bookmarks", {})[reader] = len(entry["parts"])
+            table = self._writable_table(name)
+            table.bookmarks[reader] = len(table.parts)
 
     def since_bookmark(self, name: str, reader: str) -> DataFrame | None:
         """The rows appended after a bookmark, or None if there is none or other changes came."""
-        entry = self._entry(name)
-        seen = entry.get("bookmarks", {}).get(reader)
-        if seen is None or entry["patches"]:
+        table = self._table(name)
+        seen = table.bookmarks.get(reader)
+        if seen is None or table.patches:
             return None
-        return clean_codes(read_parquet(self.spark, entry["columns"], entry["parts"][seen:]))
+        return clean_codes(read_parquet(self.spark, table.columns, table.parts[seen:]))
 
     def folders_in_use(self) -> set[str]:
         """The folders of this version's changed tables. Others hold old or unfinished work."""
-        entries = self._manifest["tables"].values()
-        return {path for entry in entries for path in entry["parts"] + entry["patches"]}
+        tables = self._manifest.tables.values()
+        return {path for table in tables for path in table.parts + table.patches}
 
-    def _entry(self, name: str) -> dict:
-        if name in self._manifest["tables"]:
-            return self._manifest["tables"][name]
-        return {"columns": columns_of(name), "parts": self._supplied_paths(name), "patches": []}
+    def _table(self, name: str) -> TableFolders:
+        if name in self._manifest.tables:
+            return self._manifest.tables[name]
+        return TableFolders(columns_of(name), self._supplied_paths(name))
 
-    def _writable_entry(self, name: str) -> dict:
-        if name not in self._manifest["tables"]:
-            entry = self._entry(name)
-            entry["parts"] = [path for path in entry["parts"] if files.exists(self.spark, path)]
-            self._manifest["tables"][name] = entry
-        return self._manifest["tables"][name]
+    def _writable_table(self, name: str) -> TableFolders:
+        if name not in self._manifest.tables:
+            supplied = [self._path(name)] if self._holds(name) else []
+            self._manifest.tables[name] = TableFolders(columns_of(name), supplied)
+        return self._manifest.tables[name]
 
     def _add_part(self, name: str, path: str) -> None:
         # Patches override every part, so they must not outlast rows that are newer than they are.
-        if self._writable_entry(name)["patches"]:
+        if self._writable_table(name).patches:
             self.compact(name)
-        self._writable_entry(name)["parts"].append(path)
+        self._writable_table(name).parts.append(path)
 
     def _write(self, name: str, rows: DataFrame, *partition_columns: str) -> str:
         path = f"{self.root}/{name}/{self.version + 1:08d}-{uuid4().hex}"
         rows.write.partitionBy(*partition_columns).parquet(path)
         return path
 
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.root}/_manifests/{version:012d}.json"
-
-    def _read_manifest(self, spark: SparkSession, version: int | None = None) -> dict | None:
-        if version is None:
-            path = files.last_match(spark, f"{self.root}/_manifests/*.json")
-        else:
-            path = self._manifest_path(version)
-        return json.loads(files.read_text(spark, path)) if path else None
-
     def _publish(self) -> None:
-        self._manifest["version"] += 1
-        text = json.dumps(self._manifest, indent=1)
+        self._manifest.version += 1
         try:
-            files.create_text(self.spark, self._manifest_path(self.version), text)
+            write_manifest(self.spark, self.root, self._manifest)
         except FileExistsError as error:
             raise ConcurrentWrite(f"{self.root} was changed by another job") from error
         _log.info("published version %d of %s", self.version, self.root)
 
 
+def _only_allowed(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Make a write fail on any code that one of these tables does not allow."""
+    for name in names:
+        if name in SCHEMAS:
+            rows = enforce_allowed(rows, SCHEMAS[name].allowed)
+    return rows
+
+
 def _patched(rows: DataFrame, patches: list[DataFrame], key: tuple[str, ...]) -> DataFrame:
     """A table after its upserts, of which the latest wins. Codes in the key get one spelling."""
     codes = {column: clean_code(column) for column in key if column in CODE_COLUMNS}

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.jobs.line_gate import batch_verdicts
+from orderloom.reports.gate import batch_verdicts
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming import buyers, feeds, totals
 

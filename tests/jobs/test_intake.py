@@ -6,6 +6,7 @@ import pytest
 
 from orderloom.jobs import catalog_feed, line_gate, loading
 from orderloom.jobs.product_ranking import current_totals, refresh_product_ranking
+from orderloom.reports import gate
 from orderloom.sources.tables import SchemaMismatch
 from tests.support import feed, rows_of, stopped_after_writing
 
@@ -109,7 +110,7 @@ def gated(make_warehouse):
 )
 def test_the_unit_of_failure_at_the_gate(gated, policy, outcomes):
     line_gate.admit_lines(gated, gated["incoming_lines"], **policy)
-    found = rows_of(line_gate.line_outcomes(gated), "seq", "outcome")
+    found = rows_of(gate.line_outcomes(gated), "seq", "outcome")
     assert found == list(enumerate(outcomes.split()))
     assert gated["order_lines"].count() == 1 + outcomes.count("accepted")
 
@@ -128,6 +129,29 @@ def test_a_rerun_of_the_gate_appends_no_batch_twice(gated):
     ]
 
 
+@pytest.mark.parametrize("per_order, freed", [(False, [1, 2, 3]), (True, [1, 2])])
+def test_a_granted_permission_frees_its_batch_once(spark, gated, per_order, freed):
+    line_gate.admit_lines(gated, gated["incoming_lines"], per_order=per_order)
+    assert rows_of(gate.blocking_permissions(gated)) == [(1, "AAA", 2, 1, 1, 1, None)]
+    grants = [(1, "aaa ", 2), (1, "AAA", 2), (2, "AAA", 1), (None, "AAA", 2)]
+    line_gate.grant_permissions(gated, feed(spark, "permission_grants", grants))
+    assert gated["purchase_permissions"].count() == 5
+
+    with stopped_after_writing("line_batches"):
+        line_gate.retry_quarantined_lines(gated)
+    assert rows_of(line_gate.retry_quarantined_lines(gated), "seq") == [(seq,) for seq in freed]
+    assert rows_of(line_gate.retry_quarantined_lines(gated)) == []
+
+    assert gated["order_lines"].count() == 5
+    assert rows_of(gated["line_violations"], "seq") == [(4,), (5,), (6,)]
+    assert rows_of(gate.batch_verdicts(gated)) == [
+        (1, 1, 0, True, 1),
+        (2, 3, 0, True, 3),
+        (3, 2, 2, False, 0),
+        (4, 1, 1, False, 0),
+    ]
+
+
 def test_the_ranking_reads_only_new_lines_until_the_lines_are_rewritten(spark, make_warehouse):
     warehouse = make_warehouse(
         products=[(number, "AAA") for number in range(9)],

@@ -6,7 +6,9 @@ from decimal import Decimal
 import pytest
 
 from orderloom.jobs import price_history, repricing
-from orderloom.jobs.product_feed import replay_product_updates
+from orderloom.jobs.product_feed import replace_catalog, replay_product_updates
+from orderloom.jobs.repricing_trials import RATE_STEP, repricing_outlook
+from orderloom.operators.admission import Refused
 from tests.support import feed, rows_of, stopped_after_writing
 
 NOON = datetime(2026, 1, 5, 12)
@@ -68,6 +70,33 @@ def test_merging_updates_the_lists_in_place(shop):
     ]
 
 
+def test_the_highest_rate_is_the_last_that_the_job_accepts(make_warehouse):
+    # At a rate of 0.250 the first price becomes 9999.9875, and the second one 10000.00.
+    prices = {"FIT": "7999.99", "OFF": "-8000.00", "NIL": "0.00"}
+    warehouse = make_warehouse(products=[(1, code, price) for code, price in prices.items()])
+    rate = Decimal("0.250")
+    outlook = rows_of(repricing_outlook(warehouse, rate), "manu_code", "refused", "highest_rate")
+    assert outlook == [("FIT", False, rate), ("NIL", False, None), ("OFF", True, rate - RATE_STEP)]
+    repricing.merge_price_lists(warehouse, rate)
+    assert rows_of(warehouse["reprice_rejects"], "manu_code") == [("OFF",)]
+
+
+def test_a_snapshot_logs_only_changes_between_two_prices(spark, shop):
+    snapshot = [(1, "aaa ", "11.00"), (2, "AAA", None), (3, "AAA", "5.00"), (9, "NEW", "1.00")]
+    for _ in range(2):
+        replace_catalog(shop, feed(spark, "products", snapshot), NOON, "clerk")
+    assert rows_of(shop["products"], "stock_num") == [(1,), (2,), (3,), (9,)]
+    logged = rows_of(shop["price_history"])[1:]
+    assert logged == [(41, 1, "AAA", NOON, "clerk", Decimal("10.05"), 11, "A")]
+
+
+def test_a_snapshot_with_a_repeated_product_changes_nothing(spark, shop):
+    snapshot = feed(spark, "products", [(1, "AAA", "11.00"), (1, "aaa", "12.00")])
+    with pytest.raises(Refused, match=r"product 1\|AAA: duplicate_key"):
+        replace_catalog(shop, snapshot)
+    assert shop.latest().version == 0
+
+
 def test_no_restart_raises_a_price_twice(shop):
     with stopped_after_writing("price_history"):
         repricing.publish_prices(shop, "night")

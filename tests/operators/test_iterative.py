@@ -41,28 +41,41 @@ def losers_one_by_one(wants):
     return lost
 
 
-def losers(spark, wants, head_claims):
+def losers(spark, wants, block_claims):
     rows = [(who, key) for who in wants for key in wants[who]]
     offered = frame(spark, rows, who="bigint", key="bigint")
-    return rows_of(claims.losing_claimants(offered, "who", ["key"], head_claims))
+    return rows_of(claims.losing_claimants(offered, "who", ["key"], block_claims))
 
 
-@pytest.mark.parametrize("head_claims", [1, 40, 10_000])
-def test_claims_do_not_depend_on_how_many_are_walked_in_order(spark, head_claims):
+@pytest.mark.parametrize("block_claims", [1, 40, 10_000])
+def test_claims_do_not_depend_on_how_many_are_walked_in_order(spark, block_claims):
     random = Random(2)
     wants = {2**60 + who: set(random.sample(range(150), random.randint(1, 4))) for who in range(90)}
     for who in random.sample(sorted(wants), 30):
         wants[who].add(-1)
-    assert losers(spark, wants, head_claims) == losers_one_by_one(wants)
+    assert losers(spark, wants, block_claims) == losers_one_by_one(wants)
 
 
 def test_a_long_chain_of_claims_takes_few_passes(spark):
     wants = {who: {who, who + 1} for who in range(300)}
     with patch.object(claims, "_lose_to_leaders", wraps=claims._lose_to_leaders) as passes:
-        assert losers(spark, wants, head_claims=200) == losers_one_by_one(wants)
+        assert losers(spark, wants, block_claims=200) == losers_one_by_one(wants)
     assert passes.call_count <= 3
 
 
+def test_many_chains_of_claims_are_settled_side_by_side(spark):
+    wants = {who: {who + who // 20, who + who // 20 + 1} for who in range(2000)}
+    with patch.object(claims, "_lose_to_leaders", wraps=claims._lose_to_leaders) as passes:
+        assert losers(spark, wants, block_claims=400) == losers_one_by_one(wants)
+    assert passes.call_count == 1
+
+
+def test_a_claimant_too_large_for_a_block_still_wins_or_loses_in_its_turn(spark):
+    wants = {who: {who, who + 1} for who in range(60)}
+    wants |= {10: set(range(12, 40)), 41: set(range(39, 70))}
+    assert losers(spark, wants, block_claims=20) == losers_one_by_one(wants)
+
+
 @pytest.mark.parametrize("min_baskets", [1, 9, 1000])
 def test_frequent_itemsets_agree_with_counting_every_subset(spark, min_baskets):
     random = Random(3)

@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderloom import Warehouse
-from orderloom.sources.schemas import INPUT_TABLES, SCHEMAS
+from orderloom.sources.schemas import INPUT_TABLES, SCHEMAS, ddl
 
 SOURCE_TABLES = (*INPUT_TABLES, "price_history")
 
@@ -49,7 +49,7 @@ def arrow_table(columns, rows):
 
 def frame(spark, rows, **columns):
     """A DataFrame with the given column types."""
-    return spark.createDataFrame(arrow_table(columns, rows))
+    return spark.createDataFrame(arrow_table(columns, rows), ddl(columns))
 
 
 def feed(spark, name, rows):

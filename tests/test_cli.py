@@ -53,6 +53,21 @@ def test_a_job_and_a_stream_take_their_feeds_from_other_folders(
     assert "Tuesday" in capsys.readouterr().out
 
 
+def test_sql_sees_source_tables_imported_ones_and_empty_logs(spark, make_warehouse, tmp_path):
+    warehouse = make_warehouse(products=[(1, "aaa "), (2, "AAA"), (3, "BBB")])
+    (tmp_path / "manufacturers.json").write_text('{"manu_code": "Aaa", "manu_name": " Oar Co "}')
+    job = "job import_tables --warehouse {} --data {} --feeds {} --feeds-format json --names {}"
+    assert run(spark, job, warehouse.root, warehouse.folder, tmp_path, "manufacturers") == 0
+
+    query = """SELECT manu_name, count(*) AS listed,
+                      (SELECT count(*) FROM customer_audit) AS audited
+               FROM products JOIN manufacturers USING (manu_code) GROUP BY manu_name"""
+    locations = ["--warehouse", warehouse.root, "--out", str(tmp_path / "out"), "--format", "csv"]
+    assert cli.main(["sql", query, *locations], spark.newSession()) == 0
+    (written,) = (tmp_path / "out").glob("*.csv")
+    assert written.read_text() == "manu_name,listed,audited\n Oar Co ,2,0\n"
+
+
 def test_a_refused_job_fails_and_names_the_customer(spark, make_warehouse, capsys):
     warehouse = make_warehouse(customers=[(42, "x" * 16)])
     command = "job segment_customers --warehouse {} --data {}"

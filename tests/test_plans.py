@@ -11,9 +11,18 @@ from orderloom.jobs.customer_feed import apply_customer_changes
 from orderloom.jobs.repricing import price_lists
 from orderloom.jobs.segments import segmented_customers
 from orderloom.plans import nightly, queries
+from orderloom.quality.reconciliation import reconcile_feeds
 from orderloom.reports import queries as reports
 from orderloom.sources.schemas import BASE_TABLES
-from tests.support import assert_matches_sql, feed, rows_of, stopped_after_writing
+from tests.odd_rows import odd_tables
+from tests.support import (
+    assert_matches_sql,
+    feed,
+    rows_of,
+    run_sql,
+    sql_path,
+    stopped_after_writing,
+)
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +34,7 @@ def closed(spark, odd_dir, tmp_path_factory):
     with pytest.raises(LookupError):
         nightly.last_close(warehouse)
 
-    with patch.object(nightly, "_apply_feeds") as finished_step:
+    with patch.object(nightly, "apply_feeds") as finished_step:
         queries.nightly_close(spark, odd_dir, warehouse.root)
     finished_step.assert_not_called()
     return nightly.last_close(warehouse)
@@ -63,6 +72,30 @@ def test_the_summary_counts_every_published_table(closed):
     assert counted == {name: closed[name].count() for name in names}
 
 
+def test_the_close_accounts_for_every_feed_row(closed, odd_dir):
+    def count(query):
+        return run_sql(odd_dir, sql_path(query).read_text()).num_rows
+
+    applied = {
+        "catalog_inserts": count(jobs.ingest_catalog) - len(odd_tables()["products"]),
+        "customer_changes": count(jobs.customer_change_audit),
+        "incoming_lines": count(jobs.permission_gate_strict),
+    }
+    offered = {name: len(set(odd_tables()[name])) for name in applied}
+    assert rows_of(closed["feed_reconciliation"]) == [
+        (name, offered[name], used, offered[name] - used, 0, 0) for name, used in applied.items()
+    ]
+
+
+def test_reconciling_finds_lost_and_doubled_rows(make_warehouse):
+    warehouse = make_warehouse(
+        customer_changes=[(seq, 1) for seq in (5, 5, 6, 7, 8, 9)],
+        customer_audit=list(enumerate([1, 5, 6, 6, 7, 99])),
+        customer_change_rejects=[(7,), (8,)],
+    )
+    assert ("customer_changes", 5, 3, 2, 1, 2) in rows_of(reconcile_feeds(warehouse, warehouse))
+
+
 def test_readers_of_the_last_close_do_not_see_later_work(closed):
     later = closed.latest()
     later.replace("product_types", later["product_types"].limit(0))

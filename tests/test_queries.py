@@ -17,8 +17,13 @@ QUERIES = [
 ]
 WITH_SQL = [query for query in QUERIES if sql_path(query).exists()]
 
-# These describe tables, and so have rows even when the tables have none.
-SUMMARIES = ("check_references", "load_base_tables", "nightly_close")
+# These describe tables, and so have rows even when the tables have none. This column is then 0.
+SUMMARIES = {
+    "check_references": "row_count",
+    "load_base_tables": "row_count",
+    "nightly_close": "row_count",
+    "apply_then_reconcile_feeds": "offered",
+}
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +57,6 @@ def test_result_matches_the_sql(results, request, query, tables):
 def test_empty_tables_give_nothing(results, query, tables):
     result = results[query, tables].result()
     if query.__name__ in SUMMARIES:
-        assert set(result["row_count"].to_pylist()) == {0}
+        assert set(result[SUMMARIES[query.__name__]].to_pylist()) == {0}
     else:
         assert result.num_rows == 0

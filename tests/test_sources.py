@@ -139,6 +139,14 @@ def test_an_added_column_is_null_in_old_rows(spark, make_warehouse):
         warehouse.add_column("product_types", "weight", "string")
 
 
+def test_an_added_column_does_not_reveal_what_a_wider_table_stored(spark, make_warehouse):
+    warehouse = make_warehouse()
+    admitted = feed(spark, "admitted_lines", [(1, 70, 5)])
+    warehouse.append("admitted_lines", admitted, also_to="order_lines")
+    warehouse.add_column("order_lines", "batch_id", "bigint")
+    assert rows_of(warehouse["order_lines"], "order_num", "batch_id") == [(5, None)]
+
+
 def test_routing_sends_each_row_to_one_table(spark, make_warehouse):
     warehouse, targets = make_warehouse(), {"high": "price_list_high", "low": "price_list_low"}
     for number in (1, 2):
