@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import line_value, total
+from orderloom.functions.money import as_amount, line_cents, total_line_value
+from orderloom.functions.rules import in_range
 from orderloom.sources.schemas import PRODUCT
+from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Tables
 
 
@@ -25,18 +27,36 @@ def located_sales(tables: Tables) -> DataFrame:
     return tables["order_lines"].join(orders, "order_num")
 
 
+def orders_and_lines(
+    tables: Tables, first_customer: int | None = None, last_customer: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The orders of an inclusive range of customers, and their lines. Without bounds, all of both.
+
+    Spark cannot tell in advance how few orders a range leaves, so they are stored first. For a
+    narrow range it then only scans the lines of other customers, and does not shuffle them.
+    """
+    orders, lines = tables["sales_orders"], tables["order_lines"]
+    if first_customer is None and last_customer is None:
+        return orders, lines
+    orders = materialize(orders.where(in_range("customer_num", first_customer, last_customer)))
+    return orders, lines.join(orders, "order_num", "left_semi")
+
+
 def order_values(lines: DataFrame) -> DataFrame:
-    """The `value` of each order number on the lines."""
-    return lines.groupBy("order_num").agg(total(line_value()).alias("value"))
+    """The value in `cents` of each order number on the lines."""
+    return lines.groupBy("order_num").agg(F.sum(line_cents()).alias("cents"))
 
 
-def customer_spend(tables: Tables) -> DataFrame:
+def customer_spend(
+    tables: Tables, first_customer: int | None = None, last_customer: int | None = None
+) -> DataFrame:
     """Per customer number that has any order with lines: their `order_count` and the `spend`."""
+    orders, lines = orders_and_lines(tables, first_customer, last_customer)
     return (
-        order_values(tables["order_lines"])
-        .join(tables["sales_orders"], "order_num")
+        order_values(lines)
+        .join(orders, "order_num")
         .groupBy("customer_num")
-        .agg(F.count("*").alias("order_count"), total("value").alias("spend"))
+        .agg(F.count("*").alias("order_count"), as_amount(F.sum("cents")).alias("spend"))
     )
 
 
@@ -49,5 +69,5 @@ def types_bought(purchases: DataFrame) -> DataFrame:
 def product_totals(lines: DataFrame) -> DataFrame:
     """`revenue` and `units` per product, over a table or a stream of order lines."""
     return lines.groupBy(*PRODUCT).agg(
-        total(line_value()).alias("revenue"), F.sum("quantity").alias("units")
+        total_line_value().alias("revenue"), F.sum("quantity").alias("units")
     )

@@ -10,21 +10,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.rules import first_label
-from orderloom.operators.admission import accept_by_group
+from orderloom.operators.admission import label_outcomes
 from orderloom.operators.claims import losing_claimants
 from orderloom.operators.constraints import has_null
 from orderloom.operators.joins import flag_matching, lookup, matching, not_logged, not_matching
 from orderloom.operators.merge import pick_per_key
-from orderloom.sources.schemas import PRODUCT
+from orderloom.sources.schemas import PRODUCT, columns_of
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import clean_codes
 from orderloom.sources.warehouse import Warehouse
 
 NEW_MAKER_LEAD_TIME = 1
 
+# A row is 'held' if it is sound itself, but in a batch with an offending one.
+OUTCOME_TABLES = {
+    "accepted": "products",
+    "held": "quarantined_catalog_rows",
+    "offending": "quarantined_catalog_rows",
+}
 
-def catalog_violations(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """The rows that refuse their batch, each with its `reason`. Codes must be clean."""
+
+def judge_catalog_rows(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Add to each row the `reason` why it refuses its batch, if any. Codes must be clean.
+
+    Most faults show at once. The batches without one then compete for their product keys, and
+    whether such a batch finds a key taken depends on the verdicts on all batches before it.
+    """
     offered = rows.groupBy("batch_id", *PRODUCT).agg((F.count("*") > 1).alias("repeated"))
     claims = materialize(
         flag_matching(offered, matching(products, rows, PRODUCT), PRODUCT, "in_products")
@@ -42,14 +53,14 @@ def catalog_violations(rows: DataFrame, products: DataFrame) -> DataFrame:
         }
     )
     judged = lookup(rows.join(claims, ["batch_id", *PRODUCT], "left"), added, PRODUCT)
-    offending = judged.withColumn("reason", reason).dropna(subset="reason")
-    return offending.select("seq", "batch_id", *PRODUCT, "reason")
+    return judged.select(*rows.columns, reason.alias("reason"))
 
 
 def check_catalog_feed(warehouse: Warehouse, feed: DataFrame) -> None:
     """Store as `catalog_feed_check` the rows that loading the feed would object to."""
     with warehouse.atomic():
-        violations = catalog_violations(_new_batches(warehouse, feed), warehouse["products"])
+        judged = judge_catalog_rows(_new_batches(warehouse, feed), warehouse["products"])
+        violations = judged.dropna(subset="reason").select(*columns_of("catalog_violations"))
         warehouse.replace("catalog_feed_check", violations)
 
 
@@ -57,21 +68,22 @@ def ingest_catalog(warehouse: Warehouse, feed: DataFrame) -> None:
     """Add the accepted batches to `products` and their unknown makers to `manufacturers`.
 
     A new maker takes its name from its first accepted row, and no maker is ever renamed. The
-    feed's descriptions are not kept, as a description belongs to the product type. Refused
-    batches go to `quarantined_catalog_rows`, and each verdict to `catalog_batches`.
+    feed's descriptions are not used, as a description belongs to the product type. Refused
+    batches go to `quarantined_catalog_rows`, their offending rows also to `catalog_violations`,
+    and each verdict to `catalog_batches`.
     """
     with warehouse.atomic():
-        rows = _new_batches(warehouse, feed)
-        found = catalog_violations(rows, warehouse["products"])
-        violations = warehouse.append("catalog_violations", found)
-        accepted, refused = accept_by_group(rows, violations, ["batch_id"])
-        makers = materialize(_new_makers(accepted, warehouse["manufacturers"]))
-        explained = refused.join(violations.select("seq", "reason"), "seq", "left")
+        judged = judge_catalog_rows(_new_batches(warehouse, feed), warehouse["products"])
+        rows = warehouse.route(
+            label_outcomes(materialize(judged), ["batch_id"]),
+            "outcome",
+            OUTCOME_TABLES,
+            also_to={"offending": "catalog_violations"},
+        ).withColumn("accepted", F.col("outcome") == "accepted")
+        makers = _new_makers(rows.where("accepted"), warehouse["manufacturers"])
         warehouse.together(
-            lambda: warehouse.append("products", accepted.select(*PRODUCT, "unit_price")),
             lambda: warehouse.append("manufacturers", makers),
-            lambda: warehouse.append("quarantined_catalog_rows", explained),
-            lambda: warehouse.append("catalog_batches", _verdicts(rows, violations, makers)),
+            lambda: warehouse.append("catalog_batches", _verdicts(rows, makers)),
         )
 
 
@@ -87,12 +99,14 @@ def _new_makers(accepted: DataFrame, makers: DataFrame) -> DataFrame:
     return first.withColumn("lead_time", F.lit(NEW_MAKER_LEAD_TIME))
 
 
-def _verdicts(rows: DataFrame, violations: DataFrame, new_makers: DataFrame) -> DataFrame:
-    batches = rows.groupBy("batch_id").agg(F.count("*").alias("row_count"))
-    created = new_makers.groupBy("batch_id").agg(F.count("*").alias("new_makers"))
+def _verdicts(rows: DataFrame, new_makers: DataFrame) -> DataFrame:
+    founders = new_makers.select("batch_id", F.col("manu_code").alias("new_maker"))
     return (
-        flag_matching(batches, violations, ["batch_id"], "refused")
-        .join(created, "batch_id", "left")
-        .withColumn("accepted", ~F.col("refused"))
-        .fillna({"new_makers": 0})
+        rows.unionByName(founders, allowMissingColumns=True)
+        .groupBy("batch_id")
+        .agg(
+            F.count("accepted").alias("row_count"),
+            F.bool_and("accepted").alias("accepted"),
+            F.count("new_maker").alias("new_makers"),
+        )
     )

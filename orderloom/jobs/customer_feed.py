@@ -6,21 +6,15 @@ different runs: the audit log and the rejects record every `seq` that has been d
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.jobs.ids import last_id
 from orderloom.operators.admission import Admission, accept_by_row
 from orderloom.operators.constraints import width_rules
 from orderloom.operators.joins import matching, not_logged, since_first
 from orderloom.operators.merge import pick_per_key
-from orderloom.operators.windows import (
-    assign_ids,
-    highest_id,
-    next_row,
-    over_slices,
-    previous_row,
-    row_number,
-)
+from orderloom.operators.windows import assign_ids, next_row, over_slices, previous_row, row_number
 from orderloom.sources.schemas import SCHEMAS
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Tables
@@ -50,15 +44,15 @@ def apply_customer_changes(warehouse: Warehouse, feed: DataFrame) -> None:
         customers, audit = warehouse.stored("customers"), warehouse["customer_audit"]
         changes = materialize(not_logged(check_changes(feed).accepted, audit, ["seq"]))
         known = matching(customers, changes, ["customer_num"])
-        last_id = highest_id(audit, "audit_id")
+        last_audit = last_id(warehouse, "customer_audit", "audit_id")
         warehouse.together(
-            lambda: warehouse.append("customer_audit", audit_entries(changes, known, last_id)),
+            lambda: warehouse.append("customer_audit", audit_entries(changes, known, last_audit)),
             lambda: warehouse.upsert("customers", changed_customers(changes, known, audit)),
             lambda: quarantine_invalid_changes(warehouse, feed),
         )
 
 
-def audit_entries(changes: DataFrame, customers: DataFrame, last_id: Column | int = 0) -> DataFrame:
+def audit_entries(changes: DataFrame, customers: DataFrame, after_id: int = 0) -> DataFrame:
     """One entry per valid change: 'I' for an unknown customer's first, and 'M' for all others.
 
     The log has a column for the company but does not record it.
@@ -69,7 +63,7 @@ def audit_entries(changes: DataFrame, customers: DataFrame, last_id: Column | in
         .join(customers, "customer_num", "left_anti")
         .select("seq", F.lit("I").alias("operation"))
     )
-    numbered = assign_ids(changes.drop("company"), ["seq"], "audit_id", last_id)
+    numbered = assign_ids(changes.drop("company"), ["seq"], "audit_id", after_id)
     return numbered.join(inserts, "seq", "left").fillna({"operation": "M"})
 
 

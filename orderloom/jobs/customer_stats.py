@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.facts import sales, types_bought
+from orderloom.facts import orders_and_lines, types_bought
 from orderloom.functions.rules import in_range
-from orderloom.operators.merge import upsert
 from orderloom.sources.warehouse import Warehouse
 
 
@@ -38,6 +37,6 @@ def refresh_customer_stats(
     selected = in_range("customer_num", first_customer, last_customer)
     with warehouse.atomic():
         customers = warehouse["customers"].where(selected)
-        fresh = customer_stats(customers, warehouse["sales_orders"], sales(warehouse))
-        merged = upsert(warehouse["customer_stats"], fresh, ["customer_num"])
-        warehouse.replace("customer_stats", merged)
+        orders, lines = orders_and_lines(warehouse, first_customer, last_customer)
+        purchases = lines.join(orders, "order_num")
+        warehouse.upsert("customer_stats", customer_stats(customers, orders, purchases))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.rules import first_label
 from orderloom.functions.text import key_text, sentence
-from orderloom.operators.joins import flag_matching, lookup, matching, not_logged, not_matching
+from orderloom.operators.admission import label_outcomes
+from orderloom.operators.joins import flag_matching, lookup, matching, not_logged, not_stored
 from orderloom.operators.merge import upsert
 from orderloom.sources.schemas import PERMISSION, PRODUCT, columns_of
 from orderloom.sources.scratch import materialize
@@ -87,8 +88,8 @@ def grant_permissions(warehouse: Warehouse, grants: DataFrame) -> None:
     """Add to `purchase_permissions` those of the grants that are complete and not there yet."""
     with warehouse.atomic():
         wanted = clean_codes(grants).select(*PERMISSION).dropna().distinct()
-        held = matching(warehouse["purchase_permissions"], wanted, PERMISSION)
-        warehouse.append("purchase_permissions", not_matching(wanted, held, PERMISSION))
+        missing = not_stored(wanted, warehouse["purchase_permissions"], PERMISSION)
+        warehouse.append("purchase_permissions", missing)
 
 
 def retry_quarantined_lines(
@@ -139,11 +140,8 @@ def _store_outcomes(warehouse: Warehouse, judged: DataFrame, per_order: bool) ->
     if per_order:
         # As text, a missing order number is a key like any other.
         judged, unit = judged.withColumn("order_key", key_text("order_num")), [*unit, "order_key"]
-    offends = F.col("reason").isNotNull()
-    outcome = first_label({"offending": offends, "held": F.col("refused")}, "accepted")
-    flagged = flag_matching(judged, judged.where(offends), unit, "refused")
     stored = warehouse.route(
-        flagged.withColumn("outcome", outcome),
+        label_outcomes(judged, unit),
         "outcome",
         OUTCOME_TABLES,
         also_to={"accepted": "order_lines", "offending": "line_violations"},

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.stamps import acting_user, wall_time
+from orderloom.jobs.ids import last_id
 from orderloom.operators.joins import flag_matching, not_logged, not_matching
 from orderloom.operators.merge import apply_defaults, update_where
 from orderloom.operators.windows import assign_ids, highest_id
@@ -33,20 +34,19 @@ def price_changed() -> Column:
 
 
 def new_entries(
+    warehouse: Warehouse,
     changes: DataFrame,
-    history: DataFrame,
     order: Sequence[str] = tuple(PRODUCT),
     at: datetime | None = None,
     user: str | None = None,
 ) -> DataFrame:
-    """Complete changes to entries that continue a history, numbering them in `order`.
+    """Complete changes to entries that continue the history, numbering them in `order`.
 
     Columns that the changes omit take their defaults: the run time, the acting user and the
     active status.
     """
-    numbered = assign_ids(changes, order, "history_id", highest_id(history, "history_id"))
     return apply_defaults(
-        numbered,
+        assign_ids(changes, order, "history_id", last_id(warehouse, "price_history", "history_id")),
         {"changed_at": wall_time(at), "changed_by": acting_user(user), "status": F.lit(ACTIVE)},
     )
 
@@ -57,8 +57,7 @@ def log_price_changes(
     """Append to `price_history` the products whose `old_price` and `new_price` differ."""
     changes = materialize(prices.select(*PRODUCT, "old_price", "new_price").where(price_changed()))
     with warehouse.atomic():
-        entries = new_entries(changes, warehouse["price_history"], at=at, user=user)
-        warehouse.append("price_history", entries)
+        warehouse.append("price_history", new_entries(warehouse, changes, at=at, user=user))
 
 
 def entries_since_source(warehouse: Warehouse) -> DataFrame:
@@ -76,12 +75,12 @@ def capture_price_changes(warehouse: Warehouse, feed: DataFrame) -> None:
     """
     with warehouse.atomic():
         logged = warehouse["statement_price_changes"]
-        images = _as_half_pairs(clean_codes(feed)).unionByName(warehouse["unpaired_images"])
+        arrived = not_logged(_as_half_pairs(clean_codes(feed)), logged, IMAGE_PAIR)
+        images = arrived.unionByName(warehouse["unpaired_images"])
         halves = [F.max(name).alias(name) for name in images.columns if name not in IMAGE_PAIR]
-        unlogged = not_logged(images, logged, IMAGE_PAIR)
-        pairs = materialize(unlogged.groupBy(*IMAGE_PAIR).agg(*halves))
+        pairs = materialize(images.groupBy(*IMAGE_PAIR).agg(*halves))
 
-        entries = new_entries(pairs.where(price_changed()), warehouse["price_history"], IMAGE_PAIR)
+        entries = new_entries(warehouse, pairs.where(price_changed()), IMAGE_PAIR)
         unpaired = pairs.where(F.col("has_before") != F.col("has_after"))
         warehouse.together(
             lambda: warehouse.append("statement_price_changes", entries, also_to="price_history"),
@@ -108,10 +107,9 @@ def open_price_history(
 ) -> None:
     """Give each product that has no entry yet a first one, which holds its present price."""
     with warehouse.atomic():
-        history = warehouse["price_history"]
-        unlogged = not_matching(warehouse["products"], history, PRODUCT)
+        unlogged = not_matching(warehouse["products"], warehouse["price_history"], PRODUCT)
         prices = materialize(unlogged.select(*PRODUCT, F.col("unit_price").alias("new_price")))
-        warehouse.append("price_history", new_entries(prices, history, at=at, user=user))
+        warehouse.append("price_history", new_entries(warehouse, prices, at=at, user=user))
 
 
 def soft_delete_entries(warehouse: Warehouse, ids: DataFrame) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.facts import product_totals
 from orderloom.functions.money import (
     CATALOG_PRICE,
+    CENT,
     MAX_CATALOG_PRICE,
     overflows_catalog,
     raised_price,
@@ -22,7 +23,6 @@ from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Tables
 
 RATE_STEP = Decimal("0.001")
-HALF_CENT = Decimal("0.005")
 
 
 def repricing_outlook(tables: Tables, rate: Decimal = STANDARD_RATE) -> DataFrame:
@@ -45,7 +45,7 @@ def repricing_outlook(tables: Tables, rate: Decimal = STANDARD_RATE) -> DataFram
 def _highest_rate() -> Column:
     """The last step of the rate before a product's price would round up to an overflow."""
     price = F.abs("unit_price")
-    headroom = F.lit(MAX_CATALOG_PRICE + HALF_CENT) - price
+    headroom = F.lit(MAX_CATALOG_PRICE + CENT / 2) - price
     return (F.ceil(F.try_divide(headroom, price * tier_rate(RATE_STEP))) - 1) * RATE_STEP
 
 

@@ -1,9 +1,14 @@
-"""Migrating customers into the home-state, high-spend and low-spend tables."""
+"""Migrating customers into the home-state, high-spend and low-spend tables.
+
+Customers of the home state form one segment, whatever they spend. All others are divided by the
+value of their order lines. A migrated customer stays in `customers` and is marked processed.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,16 +32,10 @@ PROCESSED = "P"
 _WIDTHS = SCHEMAS["customers"].widths
 
 
-def assign_segments(
-    customers: DataFrame,
-    spend: DataFrame,
-    home_state: str = HOME_STATE,
-    spend_above: Decimal = HIGH_SPEND_ABOVE,
-) -> DataFrame:
-    """Add each customer's `segment`. A null state is not home, and a missing spend is low."""
+def segment_rule(home_state: str = HOME_STATE, spend_above: Decimal = HIGH_SPEND_ABOVE) -> Column:
+    """The segment for a `state` and a `spend`. A null state is not home, and no spend is low."""
     rules = {"home": F.col("state") == home_state, "high": F.col("spend") > spend_above}
-    with_spend = customers.join(spend, "customer_num", "left")
-    return with_spend.select(*customers.columns, first_label(rules, "low").alias("segment"))
+    return first_label(rules, "low")
 
 
 def customer_violations(customers: DataFrame, checked: Sequence[str]) -> DataFrame:
@@ -65,7 +64,9 @@ def segment_customers(
         violations = customer_violations(warehouse["customers"].where(selected), checked)
         refusal = refusal_of_all(warehouse.replace("segment_violations", violations))
         if refusal is None:
-            _migrate(warehouse, warehouse.stored("customers"), selected, home_state, spend_above)
+            spend = customer_spend(warehouse, first_customer, last_customer)
+            segment = segment_rule(home_state, spend_above)
+            _migrate(warehouse, warehouse.stored("customers"), selected, spend, segment)
     if refusal is not None:
         raise refusal
 
@@ -87,7 +88,8 @@ def segment_customers_by_range(
         violations = warehouse.replace("segment_violations", found).withColumns(range_start)
         customers = warehouse.stored("customers").withColumns(range_start)
         judged = flag_matching(customers, violations, ["range_start"], "refused")
-        _migrate(warehouse, judged, ~F.col("refused"), home_state, spend_above)
+        segment = segment_rule(home_state, spend_above)
+        _migrate(warehouse, judged, ~F.col("refused"), customer_spend(warehouse), segment)
 
 
 def segmented_customers(warehouse: Warehouse) -> DataFrame:
@@ -107,19 +109,24 @@ def migration_status(warehouse: Warehouse) -> DataFrame:
 
 
 def _migrate(
-    warehouse: Warehouse, stored: DataFrame, chosen: Column, home_state: str, spend_above: Decimal
+    warehouse: Warehouse, stored: DataFrame, chosen: Column, spend: DataFrame, segment: Column
 ) -> None:
     """Send the chosen ones among all stored customers to their segments, and mark them."""
     customers = clean_codes(stored.where(chosen))
-    # A customer who was migrated before moves, so as to stay in exactly one of the tables.
-    for name in SEGMENT_TABLES.values():
-        members = warehouse.stored(name)
-        if not members.join(customers, "customer_num", "left_semi").isEmpty():
-            warehouse.replace(name, members.join(customers, "customer_num", "left_anti"))
+    warehouse.together(
+        *(partial(_leave_segment, warehouse, name, customers) for name in SEGMENT_TABLES.values())
+    )
 
-    segmented = assign_segments(customers, customer_spend(warehouse), home_state, spend_above)
+    segmented = customers.join(spend, "customer_num", "left").withColumn("segment", segment)
     marked = update_where(stored, chosen, status=F.lit(PROCESSED))
     warehouse.together(
         lambda: warehouse.route(segmented, "segment", SEGMENT_TABLES),
         lambda: warehouse.replace("customers", marked),
     )
+
+
+def _leave_segment(warehouse: Warehouse, name: str, customers: DataFrame) -> None:
+    """A customer who was migrated before moves, so as to stay in exactly one of the tables."""
+    members = warehouse.stored(name)
+    if not members.join(customers, "customer_num", "left_semi").isEmpty():
+        warehouse.replace(name, members.join(customers, "customer_num", "left_anti"))

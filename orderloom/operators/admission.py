@@ -9,9 +9,11 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from orderloom.functions.rules import first_label
-from orderloom.operators.joins import matching, not_matching
+from orderloom.operators.joins import flag_matching
+from orderloom.sources.scratch import materialize
 
 
 class Refused(RuntimeError):
@@ -33,8 +35,25 @@ def accept_by_row(rows: DataFrame, faults: Mapping[str, Column]) -> Admission:
 
 
 def accept_by_group(rows: DataFrame, violations: DataFrame, group: Sequence[str]) -> Admission:
-    """Refuse every group that has a violation. The group's columns must not be null."""
-    return Admission(not_matching(rows, violations, group), matching(rows, violations, group))
+    """Refuse every group that has a violation. The group's columns must not be null.
+
+    The failed groups are stored first. If they are few, Spark then does not shuffle the rows.
+    """
+    keys = list(group)
+    failed = materialize(violations.select(keys).distinct())
+    return Admission(rows.join(failed, keys, "left_anti"), rows.join(failed, keys, "left_semi"))
+
+
+def label_outcomes(judged: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add each row's `outcome`, given the `reason` that offending rows have and others lack.
+
+    It is 'offending', 'held' for a sound row in a group with an offending one, or 'accepted'.
+    The group's columns must not be null.
+    """
+    offends = F.col("reason").isNotNull()
+    outcome = first_label({"offending": offends, "held": F.col("_refused")}, "accepted")
+    flagged = flag_matching(judged, judged.where(offends), group, "_refused")
+    return flagged.withColumn("outcome", outcome).drop("_refused")
 
 
 def refusal_of_all(violations: DataFrame, named: int = 5) -> Refused | None:

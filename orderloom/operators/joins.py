@@ -33,6 +33,11 @@ def not_matching(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> Data
     return lookup(table, rows.select(*keys).distinct(), keys, "left_anti")
 
 
+def not_stored(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys a large table lacks. For few rows the table is only scanned."""
+    return not_matching(rows, matching(table, rows, keys), keys)
+
+
 def flag_matching(table: DataFrame, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add a column that says whether a row's keys occur in `rows`. It is never null."""
     found = rows.select(*keys).distinct().withColumn(name, F.lit(True))

@@ -56,7 +56,6 @@ CLOSE_OUTPUTS = {
         "full_range_buyers",
         "extreme_maker_sales",
         "product_catalog",
-        "feed_reconciliation",
     ),
 }
 
@@ -107,7 +106,8 @@ def nightly_close(
 
     The feeds come first, then what is derived from them. Jobs within a step change different
     tables and run side by side. Readers that go through `last_close` see none of it until the
-    last step has finished. `feed_reconciliation` accounts for the rows of the night's feeds.
+    last step has finished. That step stores the size of each table as `close_summary`, and what
+    became of the night's feed rows as `feed_reconciliation`.
     """
     steps = {
         "feeds": lambda: apply_feeds(warehouse, feeds),
@@ -116,8 +116,8 @@ def nightly_close(
             lambda: segment_customers(warehouse, checked=()),
             lambda: _rank_then_reprice(warehouse, rate),
         ),
-        "reports": lambda: _store_reports(warehouse, feeds),
-        "summary": lambda: _seal(warehouse),
+        "reports": lambda: _store_reports(warehouse),
+        "summary": lambda: _seal(warehouse, feeds),
     }
     _run_steps(warehouse, f"{run_id}/close", steps)
 
@@ -151,7 +151,7 @@ def _rank_then_reprice(warehouse: Warehouse, rate: Decimal) -> None:
     merge_price_lists(warehouse, rate)
 
 
-def _store_reports(warehouse: Warehouse, feeds: Tables) -> None:
+def _store_reports(warehouse: Warehouse) -> None:
     def store(report: Callable[..., DataFrame], **stored: DataFrame) -> Callable[[], object]:
         return lambda: warehouse.replace(report.__name__, report(warehouse, **stored))
 
@@ -161,12 +161,11 @@ def _store_reports(warehouse: Warehouse, feeds: Tables) -> None:
         store(above_average_customers),
         store(full_range_buyers),
         store(product_catalog),
-        lambda: warehouse.replace("feed_reconciliation", reconcile_feeds(warehouse, feeds)),
     )
 
 
-def _seal(warehouse: Warehouse) -> None:
-    """Store the row counts as `close_summary`, and point readers to the version that holds it."""
+def _seal(warehouse: Warehouse, feeds: Tables) -> None:
+    """Store the control totals of the close, and point readers to the version that holds them."""
     counts = [
         warehouse.stored(table).agg(
             F.lit(job).alias("job"),
@@ -176,5 +175,9 @@ def _seal(warehouse: Warehouse) -> None:
         for job, tables in CLOSE_OUTPUTS.items()
         for table in tables
     ]
-    warehouse.replace("close_summary", reduce(DataFrame.union, counts).hint("rebalance"))
+    summary = reduce(DataFrame.union, counts).hint("rebalance")
+    warehouse.together(
+        lambda: warehouse.replace("close_summary", summary),
+        lambda: warehouse.replace("feed_reconciliation", reconcile_feeds(warehouse, feeds)),
+    )
     warehouse.mark(_LAST_CLOSE, warehouse.version + 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import AMOUNT, line_value
+from orderloom.functions.money import as_amount, line_cents
 from orderloom.operators.merge import change_images
 from orderloom.sources.schemas import PRODUCT
 from orderloom.sources.tables import Tables
@@ -54,6 +54,6 @@ def order_line_details(tables: Tables) -> DataFrame:
             "description",
             "manu_name",
             "catalog_price",
-            line_value().cast(AMOUNT).alias("line_value"),
+            as_amount(line_cents()).alias("line_value"),
         )
     )

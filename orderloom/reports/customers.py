@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.facts import order_values
-from orderloom.functions.money import AMOUNT
+from orderloom.functions.money import AMOUNT, as_amount
 from orderloom.functions.text import digits_only, fold_text
 from orderloom.operators.components import connected_components
 from orderloom.operators.joins import lookup
@@ -32,7 +32,10 @@ def above_average_customers(
         order_values(tables["order_lines"])
         .join(area_orders, "order_num", "left")
         .groupBy("customer_num")
-        .agg(F.sum("value").alias("spend"), F.count("order_num").alias("order_count"))
+        .agg(
+            F.sum(as_amount(F.col("cents"))).alias("spend"),
+            F.count("order_num").alias("order_count"),
+        )
     )
     overall_spend = spend.agg(F.sum("spend")).scalar()
     overall_orders = spend.agg(F.sum("order_count")).scalar()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.facts import located_sales
-from orderloom.functions.money import line_value, total
+from orderloom.functions.money import as_amount, line_cents, total_line_value
 from orderloom.functions.text import sentence
 from orderloom.operators.top import top_groups
 from orderloom.reports.products import ranked_products
@@ -34,7 +34,7 @@ def monthly_demand_top_state(tables: Tables, ranking: DataFrame | None = None) -
         .agg(
             F.count_distinct("order_num").alias("order_count"),
             F.sum("quantity").alias("units"),
-            total(line_value()).alias("revenue"),
+            total_line_value().alias("revenue"),
         )
     )
     named = demand.join(tables["product_types"], "stock_num").join(residents, "customer_num")
@@ -60,11 +60,11 @@ def monthly_demand_all_states(tables: Tables) -> DataFrame:
         .dropna(subset=["stock_num", "order_date"])
         .withColumn("month_start", F.trunc("order_date", "month"))
         .groupBy(*cell, "customer_num", "order_num")
-        .agg(F.sum("quantity").alias("units"), total(line_value()).alias("revenue"))
+        .agg(F.sum("quantity").alias("units"), F.sum(line_cents()).alias("cents"))
     )
     return per_order.groupBy(*cell).agg(
         F.count_distinct("customer_num").alias("customer_count"),
         F.count("*").alias("order_count"),
         F.sum("units").alias("units"),
-        total("revenue").alias("revenue"),
+        as_amount(F.sum("cents")).alias("revenue"),
     )

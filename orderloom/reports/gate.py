@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import line_value, total
+from orderloom.functions.money import total, total_line_value
 from orderloom.operators.joins import lookup
 from orderloom.sources.schemas import PERMISSION
 from orderloom.sources.tables import Tables
@@ -32,7 +32,7 @@ def refused_batch_customers(tables: Tables) -> DataFrame:
         .agg(
             F.count_if(F.col("outcome") == "offending").alias("offending_lines"),
             F.count_if(F.col("outcome") == "held").alias("held_lines"),
-            total(line_value()).alias("refused_value"),
+            total_line_value().alias("refused_value"),
         )
     )
 
@@ -45,7 +45,7 @@ def blocking_permissions(tables: Tables) -> DataFrame:
     """
     lines = tables["quarantined_lines"]
     batches = lines.groupBy("batch_id").agg(
-        F.count("reason").alias("violations"), total(line_value()).alias("value")
+        F.count("reason").alias("violations"), total_line_value().alias("value")
     )
     needs = (
         lines.where(F.col("reason") == "not_permitted")

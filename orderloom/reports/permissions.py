@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.facts import sales
-from orderloom.functions.money import line_value, total
+from orderloom.functions.money import as_amount, line_cents
 from orderloom.operators.joins import except_distinct, flag_matching
 from orderloom.sources.schemas import PERMISSION
 from orderloom.sources.tables import Tables
@@ -28,6 +28,6 @@ def unpermitted_past_sales(tables: Tables) -> DataFrame:
         F.count("*").alias("line_count"),
         F.count_if(unpermitted).alias("unpermitted_lines"),
         F.count_distinct(F.when(unpermitted, F.col("order_num"))).alias("unpermitted_orders"),
-        total(F.when(unpermitted, line_value())).alias("unpermitted_value"),
+        as_amount(F.sum(F.when(unpermitted, line_cents()))).alias("unpermitted_value"),
     )
     return per_customer.where(F.col("unpermitted_lines") > 0)

@@ -1,6 +1,7 @@
 -- Repeat customers in zip area 94 whose average order beats the overall average.
 WITH spend AS (
-    SELECT customer_num, sum(quantity * unit_price) AS spend, count(DISTINCT order_num) AS order_count
+    SELECT customer_num, sum(quantity * unit_price) AS spend,
+           count(DISTINCT order_num) AS order_count
     FROM sales_orders JOIN order_lines USING (order_num)
     GROUP BY ALL
 )

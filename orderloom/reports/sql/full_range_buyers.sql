@@ -15,7 +15,8 @@ purchases AS (
     GROUP BY ALL
 ),
 missing AS (
-    SELECT customer_num, unnest((SELECT list(stock_num) FROM range_types)) AS stock_num FROM purchases
+    SELECT customer_num, unnest((SELECT list(stock_num) FROM range_types)) AS stock_num
+    FROM purchases
     EXCEPT
     SELECT customer_num, stock_num FROM purchases
 )

@@ -8,7 +8,8 @@ offers AS (
     GROUP BY ALL
 ),
 picks AS (
-    SELECT 0 AS pick_num, NULL::VARCHAR AS manu_code, 0::BIGINT AS added_lines, []::BIGINT[] AS types
+    SELECT 0 AS pick_num, NULL::VARCHAR AS manu_code, 0::BIGINT AS added_lines,
+           []::BIGINT[] AS types
     UNION ALL
     SELECT pick_num + 1, offers.manu_code, sum(lines)::BIGINT, any_value(types) || list(stock_num)
     FROM picks JOIN offers ON pick_num < 10 AND NOT list_contains(types, stock_num)

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.session import concurrently
-from orderloom.sources.schemas import BASE_TABLES, columns_of
+from orderloom.sources.schemas import BASE_TABLES, SCHEMAS, columns_of
 from orderloom.sources.tables import Tables, require_schema
 
 REPORTING_TABLES = (*BASE_TABLES, "purchase_permissions", "price_history")

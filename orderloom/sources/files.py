@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    store, location = _locate(spark, path)
+    return store.getContentSummary(location).getLength()
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """A path with its scheme, which means the same from any working directory."""
     store, location = _locate(spark, path)

@@ -49,6 +49,12 @@ _CUSTOMER_CHANGE = {
     "fname": "string",
     "company": "string",
 }
+_CUSTOMER_STATS = {
+    "customer_num": "bigint",
+    "order_count": "bigint",
+    "last_order_date": "date",
+    "distinct_types": "bigint",
+}
 _LINE = {
     "order_num": "bigint",
     "item_num": "int",
@@ -139,15 +145,8 @@ INPUT_TABLES = {
 
 # Tables that the jobs build up from run to run: one that is missing is empty.
 KEPT_TABLES = {
-    "customer_stats": Schema(
-        {
-            "customer_num": "bigint",
-            "order_count": "bigint",
-            "last_order_date": "date",
-            "distinct_types": "bigint",
-        },
-        key=("customer_num",),
-    ),
+    # Statistics, segments and the customer feed
+    "customer_stats": Schema(_CUSTOMER_STATS, key=("customer_num",)),
     "customers_home": Schema(_CUSTOMER),
     "customers_high": Schema(_CUSTOMER),
     "customers_low": Schema(_CUSTOMER),
@@ -159,6 +158,7 @@ KEPT_TABLES = {
         allowed={"operation": ("I", "M")},
     ),
     "customer_change_rejects": Schema({"seq": "bigint", **_CUSTOMER_CHANGE, "reason": "string"}),
+    # Repricing
     "price_list_high": Schema(_PRICED_PRODUCT, key=tuple(PRODUCT)),
     "price_list_low": Schema(_PRICED_PRODUCT, key=tuple(PRODUCT)),
     "reprice_rejects": Schema(
@@ -170,6 +170,7 @@ KEPT_TABLES = {
             "overflowed": "boolean",
         }
     ),
+    # The price history and the product feed
     "price_history": Schema(_HISTORY_ENTRY, key=("history_id",), allowed={"status": ("A", "I")}),
     "statement_price_changes": Schema({"statement_id": "bigint", **_HISTORY_ENTRY}),
     "unpaired_images": Schema(
@@ -179,11 +180,13 @@ KEPT_TABLES = {
         {**_PRICED_PRODUCT, "status": "string", "statement_id": "bigint", "listed": "boolean"},
         key=tuple(PRODUCT),
     ),
+    # The catalogue feed
     "catalog_batches": Schema(
         {"batch_id": "bigint", "row_count": "bigint", "accepted": "boolean", "new_makers": "bigint"}
     ),
     "catalog_violations": Schema({**_FEED_ROW, **_PRODUCT, "reason": "string"}),
     "quarantined_catalog_rows": Schema({**_FEED_ROW, **_CATALOG_ROW, "reason": "string"}),
+    # The permission gate
     "line_batches": Schema(
         {
             "batch_id": "bigint",
@@ -206,6 +209,7 @@ KEPT_TABLES = {
     "quarantined_lines": Schema(
         {**_INCOMING_LINE, "customer_num": "bigint", "outcome": "string", "reason": "string"}
     ),
+    # Running totals
     "product_ranking": Schema(
         {
             **_PRODUCT,
@@ -226,9 +230,11 @@ KEPT_TABLES = {
         },
         key=("entry_date", "manu_code"),
     ),
+    # What the streams of customers' purchases remember and announce
     "arrived_orders": Schema(
         {"order_num": "bigint", "customer_num": "bigint", "order_date": "date"}
     ),
+    "arrived_stats": Schema(_CUSTOMER_STATS, key=("customer_num",)),
     "waiting_lines": Schema({"order_num": "bigint", "stock_num": "bigint"}),
     "customer_types": Schema({"customer_num": "bigint", "stock_num": "bigint"}),
     "range_progress": Schema({"customer_num": "bigint", "stock_num": "bigint"}),

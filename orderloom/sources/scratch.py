@@ -13,6 +13,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.sources.files import TemporaryFolder
+from orderloom.sources.tables import write_parquet
 
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 
@@ -68,5 +69,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)

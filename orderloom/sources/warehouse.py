@@ -9,6 +9,7 @@ ever overwritten or removed.
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from copy import deepcopy
@@ -26,10 +27,12 @@ from orderloom.sources import files
 from orderloom.sources.manifest import Manifest, TableFolders, read_manifest, write_manifest
 from orderloom.sources.schemas import CODE_COLUMNS, SCHEMAS, columns_of
 from orderloom.sources.scratch import scratch_path
-from orderloom.sources.tables import Tables, clean_codes, read_parquet
+from orderloom.sources.tables import Tables, clean_codes, read_parquet, write_parquet
 
-# Upserts store only the changed rows. After this many, the next one writes the table anew.
+# An upsert stores only the changed rows, as a patch. More patches than this are merged into one.
 MAX_PATCHES = 8
+# The table itself is written anew only once several patches add up to this part of its size.
+MAX_PATCH_SHARE = 0.1
 
 _log = logging.getLogger(__name__)
 
@@ -79,8 +82,10 @@ class Warehouse(Tables):
         """A table with its values as written, including the changes of an open `atomic` block."""
         table = self._table(name)
         rows = read_parquet(self.spark, table.columns, table.parts)
-        patches = [read_parquet(self.spark, table.columns, [path]) for path in table.patches]
-        return _patched(rows, patches, SCHEMAS[name].key) if patches else rows
+        if not table.patches:
+            return rows
+        key = SCHEMAS[name].key
+        return upsert(_with_clean_key(rows, key), self._upserted_rows(name), key)
 
     @contextmanager
     def atomic(self) -> Iterator[None]:
@@ -212,8 +217,8 @@ class Warehouse(Tables):
             table = self._writable_table(name)
             path = self._write(name, conform(rows, table.columns))
             (table.patches if table.parts else table.parts).append(path)
-            if len(table.patches) > MAX_PATCHES:
-                self.compact(name)
+            if len(table.patches) > 1:
+                self._limit_patches(name)
         return read_parquet(self.spark, table.columns, [path])
 
     def add_column(self, name: str, column: str, data_type: str) -> None:
@@ -265,6 +270,27 @@ class Warehouse(Tables):
             self._manifest.tables[name] = TableFolders(columns_of(name), supplied)
         return self._manifest.tables[name]
 
+    def _upserted_rows(self, name: str) -> DataFrame:
+        """The latest row of each key in a table's patches."""
+        table, key = self._table(name), SCHEMAS[name].key
+        patches = [
+            read_parquet(self.spark, table.columns, [path]).withColumn("_patch", F.lit(number))
+            for number, path in enumerate(table.patches)
+        ]
+        rows = _with_clean_key(reduce(DataFrame.union, patches), key)
+        latest = pick_per_key(rows, key, ["_patch"], last=True) if len(patches) > 1 else rows
+        return latest.drop("_patch")
+
+    def _limit_patches(self, name: str) -> None:
+        """Keep a table cheap to read, without rewriting a large one for a few changed rows."""
+        table = self._writable_table(name)
+        patch_bytes = sum(files.size(self.spark, path) for path in table.patches)
+        part_bytes = sum(files.size(self.spark, path) for path in table.parts)
+        if patch_bytes > MAX_PATCH_SHARE * part_bytes:
+            self.compact(name)
+        elif len(table.patches) > MAX_PATCHES:
+            table.patches = [self._write(name, self._upserted_rows(name))]
+
     def _add_part(self, name: str, path: str) -> None:
         # Patches override every part, so they must not outlast rows that are newer than they are.
         if self._writable_table(name).patches:
@@ -273,7 +299,9 @@ class Warehouse(Tables):
 
     def _write(self, name: str, rows: DataFrame, *partition_columns: str) -> str:
         path = f"{self.root}/{name}/{self.version + 1:08d}-{uuid4().hex}"
-        rows.write.partitionBy(*partition_columns).parquet(path)
+        started = time.monotonic()
+        write_parquet(rows, path, *partition_columns)
+        _log.info("wrote %s in %.1f s", name, time.monotonic() - started)
         return path
 
     def _publish(self) -> None:
@@ -293,11 +321,5 @@ def _only_allowed(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows
 
 
-def _patched(rows: DataFrame, patches: list[DataFrame], key: tuple[str, ...]) -> DataFrame:
-    """A table after its upserts, of which the latest wins. Codes in the key get one spelling."""
-    codes = {column: clean_code(column) for column in key if column in CODE_COLUMNS}
-    aged = [patch.withColumn("_patch", F.lit(number)) for number, patch in enumerate(patches)]
-    changed = reduce(DataFrame.unionByName, aged).withColumns(codes)
-    if len(patches) > 1:
-        changed = pick_per_key(changed, key, ["_patch"], last=True)
-    return upsert(rows.withColumns(codes), changed.drop("_patch"), key)
+def _with_clean_key(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    return rows.withColumns({name: clean_code(name) for name in key if name in CODE_COLUMNS})

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.jobs.customer_stats import customer_stats
 from orderloom.jobs.line_gate import with_customers
-from orderloom.operators.joins import divide, except_distinct, matching, not_logged
+from orderloom.operators.joins import divide, matching, not_logged, not_stored
 from orderloom.reports.ranges import RANGE_MAKERS, range_types
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import clean_codes
@@ -23,6 +22,7 @@ from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.runner import start_stream
 
 _CUSTOMER = ["customer_num"]
+_PURCHASE = ["customer_num", "stock_num"]
 
 
 def stream_customer_stats(
@@ -42,22 +42,37 @@ def stream_customer_stats(
 
 def _list_all_customers(warehouse: Warehouse) -> None:
     """Start every customer from the statistics of a stream that has delivered nothing yet."""
-    orders, types = warehouse["arrived_orders"], warehouse["customer_types"]
-    warehouse.upsert("customer_stats", customer_stats(warehouse["customers"], orders, types))
+    nothing = {"order_count": F.lit(0), "distinct_types": F.lit(0)}
+    warehouse.upsert("customer_stats", warehouse["customers"].withColumns(nothing))
 
 
 def _update_stats(warehouse: Warehouse, arrivals: DataFrame) -> None:
+    """Add what is new to the stream's own totals, and show those of known customers.
+
+    The totals are kept apart from `customer_stats`, which a batch refresh may have moved ahead.
+    """
     unseen = not_logged(arrivals.where("is_order"), warehouse["arrived_orders"], ["order_num"])
     new_orders = warehouse.append("arrived_orders", unseen.distinct())
     purchases = _settle_lines(warehouse, arrivals.where(~F.col("is_order")))
     new_types = _remember(warehouse, "customer_types", purchases)
 
-    active = new_orders.select(*_CUSTOMER).union(new_types.select(*_CUSTOMER))
-    customers, orders, types = (
-        matching(warehouse[name], active, _CUSTOMER)
-        for name in ("customers", "arrived_orders", "customer_types")
+    order_gains = new_orders.select(
+        "customer_num", F.lit(1).alias("order_count"), F.col("order_date").alias("last_order_date")
+    )
+    type_gains = new_types.select("customer_num", F.lit(1).alias("distinct_types"))
+    gains = order_gains.unionByName(type_gains, allowMissingColumns=True).dropna(subset=_CUSTOMER)
+    totals = warehouse.upsert(
+        "arrived_stats",
+        matching(warehouse["arrived_stats"], gains, _CUSTOMER)
+        .unionByName(gains)
+        .groupBy("customer_num")
+        .agg(
+            F.zeroifnull(F.sum("order_count")).alias("order_count"),
+            F.max("last_order_date").alias("last_order_date"),
+            F.zeroifnull(F.sum("distinct_types")).alias("distinct_types"),
+        ),
     )
-    warehouse.upsert("customer_stats", customer_stats(customers, orders, types))
+    warehouse.upsert("customer_stats", totals.join(warehouse["customers"], "customer_num"))
 
 
 def _settle_lines(warehouse: Warehouse, arrived: DataFrame) -> DataFrame:
@@ -67,7 +82,7 @@ def _settle_lines(warehouse: Warehouse, arrived: DataFrame) -> DataFrame:
     awaited = F.when(~F.col("known_order"), F.col("order_num")).alias("order_num")
     settled = materialize(owned.select(awaited, "customer_num", "stock_num").distinct())
     warehouse.replace("waiting_lines", settled.dropna(subset="order_num"))
-    return settled.select("customer_num", "stock_num").dropna()
+    return settled.select(*_PURCHASE).dropna()
 
 
 def stream_full_range_buyers(
@@ -84,21 +99,26 @@ def stream_full_range_buyers(
 
 
 def _announce(warehouse: Warehouse, lines: DataFrame, makers: Sequence[str]) -> None:
-    owned = lines.join(warehouse["sales_orders"].dropna(subset="customer_num"), "order_num")
-    purchases = materialize(owned.select("customer_num", "stock_num").distinct())
-    new_types = _remember(warehouse, "range_progress", purchases)
-
+    """Check the customers of these lines who are not announced yet, and note their progress."""
+    purchases = materialize(
+        lines.join(warehouse["sales_orders"].dropna(subset="customer_num"), "order_num")
+        .select(*_PURCHASE)
+        .distinct()
+    )
+    earlier = matching(warehouse["range_progress"], purchases, _CUSTOMER)
     types = range_types(warehouse, makers)
-    progress = matching(warehouse["range_progress"], new_types, _CUSTOMER)
-    complete = divide(progress, types, "customer_num", "stock_num")
-    unannounced = complete.join(warehouse["range_announcements"], "customer_num", "left_anti")
-    announcements = unannounced.join(warehouse["customers"], "customer_num").select(
-        "customer_num", "lname", types.agg(F.count("*")).scalar().alias("range_size")
+    announcements = (
+        divide(earlier.unionByName(purchases), types, "customer_num", "stock_num")
+        .join(warehouse["range_announcements"], "customer_num", "left_anti")
+        .join(matching(warehouse["customers"], purchases, _CUSTOMER), "customer_num")
+        .select("customer_num", "lname", types.agg(F.count("*")).scalar().alias("range_size"))
+    )
+    warehouse.together(
+        lambda: warehouse.append("range_announcements", announcements),
+        lambda: _remember(warehouse, "range_progress", purchases.dropna()),
     )
-    warehouse.append("range_announcements", announcements)
 
 
 def _remember(warehouse: Warehouse, table: str, purchases: DataFrame) -> DataFrame:
-    """Add to a table the (customer, type) pairs that it lacks, and return them."""
-    known = matching(warehouse[table], purchases, _CUSTOMER)
-    return warehouse.append(table, except_distinct(purchases, known))
+    """Add to a table those of the distinct purchases that it lacks, and return them."""
+    return warehouse.append(table, not_stored(purchases, warehouse[table], _PURCHASE))

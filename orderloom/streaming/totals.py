@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.facts import product_totals
-from orderloom.functions.money import line_value, total
+from orderloom.functions.money import as_amount, line_cents, total
 from orderloom.jobs.line_gate import with_customers, with_reasons
 from orderloom.operators.joins import matching
 from orderloom.reports.products import rank_totals
@@ -55,7 +55,7 @@ def _add_to_days(warehouse: Warehouse, lines: DataFrame) -> None:
         "manu_code",
         F.lit(1).alias("line_count"),
         F.col("reason").isNotNull().cast("int").alias("violation_count"),
-        line_value().alias("offered_value"),
+        as_amount(line_cents()).alias("offered_value"),
     )
     so_far = matching(warehouse["daily_intake"], owned, ["entry_date"])
     corrected = (

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from orderloom.jobs import price_history, repricing
+from orderloom.jobs.ids import last_id
 from orderloom.jobs.product_feed import replace_catalog, replay_product_updates
 from orderloom.jobs.repricing_trials import RATE_STEP, repricing_outlook
 from orderloom.operators.admission import Refused
@@ -146,6 +147,20 @@ def test_opening_entries_default_to_the_present_time_and_user(spark, make_wareho
     assert abs(opened[3] - datetime.now()) < timedelta(minutes=10)
 
 
+def test_the_last_id_follows_appends_and_rewrites(spark, shop):
+    def last():
+        return last_id(shop.latest(), "price_history", "history_id")
+
+    assert last() == last() == 40
+    for appended, highest in ((7, 40), (2**40, 2**40)):
+        shop.append("price_history", feed(spark, "price_history", [(appended,)]))
+        assert last() == highest
+    shop.replace("price_history", feed(spark, "price_history", [(-3,)]))
+    assert last() == -3
+    shop.clear("price_history")
+    assert last() == 0
+
+
 def test_a_soft_delete_keeps_every_row(spark, make_warehouse):
     statuses = {1: "A", 2: "i", 3: None, 4: "a"}
     entries = [{"history_id": number, "status": status} for number, status in statuses.items()]

@@ -54,3 +54,13 @@ def test_a_given_time_is_not_shifted_by_the_session_zone(spark):
     with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
         stamped = spark.range(1).select(stamps.wall_time(skipped_by_summer_time))
         assert in_order(stamped) == [(skipped_by_summer_time,)]
+
+
+def test_line_values_in_cents_equal_the_decimal_product(spark):
+    cents = spark.range(-99_999_999, 100_000_000, 101).union(spark.range(99_990_000, 100_000_000))
+    lines = cents.select(
+        F.lit(40_000).alias("quantity"),
+        (F.col("id") * money.CENT).cast(money.LINE_PRICE).alias("unit_price"),
+    )
+    exact = F.col("quantity") * F.col("unit_price")
+    assert lines.where(~money.as_amount(money.line_cents()).eqNullSafe(exact)).isEmpty()

@@ -5,12 +5,12 @@ import re
 import pytest
 
 from orderloom import Tables
-from orderloom.facts import customer_spend, sales
+from orderloom.facts import customer_spend, orders_and_lines, sales
 from orderloom.functions.rules import in_range
 from orderloom.jobs.customer_stats import customer_stats
 from orderloom.operators.joins import matching, not_logged
 from orderloom.reports import catalog, demand, makers, permissions, prices, products, ranges
-from orderloom.sources.database import DatabaseTables, copy_to_database
+from orderloom.sources.database import REPORTING_TABLES, DatabaseTables, copy_to_database
 from tests.support import feed, rows_of, settings
 
 
@@ -64,6 +64,14 @@ def test_a_customer_range_reaches_the_scans_of_the_orders(tables, plan_of):
     assert "ReadSchema: struct<order_num:bigint,stock_num:bigint>" in line_scan
 
 
+def test_a_narrow_range_picks_its_lines_before_any_shuffle(spark, tables, plan_of):
+    (customer,) = tables["sales_orders"].select("customer_num").dropna().first()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "3KB"}):
+        _, lines = orders_and_lines(tables, customer, customer)
+        assert "hashpartitioning" not in plan_of(lines)
+        assert "hashpartitioning" in plan_of(sales(tables).where(f"customer_num = {customer}"))
+
+
 def test_spend_reads_only_the_columns_that_make_up_a_lines_value(tables, plan_of):
     (scan,) = scans_of(plan_of(customer_spend(tables)), "order_lines")
     assert "struct<order_num:bigint,quantity:int,unit_price:decimal(8,2)>" in scan
@@ -86,6 +94,7 @@ def test_a_few_keys_are_found_without_shuffling_the_table(spark, tables, plan_of
 def test_bucketed_lines_meet_their_orders_without_a_shuffle(spark, tables, plan_of):
     copy_to_database(tables, "bucketed", buckets=3)
     bucketed = DatabaseTables(spark, "bucketed")
+    assert bucketed.names() == sorted(REPORTING_TABLES)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Exchange" not in plan_of(sales(bucketed))
         assert "Exchange" in plan_of(sales(tables))

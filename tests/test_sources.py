@@ -105,14 +105,21 @@ def test_a_step_runs_once_per_position(make_warehouse):
     assert ran == [True, False, True, False]
 
 
-def test_the_latest_upsert_wins_before_and_after_compaction(spark, make_warehouse, monkeypatch):
+@pytest.mark.parametrize("max_share, rewritten", [(0.1, True), (100, False)])
+def test_the_latest_upsert_wins_before_and_after_compaction(
+    spark, make_warehouse, monkeypatch, max_share, rewritten
+):
     monkeypatch.setattr(warehouse_module, "MAX_PATCHES", 2)
+    monkeypatch.setattr(warehouse_module, "MAX_PATCH_SHARE", max_share)
     expected = {1: "kept", 2: "first"}
     warehouse = make_warehouse(product_types=list(expected.items()))
     for changes in ({2: "z", 3: "new"}, {2: None}, {3: "a"}, {4: "last"}):
         warehouse.upsert("product_types", types(spark, *changes.items()))
         expected |= changes
         assert rows_of(warehouse.latest()["product_types"]) == list(expected.items())
+    folders = warehouse.folders_in_use()
+    assert len(folders) <= 3
+    assert (f"{warehouse.folder}/product_types.parquet" not in folders) == rewritten
 
 
 def test_an_upsert_needs_a_key_and_matches_its_codes_in_any_spelling(spark, make_warehouse):

@@ -1,6 +1,7 @@
 """A stream must end where its batch form does, however it is cut, stopped and replayed."""
 
 from random import Random
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -106,6 +107,16 @@ def test_images_pair_up_across_deliveries(delivered_in_parts, odd_dir):
         assert rows_of(log, *columns) == rows_of(batch, *columns)
 
 
+def test_a_batch_refresh_between_two_deliveries_is_not_counted_on_top(spark, make_warehouse):
+    warehouse = make_warehouse(customers=[(1,)], sales_orders=[(10, 1)], order_lines=[(10, 1, 7)])
+    folders = urlparse(warehouse.folder).path, warehouse.root
+    streams.stream_customer_stats(spark, *folders)
+    add_file(folders[0], "sales_orders", [(11, 1), (10, 1)])
+    add_file(folders[0], "order_lines", [(11, 1, 7), (11, 2, 8)])
+    jobs.refresh_customer_stats(spark, *folders)
+    assert rows_of(streams.stream_customer_stats(spark, *folders)) == [(1, 2, None, 2)]
+
+
 def test_two_running_streams_share_a_warehouse(spark, make_warehouse, tmp_path):
     warehouse, inbox = make_warehouse(), tmp_path / "inbox"
     for number in range(2):
