@@ -10,14 +10,11 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
-from decimal import Decimal, InvalidOperation
-from types import NoneType, UnionType
-from typing import get_args, get_origin, get_type_hints
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.cli_options import add_options
 from orderloom.estimates.buyers import approx_distinct_buyers, approx_shared_buyers
 from orderloom.estimates.distributions import approx_heavy_products, approx_spend_quantiles
 from orderloom.jobs import (
@@ -55,7 +52,7 @@ from orderloom.sources.exports import FORMATS, ExportedTables, export
 from orderloom.sources.schemas import UnknownTable
 from orderloom.sources.tables import SchemaMismatch, Tables
 from orderloom.sources.views import register_views
-from orderloom.sources.warehouse import ConcurrentWrite, Warehouse
+from orderloom.sources.warehouse import ConcurrentWrite, Warehouse, WrongSource
 from orderloom.streaming import buyers, feeds, totals
 
 REPORTS = (
@@ -151,6 +148,16 @@ STREAMS = {
     buyers.stream_full_range_buyers: {"lines": "order_lines"},
 }
 
+# Errors that lie in the data or the command, and so are reported without a traceback.
+_PLAIN_ERRORS = (
+    Refused,
+    SchemaMismatch,
+    UnknownTable,
+    WrongSource,
+    ConcurrentWrite,
+    AnalysisException,
+)
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, and return its exit status."""
@@ -162,7 +169,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("orderloom").setLevel(logging.INFO)
     try:
         args.run(spark or build_session(), args)
-    except (Refused, SchemaMismatch, UnknownTable, ConcurrentWrite, AnalysisException) as error:
+    except _PLAIN_ERRORS as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return 1
     return 0
@@ -203,7 +210,7 @@ def _add_command(commands, kind: str, function: Callable) -> argparse.ArgumentPa
         command.add_argument("--feeds-format", default="parquet", choices=FORMATS)
     if kind == "stream":
         command.add_argument("--files-per-batch", type=int, help="default: all there are")
-    command.set_defaults(function=function, options=_add_options(command, function))
+    command.set_defaults(function=function, options=add_options(command, function))
     return command
 
 
@@ -219,40 +226,6 @@ def _takes_all_feeds(function: Callable) -> bool:
     return "feeds" in inspect.signature(function).parameters
 
 
-def _add_options(command: argparse.ArgumentParser, function: Callable) -> list[str]:
-    """Give a command an option for each plain parameter of its function, and return their names."""
-    hints, names = get_type_hints(function), []
-    for name, parameter in inspect.signature(function).parameters.items():
-        hint = hints[name]
-        if isinstance(hint, UnionType):
-            (hint,) = set(get_args(hint)) - {NoneType}
-        if hint in (Tables, Warehouse, DataFrame):
-            continue
-        if parameter.default is parameter.empty:
-            presence = {"required": True}
-        else:
-            presence = {"default": parameter.default, "help": "default: %(default)s"}
-        command.add_argument(f"--{name.replace('_', '-')}", **presence, **_parsing(hint))
-        names.append(name)
-    return names
-
-
-def _parsing(hint: type) -> dict:
-    if hint is bool:
-        return {"action": "store_true"}
-    if get_origin(hint) is Sequence:
-        return {"nargs": "*", "type": get_args(hint)[0]}
-    parsers = {date: date.fromisoformat, datetime: datetime.fromisoformat, Decimal: _decimal}
-    return {"type": parsers.get(hint, hint)}
-
-
-def _decimal(text: str) -> Decimal:
-    try:
-        return Decimal(text)
-    except InvalidOperation:
-        raise argparse.ArgumentTypeError(f"not a number: {text}") from None
-
-
 def _open(spark: SparkSession, args: argparse.Namespace) -> Tables:
     if args.warehouse is None:
         return Tables(spark, args.data)

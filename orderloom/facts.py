@@ -27,19 +27,18 @@ def located_sales(tables: Tables) -> DataFrame:
     return tables["order_lines"].join(orders, "order_num")
 
 
-def orders_and_lines(
-    tables: Tables, first_customer: int | None = None, last_customer: int | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The orders of an inclusive range of customers, and their lines. Without bounds, all of both.
+def orders_of_range(
+    tables: Tables, first_customer: int | None, last_customer: int | None
+) -> DataFrame:
+    """The orders of an inclusive range of customers, or all orders if it has no bounds.
 
     Spark cannot tell in advance how few orders a range leaves, so they are stored first. For a
     narrow range it then only scans the lines of other customers, and does not shuffle them.
     """
-    orders, lines = tables["sales_orders"], tables["order_lines"]
+    orders = tables["sales_orders"]
     if first_customer is None and last_customer is None:
-        return orders, lines
-    orders = materialize(orders.where(in_range("customer_num", first_customer, last_customer)))
-    return orders, lines.join(orders, "order_num", "left_semi")
+        return orders
+    return materialize(orders.where(in_range("customer_num", first_customer, last_customer)))
 
 
 def order_values(lines: DataFrame) -> DataFrame:
@@ -51,7 +50,9 @@ def customer_spend(
     tables: Tables, first_customer: int | None = None, last_customer: int | None = None
 ) -> DataFrame:
     """Per customer number that has any order with lines: their `order_count` and the `spend`."""
-    orders, lines = orders_and_lines(tables, first_customer, last_customer)
+    orders, lines = orders_of_range(tables, first_customer, last_customer), tables["order_lines"]
+    if first_customer is not None or last_customer is not None:
+        lines = lines.join(orders, "order_num", "left_semi")
     return (
         order_values(lines)
         .join(orders, "order_num")

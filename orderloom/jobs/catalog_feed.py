@@ -41,8 +41,8 @@ def judge_catalog_rows(rows: DataFrame, products: DataFrame) -> DataFrame:
         flag_matching(offered, matching(products, rows, PRODUCT), PRODUCT, "in_products")
     )
     faulty = claims.where(has_null(PRODUCT) | F.col("in_products") | F.col("repeated"))
-    sound = not_matching(claims, faulty, ["batch_id"])
-    accepted = not_matching(sound, losing_claimants(sound, "batch_id", PRODUCT), ["batch_id"])
+    outrun = losing_claimants(not_matching(claims, faulty, ["batch_id"]), "batch_id", PRODUCT)
+    accepted = not_matching(claims, faulty.select("batch_id").union(outrun), ["batch_id"])
     added = accepted.select(*PRODUCT, F.col("batch_id").alias("added_by"))
 
     reason = first_label(
@@ -93,10 +93,10 @@ def _new_batches(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 
 
 def _new_makers(accepted: DataFrame, makers: DataFrame) -> DataFrame:
-    unknown = accepted.join(makers, "manu_code", "left_anti")
-    names = unknown.select("manu_code", "batch_id", "seq", "manu_name")
+    names = accepted.select("manu_code", "batch_id", "seq", "manu_name")
     first = pick_per_key(names, ["manu_code"], ["batch_id", "seq"])
-    return first.withColumn("lead_time", F.lit(NEW_MAKER_LEAD_TIME))
+    unknown = first.join(makers, "manu_code", "left_anti")
+    return unknown.withColumn("lead_time", F.lit(NEW_MAKER_LEAD_TIME))
 
 
 def _verdicts(rows: DataFrame, new_makers: DataFrame) -> DataFrame:

@@ -57,10 +57,12 @@ def audit_entries(changes: DataFrame, customers: DataFrame, after_id: int = 0) -
 
     The log has a column for the company but does not record it.
     """
+    # Spark may move an anti join ahead of the grouping, where one customer can have many rows.
     inserts = (
         changes.groupBy("customer_num")
         .agg(F.min("seq").alias("seq"))
-        .join(customers, "customer_num", "left_anti")
+        .join(customers.select("customer_num", F.lit(True).alias("known")), "customer_num", "left")
+        .where(F.col("known").isNull())
         .select("seq", F.lit("I").alias("operation"))
     )
     numbered = assign_ids(changes.drop("company"), ["seq"], "audit_id", after_id)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.facts import orders_and_lines, types_bought
+from orderloom.facts import orders_of_range, types_bought
 from orderloom.functions.rules import in_range
 from orderloom.sources.warehouse import Warehouse
 
@@ -37,6 +37,6 @@ def refresh_customer_stats(
     selected = in_range("customer_num", first_customer, last_customer)
     with warehouse.atomic():
         customers = warehouse["customers"].where(selected)
-        orders, lines = orders_and_lines(warehouse, first_customer, last_customer)
-        purchases = lines.join(orders, "order_num")
+        orders = orders_of_range(warehouse, first_customer, last_customer)
+        purchases = warehouse["order_lines"].join(orders, "order_num")
         warehouse.upsert("customer_stats", customer_stats(customers, orders, purchases))

@@ -33,21 +33,25 @@ def cluster_customers(tables: Tables, clusters: int = 5, seed: int = 0) -> DataF
     return k_means.fit(points).transform(points).drop("features")
 
 
-def predict_customer_reorder(tables: Tables, horizon_days: int = 180) -> DataFrame:
+def predict_customer_reorder(
+    tables: Tables, horizon_days: int = 180, ahead: bool = False
+) -> DataFrame:
     """Score each customer's chance of ordering within the horizon, beside what really happened.
 
     The last horizon of the data is held out. A logistic regression learns the same question one
     horizon earlier, so that neither its inputs nor its labels touch the held-out orders. Where
     the history is too short for that, the score just decays with the time since the last order.
+    With `ahead`, nothing is held out and the score is for the horizon after the data ends.
     """
+    held_out_days = 0 if ahead else horizon_days
     dated = tables["sales_orders"].dropna(subset="order_date")
     age = F.datediff(dated.agg(F.max("order_date")).scalar(), "order_date")
     histories = materialize(
         dated.select("customer_num", age.alias("age"))
         .groupBy("customer_num")
         .agg(
-            _history_at(horizon_days, horizon_days).alias("scored"),
-            _history_at(2 * horizon_days, horizon_days).alias("training"),
+            _history_at(held_out_days, horizon_days).alias("scored"),
+            _history_at(held_out_days + horizon_days, horizon_days).alias("training"),
         )
         .join(tables["customers"].select("customer_num"), "customer_num")
     )
@@ -66,7 +70,8 @@ def predict_customer_reorder(tables: Tables, horizon_days: int = 180) -> DataFra
         labelled = training.withColumn("label", F.col("reordered").cast("double"))
         scored = LogisticRegression(regParam=0.001, tol=1e-4).fit(labelled).transform(scored)
         score = vector_to_array(F.col("probability"))[1]
-    return scored.select("customer_num", "past_orders", "reordered", score.alias("score"))
+    compared = scored.select("customer_num", "past_orders", "reordered", score.alias("score"))
+    return compared.drop("reordered") if ahead else compared
 
 
 def _history_at(cutoff_age: int, horizon_days: int) -> Column:

@@ -16,12 +16,13 @@ YEAR_DISCOUNT = 0.6
 TREND_DAMPING = 0.8
 
 
-def forecast_maker_demand(tables: Tables) -> DataFrame:
+def forecast_maker_demand(tables: Tables, ahead: bool = False) -> DataFrame:
     """Forecast each maker's monthly units in the latest year from the years before it.
 
     One maker's months are too noisy to show a season or a trend. So these are learned from the
     whole market, which is then divided by the makers' recent shares. The latest year is held
-    out, and its true units stand beside the forecast.
+    out, and its true units stand beside the forecast. With `ahead`, all years are learned from
+    and the next one is forecast, so the data should end with a whole month.
     """
     monthly = materialize(
         sales(tables)
@@ -30,22 +31,24 @@ def forecast_maker_demand(tables: Tables) -> DataFrame:
         .groupBy("manu_code", "year", "month")
         .agg(F.zeroifnull(F.sum("quantity")).alias("units"))
     )
-    held_out = F.lit(monthly.agg(F.max("year")).first()[0]).cast("int")
-    aged = monthly.withColumn("age", held_out - F.col("year"))
+    latest_year = F.lit(monthly.agg(F.max("year")).first()[0]).cast("int")
+    target_year = latest_year + 1 if ahead else latest_year
+    aged = monthly.withColumn("age", target_year - F.col("year"))
     history = aged.where(F.col("age") > 0)
 
     months = _market_shares(history).withColumn("month", F.explode(F.lit(list(range(1, 13)))))
     forecast = F.greatest(F.col("share") * F.col("market_units"), F.lit(0.0))
-    return (
+    compared = (
         months.join(_market_forecast(history), "month", "left")
         .join(aged.where(F.col("age") == 0), ["manu_code", "month"], "left")
         .select(
             "manu_code",
-            F.make_date(held_out, "month", F.lit(1)).alias("month_start"),
+            F.make_date(target_year, "month", F.lit(1)).alias("month_start"),
             F.zeroifnull("units").alias("actual_units"),
             forecast.alias("forecast_units"),
         )
     )
+    return compared.drop("actual_units") if ahead else compared
 
 
 def _market_shares(history: DataFrame) -> DataFrame:

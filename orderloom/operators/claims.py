@@ -19,6 +19,8 @@ from orderloom.sources.scratch import materialize
 
 # No task walks through more than twice this many claims.
 BLOCK_CLAIMS = 200_000
+# Most chains are short, so the first pass takes smaller blocks, which spread over more tasks.
+FIRST_BLOCK_CLAIMS = 5_000
 
 
 def losing_claimants(
@@ -34,13 +36,14 @@ def losing_claimants(
     - By walking through all blocks of consecutive claimants in parallel, which settles a chain
       of any length that stays within its block.
     """
-    losers = []
+    losers, size = [], min(FIRST_BLOCK_CLAIMS, block_claims)
     contested = _contested(claims, claimant, keys)
-    while contested.count() > block_claims:
-        in_order = _lose_in_order(_in_blocks(contested, claimant, block_claims), claimant, keys)
+    while contested.count() > size:
+        in_order = _lose_in_order(_in_blocks(contested, claimant, size), claimant, keys)
         lost = materialize(_lose_to_leaders(contested, claimant).union(in_order).distinct())
         losers.append(lost)
         contested = _contested(not_matching(contested, lost, [claimant]), claimant, keys)
+        size = block_claims
     last_block = contested.withColumn("_block", F.lit(0))
     return reduce(DataFrame.union, losers, _lose_in_order(last_block, claimant, keys))
 
@@ -56,7 +59,8 @@ def _contested(claims: DataFrame, claimant: str, keys: Sequence[str]) -> DataFra
 
 def _lose_to_leaders(contested: DataFrame, claimant: str) -> DataFrame:
     """A claimant that is the earliest at all its keys wins, so everybody behind it loses."""
-    behind = contested.where(F.col(claimant) != F.col("_earliest"))
+    rivals = contested.select(claimant, "_earliest").distinct()
+    behind = rivals.where(F.col(claimant) != F.col("_earliest"))
     not_leading = behind.select(F.col(claimant).alias("_earliest"))
     return not_matching(behind, not_leading, ["_earliest"]).select(claimant)
 

@@ -1,4 +1,8 @@
-"""Joins and set operations that do not leave a hot key to one task."""
+"""Joins and set operations that do not leave a hot key to one task.
+
+Do not join rows twice in a row by a key that may be hot, as Spark may split it only the first
+time. Combine the two other sides, and join once.
+"""
 
 from __future__ import annotations
 

@@ -41,6 +41,10 @@ class ConcurrentWrite(RuntimeError):
     """Another job published first. This one changed nothing and can simply be run again."""
 
 
+class WrongSource(ValueError):
+    """A warehouse was opened with another source folder than the one that it started from."""
+
+
 class Warehouse(Tables):
     """The tables of a source folder, plus all that jobs have published to `root` since.
 
@@ -58,7 +62,7 @@ class Warehouse(Tables):
         self._manifest = read_manifest(spark, self.root, version) or Manifest(asked_for)
         super().__init__(spark, self._manifest.source)
         if source is not None and asked_for != self.folder:
-            raise ValueError(f"{self.root} started from {self.folder}, not from {source}")
+            raise WrongSource(f"{self.root} started from {self.folder}, not from {source}")
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Warehouse:

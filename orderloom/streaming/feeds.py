@@ -6,6 +6,8 @@ micro-batch is one run of the job, and a stream can take over from nightly runs
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -50,7 +52,12 @@ def stream_catalog_ingest(
 
 
 def stream_permission_gate(
-    warehouse: Warehouse, feed: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    feed: DataFrame,
+    every: str | None = None,
+    unknown_orders_pass: bool = False,
+    per_order: bool = False,
 ) -> StreamingQuery:
-    """Admit or quarantine batches of order lines, which must arrive whole."""
-    return start_stream(warehouse, "permission_gate", feed, admit_lines, every)
+    """Admit or quarantine batches of order lines, which must arrive whole, like `admit_lines`."""
+    admit = partial(admit_lines, unknown_orders_pass=unknown_orders_pass, per_order=per_order)
+    return start_stream(warehouse, "permission_gate", feed, admit, every)

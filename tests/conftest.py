@@ -8,7 +8,7 @@ import pytest
 
 from orderloom import Tables, Warehouse, build_session
 from tests.odd_rows import odd_tables
-from tests.support import write_tables
+from tests.support import QUICK_JVM, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,10 +16,11 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "2g",
-        # The tables are tiny, so the JVM's slower optimising compiler would never pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": QUICK_JVM,
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -19,6 +19,9 @@ from orderloom.sources.schemas import INPUT_TABLES, SCHEMAS, ddl
 
 SOURCE_TABLES = (*INPUT_TABLES, "price_history")
 
+# The tables are tiny, so the JVM's slower optimising compiler would never pay off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from orderloom.models import demand, queries
+from orderloom.models.customers import predict_customer_reorder
 from tests.odd_rows import odd_tables
 from tests.support import rows_of, run_sql, write_tables
 
@@ -124,6 +125,22 @@ def test_reorder_scores_ignore_the_held_out_orders(spark, make_tables):
     assert [row[3] for row in one] == pytest.approx([row[3] for row in other])
 
 
+@pytest.mark.parametrize("model", [demand.forecast_maker_demand, predict_customer_reorder])
+def test_looking_ahead_from_the_past_equals_holding_out_what_came_since(make_tables, model):
+    tables = odd_tables()
+    # The odd orders end 180 days after this one, which is also the last day of their past years.
+    tables["sales_orders"].append((1, 1, "2024-12-31"))
+    tables["sales_orders"] = [
+        (number, customer, "2025-06-29" if day == "2025-06-30" else day)
+        for number, customer, day in tables["sales_orders"]
+    ]
+    past = [order for order in tables["sales_orders"] if order[2] != "2025-06-29"]
+    tested = rows_of(model(make_tables(**tables)))
+    predicted = rows_of(model(make_tables(**{**tables, "sales_orders": past}), ahead=True))
+    assert [row[:2] for row in predicted] == [row[:2] for row in tested] != []
+    assert [row[2] for row in predicted] == pytest.approx([row[3] for row in tested], abs=1e-6)
+
+
 def test_a_short_history_is_scored_by_recency(spark, make_tables):
     orders = [(1, 1, "2025-02-01"), (2, 2, "2025-06-01"), (3, 3, "2025-12-31"), (4, 1, None)]
     tables = make_tables(customers=[(1,), (2,), (3,)], sales_orders=orders)

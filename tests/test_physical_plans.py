@@ -5,7 +5,7 @@ import re
 import pytest
 
 from orderloom import Tables
-from orderloom.facts import customer_spend, orders_and_lines, sales
+from orderloom.facts import customer_spend, orders_of_range, sales
 from orderloom.functions.rules import in_range
 from orderloom.jobs.customer_stats import customer_stats
 from orderloom.operators.joins import matching, not_logged
@@ -67,8 +67,9 @@ def test_a_customer_range_reaches_the_scans_of_the_orders(tables, plan_of):
 def test_a_narrow_range_picks_its_lines_before_any_shuffle(spark, tables, plan_of):
     (customer,) = tables["sales_orders"].select("customer_num").dropna().first()
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "3KB"}):
-        _, lines = orders_and_lines(tables, customer, customer)
-        assert "hashpartitioning" not in plan_of(lines)
+        orders = orders_of_range(tables, customer, customer)
+        assert "hashpartitioning" not in plan_of(tables["order_lines"].join(orders, "order_num"))
+        assert "BroadcastHashJoin LeftSemi" in plan_of(customer_spend(tables, customer, customer))
         assert "hashpartitioning" in plan_of(sales(tables).where(f"customer_num = {customer}"))
 
 

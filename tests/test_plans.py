@@ -9,12 +9,12 @@ from orderloom import Tables, Warehouse
 from orderloom.jobs import queries as jobs
 from orderloom.jobs.customer_feed import apply_customer_changes
 from orderloom.jobs.repricing import price_lists
-from orderloom.jobs.segments import segmented_customers
+from orderloom.jobs.segments import SEGMENT_TABLES, segmented_customers
 from orderloom.plans import nightly, queries
 from orderloom.quality.reconciliation import reconcile_feeds
 from orderloom.reports import queries as reports
-from orderloom.sources.schemas import BASE_TABLES
-from tests.odd_rows import odd_tables
+from orderloom.sources.schemas import BASE_TABLES, FEEDS
+from tests.odd_rows import cut, odd_tables
 from tests.support import (
     assert_matches_sql,
     feed,
@@ -96,6 +96,24 @@ def test_reconciling_finds_lost_and_doubled_rows(make_warehouse):
     assert ("customer_changes", 5, 3, 2, 1, 2) in rows_of(reconcile_feeds(warehouse, warehouse))
 
 
+def test_two_nights_of_overlapping_feeds_end_like_one(
+    spark, closed, odd_dir, make_tables, tmp_path
+):
+    warehouse = Warehouse(spark, tmp_path / "warehouse", odd_dir)
+    thirds = {name: cut(name, odd_tables()[name]) for name in FEEDS}
+    for night in (0, 1):
+        sent = {name: parts[night] + parts[night + 1] for name, parts in thirds.items()}
+        nightly.nightly_close(warehouse, make_tables(**sent), f"night {night}")
+
+    same = ("customers", "customer_stats", "order_lines", "line_batches", "product_totals")
+    for name in (*same, *SEGMENT_TABLES.values()):
+        assert rows_of(warehouse[name]) == rows_of(closed[name])
+    for log, column in (("customer_audit", "audit_id"), ("price_history", "history_id")):
+        assert rows_of(warehouse[log], column) == rows_of(closed[log], column)
+    faults = rows_of(warehouse["feed_reconciliation"], "unaccounted", "counted_twice")
+    assert faults == [(0, 0)] * 3
+
+
 def test_readers_of_the_last_close_do_not_see_later_work(closed):
     later = closed.latest()
     later.replace("product_types", later["product_types"].limit(0))

@@ -1,6 +1,5 @@
 """A stream must end where its batch form does, however it is cut, stopped and replayed."""
 
-from random import Random
 from urllib.parse import urlparse
 
 import pytest
@@ -11,7 +10,7 @@ from orderloom.jobs import queries as jobs
 from orderloom.reports import queries as reports
 from orderloom.streaming import queries as streams
 from orderloom.streaming.runner import start_stream
-from tests.odd_rows import odd_tables
+from tests.odd_rows import cut, odd_tables
 from tests.support import (
     Stopped,
     add_file,
@@ -22,19 +21,6 @@ from tests.support import (
     write_tables,
 )
 
-DELIVERIES = 3
-BATCH_FEEDS = ("catalog_inserts", "incoming_lines")
-
-
-def cut(name, rows):
-    """Batches stay whole and in order. The rows of all other tables arrive in any order."""
-    if name in BATCH_FEEDS:
-        batches = sorted({row[1] for row in rows})
-        turns = [batches.index(row[1]) * DELIVERIES // len(batches) for row in rows]
-    else:
-        turns = Random(name).choices(range(DELIVERIES), k=len(rows))
-    return [[row for row, at in zip(rows, turns) if at == turn] for turn in range(DELIVERIES)]
-
 
 @pytest.fixture
 def delivered_in_parts(spark, tmp_path, monkeypatch):
