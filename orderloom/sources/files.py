@@ -51,13 +51,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make a small UTF-8 file appear whole or not at all. An existing file is an error."""
+def create(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make a small file appear whole or not at all. An existing file is an error."""
     store, location = _locate(spark, path)
     pending = location.suffix(f".{uuid4().hex}.pending")
     stream = store.create(pending, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if store.exists(location) or not store.rename(pending, location):

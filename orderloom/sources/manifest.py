@@ -50,7 +50,8 @@ def read_manifest(spark: SparkSession, root: str, version: int | None = None) ->
 
 def write_manifest(spark: SparkSession, root: str, manifest: Manifest) -> None:
     """Publish a version. `FileExistsError` means that somebody else has published it."""
-    files.create_text(spark, _path(root, manifest.version), json.dumps(asdict(manifest), indent=1))
+    content = json.dumps(asdict(manifest), indent=1).encode()
+    files.create(spark, _path(root, manifest.version), content)
 
 
 def _path(root: str, version: int) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -61,13 +61,22 @@ def scratch_block(spark: SparkSession) -> Iterator[None]:
             _block_folder.reset(outer)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and read them back from the shared folder.
+def materialize(rows: DataFrame, **options: object) -> DataFrame:
+    """Compute rows once and read them back from the shared folder. `options` go to the writer.
 
     This cuts their lineage, lets later plans read only the columns they need, and gives the
     planner their true size when it chooses between a broadcast and a shuffle.
     """
-    spark = rows.sparkSession
+    return _through(scratch_path(rows.sparkSession), rows, **options)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the rows that `compute` returns, and free all that it stored on the way."""
     path = scratch_path(spark)
-    write_parquet(rows, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scratch_block(spark):
+        return _through(path, compute())
+
+
+def _through(path: str, rows: DataFrame, **options: object) -> DataFrame:
+    write_parquet(rows, path, **options)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -47,10 +47,10 @@ def read_parquet(
     return conform(spark.range(1), columns).limit(0)
 
 
-def write_parquet(rows: DataFrame, path: str, *partition_columns: str) -> None:
+def write_parquet(rows: DataFrame, path: str, *partition_columns: str, **options: object) -> None:
     """Write a new folder that nobody learns of before it is complete, so it needs no marker."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.parquet(path, partitionBy=list(partition_columns) or None)
+    writer.options(**options).parquet(path, partitionBy=list(partition_columns) or None)
 
 
 class Tables:
