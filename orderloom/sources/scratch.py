@@ -36,18 +36,18 @@ def shared_folder(spark: SparkSession) -> str:
     return Path(tempfile.gettempdir()).as_uri()
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder.
+def application_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder, for what must last until the application exits."""
+    parent = shared_folder(spark)
+    if parent not in _run_folders:
+        _run_folders[parent] = TemporaryFolder(spark, parent)
+    return f"{_run_folders[parent].path}/{uuid4().hex}"
 
-    What is written there lasts until the application exits, or the `scratch_block` around it.
-    """
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that lasts as long as the `scratch_block` around it, or the application."""
     folder = _block_folder.get()
-    if folder is None:
-        parent = shared_folder(spark)
-        if parent not in _run_folders:
-            _run_folders[parent] = TemporaryFolder(spark, parent)
-        folder = _run_folders[parent]
-    return f"{folder.path}/{uuid4().hex}"
+    return application_path(spark) if folder is None else f"{folder.path}/{uuid4().hex}"
 
 
 @contextmanager
