@@ -92,6 +92,8 @@ class Encoder:
             data = texts.values.tobytes()
             cut[:-2] = self._is_space(data)[:-1] & self._starts_word(data)[1:]
             cut[1:-1] |= self._is_alphanumeric(data)[:-1] & self._is_mark(data)[1:]
+        # White space that ends a text is not ahead of the word that starts the next one.
+        cut[texts.bounds - 1] = False
         cut[texts.bounds] = True
         return np.flatnonzero(cut)
 
