@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 # Elements of HTML that start a new block of text. Custom elements do so too.
 _BLOCKS = frozenset(
@@ -18,11 +18,12 @@ _BLOCKS = frozenset(
 # Elements without an end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not running text.
-_NOT_TEXT = frozenset(
-    """
-    audio button canvas iframe noscript object script select style svg template textarea title video
-    """.split()
-)
+_NOT_TEXT = frozenset("audio button canvas iframe noscript object select svg template video".split())
+# Those whose content is not even markup, each with what ends it.
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
@@ -33,6 +34,15 @@ _ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+      | <[!?][^>]*>?
+      | <(?P<closing>/)?(?P<tag>[A-Za-z][^\s/>]*)
+         (?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_HUGE_REFERENCE = re.compile(r"&#\d{20,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -41,7 +51,7 @@ class Element:
     """An element, and the nearest block among itself and its ancestors."""
 
     tag: str
-    attributes: dict[str, str | None]
+    attributes: dict[str, str]
     parent: Element | None = field(repr=False)
     block: Element = field(init=False, repr=False)
     hidden: bool = False
@@ -65,16 +75,32 @@ class Page:
 
 
 def parse_page(html: str) -> Page:
-    """Parse a page, decoding character references and leaving out what a browser does not show."""
-    parser = _Parser()
-    parser.feed(html)
-    parser.close()
-    return parser.page
-
+    """Parse a page, decoding character references and leaving out what a browser does not show.
 
-class _Parser(HTMLParser):
+    The time is linear in the page's length, which `html.parser` does not promise for broken markup.
+    """
+    builder, at = _Builder(), 0
+    while markup := _MARKUP.search(html, at):
+        builder.add_text(html[at : markup.start()])
+        tag, at = (markup["tag"] or "").lower(), markup.end()
+        if markup["closing"]:
+            builder.end(tag)
+        elif tag in _RAW_TEXT_ENDS and not markup[0].endswith("/>"):
+            at = _RAW_TEXT_ENDS[tag].search(html, at).start()
+        elif tag:
+            builder.start(tag, _attributes(markup["attributes"]))
+            if tag not in _BLOCKS and tag != "a" and markup[0].endswith("/>"):
+                builder.end(tag)
+    builder.add_text(html[at:])
+    return builder.page
+
+
+def _attributes(source: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
+
+
+class _Builder:
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         root = Element("body", {}, None)
         root.block = root
         self.page = Page([root], [])
@@ -82,20 +108,20 @@ class _Parser(HTMLParser):
         self._open: Counter[str] = Counter()
         self._paragraph: Paragraph | None = None
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in ("br", "hr"):
-            self.handle_data(" ")
+            self.add_text(" ")
         if tag in _VOID or tag in ("html", "head", "body"):
             return
         is_block = tag in _BLOCKS or ("-" in tag and self._current.block.tag != "p")
         if is_block:
             self._paragraph = None
             while (block := self._current.block).tag == "p" or block.tag in _ENDS.get(tag, ()):
-                self.handle_endtag(block.tag)
+                self.end(block.tag)
         elif tag == "a":
-            self.handle_endtag("a")
+            self.end("a")
 
-        parent, attributes = self._current, dict(attrs)
+        parent = self._current
         element = Element(tag, attributes, parent)
         element.block = element if is_block else parent.block
         element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
@@ -104,7 +130,7 @@ class _Parser(HTMLParser):
         self._current = element
         self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if tag in _BLOCKS or tag == "br":
             self._paragraph = None
         ends_blocks = tag in _BLOCKS or tag in _NOT_TEXT or "-" in tag
@@ -119,9 +145,11 @@ class _Parser(HTMLParser):
             if element.tag == tag:
                 return
 
-    def handle_data(self, data: str) -> None:
-        if self._current.hidden:
+    def add_text(self, data: str) -> None:
+        if not data or self._current.hidden:
             return
+        if "&" in data:
+            data = unescape(_HUGE_REFERENCE.sub("\ufffd", data))
         if self._paragraph is None:
             if data.isspace():
                 return
@@ -130,9 +158,9 @@ class _Parser(HTMLParser):
         self._paragraph.parts.append((data, self._current))
 
 
-def _hides(attributes: dict[str, str | None]) -> bool:
+def _hides(attributes: dict[str, str]) -> bool:
     return bool(attributes) and (
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
-        or _HIDING_STYLE.search(attributes.get("style") or "") is not None
+        or _HIDING_STYLE.search(attributes.get("style", "")) is not None
     )

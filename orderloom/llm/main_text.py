@@ -153,7 +153,7 @@ class _ScoredTree:
 
 
 def _names(element: Element) -> set[str]:
-    names = " ".join(element.attributes.get(key) or "" for key in ("class", "id"))
+    names = " ".join(element.attributes.get(key, "") for key in ("class", "id"))
     return {name.lower() for name in _NAME_PARTS.findall(names)}
 
 
