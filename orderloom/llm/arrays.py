@@ -81,6 +81,10 @@ class Lists:
         sizes = self.sizes[indexes]
         return Lists(self.values[ranges(self.bounds[indexes], sizes)], bounds_of(sizes))
 
+    def found_in(self, others: Lists) -> np.ndarray:
+        """For each value, whether the list of the same number among `others` holds it."""
+        return np.concatenate([np.isin(own, other) for own, other in zip(self, others, strict=True)])
+
     def as_sets(self) -> Lists:
         """Each list sorted and without repeats."""
         ordered = Lists(self.values.copy(), self.bounds)

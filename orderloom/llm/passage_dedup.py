@@ -5,8 +5,8 @@ into components. A cluster stays in the document with the lowest id and is cut f
 
 A passage that was pasted into a different paragraph, or runs over several short ones, makes no two
 paragraphs similar. To find it as well, each run of `min_words` words gets one MinHash value, its
-anchor. Neighbouring runs mostly share theirs, so there is about one for every ten words. A run is
-cut if the first document with its anchor holds the very same words.
+anchor. Neighbouring runs mostly share theirs, so there is about one for every ten words. Only the
+runs whose anchors collide are then compared, and each that an earlier document holds is cut.
 """
 
 from __future__ import annotations
@@ -32,7 +32,11 @@ from orderloom.sources.scratch import materialize, materialize_result
 
 BLOCK_SIZE = BlockSize(texts=512, shingles=200_000)
 
-_SPANS = "array<struct<start: bigint, end: bigint>>"
+_SPAN = "struct<start: bigint, end: bigint>"
+_SPANS = f"array<{_SPAN}>"
+_PARAGRAPH = (
+    f"struct<line: int, words: {_SPAN}, item: bigint, n_shingles: bigint, bands: array<bigint>>"
+)
 
 
 @dataclass(frozen=True)
@@ -76,28 +80,27 @@ def remove_repeated_passages(
     affected, others = split_by_id(texts, repeats)
     shortened = map_batches(
         affected.join(repeats, "doc_id"),
-        lambda batch: _cut(batch, passages),
+        _cut,
         f"doc_id bigint, text string, removed_words bigint, removed {_SPANS}",
     )
     return shortened.union(others.select("doc_id", "text", F.lit(0), F.array().cast(_SPANS)))
 
 
 def _repeats(texts: DataFrame, passages: Passages, block_size: BlockSize) -> DataFrame:
-    """By document, the `lines` to cut and the `runs` to cut wherever it holds them."""
+    """By document, the spans of words that are `repeated`. They may overlap."""
     profiles = materialize(
         map_batches(
             texts,
             lambda batch: _profile(batch, passages),
-            "doc_id bigint, anchors array<bigint>, paragraphs "
-            "array<struct<line: int, item: bigint, n_shingles: bigint, bands: array<bigint>>>",
+            f"doc_id bigint, anchors array<bigint>, paragraphs array<{_PARAGRAPH}>",
         )
     )
     paragraphs = profiles.select("doc_id", F.inline("paragraphs"))
     return (
         _repeated_paragraphs(paragraphs, texts, passages.similarity, block_size)
-        .unionByName(_repeated_runs(profiles, texts, passages), allowMissingColumns=True)
+        .union(_repeated_runs(profiles, texts, passages))
         .groupBy("doc_id")
-        .agg(F.collect_list("line").alias("lines"), F.flatten(F.collect_list("runs")).alias("runs"))
+        .agg(F.collect_list("words").alias("repeated"))
     )
 
 
@@ -112,6 +115,7 @@ def _profile(batch: pa.RecordBatch, passages: Passages) -> Columns:
     sets = shingles(lines.take(chosen), passages.similarity.shingle_words).as_sets()
     paragraphs = {
         "line": chosen - first_lines[long.owners],
+        "words": _spans(*(line_bounds[chosen + end] - words.bounds[long.owners] for end in (0, 1))),
         "item": np.add.reduceat(sets.values, sets.bounds[:-1]),
         "n_shingles": sets.sizes,
         "bands": passages.banding.keys(sets).to_arrow(),
@@ -126,7 +130,7 @@ def _profile(batch: pa.RecordBatch, passages: Passages) -> Columns:
 def _repeated_paragraphs(
     paragraphs: DataFrame, texts: DataFrame, similarity: Similarity, block_size: BlockSize
 ) -> DataFrame:
-    """The `doc_id` and `line` of each paragraph whose cluster is also in an earlier document."""
+    """The `doc_id` and `words` of each paragraph whose cluster is also in an earlier document."""
     first = F.min(F.struct("doc_id", "line", "n_shingles", "bands"))
     distinct = materialize(
         paragraphs.groupBy("item")
@@ -144,7 +148,7 @@ def _repeated_paragraphs(
     return (
         paragraphs.join(repeated.select("item", "keeper"), "item")
         .where(F.col("doc_id") > F.col("keeper"))
-        .select("doc_id", "line")
+        .select("doc_id", "words")
     )
 
 
@@ -189,13 +193,15 @@ def _verify(tile: Tile, similarity: Similarity) -> Columns:
 
 
 def _repeated_runs(profiles: DataFrame, texts: DataFrame, passages: Passages) -> DataFrame:
-    """For each anchor that a `doc_id` is not the first to hold, the first holder's `runs`."""
+    """The `doc_id` and `words` of the runs that an earlier document holds as well.
+
+    Nearly all are found by a comparison with the first holder of their anchor. The few runs that
+    share an anchor but differ from that document's, at the edges of passages, are joined by hash.
+    """
     postings = profiles.select("doc_id", F.explode("anchors").alias("anchor"))
     origins = materialize(
-        postings.groupBy("anchor")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
-        .groupBy("doc_id")
+        _first_holders(postings, "anchor")
+        .groupBy(F.col("first_holder").alias("doc_id"))
         .agg(F.collect_list("anchor").alias("anchors"))
     )
     originals = map_batches(
@@ -203,43 +209,80 @@ def _repeated_runs(profiles: DataFrame, texts: DataFrame, passages: Passages) ->
         lambda batch: _runs_by_anchor(batch, passages),
         "anchor bigint, first_holder bigint, runs array<bigint>",
     )
-    later = postings.join(originals, "anchor").where(F.col("doc_id") > F.col("first_holder"))
-    return later.select("doc_id", "runs")
+    suspects = materialize(
+        postings.join(originals, "anchor")
+        .where(F.col("doc_id") > F.col("first_holder"))
+        .groupBy("doc_id")
+        .agg(F.collect_list("anchor"), F.flatten(F.collect_list("runs")))
+        .toDF("doc_id", "anchors", "runs")
+    )
+    compared = materialize(
+        map_batches(
+            only(texts, suspects).join(suspects, "doc_id"),
+            lambda batch: _compare_runs(batch, passages),
+            f"doc_id bigint, words {_SPAN}, run bigint",
+        )
+    )
+    differing = compared.dropna(subset="run")
+    later = lookup(differing, _first_holders(differing, "run"), ["run"], "inner").where(
+        F.col("doc_id") > F.col("first_holder")
+    )
+    return compared.where(F.col("run").isNull()).drop("run").union(later.select("doc_id", "words"))
 
 
-def _runs_by_anchor(batch: pa.RecordBatch, passages: Passages) -> Columns:
+def _first_holders(rows: DataFrame, key: str) -> DataFrame:
+    """For each key that occurs more than once, the lowest `doc_id` as its `first_holder`."""
+    counted = rows.groupBy(key).agg(F.min("doc_id").alias("first_holder"), F.count("*").alias("n"))
+    return counted.where(F.col("n") > 1).drop("n")
+
+
+def _anchored_runs(batch: pa.RecordBatch, passages: Passages) -> pa.Table:
+    """Each `run` that has one of its `row`'s `anchors`, with its `doc_id`, `anchor` and `start`."""
     hashes = folded_words(batch["text"]).hashes()
-    anchors, wanted = passages.anchors(hashes), Lists.from_arrow(batch["anchors"])
-    ids, key = batch["doc_id"].to_numpy(), ["anchor", "doc_id"]
-    runs = passages.runs(hashes)
-    held = pa.table([anchors.values, ids[runs.owners], runs.values], [*key, "run"])
-    asked = pa.table([wanted.values, ids[wanted.owners]], key)
-    chosen = held.join(asked, key, join_type="left semi", use_threads=False)
-    grouped = chosen.group_by(key, use_threads=False).aggregate([("run", "distinct")])
-    return [grouped[name].combine_chunks() for name in (*key, "run_distinct")]
-
-
-def _cut(batch: pa.RecordBatch, passages: Passages) -> Columns:
-    """Mark the words of each document's repeated lines and runs, and cut them from its text."""
+    anchors, runs = passages.anchors(hashes), passages.runs(hashes)
+    at = np.flatnonzero(anchors.found_in(Lists.from_arrow(batch["anchors"])))
+    rows = anchors.owners[at]
+    places = {"row": rows, "doc_id": batch["doc_id"].take(rows), "start": at - runs.bounds[rows]}
+    return pa.table(places | {"run": runs.values[at], "anchor": anchors.values[at]})
+
+
+def _runs_by_anchor(batch: pa.RecordBatch, passages: Passages) -> Columns:
+    runs = _anchored_runs(batch, passages).group_by(["anchor", "doc_id"], use_threads=False)
+    grouped = runs.aggregate([("run", "distinct")])
+    return [grouped[name].combine_chunks() for name in ("anchor", "doc_id", "run_distinct")]
+
+
+def _compare_runs(batch: pa.RecordBatch, passages: Passages) -> Columns:
+    """One span per stretch of runs that are among a row's `runs`, and each other with its hash."""
+    rows, ids, starts, runs, _ = (column.to_numpy() for column in _anchored_runs(batch, passages))
+    by_row = Lists(runs, np.searchsorted(rows, np.arange(len(batch) + 1)))
+    known = by_row.found_in(Lists.from_arrow(batch["runs"]))
+    continues = np.zeros(len(runs) + 1, bool)
+    continues[1:-1] = known[1:] & known[:-1] & (np.diff(rows) == 0) & (np.diff(starts) == 1)
+    first, last = np.flatnonzero(~continues[:-1]), np.flatnonzero(~continues[1:])
+    spans = _spans(starts[first], starts[last] + passages.min_words)
+    return ids[first], spans, pa.array(runs[first], mask=known[first])
+
+
+def _spans(starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    return pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+
+
+def _cut(batch: pa.RecordBatch) -> Columns:
+    """Merge each document's `repeated` spans of words, and cut them from its text."""
     words = folded_words(batch["text"])
-    line_bounds, first_lines = words.lines()
-    runs = passages.runs(words.hashes())
-    repeated_lines, repeated_runs = (Lists.from_arrow(batch[name]) for name in ("lines", "runs"))
     texts, counts, spans = [], [], []
-    for doc, text in enumerate(batch["text"].to_pylist()):
+    for doc, (text, repeated) in enumerate(zip(*batch.select(["text", "repeated"]).columns)):
         first, last = words.bounds[doc : doc + 2]
-        lines = first_lines[doc] + repeated_lines[doc]
-        found = np.flatnonzero(np.isin(runs[doc], repeated_runs[doc]))
-        depth = np.zeros(last - first + 1, np.int64)
-        np.add.at(depth, np.append(found, line_bounds[lines] - first), 1)
-        np.add.at(depth, np.append(found + passages.min_words, line_bounds[lines + 1] - first), -1)
-        marked = np.cumsum(depth) > 0
+        marked = np.zeros(last - first + 1, bool)
+        for span in repeated.as_py():
+            marked[span["start"] : span["end"]] = True
         starts, ends = first + np.flatnonzero(np.diff(marked, prepend=False)).reshape(-1, 2).T
 
         in_bytes = np.stack([words.starts[starts], words.ends[ends - 1]], axis=1)
         character_starts = np.flatnonzero(words.texts[doc] & 0xC0 != 0x80)
         places = np.searchsorted(character_starts, in_bytes - words.texts.bounds[doc]).tolist()
-        texts.append(_without_spans(text, places))
+        texts.append(_without_spans(text.as_py(), places))
         counts.append((ends - starts).sum())
         spans.append([{"start": start, "end": end} for start, end in places])
     return batch["doc_id"], texts, counts, spans
