@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder that also holds the `labels`
-and `benchmark` tables. All but the last return the columns of `docs`, whatever they are. A null text
-counts as empty and stays null. From the second stage on, rows without a `doc_id` are left out and a
-repeated id counts once. No rows give no rows.
+and `benchmark` tables. All but the last return the columns of `docs`, whatever they are. A null
+text counts as empty and stays null. From the second stage on, rows without a `doc_id` are left out
+and a repeated id counts once. No rows give no rows.
 """
 
 from __future__ import annotations

@@ -83,7 +83,7 @@ class Lists:
 
     def found_in(self, others: Lists) -> np.ndarray:
         """For each value, whether the list of the same number among `others` holds it."""
-        return np.concatenate([np.isin(own, other) for own, other in zip(self, others, strict=True)])
+        return np.concatenate([np.isin(*lists) for lists in zip(self, others, strict=True)])
 
     def as_sets(self) -> Lists:
         """Each list sorted and without repeats."""

@@ -35,7 +35,7 @@ class Term:
 
     @property
     def max_edits(self) -> int:
-        """How many letters may be inserted, dropped or replaced. Short terms and stems allow none."""
+        """How many letters may be added, dropped or replaced: none in a short term or a stem."""
         return 0 if self.is_stem or len(self.text) < 5 else 1 if len(self.text) < 9 else 2
 
 

@@ -1,8 +1,8 @@
 """Variable-length coding of 32-bit numbers with separate control bytes.
 
 This is the layout of Lemire, Kurz and Rupp, "Stream VByte" (2018). A number takes one to four
-little-endian data bytes. Each control byte holds those lengths, less one, for four numbers, two bits
-each from the lowest bits up. Every list is filled up with zeros to a multiple of four numbers.
+little-endian data bytes. Each control byte holds those lengths, less one, for four numbers, two
+bits each from the lowest up. Every list is filled up with zeros to a multiple of four numbers.
 """
 
 from __future__ import annotations

@@ -72,7 +72,7 @@ class ToxicityModel:
     """The intercept and the weights of the `features`."""
 
     def score(self, text: Column | str = "text") -> Column:
-        """The chance that a whole text is toxic. A null or empty text has no hit, and scores low."""
+        """The chance that a whole text is toxic. A null or empty one is a text without hits."""
         return map_column(
             text, lambda texts: pa.array(logistic(self.features(texts), self.weights)), "double"
         )

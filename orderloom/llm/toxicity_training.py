@@ -1,4 +1,4 @@
-"""Learning a lexicon of abusive words and stems, and the weight of its hits, from labelled texts."""
+"""Learning a lexicon of abusive words and stems, and the weight of its hits, from labels."""
 
 from __future__ import annotations
 

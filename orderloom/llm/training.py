@@ -1,4 +1,4 @@
-"""What the classifiers share: a bounded sample of labelled texts, and turning scores into chances."""
+"""What the classifiers share: a bounded sample of labelled texts, and calibration."""
 
 from __future__ import annotations
 
@@ -76,7 +76,7 @@ def logistic(features: np.ndarray, weights: Sequence[float]) -> np.ndarray:
 def fit_logistic(
     features: np.ndarray, labels: np.ndarray, prior: Sequence[float], stiffness: float = 0.3
 ) -> tuple[float, ...]:
-    """Weights for `logistic`, by Newton's method. They stay at `prior` where the rows say nothing."""
+    """Weights for `logistic`, by Newton's method. They stay at `prior` where rows say nothing."""
     rows = np.column_stack([np.ones(len(labels)), features])
 
     def loss(weights: np.ndarray) -> float:

@@ -14,8 +14,8 @@ _SYLLABLES = "ba ke li mo nu pé ra si tö vu wa ye".split()
 
 # Names that the operators use for columns of their own.
 CLASHING = (
-    "count counts end failed group ids item kept kind label length offset owner piece row score seed"
-    " sequence_id start words"
+    "count counts end failed group ids item kept kind label length offset owner piece row score"
+    " seed sequence_id start words"
 ).split()
 
 

@@ -62,8 +62,8 @@ def test_short_interrupted_and_restyled_items_are_found(spark):
 
 
 def test_odd_rows_on_both_sides(spark):
-    ending = LONG_TEXT[-200:]
-    items = benchmark(spark, (1, None), (2, ""), (3, "second version"), (None, ending), (None, ending))
+    unnamed = (None, LONG_TEXT[-200:])
+    items = benchmark(spark, (1, None), (2, ""), (3, "second version"), unnamed, unnamed)
     docs = documents(spark, ODD_ROWS, clashing=True)
     assert rows_of(benchmark_overlaps(docs, items), "doc_id", "item_id") == [(2**62, None)]
     kept = drop_contaminated(docs, benchmark(spark))

@@ -27,7 +27,7 @@ def test_a_search_finds_the_sets_that_reach_their_overlap(indexed, query, probe_
         patched.setattr(divide_skip, "PROBE_COST", probe_cost)
         patched.setattr(divide_skip, "PROBES_AT_ONCE", 4)
         found = divide_skip.InvertedIndex(sets).search(np.array(sorted(query)), required)
-    expected = [at for at, (members, overlap) in enumerate(indexed) if len(members & query) >= overlap]
+    expected = [at for at, (held, overlap) in enumerate(indexed) if len(held & query) >= overlap]
     assert found.tolist() == expected
 
 
@@ -48,7 +48,8 @@ def test_links_and_components_agree_with_comparing_all_pairs(spark, width, perce
     texts += [" ".join(drifting[start : start + 200]) for start in range(0, 200, 8)]
     texts += [f"{prose('licence', 40)} {prose(n, n)}" for n in range(40)]
     texts += ["One", "one", "one two", "ONE  TWO", "É", "é"]
-    found = jaccard_components(documents(spark, texts), Similarity(width, percent / 100), block_size)
+    similarity = Similarity(width, percent / 100)
+    found = jaccard_components(documents(spark, texts), similarity, block_size)
     assert rows_of(found) == by_brute_force(dict(enumerate(texts)), width, percent)
 
 

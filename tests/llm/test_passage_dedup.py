@@ -9,7 +9,11 @@ from tests.support import rows_of
 
 def remaining_words(texts):
     """Compare all long paragraphs with each other, and look every run up among the earlier ones."""
-    lines = {(doc, n): line for doc, text in enumerate(texts) for n, line in enumerate(text.split("\n"))}
+    lines = {
+        (doc, number): line
+        for doc, text in enumerate(texts)
+        for number, line in enumerate(text.split("\n"))
+    }
     sets = {at: corpus.shingle_set(line, 5) for at, line in lines.items() if len(split(line)) >= 50}
     first = corpus.lowest_reachable(lines, corpus.similar_pairs(sets, 80))
     seen = set()

@@ -51,7 +51,8 @@ def text_of(number):
 def test_held_out_texts_are_told_apart(spark, shard_bytes):
     docs = documents(spark, map(text_of, range(600)), clashing=True)
     known = [(n, int(n % 3 > 0)) for n in range(150, 600)]
-    model = fit_quality(docs, frame(spark, known, doc_id="bigint", quality="int"), shard_bytes=shard_bytes)
+    labels = frame(spark, known, doc_id="bigint", quality="int")
+    model = fit_quality(docs, labels, shard_bytes=shard_bytes)
     scores = rows_of(docs.where("doc_id < 150").select("doc_id", model.score()))
     assert sum((score > 0.5) == (n % 3 > 0) for n, score in scores) >= 148
 

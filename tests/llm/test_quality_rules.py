@@ -42,7 +42,8 @@ def test_each_rule_catches_its_kind_of_junk(spark):
         "bullet_line_share": "\n".join(f"• {line}" for line in lines),
         "ellipsis_line_share": "… \n".join(lines),
     }
-    judged = rows_of(apply_quality_rules(documents(spark, texts.values())), "doc_id", "failed", "kept")
+    docs = documents(spark, texts.values())
+    judged = rows_of(apply_quality_rules(docs), "doc_id", "failed", "kept")
     assert [(",".join(failed), kept) for _, failed, kept in judged] == [(n, not n) for n in texts]
 
 

@@ -66,7 +66,8 @@ def test_held_out_labels_are_predicted_and_never_seen(
     assert sum(right) >= 0.95 * len(held_out)
 
     shutil.copy(f"{larger_sample_dir}/documents.parquet", tmp_path)
-    flipped = [row | {label: row[label] ^ (row["doc_id"] in held_out)} for row in labels.to_pylist()]
+    known = rows_of(labels, "doc_id", label)
+    flipped = [{"doc_id": doc_id, label: value ^ (doc_id in held_out)} for doc_id, value in known]
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
     scores = [row[2] for row in rows_of(query(spark, tmp_path))]
     assert scores == pytest.approx([row[2] for row in found])

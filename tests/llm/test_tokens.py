@@ -22,13 +22,13 @@ from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, prose
 from tests.support import rows_of, run_sql
 
 BYTE_LEVEL, WORD_LEVEL = queries.PACKING_TOKENIZER, queries.FILE_TOKENIZER
-AWKWARD = [*"aZ9é'.,!<|Σ字🙂 \n\t\r\x1c\x85\xa0 　̸́", "  ", "'s", "'ll", "word"]
+AWKWARD = [*"aZ9é'.,!<|Σ字🙂 \n\t\r\x1c\x85\xa0\u2003\u3000\u0301\u0338", "  ", "'s", "'ll", "word"]
 AWKWARD += ["<|endoftext|>", "<|startoftext|>"]
 
 
 def whole_ids(name, texts, end_id):
-    encoded = Tokenizer.from_file(tokenizer_file(name)).encode_batch(texts, add_special_tokens=False)
-    return [[*each.ids, end_id] for each in encoded]
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    return [[*each.ids, end_id] for each in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
 def unpacked(ids):
@@ -111,7 +111,8 @@ def test_token_files_give_back_all_ids_in_order(spark, tmp_path, monkeypatch):
     stored = [ids for shard in shards for ids, _, _ in token_files.read_shard(folder, shard.name)]
     assert len(shards) > 10 and np.concatenate(stored).tolist() == list(doc_ids)
     uses = Counter(chain(*expected))
-    assert unpacked((folder / "ranks.bin").read_bytes()) == sorted(uses, key=lambda n: (-uses[n], n))
+    ranked = unpacked((folder / "ranks.bin").read_bytes())
+    assert ranked == sorted(uses, key=lambda n: (-uses[n], n))
     assert sum(shard.stat().st_size for shard in shards) < 1.5 * uses.total()
 
     # What a task leaves behind whose executor was lost before it could report.

@@ -32,7 +32,8 @@ def test_words_are_equal_exactly_if_their_hashes_are(texts):
 def test_hashed_shingles_overlap_as_the_words_do(texts, width):
     hashed = [set(values) for values in shingle_sets(pa.array(texts, pa.string()), width)]
     plain = [shingle_set(text, width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    found, expected = ([len(a & b) for a in sets for b in sets] for sets in (hashed, plain))
+    assert found == expected
 
 
 @settings(deadline=None, database=None)
