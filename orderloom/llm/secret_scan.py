@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.rules import first_label
 from orderloom.llm.documents import one_per_id, split_by_id
+from orderloom.llm.expressions import let
 from orderloom.operators.joins import lookup
 from orderloom.sources.scratch import materialize
 
@@ -71,11 +72,12 @@ def find_secrets(
     detectors: Sequence[Detector] = DETECTORS,
     example_owners: int = EXAMPLE_OWNERS,
 ) -> DataFrame:
-    """One row per match: `doc_id`, `kind`, `start`, `secret_start`, `end` and what it is.
+    """One row per match, with its `doc_id`, `kind`, place and `verdict`.
 
-    Places are code points from 0, the end excluded. `n_owners` and `n_repositories` count the
-    distinct values of those columns under which the same `fingerprint` occurs, all nulls being one.
-    The `verdict` is 'example' for a placeholder or a string of `example_owners`, 'shared' for one of
+    The match runs from code point `start` to before `end`, counting from 0, and the secret in it
+    from `first_byte` to before `end_byte`. `n_owners` and `n_repositories` count the distinct
+    values of those columns under which the same `fingerprint` occurs, all nulls being one. The
+    verdict is 'example' for a placeholder or a string of `example_owners`, 'shared' for one of
     several owners, 'weak' for one that does not look random, and else 'live'.
 
     A null text has no match. Rows without an id are left out, a repeated id counts once, other
@@ -101,7 +103,7 @@ def find_secrets(
     return (
         lookup(candidates, ownership, ["fingerprint"], "inner")
         .select(
-            *("doc_id", "kind", "start", "secret_start", "end"),
+            *("doc_id", "kind", "start", "end", "first_byte", "end_byte"),
             *("fingerprint", "n_owners", "n_repositories"),
             first_label(verdicts, "live").alias("verdict"),
         )
@@ -116,25 +118,28 @@ def redact_secrets(docs: DataFrame, secrets: DataFrame, marker: str = "[SECRET]"
     other values stay as they are, nulls included.
     """
     docs = one_per_id(docs)
-    in_order = Window.partitionBy("doc_id").orderBy("secret_start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    kept = F.struct(F.coalesce("reached", F.lit(0)).alias("start"), F.col("secret_start"))
-    opens_marker = F.col("reached").isNull() | (F.col("secret_start") > F.col("reached"))
+    in_order = Window.partitionBy("doc_id").orderBy("first_byte", "end_byte")
+    reached = F.max("end_byte").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.struct(F.zeroifnull("reached").alias("start"), F.col("first_byte").alias("end"))
+    opens_marker = F.col("reached").isNull() | (F.col("first_byte") > F.col("reached"))
     cuts = materialize(
         secrets.where(F.col("verdict") != "example")
         .withColumn("reached", reached)
         .groupBy("doc_id")
         .agg(
-            F.sort_array(F.collect_list(F.when(opens_marker, kept))).alias("kept"),
-            F.max("end").alias("end"),
+            F.sort_array(F.collect_list(F.when(opens_marker, gap))).alias("gaps"),
+            F.max("end_byte").alias("end_byte"),
         )
     )
+
+    def masked(data: Column) -> Column:
+        gaps = F.transform("gaps", lambda at: data.substr(at["start"] + 1, at["end"] - at["start"]))
+        parts = F.array_append(gaps, F.substr(data, F.col("end_byte") + 1))
+        return F.array_join(parts.cast("array<string>"), marker)
+
+    # Bytes are found at once, where a character would be counted from the start for every secret.
+    redacted = let(F.col("row.text").cast("binary"), masked)
     affected, others = split_by_id(docs, cuts)
-    text = F.col("row.text")
-    parts = F.transform(
-        "kept", lambda part: text.substr(part["start"] + 1, part["secret_start"] - part["start"])
-    )
-    redacted = F.concat_ws(marker, parts, F.substr(text, F.col("end") + 1))
     changed = (
         affected.select("doc_id", F.struct("*").alias("row"))
         .join(cuts, "doc_id")
@@ -146,15 +151,15 @@ def redact_secrets(docs: DataFrame, secrets: DataFrame, marker: str = "[SECRET]"
 def _candidates(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     """Every match with its place, which is the sum of all gaps and matches up to it."""
     in_order = Window.partitionBy("doc_id", "kind").orderBy("number")
-    end = F.sum(F.col("gap") + F.col("length")).over(in_order)
     matches = F.flatten(F.array_compact(F.array(*map(_matches, detectors))))
     return (
         docs.select("doc_id", "owner", "repository", F.inline(matches))
-        .withColumn("end", end)
-        .withColumn("start", F.col("end") - F.col("length"))
-        .withColumn("secret_start", F.col("end") - F.col("secret_length"))
+        .withColumn("end", F.sum("advance").over(in_order))
+        .withColumn("end_byte", F.sum("advance_bytes").over(in_order))
         .where("long_enough")
-        .drop("number", "gap", "length", "secret_length", "long_enough")
+        .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("first_byte", F.col("end_byte") - F.col("secret_bytes"))
+        .drop("number", "advance", "advance_bytes", "length", "secret_bytes", "long_enough")
     )
 
 
@@ -163,13 +168,14 @@ def _matches(detector: Detector) -> Column:
     text, pattern = F.col("text"), F.lit(detector.pattern)
 
     def describe(match: Column, number: Column) -> Column:
-        secret = match["secret"]
+        secret, advance = match["secret"], F.concat(match["gap"], match["whole"])
         return F.struct(
             F.lit(detector.kind).alias("kind"),
             number.alias("number"),
-            F.length(match["gap"]).alias("gap"),
+            F.length(advance).alias("advance"),
+            F.octet_length(advance).alias("advance_bytes"),
             F.length(match["whole"]).alias("length"),
-            F.length(secret).alias("secret_length"),
+            F.octet_length(secret).alias("secret_bytes"),
             (F.length(secret) >= detector.min_length).alias("long_enough"),
             F.sha2(secret, 256).alias("fingerprint"),
             secret.rlike(_PLACEHOLDER).alias("placeholder"),

@@ -80,6 +80,12 @@ def test_each_further_detector_finds_its_kind(spark):
     ]
 
 
+def test_a_text_may_hold_any_number_of_secrets(spark):
+    docs = documents(spark, ["é ".join(f"{number:032x}" for number in range(60_000))])
+    redacted = redact_secrets(docs, find_secrets(docs), marker="#")
+    assert rows_of(redacted, "text") == [("é ".join("#" * 60_000),)]
+
+
 def test_redaction_masks_overlapping_secrets_once_and_leaves_all_else(spark):
     secret = f"🙂 token = \"{'0af9b3' * 6}\" and\npasswd:own1234567, token=example123"
     docs = documents(spark, [*ODD_ROWS, (7, secret), (7, secret), (None, secret)], clashing=True)
