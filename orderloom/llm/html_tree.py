@@ -18,7 +18,9 @@ _BLOCKS = frozenset(
 # Elements without an end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not running text.
-_NOT_TEXT = frozenset("audio button canvas iframe noscript object select svg template video".split())
+_NOT_TEXT = frozenset(
+    "audio button canvas iframe noscript object select svg template video".split()
+)
 # Those whose content is not even markup, each with what ends it.
 _RAW_TEXT_ENDS = {
     tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE)
@@ -73,6 +75,13 @@ class Page:
     elements: list[Element]
     paragraphs: list[Paragraph]
 
+    def add_up(self, *counters: Counter[Element]) -> None:
+        """Make each element's count include those of all elements inside it."""
+        for counts in counters:
+            for element in reversed(self.elements[1:] if counts else []):
+                if element in counts:
+                    counts[element.parent] += counts[element]
+
 
 def parse_page(html: str) -> Page:
     """Parse a page, decoding character references and leaving out what a browser does not show.

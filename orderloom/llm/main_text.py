@@ -7,40 +7,26 @@ container is kept, along with the siblings that look like more of the same.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from orderloom.llm.html_hints import CONTENT_NAMES, clutter_of, is_declared, names_of
 from orderloom.llm.html_tree import HEADINGS, Element, Page, parse_page
 from orderloom.llm.tasks import map_column
 
-# What a page calls the parts around its content, in tags, ARIA roles, classes and ids.
-_CLUTTER_TAGS = frozenset("aside dialog footer form menu nav search".split())
-_CLUTTER_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
-)
-_CLUTTER_NAMES = frozenset(
-    """
-    ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies disclaimer foot footer gdpr masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo recommended related replies reply share sharing side sidebar
-    signup social sponsor sponsored subscribe toolbar widget
-    """.split()
-)
-# What it calls the content.
-_CONTENT_NAMES = frozenset("article body content entry main post story text".split())
-_NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-
 # Blocks that are part of a text and never the container of one.
 _TEXT_BLOCKS = HEADINGS | frozenset(
     "blockquote caption dd dl dt figcaption figure header hgroup li ol p pre summary ul".split()
 )
 # The share of a paragraph's points that its container and the next ones further up receive.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-_DECLARED_BONUS, _NAMED_BONUS = 50, 10
+# Points for lying in an element that is declared as content.
+_DECLARED_BONUS = 50
+# A container's own paragraphs count so many times more if it has the title or a name like content.
+_HINT_FACTOR = 1.5
 # A sibling is kept with this share of the best score, or as a paragraph with this much plain text.
 _SIBLING_SHARE, _SIBLING_CHARS = 0.25, 80
 # A block with more of its text in links is a menu.
@@ -84,21 +70,39 @@ class _Block:
 class _ScoredTree:
     def __init__(self, page: Page):
         self._elements = page.elements
-        self.blocks = _blocks(page, _clutter(page))
+        self.blocks = _blocks(page, clutter_of(page))
         self._chars: Counter[Element] = Counter()
         self._link_chars: Counter[Element] = Counter()
+        self._titles: Counter[Element] = Counter()
         self._points: Counter[Element] = Counter()
-        containers = _containers(page)
+        # The points of the paragraphs right in a container, credited to its outermost wrapper.
+        self._own_points: Counter[Element] = Counter()
         for block in self.blocks:
             self._chars[block.element] += len(block.text)
             self._link_chars[block.element] += block.link_chars
+            self._titles[block.element] += block.element.tag == "h1"
+        page.add_up(self._chars, self._link_chars, self._titles)
+
+        containers, self._wrappers, self._bonuses = {}, {}, {None: 0}
+        articles = sum(element.tag == "article" for element in self._chars)
+        for element in page.elements:
+            parent = element.parent
+            holds_text = element.block is element and element.tag not in _TEXT_BLOCKS
+            containers[element] = element if holds_text else containers[parent]
+            fills_parent = parent is not None and self._chars[parent] == self._chars[element]
+            self._wrappers[element] = self._wrappers[parent] if fills_parent else element
+            # Of several articles, those without a title are teasers or comments.
+            is_minor = element.tag == "article" and articles > 1 and not self._titles[element]
+            declared = is_declared(element) and not is_minor
+            self._bonuses[element] = self._bonuses[parent] + _DECLARED_BONUS * declared
+        self._titled = {containers[element] for element in self._chars if element.tag == "h1"}
+        for block in self.blocks:
+            self._own_points[self._wrappers[containers[block.element]]] += block.points
             ancestor = block.element
             for share in _SHARES:
                 if ancestor is not None:
                     self._points[containers[ancestor]] += share * block.points
                     ancestor = containers[ancestor].parent
-        _add_up(page, self._chars)
-        _add_up(page, self._link_chars)
 
     def kept_elements(self) -> set[Element]:
         """The best container and its like siblings, with all inside them that is not a menu."""
@@ -119,12 +123,10 @@ class _ScoredTree:
         is_prose = element.tag in ("p", "li", "td", "th") or element.tag in HEADINGS
         return not is_prose and self._link_density(element) > _MENU_LINK_DENSITY
 
-    def _text_score(self, element: Element) -> float:
-        return self._points[element] * (1 - self._link_density(element))
-
     def _score(self, element: Element) -> float:
-        bonus = _DECLARED_BONUS * _is_declared(element)
-        bonus += _NAMED_BONUS * bool(_names(element) & _CONTENT_NAMES)
+        own_points = self._own_points[self._wrappers[element]]
+        hints = (element in self._titled) + bool(names_of(element) & CONTENT_NAMES)
+        bonus = self._bonuses[element] + hints * _HINT_FACTOR * own_points
         return (self._points[element] + bonus) * (1 - self._link_density(element))
 
     def _widened(self, best: Element) -> Element:
@@ -132,77 +134,23 @@ class _ScoredTree:
         around = best
         while around is not None and around.tag != "article":
             around = around.parent
-        if around is not None or _is_declared(best):
-            return around or best
-        while best.parent is not None and self._chars[best.parent] == self._chars[best]:
-            best = best.parent
-        return best
+        return around or (best if is_declared(best) else self._wrappers[best])
 
     def _continues(self, sibling: Element, best: Element) -> bool:
         """Whether a sibling holds more of the same text as the best container."""
-        names = _names(sibling)
-        alike = sibling.tag == best.tag and names == _names(best)
-        if alike and names:
+        names = names_of(sibling)
+        alike = sibling.tag == best.tag and names == names_of(best)
+        if is_declared(best):
+            return alike and not self._titles[best]
+        if sibling.tag in HEADINGS or (alike and (names or sibling.tag == "section")):
             return True
-        if _is_declared(best) and not alike:
-            return False
         if sibling.tag in _TEXT_BLOCKS:
             plain_chars = self._chars[sibling] - self._link_chars[sibling]
-            return sibling.tag in HEADINGS or plain_chars >= _SIBLING_CHARS
-        return self._text_score(sibling) >= _SIBLING_SHARE * self._text_score(best) > 0
-
-
-def _names(element: Element) -> set[str]:
-    names = " ".join(element.attributes.get(key, "") for key in ("class", "id"))
-    return {name.lower() for name in _NAME_PARTS.findall(names)}
-
-
-def _is_declared(element: Element) -> bool:
-    """Whether the markup says outright that an element holds the content."""
-    return (
-        element.tag in ("article", "main")
-        or element.attributes.get("role") == "main"
-        or element.attributes.get("itemprop") == "articleBody"
-    )
-
-
-def _clutter(page: Page) -> set[Element]:
-    """The elements that are or lie in menus, adverts and the like.
-
-    Some pages wrap everything in a form or in a class such as "with-sidebar". An element around
-    the main part, or around the title and most of the text, is therefore never clutter.
-    """
-    chars, titles, mains = Counter(), Counter(), Counter()
-    for paragraph in page.paragraphs:
-        chars[paragraph.block] += sum(len(text) for text, _ in paragraph.parts)
-    titles.update(element for element in page.elements if element.tag == "h1")
-    mains.update(element.parent for element in page.elements if element.tag == "main")
-    for counts in (chars, titles, mains):
-        _add_up(page, counts)
-
-    clutter, in_content = set(), set()
-    for element in page.elements[1:]:
-        if element.parent in in_content or _is_declared(element):
-            in_content.add(element)
-        wraps = element in mains or (
-            element in titles
-            and element.tag not in ("header", "footer", "nav", "aside")
-            and 2 * chars[element] > chars[page.elements[0]]
-        )
-        if element.parent in clutter or (not wraps and _is_clutter(element, element in in_content)):
-            clutter.add(element)
-    return clutter
-
-
-def _is_clutter(element: Element, in_content: bool) -> bool:
-    if element.tag in _CLUTTER_TAGS or (element.tag == "header" and not in_content):
-        return True
-    if not element.attributes:
-        return False
-    names = _names(element)
-    is_page_header = "header" in names and not in_content and not names & _CONTENT_NAMES
-    role = element.attributes.get("role")
-    return is_page_header or role in _CLUTTER_ROLES or bool(names & _CLUTTER_NAMES)
+            return plain_chars >= _SIBLING_CHARS or is_declared(best.parent)
+        # A list of comments or teasers has no paragraphs of its own, however long it is.
+        points = self._own_points[sibling] * (1 - self._link_density(sibling))
+        share = _SIBLING_SHARE if alike else 2 * _SIBLING_SHARE
+        return points >= share * max(self._own_points[best], self._points[best])
 
 
 def _blocks(page: Page, clutter: set[Element]) -> list[_Block]:
@@ -213,19 +161,3 @@ def _blocks(page: Page, clutter: set[Element]) -> list[_Block]:
             linked = " ".join("".join(text for text, element in parts if element.in_link).split())
             blocks.append(_Block(paragraph.block, text, len(linked)))
     return blocks
-
-
-def _containers(page: Page) -> dict[Element, Element]:
-    """For each element, the nearest block among itself and its ancestors that can hold a text."""
-    containers = {}
-    for element in page.elements:
-        holds_text = element.block is element and element.tag not in _TEXT_BLOCKS
-        containers[element] = element if holds_text else containers[element.parent]
-    return containers
-
-
-def _add_up(page: Page, counts: Counter[Element]) -> None:
-    """Make each element's count include those of all elements inside it."""
-    for element in reversed(page.elements[1:] if counts else []):
-        if element in counts:
-            counts[element.parent] += counts[element]

@@ -11,6 +11,11 @@ from tests.support import frame, rows_of
 ONE, TWO, THREE = (f"{prose(n, 20)}, {prose(-n, 20)}." for n in (1, 2, 3))
 OTHER = f"{prose(4, 30)}, " * 5
 LINKS = "<ul>" + f'<li><a href="/">{prose(5, 6)}, more</a>' * 30 + "</ul>"
+REPLIES = f"<div><b>Reader</b><p>{prose(6, 15)}</div>" * 4
+FRAGMENTS = (
+    "<p> </p> <div> </div> <a\thref> </a> <b> </b> <li> <td> <tr> <article> <h1> <x-y> </x-y> "
+    "<nav> <main> <svg/> <![ <![x[ <!-- < & &#x110000; &#xD800; word </ <?"
+).split(" ")
 CLUTTER = (
     f"<header><h1>Site</h1></header><nav>{LINKS}</nav><aside><p>{OTHER}</aside>"
     f'<div class="cookie-notice">{OTHER}</div><div id="userComments"><p>{OTHER}<p>{OTHER}</div>'
@@ -30,6 +35,10 @@ CLUTTER = (
         f"<article><section><p>{ONE}</section><ul><li>{TWO}<li>{THREE}</ul>{LINKS}</article>",
         f'<article><p>{ONE}<div class="ad">{OTHER}</div><p>{TWO}<p hidden>x<p>{THREE}</article>',
         f'<form><div class="with-sidebar"><main><p>{ONE}<p>{TWO}<p>{THREE}</main></div></form>',
+        f"<main><div><p>{ONE}<p>{TWO}<p>{THREE}</div><div>{REPLIES}</div></main>",
+        f"<main><section><p>{ONE}<p>{TWO}</section><section>{THREE}</section></main>",
+        f'<div class="c4ad9"><p>{ONE}<p>{TWO}</div><div class="c4ad9">{THREE}</div>',
+        f"<div><p>{ONE}<p>{TWO}<p>{THREE}</div><div>{REPLIES.replace('div', 'article')}</div>",
         f"<main><article><p>{ONE}<p>{TWO}<p>{THREE}</article><div><p>{OTHER}</div></main>",
     ],
     ids=lambda body: str(len(body)),
@@ -40,10 +49,15 @@ def test_the_article_is_found_in_any_layout(body):
 
 
 def test_text_is_kept_to_the_letter():
-    page = "<article><h1> A&amp;B </h1><p>un<i>break</i>able&#33;\n <a href=/>link</a><!-- x --><p>3"
+    page = "<article><h1> A&amp;B </h1><p>un<i>break</i>able&#33;\n <a href=/>link</a><!--x--><p>3"
     assert main_text(page) == "A&B unbreakable! link 3"
 
 
+def test_the_title_marks_a_short_article_beside_longer_text():
+    page = f"<div><div><h1>Title</h1><p>{ONE}</div></div><div>{REPLIES * 2}</div>"
+    assert main_text(page) == f"Title {ONE}"
+
+
 def test_a_page_of_clutter_has_no_text():
     assert main_text(CLUTTER) == ""
 
@@ -62,14 +76,7 @@ def test_deep_nesting_is_no_problem():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(
-    st.lists(
-        st.sampled_from(
-            "<p> </p> <div> </div> <a\thref> </a> <b> </b> <li> <td> <tr> <article> <h1> <x-y> </x-y> "
-            "<nav> <main> <svg/> <![ <![x[ <!-- < & &#x110000; &#xD800; word </ <?".split(" ")
-        )
-    )
-)
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_is_too_broken(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.encode().decode().split())
