@@ -4,7 +4,7 @@ A plain window sorts each group in one task. Here a sample of the rows first cut
 into slices of the sort order. The window runs within each slice, and one summary row per slice
 then carries totals and neighbours across the cuts. The sample decides only how work is spread,
 never the result. Where Spark warns of a window without a partition, that window holds only the
-sample, the summaries or a table no larger than one slice.
+sample or the summaries.
 """
 
 from __future__ import annotations
@@ -82,12 +82,6 @@ def over_slices(
     times, so pass a stored or materialized table.
     """
     cuts = _choose_cuts(rows, keys, order)
-    if cuts is None:
-        window = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns(
-            {name: function.result(F.lit(None), window) for name, function in functions.items()}
-        )
-
     place, group_slice = F.struct(*keys, *order), F.struct(*keys, "_slice")
     summaries = (
         cuts.label(rows.where(_group_hash(keys).isin(cuts.group_hashes)), place)
@@ -98,11 +92,12 @@ def over_slices(
     carried = [functions[name].carry(F.col(name), slices).alias(name) for name in functions]
     carries = summaries.select(group_slice.alias("_for"), F.struct(*carried).alias("_carry"))
 
-    sliced = cuts.label(rows, place)
-    if not keys:
-        # Dealing the slices out in turn spreads them more evenly than hashing their numbers.
-        sliced = sliced.repartitionById(min(cuts.count + 1, shuffle_partitions(rows)), "_slice")
-    window = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    # Dealing a group's slices out in turn spreads them more evenly than hashing their numbers.
+    tasks = shuffle_partitions(rows) if keys else min(cuts.count + 1, shuffle_partitions(rows))
+    task = (F.pmod(_group_hash(keys), F.lit(tasks)) + F.col("_slice")) % tasks
+    sliced = cuts.label(rows, place).withColumn("_task", task.cast("int"))
+    sliced = sliced.repartitionById(tasks, "_task")
+    window = Window.partitionBy("_task", *keys, "_slice").orderBy(*order)
     results = [
         function.result(F.col("_carry")[name], window).alias(name)
         for name, function in functions.items()
@@ -128,13 +123,11 @@ class _Cuts:
         return labelled.drop("_place")
 
 
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
-    """Cut each group at every so many sampled rows. None means that no group exceeds a slice."""
+def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts:
+    """Cut each group at every so many sampled rows."""
     row_count = rows.count()
     slice_count = min(SLICES_PER_TASK * shuffle_partitions(rows), MAX_SLICES)
     slice_rows = max(row_count / slice_count, MIN_SLICE_ROWS)
-    if row_count <= slice_rows:
-        return None
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     chosen = (
         rows.select(*keys, *order)
@@ -148,8 +141,6 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     )
     fixed = chosen.toArrow()
     count = len(fixed["places"][0])
-    if count == 0:
-        return None
     # A subquery's value reaches the tasks as flat bytes. A literal would take each of them seconds
     # to unpack.
     places = rows.sparkSession.createDataFrame(fixed, chosen.schema).select("places").scalar()

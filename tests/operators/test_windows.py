@@ -55,14 +55,17 @@ def test_functions_carry_across_cuts(spark, seed, partitions):
     assert rows_of(result) == list(walk(rows))
 
 
+@pytest.mark.parametrize("partitions", [2, 4, 8])
 @pytest.mark.parametrize("keys", [["name"], []])
-def test_one_large_group_is_spread_over_tasks(spark, keys):
-    rows = frame(spark, [("hot", step) for step in range(2000)], name="string", step="bigint")
+def test_one_large_group_is_spread_over_tasks(spark, keys, partitions):
+    steps = spark.range(0, 2000, 1, partitions)
+    rows = steps.select(F.when(steps.id >= 0, "hot").alias("name"), steps.id.alias("step"))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = over_slices(rows, keys, ["step"], number=row_number())
         placed = in_order(numbered.select(F.spark_partition_id(), "number"))
     tasks = [task for task, _ in placed]
-    assert max(map(tasks.count, set(tasks))) < len(tasks) * 0.6
+    assert len(set(tasks)) == 4
+    assert max(map(tasks.count, set(tasks))) < len(tasks) * 0.4
 
 
 def test_ids_are_dense_and_continue_from_the_last(spark):
