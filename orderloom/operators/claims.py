@@ -9,18 +9,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 from itertools import groupby
+from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup, not_matching
-from orderloom.operators.windows import over_slices, running_total
+from orderloom.operators.joins import lookup
 from orderloom.sources.scratch import materialize
 
-# No task walks through more than twice this many claims.
+# One task walks through about this many claims.
 BLOCK_CLAIMS = 200_000
-# Most chains are short, so the first pass takes smaller blocks, which spread over more tasks.
-FIRST_BLOCK_CLAIMS = 5_000
 
 
 def losing_claimants(
@@ -29,23 +28,23 @@ def losing_claimants(
     """The claimants that lose when all are served in ascending order.
 
     `claims` has one row per claimant and key, without nulls. Only keys with several claimants
-    matter. Each pass removes sure losers, until what is left fits into one block. It finds them
-    in two ways:
+    matter. Passes follow each other until no verdict is in doubt, and each has two steps:
 
-    - By joins, which cope with claimants and keys of any size, but advance one link per pass.
-    - By walking through all blocks of consecutive claimants in parallel, which settles a chain
-      of any length that stays within its block.
+    - Joins settle the claimants that lead at all their keys, and those behind them. They cope with
+      claimants and keys of any size, but advance one link of a chain per pass.
+    - The other claimants are walked through in order, in blocks that run in parallel. This settles
+      a chain of any length that stays within its block.
     """
-    losers, size = [], min(FIRST_BLOCK_CLAIMS, block_claims)
-    contested = _contested(claims, claimant, keys)
-    while contested.count() > size:
-        in_order = _lose_in_order(_in_blocks(contested, claimant, size), claimant, keys)
-        lost = materialize(_lose_to_leaders(contested, claimant).union(in_order).distinct())
-        losers.append(lost)
-        contested = _contested(not_matching(contested, lost, [claimant]), claimant, keys)
-        size = block_claims
-    last_block = contested.withColumn("_block", F.lit(0))
-    return reduce(DataFrame.union, losers, _lose_in_order(last_block, claimant, keys))
+    losers = []
+    while True:
+        contested = _contested(claims, claimant, keys)
+        standing = materialize(_standing(contested, claimant))
+        blocks = max(1, ceil(contested.count() / block_claims))
+        walked = materialize(_walk(contested, standing, claimant, keys, blocks))
+        losers.append(standing.drop("_claims").union(walked).where("_lost").select(claimant))
+        if walked.where(F.col("_lost").isNull()).isEmpty():
+            return reduce(DataFrame.union, losers)
+        claims = contested.join(losers[-1], claimant, "left_anti")
 
 
 def _contested(claims: DataFrame, claimant: str, keys: Sequence[str]) -> DataFrame:
@@ -57,48 +56,57 @@ def _contested(claims: DataFrame, claimant: str, keys: Sequence[str]) -> DataFra
     return materialize(lookup(claims.select(claimant, *keys), shared, keys, "inner"))
 
 
-def _lose_to_leaders(contested: DataFrame, claimant: str) -> DataFrame:
-    """A claimant that is the earliest at all its keys wins, so everybody behind it loses."""
-    rivals = contested.select(claimant, "_earliest").distinct()
-    behind = rivals.where(F.col(claimant) != F.col("_earliest"))
-    not_leading = behind.select(F.col(claimant).alias("_earliest"))
-    return not_matching(behind, not_leading, ["_earliest"]).select(claimant)
+def _standing(contested: DataFrame, claimant: str) -> DataFrame:
+    """Each claimant's number of `_claims`, and whether it has `_lost`, or null if that is open.
 
-
-def _in_blocks(contested: DataFrame, claimant: str, size: int) -> DataFrame:
-    """Give runs of consecutive claimants with about `size` claims a `_block` number.
-
-    A claimant with more claims than that is left out. It would always be the first of its block,
-    so the others still follow each other without a gap.
+    One that is the earliest at all its keys wins, so everybody behind it loses.
     """
-    claimants = materialize(contested.groupBy(claimant).agg(F.count("*").alias("_claims")))
-    blocks = (
-        over_slices(claimants, [], [claimant], _reached=running_total(F.col("_claims")))
-        .where(F.col("_claims") <= size)
-        .select(claimant, F.floor(F.col("_reached") / size).alias("_block"))
+    rivals = contested.groupBy(claimant, "_earliest").count()
+    leads = F.bool_and(F.col(claimant) == F.col("_earliest"))
+    leaders = rivals.groupBy(claimant).agg(leads).toDF("_earliest", "_leads")
+    lost = F.when(leads, False).when(F.bool_or("_leads"), True)
+    return (
+        lookup(rivals, leaders, ["_earliest"], "inner")
+        .groupBy(claimant)
+        .agg(F.sum("count").alias("_claims"), lost.alias("_lost"))
     )
-    return lookup(contested, blocks, [claimant], "inner")
 
 
-def _lose_in_order(claims: DataFrame, claimant: str, keys: Sequence[str]) -> DataFrame:
-    """The claimants that lose to a sure winner of their own block.
+def _walk(
+    contested: DataFrame, standing: DataFrame, claimant: str, keys: Sequence[str], blocks: int
+) -> DataFrame:
+    """Whether each open claimant has `_lost` to a sure winner of its block, or null if in doubt.
 
-    A claimant stays in doubt if one of its keys is also claimed before the block, or by another
-    one in doubt.
+    A claimant stays in doubt if the block has only a part of its claims, or one of its keys may
+    be claimed in an earlier block or by another one in doubt.
     """
 
-    def walk(block):
-        first = block[claimant].min()
-        held, in_doubt, lost = set(), set(), []
-        in_order = block.sort_values(claimant)[[claimant, "_earliest", *keys]]
-        for who, own in groupby(in_order.itertuples(index=False, name=None), lambda row: row[0]):
-            earliest = {row[2:]: row[1] for row in own}
+    def walk(batches):
+        rows = [row for batch in batches for row in zip(*batch.to_pydict().values())]
+        held, in_doubt, lost = set(), set(), {}
+        for (who, wanted, start), own in groupby(sorted(rows), lambda row: row[:3]):
+            earliest = {row[4:]: row[3] for row in own}
+            whole = len(earliest) == wanted
+            if not lost:
+                # All claimants from here on are either in this block or have been settled.
+                known_from = who + (not whole)
+            foreseen = whole and max(min(earliest.values()), start) >= known_from
             if not held.isdisjoint(earliest):
-                lost.append(who)
-            elif min(earliest.values()) >= first and in_doubt.isdisjoint(earliest):
+                lost[who] = True
+            elif foreseen and in_doubt.isdisjoint(earliest):
+                lost[who] = False
                 held.update(earliest)
             else:
+                lost[who] = None
                 in_doubt.update(earliest)
-        return block.loc[block[claimant].isin(lost), [claimant]].drop_duplicates()
-
-    return claims.groupBy("_block").applyInPandas(walk, claims.select(claimant).schema)
+        verdicts = [pa.array(list(lost), pa.int64()), pa.array(list(lost.values()), pa.bool_())]
+        yield pa.record_batch(verdicts, [claimant, "_lost"])
+
+    unsettled = standing.where(F.col("_lost").isNull())
+    start = unsettled.agg(F.min(claimant)).scalar().alias("_start")
+    return (
+        contested.join(unsettled, claimant)
+        .select(claimant, "_claims", start, "_earliest", *keys)
+        .repartitionByRange(blocks, claimant, *keys)
+        .mapInArrow(walk, f"{claimant} bigint, _lost boolean")
+    )

@@ -58,16 +58,16 @@ def test_claims_do_not_depend_on_how_many_are_walked_in_order(spark, block_claim
 
 def test_a_long_chain_of_claims_takes_few_passes(spark):
     wants = {who: {who, who + 1} for who in range(300)}
-    with patch.object(claims, "_lose_to_leaders", wraps=claims._lose_to_leaders) as passes:
+    with patch.object(claims, "_walk", wraps=claims._walk) as walks:
         assert losers(spark, wants, block_claims=200) == losers_one_by_one(wants)
-    assert passes.call_count <= 3
+    assert walks.call_count <= 4
 
 
 def test_many_chains_of_claims_are_settled_side_by_side(spark):
     wants = {who: {who + who // 20, who + who // 20 + 1} for who in range(2000)}
-    with patch.object(claims, "_lose_to_leaders", wraps=claims._lose_to_leaders) as passes:
+    with patch.object(claims, "_walk", wraps=claims._walk) as walks:
         assert losers(spark, wants, block_claims=400) == losers_one_by_one(wants)
-    assert passes.call_count == 1
+    assert walks.call_count <= 2
 
 
 def test_a_claimant_too_large_for_a_block_still_wins_or_loses_in_its_turn(spark):
