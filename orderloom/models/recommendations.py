@@ -1,8 +1,9 @@
-"""Which product types to offer a customer next, from association rules.
+"""Which product types to offer a customer next, from families of types that are bought together.
 
-A type's score for a customer is the share of all customers who bought it, plus the confidence of
-each rule that leads to it from a type that the customer has. Rules are learned from neighbouring
-lines of an order, so an order of n lines gives n - 1 pairs and not n squared.
+Every order has a lead, its most often ordered type. Each type joins the family of the lead that
+it accompanies most beyond chance, so an order of n types gives n - 1 pairs and not n squared. A
+type's score for a customer is its number of buyers, times how much that customer favours its
+family over what all customers do. Every purchase counts, and the best scores are found exactly.
 """
 
 from __future__ import annotations
@@ -12,17 +13,18 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.operators.components import connected_components
 from orderloom.operators.joins import fan_out, lookup
-from orderloom.operators.windows import assign_ids
+from orderloom.operators.merge import pick_per_key
+from orderloom.operators.windows import over_slices, row_number
+from orderloom.session import concurrently
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Tables
 
-# A type's confidences add up to less than 1, so fewer than 1 / MIN_CONFIDENCE rules start from it.
-MIN_CONFIDENCE = 0.02
-# Added to the sightings of each type, so that a rare type does not make a rule out of chance.
-PRIOR_SIGHTINGS = 50
-# A line has two neighbours, which halves the confidence of a type that always comes with another.
-RULE_WEIGHT = 2.0
+# A type belongs with a lead if they meet about this many times as often as by chance, or more.
+FAMILY_LIFT = 2
+# Each customer counts as having also made this many average purchases, so a few say little.
+PRIOR_PURCHASES = 15
 
 
 def recommend_product_types(
@@ -37,66 +39,79 @@ def recommend_product_types(
         orders = orders.where(F.col("order_date") < before)
     orders = orders.join(tables["customers"], "customer_num", "left_semi")
     lines = tables["order_lines"].dropna(subset="stock_num").join(orders, "order_num")
-    owned = materialize(lines.select("customer_num", "stock_num").distinct())
-    popularity = materialize(_popularity(owned))
-
-    offers = (
-        owned.join(association_rules(lines), "stock_num")
-        .select("customer_num", F.col("companion").alias("stock_num"), "confidence")
-        .unionByName(_popular_offers(owned, popularity, suggestions), allowMissingColumns=True)
-        .unionByName(owned.withColumn("has_it", F.lit(True)), allowMissingColumns=True)
-        .groupBy("customer_num", "stock_num")
-        .agg(F.zeroifnull(F.sum("confidence")).alias("evidence"), F.count("has_it").alias("has_it"))
-        .where(F.col("has_it") == 0)
+    contents = materialize(lines.select("customer_num", "order_num", "stock_num").distinct())
+    owned, families = concurrently(
+        tables.spark,
+        lambda: materialize(contents.select("customer_num", "stock_num").distinct()),
+        lambda: type_families(contents),
     )
-    # Rounding keeps the order in which Spark happened to add the confidences from breaking ties.
-    score = F.round(F.col("share") + F.col("evidence") * RULE_WEIGHT, 9)
-    rank = F.row_number().over(Window.partitionBy("customer_num").orderBy(-score, "stock_num"))
+    types = materialize(_with_shares(owned, families))
+
+    favour = PRIOR_PURCHASES + F.col("family_types") / F.col("family_share")
+    best_first = Window.partitionBy("customer_num").orderBy(-favour * F.col("buyers"), "stock_num")
+    rank = F.row_number().over(best_first).alias("suggestion_rank")
     # Spark applies the bound on the rank in each task, ahead of the shuffle by customer.
     return (
-        offers.join(popularity, "stock_num")
-        .select("customer_num", rank.alias("suggestion_rank"), "stock_num")
+        _offers(owned, types, suggestions)
+        .join(types, "stock_num")
+        .select("customer_num", rank, "stock_num")
         .where(F.col("suggestion_rank") <= suggestions)
     )
 
 
-def association_rules(lines: DataFrame) -> DataFrame:
-    """How often (`confidence`) the line beside one of type `stock_num` is of type `companion`."""
-    # Each line reports to the gap after it and the gap before it, which pairs them without a join.
-    position, own, no_type = F.col("item_num").cast("bigint"), F.col("stock_num"), F.lit(None)
-    sides = F.stack(F.lit(2), position, own, no_type, position - 1, no_type, own)
-    left, right = F.col("left"), F.col("right")
-    pairs = materialize(
-        lines.dropna(subset="item_num")
-        .select("order_num", sides.alias("gap", "left", "right"))
-        .groupBy("order_num", "gap")
-        .agg(F.min(left).alias("left"), F.min(right).alias("right"))
-        .where(left != right)
-        .select(F.stack(F.lit(2), left, right, right, left).alias("stock_num", "companion"))
-        .groupBy("stock_num", "companion")
-        .agg(F.count("*").alias("together"))
+def type_families(contents: DataFrame) -> DataFrame:
+    """The `family` of the types in distinct (order, type) rows. A type without a row names one."""
+    sales = materialize(contents.groupBy("stock_num").agg(F.count("*").alias("orders")))
+    counted = contents.select("order_num", "stock_num").join(sales, "stock_num")
+    leads = counted.groupBy("order_num").agg(F.max(F.struct("orders", "stock_num")).alias("lead"))
+    meetings = (
+        lookup(counted, leads, ["order_num"], "inner")
+        .where(F.col("stock_num") != F.col("lead.stock_num"))
+        .groupBy("stock_num", "orders", "lead")
+        .count()
     )
-    sightings = pairs.groupBy("stock_num").agg(F.sum("together").alias("sightings"))
-    confidence = F.col("together") / (F.col("sightings") + PRIOR_SIGHTINGS)
-    return materialize(
-        lookup(pairs, sightings, ["stock_num"], "inner")
-        .select("stock_num", "companion", confidence.alias("confidence"))
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
+    all_orders = contents.agg(F.count_distinct("order_num")).scalar()
+    met, by_chance = F.col("count"), F.col("orders") / all_orders * F.col("lead.orders")
+    # In standard errors. Only a type that falls clearly short with every lead starts a family.
+    excess = (met - FAMILY_LIFT * by_chance) / F.sqrt(met + by_chance)
+    ties = meetings.select("stock_num", "lead.stock_num", excess).toDF("own", "lead", "excess")
+    best = pick_per_key(ties.where(F.col("excess") > -1), ["own"], ["excess"], last=True)
+    return connected_components(best.drop("excess")).toDF("stock_num", "family")
+
+
+def _with_shares(owned: DataFrame, families: DataFrame) -> DataFrame:
+    """Each type's `buyers` and `family`, and that family's share of all purchases."""
+    types = (
+        owned.groupBy("stock_num")
+        .agg(F.count("*").alias("buyers"))
+        .join(families, "stock_num", "left")
+        .withColumn("family", F.coalesce("family", "stock_num"))
     )
+    totals = types.groupBy("family").agg(F.sum("buyers").alias("purchases"))
+    share = F.col("purchases") / owned.agg(F.count("*")).scalar()
+    return lookup(types, totals.select("family", share.alias("family_share")), ["family"])
 
 
-def _popularity(owned: DataFrame) -> DataFrame:
-    customers = owned.agg(F.count_distinct("customer_num")).scalar()
-    buyers = owned.groupBy("stock_num").count()
-    return buyers.select("stock_num", (F.col("count") / customers).alias("share"))
+def _offers(owned: DataFrame, types: DataFrame, suggestions: int) -> DataFrame:
+    """The new types that can be among a customer's best, with the `family_types` already bought.
 
+    For a customer with n types of a family, these are among its n + `suggestions` most popular
+    ones. The same bound on the overall chart covers all the families that the customer has none of.
+    """
 
-def _popular_offers(owned: DataFrame, popularity: DataFrame, suggestions: int) -> DataFrame:
-    """For a customer with n types, the n + `suggestions` most popular ones.
+    def top_of_chart(keys: list[str], bought: DataFrame) -> DataFrame:
+        rarity = types.select(*keys, "stock_num", (-F.col("buyers")).alias("rarity"))
+        chart = over_slices(rarity, keys, ["rarity", "stock_num"], place=row_number())
+        counts = bought.groupBy("customer_num", *keys).count()
+        return fan_out(counts, F.col("count") + suggestions, "place").join(chart, [*keys, "place"])
 
-    Enough of them are new to the customer, so no type further down can win without a rule.
-    """
-    unpopularity = popularity.select("stock_num", (-F.col("share")).alias("rarity"))
-    chart = assign_ids(unpopularity, ["rarity", "stock_num"], "place")
-    places = fan_out(owned.groupBy("customer_num").count(), F.col("count") + suggestions, "place")
-    return places.join(chart, "place").select("customer_num", "stock_num")
+    pair = ["customer_num", "stock_num"]
+    familiar = top_of_chart(["family"], owned.join(types, "stock_num"))
+    return (
+        familiar.select(*pair, "count", F.lit(False).alias("has_it"))
+        .union(top_of_chart([], owned).select(*pair, F.lit(0), F.lit(False)))
+        .union(owned.select(*pair, F.lit(0), F.lit(True)))
+        .groupBy(*pair)
+        .agg(F.max("count").alias("family_types"), F.bool_or("has_it").alias("has_it"))
+        .where(~F.col("has_it"))
+    )

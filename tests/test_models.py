@@ -194,3 +194,10 @@ def test_suggestions_beat_the_most_popular_types(spark, larger_sample_dir):
 
 def test_suggestions_ignore_later_purchases(spark, odd_dir, other_future_dir):
     assert valid_suggestions(spark, odd_dir) == valid_suggestions(spark, other_future_dir)
+
+
+def test_suggestions_do_not_depend_on_positions_within_orders(spark, odd_dir, tmp_path):
+    tables = odd_tables()
+    tables["order_lines"] = [(order, None, *rest) for order, _, *rest in tables["order_lines"]]
+    unnumbered = write_tables(tmp_path, tables)
+    assert valid_suggestions(spark, odd_dir) == valid_suggestions(spark, unnumbered)
