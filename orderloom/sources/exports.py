@@ -8,6 +8,7 @@ files. JSON lines and ORC can be split anywhere.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.sources.schemas import columns_of, ddl
 from orderloom.sources.tables import Tables, require_schema
@@ -15,6 +16,8 @@ from orderloom.sources.tables import Tables, require_schema
 # Spark's own format would cut a time down to milliseconds.
 _WHOLE_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _CSV_DIALECT = {"header": True, "escape": '"'}
+# Unless some other text stands for null, Spark also reads `""` as one.
+_CSV_NULL = "\0"
 
 WRITE_OPTIONS = {
     "parquet": {},
@@ -31,13 +34,12 @@ READ_OPTIONS = {
     "parquet": {},
     "orc": {},
     "json": {"mode": "FAILFAST"},
-    # Unless some other text stands for null, Spark also reads `""` as one.
     "csv": {
         **_CSV_DIALECT,
         "mode": "FAILFAST",
         "multiLine": True,
         "enforceSchema": False,
-        "nullValue": "\0",
+        "nullValue": _CSV_NULL,
     },
 }
 FORMATS = tuple(READ_OPTIONS)
@@ -45,7 +47,14 @@ _TYPED_FORMATS = ("parquet", "orc")
 
 
 def export(rows: DataFrame, path: str, file_format: str) -> None:
-    """Write rows to a new folder in one of the `FORMATS`."""
+    """Write rows to a new folder in one of the `FORMATS`.
+
+    CSV cannot hold a text that is just one NUL character, so such a value fails the export.
+    """
+    if file_format == "csv":
+        for name in (name for name, data_type in rows.dtypes if data_type == "string"):
+            text, error = F.col(f"`{name}`"), F.raise_error(f"CSV cannot hold the NUL in {name}")
+            rows = rows.withColumn(name, F.when(text == _CSV_NULL, error).otherwise(text))
     rows.write.save(path, file_format, **WRITE_OPTIONS[file_format])
 
 

@@ -46,6 +46,11 @@ def test_one_faulty_csv_file_stops_the_whole_import(spark, tmp_path, text, compl
     assert rows_of(warehouse.stored("manufacturers")) == [("AAA", None, 3)]
 
 
+def test_the_one_text_that_csv_would_turn_into_null_is_refused(spark, tmp_path):
+    with pytest.raises(Exception, match="CSV cannot hold the NUL in description"):
+        export(feed(spark, "product_types", [(1, "\0")]), f"{tmp_path}/product_types.csv", "csv")
+
+
 def test_windows_line_ends_are_not_part_of_the_last_value(spark, tmp_path):
     (tmp_path / "product_types.csv").write_bytes(b"stock_num,description\r\n1,oar\r\n2,\r\n")
     exported = ExportedTables(spark, tmp_path, "csv")
