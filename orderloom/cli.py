@@ -20,6 +20,7 @@ from orderloom.estimates.distributions import approx_heavy_products, approx_spen
 from orderloom.jobs import (
     catalog_feed,
     customer_feed,
+    customer_merge,
     customer_stats,
     line_gate,
     loading,
@@ -35,9 +36,10 @@ from orderloom.models.demand import forecast_maker_demand, maker_price_sensitivi
 from orderloom.models.recommendations import recommend_product_types
 from orderloom.operators.admission import Refused
 from orderloom.plans import intake, nightly
-from orderloom.quality import checks, reconciliation
+from orderloom.quality import checks, error_log, reconciliation
 from orderloom.reports import (
     catalog,
+    cohorts,
     customers,
     demand,
     gate,
@@ -49,15 +51,17 @@ from orderloom.reports import (
 )
 from orderloom.session import build_session
 from orderloom.sources.exports import FORMATS, ExportedTables, export
-from orderloom.sources.schemas import UnknownTable
+from orderloom.sources.schemas import BATCH_FEEDS, UnknownTable
 from orderloom.sources.tables import SchemaMismatch, Tables
 from orderloom.sources.views import register_views
-from orderloom.sources.warehouse import ConcurrentWrite, Warehouse, WrongSource
+from orderloom.sources.warehouse import ChangedArguments, ConcurrentWrite, Warehouse, WrongSource
 from orderloom.streaming import buyers, feeds, totals
 
 REPORTS = (
     customers.above_average_customers,
     customers.duplicate_customer_groups,
+    cohorts.customer_cohort_retention,
+    customer_merge.merge_outcomes,
     products.product_sales_ranking,
     products.product_abc_classes,
     products.first_and_last_sale,
@@ -75,6 +79,7 @@ REPORTS = (
     prices.price_periods,
     prices.price_history_breaks,
     prices.unlogged_catalog_prices,
+    price_history.unpaired_images,
     prices.catalog_as_of,
     prices.order_line_list_prices,
     permissions.unused_permissions,
@@ -91,6 +96,7 @@ REPORTS = (
     checks.check_feed_widths,
     checks.check_references,
     checks.profile_columns,
+    error_log.feed_error_log,
     reconciliation.reconcile_feeds,
     approx_distinct_buyers,
     approx_shared_buyers,
@@ -110,11 +116,14 @@ JOBS = {
     loading.compact_tables: {},
     loading.number_order_lines: {},
     customer_stats.refresh_customer_stats: {},
+    segments.check_customers: {},
     segments.segment_customers: {},
     segments.segment_customers_by_range: {},
     customer_feed.apply_customer_changes: {"feed": "customer_changes"},
     customer_feed.quarantine_invalid_changes: {"feed": "customer_changes"},
+    customer_merge.merge_duplicate_customers: {},
     product_ranking.refresh_product_ranking: {},
+    product_ranking.store_totals_by_source: {},
     repricing.reprice_products: {},
     repricing.merge_price_lists: {},
     repricing.publish_prices: {},
@@ -132,6 +141,8 @@ JOBS = {
     line_gate.retry_quarantined_lines: {},
     intake.gate_then_rank_products: {"feed": "incoming_lines"},
     intake.gate_then_refresh_stats: {"feed": "incoming_lines"},
+    intake.grant_then_retry_lines: {"grants": "permission_grants"},
+    buyers.forget_settled_lines: {},
     nightly.apply_feeds: {},
     nightly.nightly_customer_maintenance: {"feed": "customer_changes"},
     nightly.nightly_close: {},
@@ -154,6 +165,7 @@ _PLAIN_ERRORS = (
     SchemaMismatch,
     UnknownTable,
     WrongSource,
+    ChangedArguments,
     ConcurrentWrite,
     AnalysisException,
 )
@@ -208,7 +220,8 @@ def _add_command(commands, kind: str, function: Callable) -> argparse.ArgumentPa
     if (JOBS | STREAMS).get(function) or _takes_all_feeds(function):
         command.add_argument("--feeds", help="folder of feeds; default: that of the source tables")
         command.add_argument("--feeds-format", default="parquet", choices=FORMATS)
-    if kind == "stream":
+    command.set_defaults(files_per_batch=None)
+    if kind == "stream" and set(STREAMS[function].values()).isdisjoint(BATCH_FEEDS):
         command.add_argument("--files-per-batch", type=int, help="default: all there are")
     command.set_defaults(function=function, options=add_options(command, function))
     return command

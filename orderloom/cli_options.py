@@ -24,6 +24,7 @@ OPTION_HELP = {
     "user": "user to put on new history entries; default: the one that Spark runs as",
     "names": "tables to work on",
     "last_id": "highest id that is already in use",
+    "width": "characters to which numbers are padded",
     # Customers
     "first_customer": "lowest customer number to include",
     "last_customer": "highest customer number to include",

@@ -2,17 +2,70 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import cache, reduce
+from operator import or_
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Numbers in printed messages are padded to this many characters, so that they line up.
+NUMBER_WIDTH = 5
+
+_CODE_WIDTH = 3
+
 
 def clean_code(code: Column | str) -> Column:
     """The one spelling of a code in which case and trailing spaces carry no meaning."""
     return F.upper(F.rtrim(code))
 
 
+def may_be_code(code: str, wanted: Iterable[str]) -> Column:
+    """A test that every spelling of the wanted codes passes, and that Parquet can apply itself."""
+    prefixes = sorted({prefix for clean in wanted for prefix in _spellings(clean, _CODE_WIDTH)})
+    return reduce(or_, (F.col(code).startswith(prefix) for prefix in prefixes), F.lit(False))
+
+
+def may_be_code_in_range(code: str, first: str | None, last: str | None) -> Column:
+    """The same for an inclusive range of codes, going by the first character alone."""
+    low, high = (first or "\0")[0], "\x7f" if last is None else min(last[:1], "\x7f")
+    small = [letter for letter in ascii_lowercase if low <= letter.upper() <= high]
+    stored = F.col(code)
+    possible = (stored <= " \U0010ffff") | (stored >= "\x80")
+    for start, end in [(low, high or low), *([(small[0], small[-1])] if small else [])]:
+        possible |= (stored >= start) & (stored < chr(ord(end) + 1))
+    return possible
+
+
+def _spellings(clean: str, characters: int) -> list[str]:
+    """All ways in which a text can start whose upper case is `clean`."""
+    if not clean or not characters:
+        return [""]
+    return [
+        start + rest
+        for size in range(1, min(len(clean), 3) + 1)
+        for start in _lower_forms().get(clean[:size], "") + (clean[0] if size == 1 else "")
+        for rest in _spellings(clean[size:], characters - 1)
+    ]
+
+
+@cache
+def _lower_forms() -> dict[str, str]:
+    """The characters that have each upper case, which can be up to three letters long."""
+    forms: dict[str, str] = {}
+    for character in map(chr, range(0x20000)):
+        if character.upper() != character:
+            forms[character.upper()] = forms.get(character.upper(), "") + character
+    return forms
+
+
+def fixed_width(number: Column | str, width: int) -> Column:
+    """A number as text with trailing spaces up to `width`. A longer one is never cut."""
+    digits = (F.col(number) if isinstance(number, str) else number).cast("string")
+    return F.rpad(digits, F.greatest(F.length(digits), F.lit(width)), " ")
+
+
 def text_width(text: Column | str) -> Column:
     """The code points that count against a declared width: all but trailing spaces."""
     return F.length(F.rtrim(text))

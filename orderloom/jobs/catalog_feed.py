@@ -10,57 +10,77 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.rules import first_label
-from orderloom.operators.admission import label_outcomes
+from orderloom.operators.admission import LATE_FOR_BATCH, unseen_rows
 from orderloom.operators.claims import losing_claimants
 from orderloom.operators.constraints import has_null
-from orderloom.operators.joins import flag_matching, lookup, matching, not_logged, not_matching
+from orderloom.operators.joins import narrowed, since_first
 from orderloom.operators.merge import pick_per_key
 from orderloom.sources.schemas import PRODUCT, columns_of
 from orderloom.sources.scratch import materialize
-from orderloom.sources.tables import clean_codes
+from orderloom.sources.tables import Tables, clean_codes
 from orderloom.sources.warehouse import Warehouse
 
 NEW_MAKER_LEAD_TIME = 1
 
-# A row is 'held' if it is sound itself, but in a batch with an offending one.
+# A row is 'held' if it is sound itself, but in a batch with an offending one. It is 'late' if it
+# comes after the verdict on its batch.
 OUTCOME_TABLES = {
-    "accepted": "products",
+    "accepted": "admitted_catalog_rows",
     "held": "quarantined_catalog_rows",
     "offending": "quarantined_catalog_rows",
+    "late": "quarantined_catalog_rows",
 }
 
+_CLAIM = ["batch_id", *PRODUCT]
 
-def judge_catalog_rows(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """Add to each row the `reason` why it refuses its batch, if any. Codes must be clean.
+
+def judge_catalog_rows(feed: DataFrame, tables: Tables) -> DataFrame:
+    """The rows of a feed that are not stored yet, with their `outcome` and any `reason`.
 
     Most faults show at once. The batches without one then compete for their product keys, and
     whether such a batch finds a key taken depends on the verdicts on all batches before it.
     """
-    offered = rows.groupBy("batch_id", *PRODUCT).agg((F.count("*") > 1).alias("repeated"))
+    logs = ("catalog_batches", "admitted_catalog_rows", "quarantined_catalog_rows")
+    rows = unseen_rows(clean_codes(feed), feed, *(tables[name] for name in logs))
+    listed = narrowed(tables["products"], clean_codes(feed), PRODUCT, feed)
     claims = materialize(
-        flag_matching(offered, matching(products, rows, PRODUCT), PRODUCT, "in_products")
+        rows.where("NOT late")
+        .groupBy(*_CLAIM)
+        .agg((F.count("*") > 1).alias("repeated"))
+        .join(listed.select(*PRODUCT, F.lit(True).alias("in_products")), PRODUCT, "left")
+    )
+    faults = claims.where(has_null(PRODUCT) | F.col("in_products") | F.col("repeated"))
+    faulty = materialize(faults.select("batch_id").distinct())
+    outrun = losing_claimants(claims.join(faulty, "batch_id", "left_anti"), "batch_id", PRODUCT)
+
+    refused = faulty.union(outrun).withColumn("refused", F.lit(True))
+    added = claims.join(refused, "batch_id", "left_anti")
+    added = added.select(*PRODUCT, F.col("batch_id").alias("added_by"))
+    listed_before = F.col("in_products") | (F.col("added_by") < F.col("batch_id"))
+    fault = first_label({"already_listed": listed_before, "repeated_in_batch": F.col("repeated")})
+    offences = claims.join(added, PRODUCT, "left").select(*_CLAIM, fault.alias("fault")).dropna()
+
+    reason = F.coalesce(
+        first_label({LATE_FOR_BATCH: F.col("late"), "null_key": has_null(PRODUCT)}), "fault"
     )
-    faulty = claims.where(has_null(PRODUCT) | F.col("in_products") | F.col("repeated"))
-    outrun = losing_claimants(not_matching(claims, faulty, ["batch_id"]), "batch_id", PRODUCT)
-    accepted = not_matching(claims, faulty.select("batch_id").union(outrun), ["batch_id"])
-    added = accepted.select(*PRODUCT, F.col("batch_id").alias("added_by"))
-
-    reason = first_label(
-        {
-            "null_key": has_null(PRODUCT),
-            "already_listed": F.col("in_products") | (F.col("added_by") < F.col("batch_id")),
-            "repeated_in_batch": F.col("repeated"),
-        }
+    outcomes = {"late": F.col("late"), "offending": reason.isNotNull(), "held": F.col("refused")}
+    return (
+        rows.join(refused, "batch_id", "left")
+        .join(offences, _CLAIM, "left")
+        .withColumns({"reason": reason, "outcome": first_label(outcomes, "accepted")})
     )
-    judged = lookup(rows.join(claims, ["batch_id", *PRODUCT], "left"), added, PRODUCT)
-    return judged.select(*rows.columns, reason.alias("reason"))
 
 
 def check_catalog_feed(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Store as `catalog_feed_check` the rows that loading the feed would object to."""
+    """Store as `catalog_feed_check` the rows of a feed that refuse their batch, loading none.
+
+    A batch that has been judged keeps the violations found then, whatever has been added since.
+    """
     with warehouse.atomic():
-        judged = judge_catalog_rows(_new_batches(warehouse, feed), warehouse["products"])
-        violations = judged.dropna(subset="reason").select(*columns_of("catalog_violations"))
+        new = judge_catalog_rows(feed, warehouse).where(F.col("outcome") == "offending")
+        known = since_first(warehouse["catalog_violations"], feed, "seq")
+        violations = known.join(feed, "seq", "left_semi")
+        violations = violations.unionByName(new.select(*columns_of("catalog_violations")))
         warehouse.replace("catalog_feed_check", violations)
 
 
@@ -71,31 +91,28 @@ def ingest_catalog(warehouse: Warehouse, feed: DataFrame) -> None:
     feed's descriptions are not used, as a description belongs to the product type. Refused
     batches go to `quarantined_catalog_rows`, their offending rows also to `catalog_violations`,
     and each verdict to `catalog_batches`.
+
+    A row that is sent again is known by its `seq` and ignored. A new row of a batch that has had
+    its verdict cannot share it, and is quarantined.
     """
     with warehouse.atomic():
-        judged = judge_catalog_rows(_new_batches(warehouse, feed), warehouse["products"])
         rows = warehouse.route(
-            label_outcomes(materialize(judged), ["batch_id"]),
+            judge_catalog_rows(feed, warehouse),
             "outcome",
             OUTCOME_TABLES,
-            also_to={"offending": "catalog_violations"},
+            also_to={"accepted": "products", "offending": "catalog_violations"},
         ).withColumn("accepted", F.col("outcome") == "accepted")
         makers = _new_makers(rows.where("accepted"), warehouse["manufacturers"])
-        warehouse.together(
-            lambda: warehouse.append("manufacturers", makers),
-            lambda: warehouse.append("catalog_batches", _verdicts(rows, makers)),
-        )
-
-
-def _new_batches(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """The rows of the batches on which no earlier run has passed a verdict."""
-    return not_logged(clean_codes(feed), warehouse["catalog_batches"], ["batch_id"])
+        makers = warehouse.append("created_makers", makers, also_to="manufacturers")
+        warehouse.append("catalog_batches", _verdicts(rows.where("outcome != 'late'"), makers))
 
 
 def _new_makers(accepted: DataFrame, makers: DataFrame) -> DataFrame:
     names = accepted.select("manu_code", "batch_id", "seq", "manu_name")
     first = pick_per_key(names, ["manu_code"], ["batch_id", "seq"])
-    unknown = first.join(makers, "manu_code", "left_anti")
+    # Spark may move an anti join ahead of the grouping, where one maker can have many rows.
+    known = makers.select("manu_code", F.lit(True).alias("known"))
+    unknown = first.join(known, "manu_code", "left").where(F.col("known").isNull())
     return unknown.withColumn("lead_time", F.lit(NEW_MAKER_LEAD_TIME))
 
 

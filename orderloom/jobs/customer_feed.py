@@ -6,13 +6,13 @@ different runs: the audit log and the rejects record every `seq` that has been d
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.jobs.ids import last_id
 from orderloom.operators.admission import Admission, accept_by_row
 from orderloom.operators.constraints import width_rules
-from orderloom.operators.joins import matching, not_logged, since_first
+from orderloom.operators.joins import not_logged, since_first
 from orderloom.operators.merge import pick_per_key
 from orderloom.operators.windows import assign_ids, next_row, over_slices, previous_row, row_number
 from orderloom.sources.schemas import SCHEMAS
@@ -24,10 +24,15 @@ from orderloom.sources.warehouse import Warehouse
 CHANGED_COLUMNS = ("lname", "fname", "company")
 
 
-def check_changes(feed: DataFrame) -> Admission:
-    """Accept the distinct changes, except those without a key or with too wide a text."""
+def change_faults() -> dict[str, Column]:
+    """What makes a change invalid: a missing key, or too wide a text."""
     too_wide = width_rules(SCHEMAS["customer_changes"].widths)
-    return accept_by_row(feed.distinct(), {"null_key": F.col("customer_num").isNull(), **too_wide})
+    return {"null_key": F.col("customer_num").isNull(), **too_wide}
+
+
+def check_changes(feed: DataFrame) -> Admission:
+    """Accept the distinct changes, except those with one of the `change_faults`."""
+    return accept_by_row(feed.distinct(), change_faults())
 
 
 def quarantine_invalid_changes(warehouse: Warehouse, feed: DataFrame) -> None:
@@ -43,7 +48,8 @@ def apply_customer_changes(warehouse: Warehouse, feed: DataFrame) -> None:
     with warehouse.atomic():
         customers, audit = warehouse.stored("customers"), warehouse["customer_audit"]
         changes = materialize(not_logged(check_changes(feed).accepted, audit, ["seq"]))
-        known = matching(customers, changes, ["customer_num"])
+        named = changes.select("customer_num").distinct()
+        known = customers.join(named, "customer_num", "left_semi")
         last_audit = last_id(warehouse, "customer_audit", "audit_id")
         warehouse.together(
             lambda: warehouse.append("customer_audit", audit_entries(changes, known, last_audit)),

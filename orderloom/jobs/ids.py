@@ -10,15 +10,14 @@ from orderloom.sources.warehouse import Warehouse
 def last_id(warehouse: Warehouse, log: str, column: str) -> int:
     """The highest id in a log, or 0 if it is empty.
 
-    The answer is kept in the warehouse, so the next call reads only the rows appended since.
-    Otherwise a stream would scan its whole log for every micro-batch.
+    The search starts from the last answer, so Parquet's statistics let it skip all older files.
     """
-    reader = f"last_id/{log}"
+    step = f"last_id/{log}"
     with warehouse.atomic():
-        rows, known = warehouse.since_bookmark(log, reader), warehouse.position(reader)
-        if rows is None:
-            rows, known = warehouse.stored(log), None
-        (highest,) = rows.agg(F.zeroifnull(F.greatest(F.max(column), F.lit(known)))).first()
-        warehouse.bookmark(log, reader)
-        warehouse.mark(reader, highest)
+        ids, highest = warehouse.stored(log).select(column), None
+        if (known := warehouse.position(step)) is not None:
+            (highest,) = ids.where(F.col(column) >= known).agg(F.max(column)).first()
+        if highest is None:
+            (highest,) = ids.agg(F.zeroifnull(F.max(column))).first()
+        warehouse.mark(step, highest)
     return highest

@@ -11,36 +11,35 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.rules import first_label
 from orderloom.functions.text import key_text, sentence
-from orderloom.operators.admission import label_outcomes
-from orderloom.operators.joins import flag_matching, lookup, matching, not_logged, not_stored
-from orderloom.operators.merge import upsert
+from orderloom.operators.admission import LATE_FOR_BATCH, label_outcomes, unseen_rows
+from orderloom.operators.joins import flag_matching, narrowed, not_stored, since_first
+from orderloom.operators.merge import update_where, upsert
 from orderloom.sources.schemas import PERMISSION, PRODUCT, columns_of
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Tables, clean_codes
 from orderloom.sources.warehouse import Warehouse
 
-# A line is 'held' if it is permitted itself, but refused along with an offending one.
+# A line is 'held' if it is permitted itself, but refused along with an offending one. It is 'late'
+# if it comes after the verdict on its batch.
 OUTCOME_TABLES = {
     "accepted": "admitted_lines",
     "held": "quarantined_lines",
     "offending": "quarantined_lines",
+    "late": "quarantined_lines",
 }
 
 
 def with_customers(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add to lines their order's `customer_num`, and whether it is a `known_order`.
-
-    Orders here, and permissions below, are first cut down to those that the lines name. A few
-    lines thus only scan these large tables, where an outer join would shuffle them.
-    """
-    owners = matching(orders, lines, ["order_num"]).select(
-        "order_num", "customer_num", F.lit(True).alias("known_order")
-    )
-    return lookup(lines, owners, ["order_num"]).fillna({"known_order": False})
+    """Add to lines their order's `customer_num`, and whether it is a `known_order`."""
+    owners = orders.select("order_num", "customer_num", F.lit(True).alias("known_order"))
+    owned = lines.join(narrowed(owners, lines, ["order_num"], lines), "order_num", "left")
+    return owned.fillna({"known_order": False})
 
 
-def with_reasons(owned: DataFrame, permissions: DataFrame) -> DataFrame:
-    """Add to lines that have their customer the `reason` why they are not permitted, if any."""
+def judge_lines(feed: DataFrame, tables: Tables, unknown_orders_pass: bool = False) -> DataFrame:
+    """Give each line its `customer_num`, and an offending one also a `reason` and a `message`."""
+    owned = with_customers(clean_codes(feed), tables["sales_orders"])
+    granted = narrowed(tables["purchase_permissions"], owned, PERMISSION, feed)
     reason = first_label(
         {
             "unknown_order": ~F.col("known_order"),
@@ -48,16 +47,22 @@ def with_reasons(owned: DataFrame, permissions: DataFrame) -> DataFrame:
             "not_permitted": ~F.col("permitted"),
         }
     )
-    granted = matching(permissions, owned, PERMISSION)
-    return flag_matching(owned, granted, PERMISSION, "permitted").withColumn("reason", reason)
+    if unknown_orders_pass:
+        reason = F.when(F.col("known_order"), reason)
+    message = sentence(
+        "Customer ", F.col("customer_num"), " may not buy product ", key_text(*PRODUCT)
+    )
+    return flag_matching(owned, granted, PERMISSION, "permitted").withColumns(
+        {"reason": reason, "message": F.when(reason.isNotNull(), message)}
+    )
 
 
 def check_line_feed(
     warehouse: Warehouse, feed: DataFrame, unknown_orders_pass: bool = False
 ) -> None:
-    """Store as `line_feed_check` the lines that the gate would object to, admitting none."""
+    """Store as `line_feed_check` all lines of a feed that are not permitted, admitting none."""
     with warehouse.atomic():
-        judged = _judge(_new_lines(warehouse, feed), warehouse, unknown_orders_pass)
+        judged = judge_lines(feed, warehouse, unknown_orders_pass)
         violations = judged.dropna(subset="reason").select(*columns_of("line_violations"))
         warehouse.replace("line_feed_check", violations)
 
@@ -73,13 +78,19 @@ def admit_lines(
     One offending line refuses its whole batch, across all its customers, or with `per_order`
     only the lines that its order has in that batch. A line of an unknown order offends unless
     `unknown_orders_pass`. Offending lines are explained in `line_violations`, and all refused
-    ones wait in `quarantined_lines`. A batch that `line_batches` lists is not judged again.
+    ones wait in `quarantined_lines`.
+
+    A line that is sent again is known by its `seq` and ignored. A new line of a batch that has had
+    its verdict cannot share it, and waits in quarantine for a retry.
     """
     with warehouse.atomic():
-        judged = materialize(_judge(_new_lines(warehouse, feed), warehouse, unknown_orders_pass))
+        logs = (warehouse[name] for name in ("line_batches", "admitted_lines", "quarantined_lines"))
+        judged = materialize(
+            unseen_rows(judge_lines(feed, warehouse, unknown_orders_pass), feed, *logs)
+        )
         admitted, _ = warehouse.together(
             lambda: _store_outcomes(warehouse, judged, per_order),
-            lambda: warehouse.append("line_batches", _verdicts(judged)),
+            lambda: warehouse.append("line_batches", _verdicts(judged.where("NOT late"))),
         )
     return admitted
 
@@ -97,19 +108,20 @@ def retry_quarantined_lines(
 ) -> DataFrame:
     """Put all quarantined lines through the gate again, and return those that it now admits.
 
-    Run this once missing permissions or orders have been added. The quarantine, the violations
-    and the verdicts then describe only what is still refused, so no line is admitted twice.
+    Run this once missing permissions, orders or late lines have come. The quarantine, violations
+    and verdicts then describe only what is still refused, so no line is admitted twice.
     """
     with warehouse.atomic():
         waiting = warehouse["quarantined_lines"].select(*columns_of("incoming_lines"))
-        judged = materialize(_judge(waiting, warehouse, unknown_orders_pass))
+        judged = materialize(judge_lines(waiting, warehouse, unknown_orders_pass))
+        judged = judged.withColumn("late", F.lit(False))
         warehouse.clear("quarantined_lines")
         warehouse.clear("line_violations")
 
-        # A batch keeps its size, of which a part may have been admitted order by order.
+        # A part of a batch may have been admitted before, order by order or ahead of late lines.
+        earlier = since_first(warehouse["admitted_lines"], judged, "batch_id").select("batch_id")
+        revised = _verdicts(judged.unionByName(earlier, allowMissingColumns=True))
         verdicts = warehouse["line_batches"]
-        sizes = verdicts.select("batch_id", "line_count")
-        revised = sizes.join(_verdicts(judged).drop("line_count"), "batch_id")
         admitted, _ = warehouse.together(
             lambda: _store_outcomes(warehouse, judged, per_order),
             lambda: warehouse.replace("line_batches", upsert(verdicts, revised, ["batch_id"])),
@@ -117,31 +129,15 @@ def retry_quarantined_lines(
     return admitted
 
 
-def _new_lines(tables: Tables, feed: DataFrame) -> DataFrame:
-    """The lines of the batches on which no earlier run has passed a verdict."""
-    return not_logged(clean_codes(feed), tables["line_batches"], ["batch_id"])
-
-
-def _judge(lines: DataFrame, tables: Tables, unknown_orders_pass: bool) -> DataFrame:
-    """Give each line its `customer_num`, and an offending one also a `reason` and a `message`."""
-    owned = materialize(with_customers(lines, tables["sales_orders"]))
-    judged = with_reasons(owned, tables["purchase_permissions"])
-    if unknown_orders_pass:
-        judged = judged.withColumn("reason", F.when(F.col("known_order"), F.col("reason")))
-    message = sentence(
-        "Customer ", F.col("customer_num"), " may not buy product ", key_text(*PRODUCT)
-    )
-    return judged.withColumn("message", F.when(F.col("reason").isNotNull(), message))
-
-
 def _store_outcomes(warehouse: Warehouse, judged: DataFrame, per_order: bool) -> DataFrame:
     """Send each line to the tables for its outcome, and return the accepted ones."""
     unit = ["batch_id"]
     if per_order:
         # As text, a missing order number is a key like any other.
         judged, unit = judged.withColumn("order_key", key_text("order_num")), [*unit, "order_key"]
+    late = {"outcome": F.lit("late"), "reason": F.lit(LATE_FOR_BATCH)}
     stored = warehouse.route(
-        label_outcomes(judged, unit),
+        update_where(label_outcomes(judged, unit), F.col("late"), **late),
         "outcome",
         OUTCOME_TABLES,
         also_to={"accepted": "order_lines", "offending": "line_violations"},

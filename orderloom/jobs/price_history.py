@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.stamps import acting_user, wall_time
 from orderloom.jobs.ids import last_id
-from orderloom.operators.joins import flag_matching, not_logged, not_matching
+from orderloom.operators.joins import narrowed, since_first
 from orderloom.operators.merge import apply_defaults, update_where
 from orderloom.operators.windows import assign_ids, highest_id
 from orderloom.sources.schemas import PRODUCT
@@ -43,8 +43,9 @@ def new_entries(
     """Complete changes to entries that continue the history, numbering them in `order`.
 
     Columns that the changes omit take their defaults: the run time, the acting user and the
-    active status.
+    active status. A warehouse whose source has no history starts one.
     """
+    warehouse.start("price_history")
     return apply_defaults(
         assign_ids(changes, order, "history_id", last_id(warehouse, "price_history", "history_id")),
         {"changed_at": wall_time(at), "changed_by": acting_user(user), "status": F.lit(ACTIVE)},
@@ -62,30 +63,53 @@ def log_price_changes(
 
 def entries_since_source(warehouse: Warehouse) -> DataFrame:
     """The entries that jobs have added to the history with which the warehouse started."""
-    supplied = Tables(warehouse.spark, warehouse.folder)["price_history"]
-    is_new = F.col("history_id") > highest_id(supplied, "history_id")
-    return warehouse["price_history"].where(is_new)
+    source, entries = Tables(warehouse.spark, warehouse.folder), warehouse["price_history"]
+    if "price_history" not in source.names():
+        return entries
+    return entries.where(F.col("history_id") > highest_id(source["price_history"], "history_id"))
 
 
 def capture_price_changes(warehouse: Warehouse, feed: DataFrame) -> None:
     """Log the price changes in a feed of old and new product images, each of them once.
 
-    An image whose partner has not come yet waits in `unpaired_images` for a later run. The new
-    entries also go to `statement_price_changes`, which keeps the statement that caused them.
+    `image_pairs` gains a row for each pair of which a run brings a new image. A later run looks up
+    only the pairs that it names, so an image finds its partner however late it is, and one that is
+    sent again adds nothing. The new entries also go to `statement_price_changes`, which keeps the
+    statement that caused them.
     """
     with warehouse.atomic():
-        logged = warehouse["statement_price_changes"]
-        arrived = not_logged(_as_half_pairs(clean_codes(feed)), logged, IMAGE_PAIR)
-        images = arrived.unionByName(warehouse["unpaired_images"])
-        halves = [F.max(name).alias(name) for name in images.columns if name not in IMAGE_PAIR]
-        pairs = materialize(images.groupBy(*IMAGE_PAIR).agg(*halves))
-
-        entries = new_entries(warehouse, pairs.where(price_changed()), IMAGE_PAIR)
-        unpaired = pairs.where(F.col("has_before") != F.col("has_after"))
-        warehouse.together(
-            lambda: warehouse.append("statement_price_changes", entries, also_to="price_history"),
-            lambda: warehouse.replace("unpaired_images", unpaired),
+        arrived = _as_half_pairs(clean_codes(feed))
+        known = since_first(warehouse["image_pairs"], feed, "statement_id")
+        images = F.col("has_before").cast("int") + F.col("has_after").cast("int")
+        known = narrowed(known, arrived, IMAGE_PAIR, feed).withColumn("known_images", images)
+        halves = [F.max(name).alias(name) for name in known.columns if name not in IMAGE_PAIR]
+        pairs = warehouse.append(
+            "image_pairs",
+            arrived.withColumn("known_images", F.lit(0))
+            .unionByName(known)
+            .groupBy(*IMAGE_PAIR)
+            .agg(*halves)
+            .where(images > F.col("known_images")),
         )
+        entries = new_entries(warehouse, pairs.where(price_changed()), IMAGE_PAIR)
+        warehouse.append("statement_price_changes", entries, also_to="price_history")
+
+
+def is_paired() -> Column:
+    """Whether a row of `image_pairs` has both images."""
+    return F.col("has_before") & F.col("has_after")
+
+
+def unpaired(pairs: DataFrame) -> DataFrame:
+    """The images in some `image_pairs` whose partner has not come, each with its `side`."""
+    side = F.when(F.col("has_before"), "before").otherwise("after").alias("side")
+    seen = (F.max(name).alias(name) for name in ("has_before", "has_after"))
+    return pairs.groupBy(*IMAGE_PAIR).agg(*seen).where(~is_paired()).select(*IMAGE_PAIR, side)
+
+
+def unpaired_images(tables: Tables) -> DataFrame:
+    """The product images that wait for their partner. Those of a renumbered product always will."""
+    return unpaired(tables["image_pairs"])
 
 
 def _as_half_pairs(images: DataFrame) -> DataFrame:
@@ -107,7 +131,9 @@ def open_price_history(
 ) -> None:
     """Give each product that has no entry yet a first one, which holds its present price."""
     with warehouse.atomic():
-        unlogged = not_matching(warehouse["products"], warehouse["price_history"], PRODUCT)
+        warehouse.start("price_history")
+        logged = warehouse["price_history"].select(*PRODUCT).distinct()
+        unlogged = warehouse["products"].join(logged, PRODUCT, "left_anti")
         prices = materialize(unlogged.select(*PRODUCT, F.col("unit_price").alias("new_price")))
         warehouse.append("price_history", new_entries(warehouse, prices, at=at, user=user))
 
@@ -118,7 +144,8 @@ def soft_delete_entries(warehouse: Warehouse, ids: DataFrame) -> None:
     Repeated and unknown ids do no harm.
     """
     with warehouse.atomic():
-        flagged = flag_matching(warehouse.stored("price_history"), ids, ["history_id"], "deleted")
+        targets = ids.select("history_id", F.lit(True).alias("deleted")).distinct()
+        flagged = warehouse.stored("price_history").join(targets, "history_id", "left")
         retired = update_where(flagged, F.col("deleted"), status=F.lit(INACTIVE))
         warehouse.replace("price_history", retired)
 

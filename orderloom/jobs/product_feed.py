@@ -14,6 +14,7 @@ from orderloom.functions.text import key_text, sentence
 from orderloom.jobs.price_history import capture_price_changes, log_price_changes
 from orderloom.operators.admission import refusal_of_all
 from orderloom.operators.constraints import key_violations
+from orderloom.operators.joins import narrowed
 from orderloom.operators.merge import conform, pick_per_key, upsert
 from orderloom.reports.catalog import catalog_changes
 from orderloom.sources.schemas import PRODUCT
@@ -70,7 +71,10 @@ def replace_catalog(
 
 
 def _update_products(warehouse: Warehouse, feed: DataFrame) -> None:
-    products, seen = warehouse["products"], warehouse["latest_product_images"]
+    products, seen = (
+        narrowed(warehouse[name], clean_codes(feed), PRODUCT, feed)
+        for name in ("products", "latest_product_images")
+    )
     rank = F.struct(*_IMAGE_ORDER)
     newer = (
         latest_images(feed)
@@ -81,4 +85,4 @@ def _update_products(warehouse: Warehouse, feed: DataFrame) -> None:
     removed = seen.where(~F.col("listed")).select(*PRODUCT, "status")
     statuses = upsert(removed, products.select(*PRODUCT, "status"), PRODUCT)
     applied = warehouse.upsert("latest_product_images", newer.join(statuses, PRODUCT, "left"))
-    warehouse.replace("products", apply_images(products, applied))
+    warehouse.upsert("products", applied, removed=~F.col("listed"))

@@ -1,41 +1,33 @@
-"""The tables `product_totals` and `product_ranking`, kept current without rereading old lines."""
+"""Stored totals per product: the ranking, and the totals of each table of lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
 from pyspark.sql import functions as F
 
 from orderloom.facts import product_totals
-from orderloom.functions.money import total
 from orderloom.reports.products import MIN_RANKED_PRODUCTS, rank_totals
-from orderloom.sources.schemas import PRODUCT
 from orderloom.sources.warehouse import Warehouse
 
-_TOTALS = "product_totals"
-
-
-def current_totals(warehouse: Warehouse) -> DataFrame:
-    """Revenue and units per product: the stored totals plus the lines appended since.
 
-    All lines are read only if no totals are stored yet, or the lines have been rewritten.
-    """
-    new_lines = warehouse.since_bookmark("order_lines", _TOTALS)
-    if new_lines is None:
-        return product_totals(warehouse["order_lines"])
-    return (
-        warehouse.stored(_TOTALS)
-        .unionByName(product_totals(new_lines))
-        .groupBy(*PRODUCT)
-        .agg(total("revenue").alias("revenue"), F.sum("units").alias("units"))
-    )
+def refresh_product_ranking(warehouse: Warehouse, min_products: int = MIN_RANKED_PRODUCTS) -> None:
+    """Store revenue and units as `product_totals`, and the `product_ranking` that follows."""
+    with warehouse.atomic():
+        totals = warehouse.replace("product_totals", product_totals(warehouse["order_lines"]))
+        warehouse.replace("product_ranking", rank_totals(totals, warehouse, min_products))
 
 
-def refresh_product_ranking(warehouse: Warehouse, min_products: int = MIN_RANKED_PRODUCTS) -> None:
-    """Bring the totals of all products up to date, and store the ranking that follows from them.
+def store_totals_by_source(
+    warehouse: Warehouse, names: Sequence[str] = ("order_lines", "incoming_lines")
+) -> None:
+    """Fill `totals_by_source` anew with revenue and units per product from each table of lines.
 
-    The totals also cover unranked products, as these enter once their maker lists enough.
+    The results land by position in the table's declared columns. If one does not fit, the table
+    stays as it was.
     """
     with warehouse.atomic():
-        totals = warehouse.replace(_TOTALS, current_totals(warehouse))
-        warehouse.bookmark("order_lines", _TOTALS)
-        warehouse.replace("product_ranking", rank_totals(totals, warehouse, min_products))
+        warehouse.clear("totals_by_source")
+        for name in names:
+            totals = product_totals(warehouse[name]).select(F.lit(name), "*")
+            warehouse.append_by_position("totals_by_source", totals)

@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.jobs import (
     catalog_feed,
     customer_feed,
+    customer_merge,
     customer_stats,
     line_gate,
     loading,
     price_history,
     product_feed,
+    product_ranking,
     repricing,
     repricing_trials,
     segments,
@@ -107,11 +109,27 @@ def customer_versions(spark: SparkSession, data_dir: str, out_dir: str | None =
     return Warehouse.over(spark, data_dir, out_dir).replace("customer_versions", versions)
 
 
+def merge_duplicate_customers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Merge the records of each firm, and return what every remaining customer now has."""
+    warehouse = Warehouse.over(spark, data_dir, out_dir)
+    customer_merge.merge_duplicate_customers(warehouse)
+    return customer_merge.merge_outcomes(warehouse)
+
+
+def append_by_position(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the product totals of the order lines and of the incoming lines, and return them."""
+    warehouse = Warehouse.over(spark, data_dir, out_dir)
+    product_ranking.store_totals_by_source(warehouse)
+    return warehouse["totals_by_source"]
+
+
 def reprice_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Reprice all makers by 10%, and return both price lists."""
+    """Reprice all makers by 10%, and return what both price lists gained."""
     warehouse = Warehouse.over(spark, data_dir, out_dir)
     repricing.reprice_products(warehouse, RUN_ID)
-    return repricing.price_lists(warehouse)
+    return repricing.listed_by_run(warehouse, RUN_ID)
 
 
 def reprice_maker_range(
@@ -119,8 +137,10 @@ def reprice_maker_range(
 ) -> DataFrame:
     """Reprice the makers from HSK to NRG by 10%, and return all products with their list price."""
     warehouse = Warehouse.over(spark, data_dir, out_dir)
-    repricing.reprice_products(warehouse, RUN_ID, first_maker="HSK", last_maker="NRG")
-    listed = repricing.price_lists(warehouse).withColumnRenamed("unit_price", "list_price")
+    makers = {"first_maker": "HSK", "last_maker": "NRG"}
+    repricing.reprice_products(warehouse, RUN_ID, **makers)
+    listed = repricing.listed_by_run(warehouse, RUN_ID, **makers)
+    listed = listed.withColumnRenamed("unit_price", "list_price")
     return warehouse["products"].join(listed.select(*PRODUCT, "list_price"), PRODUCT, "left")
 
 

@@ -9,18 +9,20 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.facts import product_totals
 from orderloom.functions.money import LINE_PRICE, overflows_catalog, raised_price
 from orderloom.functions.rules import first_label, in_range
 from orderloom.jobs.price_history import log_price_changes
-from orderloom.jobs.product_ranking import current_totals
 from orderloom.operators.admission import Admission, accept_by_group
 from orderloom.operators.merge import replace_where, upsert
 from orderloom.sources.schemas import PRODUCT
 from orderloom.sources.scratch import materialize
+from orderloom.sources.tables import Tables, of_maker_range
 from orderloom.sources.warehouse import Warehouse
 
 PRICE_LISTS = {"high": "price_list_high", "low": "price_list_low"}
@@ -63,17 +65,24 @@ def reprice_products(
     """Append the new prices of an inclusive range of makers to the two price lists.
 
     The products are marked repriced but keep their catalogue price. Running the same range again
-    under the same `run_id` does nothing.
+    under the same `run_id` does nothing, and is an error at another rate.
     """
+    run = _run_name(run_id, "reprice", first_maker, last_maker)
 
     def append_lists(accepted: DataFrame) -> None:
-        warehouse.route(at_new_prices(accepted), "tier", PRICE_LISTS)
+        rows = at_new_prices(accepted).withColumn("run", F.lit(run))
+        warehouse.route(rows, "tier", PRICE_LISTS, dict.fromkeys(PRICE_LISTS, "repriced_products"))
+
+    work = partial(_reprice, warehouse, rate, first_maker, last_maker, append_lists)
+    warehouse.once(run, work, arguments=_rate_text(rate))
 
-    makers = in_range("manu_code", first_maker, last_maker)
-    warehouse.once(
-        f"{run_id}/reprice/{first_maker}-{last_maker}",
-        lambda: _reprice(warehouse, rate, makers, append_lists),
-    )
+
+def listed_by_run(
+    tables: Tables, run_id: str, first_maker: str | None = None, last_maker: str | None = None
+) -> DataFrame:
+    """The rows that one call of `reprice_products` added to the lists, each with its `tier`."""
+    run = _run_name(run_id, "reprice", first_maker, last_maker)
+    return tables["repriced_products"].where(F.col("run") == run).drop("run")
 
 
 def merge_price_lists(
@@ -93,7 +102,7 @@ def merge_price_lists(
             fresh = at_new_prices(accepted).where(F.col("tier") == tier).select(*listed.columns)
             warehouse.replace(name, upsert(listed, fresh, PRODUCT))
 
-    _reprice(warehouse, rate, in_range("manu_code", first_maker, last_maker), merge_lists)
+    _reprice(warehouse, rate, first_maker, last_maker, merge_lists)
 
 
 def publish_prices(
@@ -108,17 +117,16 @@ def publish_prices(
     """Store the new prices in the catalogue itself, and log each one that really changed.
 
     Running the same range again under the same `run_id` does nothing, so no price rises twice.
+    At another rate it is an error.
     """
 
     def log_changes(accepted: DataFrame) -> None:
         prices = accepted.withColumnRenamed("unit_price", "old_price")
         log_price_changes(warehouse, prices, at, user)
 
-    makers = in_range("manu_code", first_maker, last_maker)
-    warehouse.once(
-        f"{run_id}/publish_prices/{first_maker}-{last_maker}",
-        lambda: _reprice(warehouse, rate, makers, log_changes, into_catalog=True),
-    )
+    run = _run_name(run_id, "publish_prices", first_maker, last_maker)
+    work = partial(_reprice, warehouse, rate, first_maker, last_maker, log_changes, True)
+    warehouse.once(run, work, arguments=_rate_text(rate))
 
 
 def price_lists(warehouse: Warehouse) -> DataFrame:
@@ -131,17 +139,27 @@ def at_new_prices(proposed: DataFrame) -> DataFrame:
     return proposed.withColumn("unit_price", F.col("new_price"))
 
 
+def _run_name(run_id: str, job: str, first_maker: str | None, last_maker: str | None) -> str:
+    return f"{run_id}/{job}/{first_maker}-{last_maker}"
+
+
+def _rate_text(rate: Decimal) -> str:
+    return f"rate {rate.normalize():f}"
+
+
 def _reprice(
     warehouse: Warehouse,
     rate: Decimal,
-    makers: Column,
+    first_maker: str | None,
+    last_maker: str | None,
     store_prices: Callable[[DataFrame], None],
     into_catalog: bool = False,
 ) -> None:
     """Mark the accepted makers' products, hand them to `store_prices`, and report the others."""
     with warehouse.atomic():
-        products = warehouse["products"]
-        tiered = assign_tiers(products.where(makers), current_totals(warehouse))
+        products, makers = warehouse["products"], in_range("manu_code", first_maker, last_maker)
+        lines = of_maker_range(warehouse.stored("order_lines"), first_maker, last_maker)
+        tiered = assign_tiers(products.where(makers), product_totals(lines))
         accepted, refused = propose_prices(tiered, rate)
 
         repriced = at_new_prices(accepted) if into_catalog else accepted

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderloom.facts import customer_spend
 from orderloom.functions.rules import first_label, in_range
-from orderloom.functions.text import key_text, sentence
+from orderloom.functions.text import NUMBER_WIDTH, fixed_width, key_text, sentence
 from orderloom.operators.admission import accept_by_row, refusal_of_all
 from orderloom.operators.constraints import key_violations, width_rules
 from orderloom.operators.joins import flag_matching
@@ -42,10 +42,18 @@ def customer_violations(customers: DataFrame, checked: Sequence[str]) -> DataFra
     """The customers with a bad key, or with too wide a value in one of the `checked` columns."""
     too_wide = accept_by_row(customers, width_rules({name: _WIDTHS[name] for name in checked}))
     bad_keys = key_violations(customers, ["customer_num"]).drop("row_count")
-    message = sentence("customer ", key_text("customer_num"), ": ", F.col("reason"))
+    number = fixed_width(key_text("customer_num"), NUMBER_WIDTH)
+    message = sentence("customer ", number, ": ", F.col("reason"))
     return bad_keys.union(too_wide.refused.select(bad_keys.columns)).withColumn("message", message)
 
 
+def check_customers(warehouse: Warehouse) -> None:
+    """Store as `segment_violations` what would refuse a migration of all customers."""
+    with warehouse.atomic():
+        violations = customer_violations(warehouse["customers"], tuple(_WIDTHS))
+        warehouse.replace("segment_violations", violations)
+
+
 def segment_customers(
     warehouse: Warehouse,
     first_customer: int | None = None,

@@ -6,15 +6,19 @@ Jobs check first and write afterwards, so there is never anything to undo.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.rules import first_label
-from orderloom.operators.joins import flag_matching
+from orderloom.operators.joins import flag_matching, since_first
 from orderloom.sources.scratch import materialize
 
+# Why a row is refused that comes after the verdict on its batch.
+LATE_FOR_BATCH = "late_for_batch"
+
 
 class Refused(RuntimeError):
     """A run was refused as a whole because of the rows that the message names."""
@@ -44,6 +48,20 @@ def accept_by_group(rows: DataFrame, violations: DataFrame, group: Sequence[str]
     return Admission(rows.join(failed, keys, "left_anti"), rows.join(failed, keys, "left_semi"))
 
 
+def unseen_rows(
+    rows: DataFrame, feed: DataFrame, verdicts: DataFrame, *stored: DataFrame
+) -> DataFrame:
+    """Those of a feed's `rows` whose `seq` none of the `stored` tables holds.
+
+    They are `late` if `verdicts` shows that their batch has been judged without them. The plain
+    `feed` tells from where on these logs must be read.
+    """
+    seen = reduce(DataFrame.union, (table.select("seq") for table in stored))
+    judged = since_first(verdicts, feed, "batch_id").select("batch_id", F.lit(True).alias("late"))
+    unseen = rows.join(since_first(seen, feed, "seq"), "seq", "left_anti")
+    return unseen.join(judged, "batch_id", "left").fillna({"late": False})
+
+
 def label_outcomes(judged: DataFrame, group: Sequence[str]) -> DataFrame:
     """Add each row's `outcome`, given the `reason` that offending rows have and others lack.
 

@@ -32,14 +32,27 @@ def matching(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFram
     return lookup(table, rows.select(*keys).distinct(), keys, "left_semi")
 
 
+def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str], feed: DataFrame) -> DataFrame:
+    """A large table that is about to be joined to `rows`, which are no more than those of `feed`.
+
+    While the feed is within the session's limit for broadcasts, the table is cut down to their
+    keys as it is scanned. An outer join would otherwise shuffle all of it for a few rows.
+    """
+    limit = feed.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    as_wide = feed.select(*(F.lit(None).cast(rows.schema[key].dataType) for key in keys))
+    if as_wide._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > limit:
+        return table
+    return table.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
+
+
 def not_matching(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The part of a table whose keys do not occur in `rows`. A null key never occurs."""
     return lookup(table, rows.select(*keys).distinct(), keys, "left_anti")
 
 
 def not_stored(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys a large table lacks. For few rows the table is only scanned."""
-    return not_matching(rows, matching(table, rows, keys), keys)
+    """Those of some distinct rows that a large table lacks. For few, the table is only scanned."""
+    return rows.join(table.join(rows, list(keys), "left_semi"), list(keys), "left_anti")
 
 
 def flag_matching(table: DataFrame, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.rules import first_label
+from orderloom.functions.text import sentence
 
 
 def apply_defaults(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
@@ -25,6 +26,22 @@ def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     )
 
 
+def conform_by_position(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Give rows these columns and types in order, whatever their own names.
+
+    Another number of columns is an error, and a value that does not fit fails the job.
+    """
+    if len(rows.columns) != len(columns):
+        raise ValueError(f"{len(rows.columns)} columns cannot fill the {len(columns)} of the table")
+
+    def converted(name: str) -> Column:
+        value = F.col(name).try_cast(columns[name])
+        error = F.raise_error(sentence(F.col(name), f" does not fit {name} {columns[name]}"))
+        return F.when(F.col(name).isNotNull() & value.isNull(), error).otherwise(value)
+
+    return rows.toDF(*columns).select(*(converted(name).alias(name) for name in columns))
+
+
 def update_where(rows: DataFrame, condition: Column, **values: Column) -> DataFrame:
     """Set columns in the rows where a condition holds. All values see the row as it was."""
     return rows.withColumns(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.jobs.customer_stats import customer_stats
-from orderloom.jobs.line_gate import admit_lines
+from orderloom.jobs.line_gate import admit_lines, grant_permissions, retry_quarantined_lines
 from orderloom.jobs.product_ranking import refresh_product_ranking
 from orderloom.sources.schemas import PRODUCT
 from orderloom.sources.scratch import materialize
@@ -48,6 +48,19 @@ def gate_then_refresh_stats(warehouse: Warehouse, feed: DataFrame, run_id: str)
     warehouse.once(f"{run_id}/gate_then_refresh_stats", admit_and_refresh)
 
 
+def grant_then_retry_lines(warehouse: Warehouse, grants: DataFrame, run_id: str) -> None:
+    """Add granted permissions, and admit the quarantined batches that are then in order.
+
+    `lines_freed_by_grants` holds the lines that this admitted.
+    """
+
+    def grant_and_retry() -> None:
+        grant_permissions(warehouse, grants)
+        warehouse.replace("lines_freed_by_grants", retry_quarantined_lines(warehouse))
+
+    warehouse.once(f"{run_id}/grant_then_retry_lines", grant_and_retry)
+
+
 def _touched_stats(
     customers: DataFrame, orders: DataFrame, earlier: DataFrame, added: DataFrame
 ) -> DataFrame:

@@ -23,7 +23,12 @@ from orderloom.jobs.line_gate import admit_lines
 from orderloom.jobs.product_feed import replay_product_updates
 from orderloom.jobs.product_ranking import refresh_product_ranking
 from orderloom.jobs.repricing import PRICE_LISTS, STANDARD_RATE, merge_price_lists
-from orderloom.jobs.segments import SEGMENT_TABLES, segment_customers, segmented_customers
+from orderloom.jobs.segments import (
+    SEGMENT_TABLES,
+    check_customers,
+    segment_customers,
+    segmented_customers,
+)
 from orderloom.quality.reconciliation import reconcile_feeds
 from orderloom.reports.catalog import product_catalog
 from orderloom.reports.customers import above_average_customers
@@ -43,7 +48,7 @@ _LAST_CLOSE = "last_close"
 # The tables that the summary of a close accounts for, by the job that changes them.
 CLOSE_OUTPUTS = {
     "catalog_feed": ("products", "manufacturers", "catalog_batches", "quarantined_catalog_rows"),
-    "product_feed": ("price_history", "statement_price_changes", "unpaired_images"),
+    "product_feed": ("price_history", "statement_price_changes", "image_pairs"),
     "customer_feed": ("customers", "customer_audit", "customer_change_rejects"),
     "line_feed": ("order_lines", "line_batches", "admitted_lines", "quarantined_lines"),
     "customer_stats": ("customer_stats",),
@@ -108,13 +113,18 @@ def nightly_close(
     tables and run side by side. Readers that go through `last_close` see none of it until the
     last step has finished. That step stores the size of each table as `close_summary`, and what
     became of the night's feed rows as `feed_reconciliation`.
+
+    A stored customer with too wide a value stops the close after the feeds, with `Refused`.
+    `segment_violations` then lists all of them.
     """
     steps = {
         "feeds": lambda: apply_feeds(warehouse, feeds),
+        "customer_check": lambda: check_customers(warehouse),
         "maintenance": lambda: warehouse.together(
             lambda: refresh_customer_stats(warehouse),
-            lambda: segment_customers(warehouse, checked=()),
-            lambda: _rank_then_reprice(warehouse, rate),
+            lambda: segment_customers(warehouse),
+            lambda: refresh_product_ranking(warehouse),
+            lambda: merge_price_lists(warehouse, rate),
         ),
         "reports": lambda: _store_reports(warehouse),
         "summary": lambda: _seal(warehouse, feeds),
@@ -146,11 +156,6 @@ def _run_steps(warehouse: Warehouse, run: str, steps: Mapping[str, Callable[[],
             warehouse.mark(f"{run}/{name}", version + 1)
 
 
-def _rank_then_reprice(warehouse: Warehouse, rate: Decimal) -> None:
-    refresh_product_ranking(warehouse)
-    merge_price_lists(warehouse, rate)
-
-
 def _store_reports(warehouse: Warehouse) -> None:
     def store(report: Callable[..., DataFrame], **stored: DataFrame) -> Callable[[], object]:
         return lambda: warehouse.replace(report.__name__, report(warehouse, **stored))

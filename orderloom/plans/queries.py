@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.jobs.catalog_feed import ingest_catalog
+from orderloom.jobs.line_gate import admit_lines
 from orderloom.jobs.queries import RUN_ID
 from orderloom.plans import intake, nightly
 from orderloom.quality.reconciliation import reconcile_feeds
@@ -45,6 +46,16 @@ def gate_then_refresh_stats(
     return warehouse["stats_after_intake"]
 
 
+def grant_then_retry_lines(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Gate the incoming lines, apply the feed of grants, and return the lines that it frees."""
+    warehouse = Warehouse.over(spark, data_dir, out_dir)
+    admit_lines(warehouse, warehouse.verified("incoming_lines"))
+    intake.grant_then_retry_lines(warehouse, warehouse.verified("permission_grants"), RUN_ID)
+    return warehouse["lines_freed_by_grants"]
+
+
 def apply_then_reconcile_feeds(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

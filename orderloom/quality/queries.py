@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.quality import checks
+from orderloom.functions.text import NUMBER_WIDTH
+from orderloom.quality import checks, error_log
 from orderloom.sources.tables import Tables
 from orderloom.sources.warehouse import Warehouse
 
@@ -29,6 +30,18 @@ def check_feed_widths(spark: SparkSession, data_dir: str, out_dir: str | None =
     return warehouse.replace("width_violations", checks.check_feed_widths(warehouse))
 
 
+def feed_error_log(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    width: int = NUMBER_WIDTH,
+) -> DataFrame:
+    """The faulty customer changes and incoming lines, stored as `feed_error_log`."""
+    warehouse = Warehouse.over(spark, data_dir, out_dir)
+    faults = error_log.feed_error_log(warehouse, Tables(spark, data_dir), width)
+    return warehouse.replace("feed_error_log", faults)
+
+
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the rows that point to something missing."""
     return checks.check_references(Tables(spark, data_dir))

@@ -7,37 +7,56 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.jobs.price_history import IMAGE_PAIR, is_paired, price_changed, unpaired
 from orderloom.operators.joins import since_first
 from orderloom.sources.tables import Tables
 
 _FATES = ("offered", "applied", "set_aside")
+# For each feed that numbers its rows, the tables of those applied and of those set aside.
+_STORED_IN = {
+    "customer_changes": ("customer_audit", "customer_change_rejects"),
+    "catalog_inserts": ("admitted_catalog_rows", "quarantined_catalog_rows"),
+    "incoming_lines": ("admitted_lines", "quarantined_lines"),
+}
 
 
 def reconcile_feeds(tables: Tables, feeds: Tables) -> DataFrame:
-    """Per feed that numbers its rows by `seq`, what has become of them in a warehouse's tables.
+    """Per feed, what has become of its rows, going by the rows that a warehouse really stores.
 
-    Each row `offered` should be either `applied` or `set_aside`, once. A row is `unaccounted`
-    for if its job has not run yet, or if it came after its batch had been judged. One that is
-    `counted_twice` means that tables were changed behind the jobs' back.
+    Each row `offered` should be either `applied` or `set_aside`, once. An image of the product feed
+    is set aside until its partner comes, and a changed price is applied once it is logged. A row is
+    `unaccounted` for if its job has not run yet. Otherwise such a row, like one that is
+    `counted_twice`, means that tables were changed behind the jobs' back.
     """
-    catalog_rows = feeds["catalog_inserts"]
-    loaded = catalog_rows.join(tables["catalog_batches"].where("accepted"), "batch_id")
-    outputs = {
-        "customer_changes": (tables["customer_audit"], tables["customer_change_rejects"]),
-        "catalog_inserts": (loaded, tables["quarantined_catalog_rows"]),
-        "incoming_lines": (tables["admitted_lines"], tables["quarantined_lines"]),
-    }
-    accounts = [_account(name, feeds[name], *logs) for name, logs in outputs.items()]
-    return reduce(DataFrame.union, accounts)
-
-
-def _account(feed: str, offered: DataFrame, applied: DataFrame, set_aside: DataFrame) -> DataFrame:
-    """One shuffle of bare numbers, in which the logs take part only from the feed's first on."""
-    sides = [offered, since_first(applied, offered, "seq"), since_first(set_aside, offered, "seq")]
-    sightings = [rows.select("seq", F.lit(fate).alias("fate")) for rows, fate in zip(sides, _FATES)]
+    accounts = [
+        _account(
+            name,
+            ["seq"],
+            feeds[name],
+            *(since_first(tables[log], feeds[name], "seq") for log in logs),
+        )
+        for name, logs in _STORED_IN.items()
+    ]
+    return reduce(DataFrame.union, accounts, _account_for_images(tables, feeds["product_updates"]))
+
+
+def _account_for_images(tables: Tables, images: DataFrame) -> DataFrame:
+    pairs, logged = (
+        since_first(tables[log], images, "statement_id")
+        for log in ("image_pairs", "statement_price_changes")
+    )
+    unchanged = pairs.where(is_paired() & ~price_changed().eqNullSafe(True))
+    settled = logged.select(*IMAGE_PAIR).union(unchanged.select(*IMAGE_PAIR))
+    applied = settled.withColumn("side", F.explode(F.lit(["before", "after"])))
+    return _account("product_updates", [*IMAGE_PAIR, "side"], images, applied, unpaired(pairs))
+
+
+def _account(feed: str, key: list[str], *sides: DataFrame) -> DataFrame:
+    """One shuffle of the bare keys of the rows with each of the fates."""
+    sightings = [rows.select(*key, F.lit(fate).alias("fate")) for rows, fate in zip(sides, _FATES)]
     rows = (
         reduce(DataFrame.union, sightings)
-        .groupBy("seq")
+        .groupBy(*key)
         .agg(*(F.count_if(F.col("fate") == fate).alias(fate) for fate in _FATES))
         .where(F.col("offered") > 0)
     )

@@ -40,12 +40,19 @@ def order_line_details(tables: Tables) -> DataFrame:
     states = tables["customers"].select("customer_num", "state")
     orders = tables["sales_orders"].join(states, "customer_num", "left")
     prices = tables["products"].select(*PRODUCT, F.col("unit_price").alias("catalog_price"))
-    # The texts come last, so that the lines are as narrow as can be in the earlier shuffles.
-    return (
-        lines.join(prices, PRODUCT, "left")
-        .join(orders, "order_num", "left")
+    # A type or maker may be known where the product is not, so the lines say what to describe.
+    described = (
+        lines.select(*PRODUCT)
+        .distinct()
+        .join(prices, PRODUCT, "left")
         .join(tables["product_types"], "stock_num", "left")
         .join(tables["manufacturers"], "manu_code", "left")
+        .withColumnsRenamed({name: f"described_{name}" for name in PRODUCT})
+    )
+    same_product = [F.col(name).eqNullSafe(F.col(f"described_{name}")) for name in PRODUCT]
+    return (
+        lines.join(orders, "order_num", "left")
+        .join(described, same_product, "left")
         .select(
             *lines.columns,
             "order_date",

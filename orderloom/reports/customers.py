@@ -59,7 +59,7 @@ def duplicate_customer_groups(tables: Tables) -> DataFrame:
     Every customer gets the lowest number of its group and the group's size.
     """
     customers = tables["customers"]
-    members = connected_components(_firm_links(customers)).toDF("customer_num", "group_num")
+    members = duplicate_records(customers)
     others = members.groupBy("group_num").agg(F.count("*").alias("others"))
     grouped = customers.join(members, "customer_num", "left").select(
         "customer_num", F.coalesce("group_num", "customer_num").alias("group_num")
@@ -69,6 +69,11 @@ def duplicate_customer_groups(tables: Tables) -> DataFrame:
     )
 
 
+def duplicate_records(customers: DataFrame) -> DataFrame:
+    """Each customer whose firm has a record with a lower number, and the lowest as `group_num`."""
+    return connected_components(_firm_links(customers)).toDF("customer_num", "group_num")
+
+
 def _firm_links(customers: DataFrame) -> DataFrame:
     """Link each customer to the lowest one with the same phone or address, not to all of them."""
     phone = digits_only("phone")

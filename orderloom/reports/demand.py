@@ -10,16 +10,19 @@ from orderloom.functions.money import as_amount, line_cents, total_line_value
 from orderloom.functions.text import sentence
 from orderloom.operators.top import top_groups
 from orderloom.reports.products import ranked_products
-from orderloom.sources.schemas import PRODUCT
+from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Tables
 
 
 def monthly_demand_top_state(tables: Tables, ranking: DataFrame | None = None) -> DataFrame:
     """Demand for ranked products per type, month and customer, in the state with most customers.
 
-    Months pool the years. Pass a stored `ranking` to save computing it again.
+    Months pool the years. Pass the stored `ranking` of the same tables to save computing it again.
     """
     ranking = ranked_products(tables) if ranking is None else ranking
+    # A ranked maker's products are all ranked if their type is known, which the join to the types
+    # below sees to. The lines thus need no shuffle by product.
+    makers = materialize(ranking.select("manu_code").distinct())
     customers = tables["customers"]
     top_state = top_groups(customers.dropna(subset="state"), "state", F.count("*")).select("state")
     residents = customers.where(F.col("state") == top_state.scalar()).select(
@@ -28,8 +31,8 @@ def monthly_demand_top_state(tables: Tables, ranking: DataFrame | None = None) -
     orders = tables["sales_orders"].join(residents, "customer_num", "left_semi")
     demand = (
         tables["order_lines"]
+        .join(makers, "manu_code", "left_semi")
         .join(orders, "order_num")
-        .join(ranking.select(*PRODUCT), PRODUCT)
         .groupBy("stock_num", F.month("order_date").alias("month"), "customer_num")
         .agg(
             F.count_distinct("order_num").alias("order_count"),

@@ -12,7 +12,7 @@ from orderloom.sources.tables import Tables
 
 
 def line_outcomes(tables: Tables) -> DataFrame:
-    """What became of each line offered so far: 'accepted', 'offending', or 'held' for another."""
+    """What became of each line offered so far: 'accepted', 'offending', 'held' or 'late'."""
     identity = ["seq", "batch_id", "order_num"]
     admitted = tables["admitted_lines"].select(*identity, F.lit("accepted").alias("outcome"))
     return admitted.unionByName(tables["quarantined_lines"].select(*identity, "outcome"))
@@ -31,7 +31,7 @@ def refused_batch_customers(tables: Tables) -> DataFrame:
         .groupBy("batch_id", "customer_num")
         .agg(
             F.count_if(F.col("outcome") == "offending").alias("offending_lines"),
-            F.count_if(F.col("outcome") == "held").alias("held_lines"),
+            F.count_if(F.col("outcome") != "offending").alias("held_lines"),
             total_line_value().alias("refused_value"),
         )
     )

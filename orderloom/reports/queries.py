@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.reports import (
     catalog,
+    cohorts,
     customers,
     demand,
     makers,
@@ -31,6 +32,11 @@ def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.duplicate_customer_groups(Tables(spark, data_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers order in each later month, and what they spend."""
+    return cohorts.customer_cohort_retention(Tables(spark, data_dir))
+
+
 def product_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products by revenue, kept for later queries as the session's table `product_ranking`."""
     ranking = named_table(products.ranked_products(Tables(spark, data_dir)), "product_ranking")

@@ -34,6 +34,13 @@ def absolute(spark: SparkSession, path: str) -> str:
     return store.makeQualified(location).toString()
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The paths of the folders directly below a folder."""
+    store, location = _locate(spark, path)
+    entries = store.listStatus(location)
+    return sorted(entry.getPath().toString() for entry in entries if entry.isDirectory())
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path, in name order, that matches a glob pattern."""
     store, location = _locate(spark, pattern)

@@ -12,15 +12,10 @@ from orderloom.sources import files
 
 @dataclass
 class TableFolders:
-    """Where the rows of one table lie."""
+    """The columns of one table, and the folders that together hold exactly its rows."""
 
     columns: dict[str, str]
     parts: list[str]
-    """Folders of appended rows, oldest first."""
-    patches: list[str] = field(default_factory=list)
-    """Folders of upserted rows, oldest first. They replace the parts' rows of the same key."""
-    bookmarks: dict[str, int] = field(default_factory=dict)
-    """How many of the parts each incremental reader has seen."""
 
 
 @dataclass
@@ -33,6 +28,8 @@ class Manifest:
     tables: dict[str, TableFolders] = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
     """How far each restartable step or stream has got."""
+    arguments: dict[str, str] = field(default_factory=dict)
+    """What a finished step was run with, where another value would have had another effect."""
 
 
 def read_manifest(spark: SparkSession, root: str, version: int | None = None) -> Manifest | None:
@@ -48,6 +45,14 @@ def read_manifest(spark: SparkSession, root: str, version: int | None = None) ->
     return Manifest(tables=tables, **fields)
 
 
+def catch_up(spark: SparkSession, root: str, known: Manifest) -> Manifest:
+    """The latest version, found by counting on from a known one and without listing all."""
+    version = known.version
+    while files.exists(spark, _path(root, version + 1)):
+        version += 1
+    return known if version == known.version else read_manifest(spark, root, version)
+
+
 def write_manifest(spark: SparkSession, root: str, manifest: Manifest) -> None:
     """Publish a version. `FileExistsError` means that somebody else has published it."""
     content = json.dumps(asdict(manifest), indent=1).encode()

@@ -31,6 +31,7 @@ class Schema:
 _PRODUCT = {"stock_num": "bigint", "manu_code": "string"}
 _PERMISSION = {"customer_num": "bigint", "manu_code": "string", "stock_num": "bigint"}
 _FEED_ROW = {"seq": "bigint", "batch_id": "bigint"}
+_MAKER = {"manu_code": "string", "manu_name": "string", "lead_time": "int"}
 _CUSTOMER = {
     "customer_num": "bigint",
     "fname": "string",
@@ -106,9 +107,7 @@ BASE_TABLES = {
         {**_PRICED_PRODUCT, "status": "string"}, key=tuple(PRODUCT), allowed={"status": ("A",)}
     ),
     "product_types": Schema({"stock_num": "bigint", "description": "string"}, key=("stock_num",)),
-    "manufacturers": Schema(
-        {"manu_code": "string", "manu_name": "string", "lead_time": "int"}, key=("manu_code",)
-    ),
+    "manufacturers": Schema(_MAKER, key=("manu_code",)),
 }
 
 FEEDS = {
@@ -134,12 +133,19 @@ FEEDS = {
     ),
 }
 
+# The feeds whose rows succeed or fail batch by batch.
+BATCH_FEEDS = ("catalog_inserts", "incoming_lines")
+
 # Tables that must be supplied: reading one that is missing is an error.
 INPUT_TABLES = {
     **BASE_TABLES,
     **FEEDS,
     "purchase_permissions": Schema(_PERMISSION),
-    "permission_grants": Schema(_PERMISSION),
+    "price_history": Schema(_HISTORY_ENTRY, key=("history_id",), allowed={"status": ("A", "I")}),
+    "permission_grants": Schema({"seq": "bigint", "granted_at": "timestamp_ntz", **_PERMISSION}),
+    "catalog_snapshots": Schema(
+        {"taken_at": "timestamp_ntz", **_PRICED_PRODUCT, "status": "string"}
+    ),
     "history_deletes": Schema({"history_id": "bigint"}),
 }
 
@@ -158,7 +164,11 @@ KEPT_TABLES = {
         allowed={"operation": ("I", "M")},
     ),
     "customer_change_rejects": Schema({"seq": "bigint", **_CUSTOMER_CHANGE, "reason": "string"}),
+    "customer_merges": Schema(
+        {"customer_num": "bigint", "survivor_num": "bigint", "moved_orders": "bigint"}
+    ),
     # Repricing
+    "repriced_products": Schema({"run": "string", **_PRICED_PRODUCT, "tier": "string"}),
     "price_list_high": Schema(_PRICED_PRODUCT, key=tuple(PRODUCT)),
     "price_list_low": Schema(_PRICED_PRODUCT, key=tuple(PRODUCT)),
     "reprice_rejects": Schema(
@@ -170,10 +180,9 @@ KEPT_TABLES = {
             "overflowed": "boolean",
         }
     ),
-    # The price history and the product feed
-    "price_history": Schema(_HISTORY_ENTRY, key=("history_id",), allowed={"status": ("A", "I")}),
+    # The product feed
     "statement_price_changes": Schema({"statement_id": "bigint", **_HISTORY_ENTRY}),
-    "unpaired_images": Schema(
+    "image_pairs": Schema(
         {"statement_id": "bigint", **_PRICE_CHANGE, "has_before": "boolean", "has_after": "boolean"}
     ),
     "latest_product_images": Schema(
@@ -184,6 +193,8 @@ KEPT_TABLES = {
     "catalog_batches": Schema(
         {"batch_id": "bigint", "row_count": "bigint", "accepted": "boolean", "new_makers": "bigint"}
     ),
+    "admitted_catalog_rows": Schema({**_FEED_ROW, **_CATALOG_ROW}),
+    "created_makers": Schema({**_FEED_ROW, **_MAKER}),
     "catalog_violations": Schema({**_FEED_ROW, **_PRODUCT, "reason": "string"}),
     "quarantined_catalog_rows": Schema({**_FEED_ROW, **_CATALOG_ROW, "reason": "string"}),
     # The permission gate
@@ -220,6 +231,15 @@ KEPT_TABLES = {
         },
         key=tuple(PRODUCT),
     ),
+    "totals_by_source": Schema(
+        {
+            "source_table": "string",
+            "product_type": "bigint",
+            "maker": "string",
+            "revenue": AMOUNT,
+            "units": "bigint",
+        }
+    ),
     "daily_intake": Schema(
         {
             "entry_date": "date",

@@ -5,12 +5,21 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderloom.functions.text import clean_code
+from orderloom.functions.rules import in_range
+from orderloom.functions.text import clean_code, may_be_code, may_be_code_in_range
 from orderloom.operators.merge import conform
 from orderloom.session import apply_plan_settings
 from orderloom.sources import files
-from orderloom.sources.schemas import CODE_COLUMNS, KEPT_TABLES, SCHEMAS, columns_of, ddl
+from orderloom.sources.schemas import (
+    BATCH_FEEDS,
+    CODE_COLUMNS,
+    KEPT_TABLES,
+    SCHEMAS,
+    columns_of,
+    ddl,
+)
 
 # Some sessions infer a time zone for every Parquet timestamp. It is read without one all the same.
 _READ_AS = {"timestamp": "timestamp_ntz"}
@@ -26,6 +35,19 @@ def clean_codes(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: clean_code(name) for name in codes}) if codes else rows
 
 
+def of_makers(stored: DataFrame, makers: Sequence[str]) -> DataFrame:
+    """The rows of some makers, with their codes cleaned. Parquet can skip those of all others."""
+    likely = stored.where(may_be_code("manu_code", makers))
+    return clean_codes(likely).where(F.col("manu_code").isin(*makers))
+
+
+def of_maker_range(stored: DataFrame, first: str | None, last: str | None) -> DataFrame:
+    """The same for an inclusive range of makers. An end that is None is open."""
+    if first is not None or last is not None:
+        stored = stored.where(may_be_code_in_range("manu_code", first, last))
+    return clean_codes(stored).where(in_range("manu_code", first, last))
+
+
 def require_schema(rows: DataFrame, name: str) -> None:
     """Raise an error that names each declared column of table `name` that is missing or wrong."""
     found = {column: _READ_AS.get(data_type, data_type) for column, data_type in rows.dtypes}
@@ -85,7 +107,12 @@ class Tables:
         return read_parquet(self.spark, columns_of(name), [path])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of the files that it holds now and gains later, oldest first."""
+        """A table as a stream of the files that it holds now and gains later, oldest first.
+
+        A feed of batches cannot be limited to `files_per_batch`, as a batch may span several files.
+        """
+        if files_per_batch is not None and name in BATCH_FEEDS:
+            raise ValueError(f"{name} must be read in whole batches, not so many files at a time")
         reader = self.spark.readStream.schema(ddl(columns_of(name)))
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

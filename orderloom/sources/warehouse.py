@@ -3,37 +3,43 @@
 Spark commits one Parquet write at a time, while a job here changes several tables. So each write
 goes to a new folder, and one small manifest then says which folders make up which table. A job
 that stops before its manifest is written has changed nothing that a reader can see. No file is
-ever overwritten or removed.
+ever overwritten or removed, and reading a table is a plain scan of its folders.
 """
 
 from __future__ import annotations
 
 import logging
+import re
 import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from copy import deepcopy
+from copy import copy, deepcopy
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import clean_code
 from orderloom.operators.constraints import enforce_allowed
-from orderloom.operators.merge import conform, pick_per_key, upsert
+from orderloom.operators.merge import conform, conform_by_position, upsert
 from orderloom.session import concurrently
 from orderloom.sources import files
-from orderloom.sources.manifest import Manifest, TableFolders, read_manifest, write_manifest
+from orderloom.sources.manifest import (
+    Manifest,
+    TableFolders,
+    catch_up,
+    read_manifest,
+    write_manifest,
+)
 from orderloom.sources.schemas import CODE_COLUMNS, SCHEMAS, columns_of
-from orderloom.sources.scratch import scratch_path
-from orderloom.sources.tables import Tables, clean_codes, read_parquet, write_parquet
+from orderloom.sources.scratch import materialize, scratch_path
+from orderloom.sources.tables import Tables, read_parquet, write_parquet
 
-# An upsert stores only the changed rows, as a patch. More patches than this are merged into one.
-MAX_PATCHES = 8
-# The table itself is written anew only once several patches add up to this part of its size.
-MAX_PATCH_SHARE = 0.1
+# An upserted table is partitioned by a hash of its key, into folders of about this size.
+PARTITION_BYTES = 256 << 20
 
+_PARTITION = re.compile(r"/key_hash=(\d+)of(\d+)$")
 _log = logging.getLogger(__name__)
 
 
@@ -45,6 +51,10 @@ class WrongSource(ValueError):
     """A warehouse was opened with another source folder than the one that it started from."""
 
 
+class ChangedArguments(ValueError):
+    """A finished step was asked for again, with arguments that would have had another effect."""
+
+
 class Warehouse(Tables):
     """The tables of a source folder, plus all that jobs have published to `root` since.
 
@@ -60,6 +70,7 @@ class Warehouse(Tables):
         self._changing = self._half_done = False
         asked_for = self.root if source is None else files.absolute(spark, str(source))
         self._manifest = read_manifest(spark, self.root, version) or Manifest(asked_for)
+        self._published = self._manifest
         super().__init__(spark, self._manifest.source)
         if source is not None and asked_for != self.folder:
             raise WrongSource(f"{self.root} started from {self.folder}, not from {source}")
@@ -71,7 +82,10 @@ class Warehouse(Tables):
 
     def latest(self) -> Warehouse:
         """This warehouse opened again, with all that has been published in the meantime."""
-        return Warehouse(self.spark, self.root, self.folder)
+        reopened = copy(self)
+        reopened._published = reopened._manifest = catch_up(self.spark, self.root, self._published)
+        reopened._changing = False
+        return reopened
 
     @property
     def version(self) -> int:
@@ -85,11 +99,7 @@ class Warehouse(Tables):
     def stored(self, name: str) -> DataFrame:
         """A table with its values as written, including the changes of an open `atomic` block."""
         table = self._table(name)
-        rows = read_parquet(self.spark, table.columns, table.parts)
-        if not table.patches:
-            return rows
-        key = SCHEMAS[name].key
-        return upsert(_with_clean_key(rows, key), self._upserted_rows(name), key)
+        return read_parquet(self.spark, table.columns, table.parts)
 
     @contextmanager
     def atomic(self) -> Iterator[None]:
@@ -105,36 +115,42 @@ class Warehouse(Tables):
                 self._half_done = True
                 raise
             return
-        published = read_manifest(self.spark, self.root) or self._manifest
-        self._manifest, self._changing, self._half_done = deepcopy(published), True, False
+        self._published = catch_up(self.spark, self.root, self._published)
+        self._manifest, self._changing, self._half_done = deepcopy(self._published), True, False
         try:
             yield
             if self._half_done:
                 raise RuntimeError("A part of this change failed, so none of it is published.")
-            if self._manifest != published:
+            if self._manifest != self._published:
                 self._publish()
-                published = self._manifest
+                self._published = self._manifest
         finally:
-            self._manifest, self._changing = published, False
+            self._manifest, self._changing = self._published, False
 
     def together(self, *changes: Callable[[], object]) -> list:
         """Make changes to different tables side by side, and publish them at once."""
         with self.atomic():
             return concurrently(self.spark, *changes)
 
-    def once(self, step: str, work: Callable[[], object], position: int = 0) -> bool:
+    def once(
+        self, step: str, work: Callable[[], object], position: int = 0, arguments: str | None = None
+    ) -> bool:
         """Do `work` unless `step` has already reached `position`, and say whether it was done.
 
         The step is marked in the manifest that publishes its output, so a restart can neither
-        lose nor repeat it.
+        lose nor repeat it. Asking for it again with other `arguments` raises `ChangedArguments`.
         """
         with self.atomic():
-            reached = self.position(step)
+            reached, ran_with = self.position(step), self._manifest.arguments.get(step)
             if reached is not None and reached >= position:
+                if arguments != ran_with:
+                    raise ChangedArguments(f"{step} was done with {ran_with}, not {arguments}")
                 _log.info("skipping %s, which is already published", step)
                 return False
             work()
             self.mark(step, position)
+            if arguments is not None:
+                self._manifest.arguments[step] = arguments
         return True
 
     def mark(self, step: str, position: int) -> None:
@@ -152,11 +168,16 @@ class Warehouse(Tables):
         A table without a declared schema takes that of the rows.
         """
         with self.atomic():
-            columns = self._table(name).columns if name in SCHEMAS else dict(rows.dtypes)
+            columns = self._writable_table(name).columns if name in SCHEMAS else dict(rows.dtypes)
             path = self._write(name, conform(rows, columns))
             self._manifest.tables[name] = TableFolders(columns, [path])
         return read_parquet(self.spark, columns, [path])
 
+    def start(self, name: str) -> None:
+        """Let a table begin empty if the source does not supply it."""
+        with self.atomic():
+            self._writable_table(name)
+
     def clear(self, name: str) -> None:
         """Leave a table without rows. DataFrames that were taken from it before keep theirs."""
         with self.atomic():
@@ -172,13 +193,13 @@ class Warehouse(Tables):
             columns = self._table(name).columns
             path = self._write(name, _only_allowed(conform(rows, columns), names))
             for target in names:
-                self._add_part(target, path)
+                self._writable_table(target).parts.append(path)
         return read_parquet(self.spark, columns, [path])
 
     def append_by_position(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows that have exactly the table's columns, in its order but under any names."""
         with self.atomic():
-            return self.append(name, rows.toDF(*self._table(name).columns))
+            return self.append(name, conform_by_position(rows, self._table(name).columns))
 
     def route(
         self,
@@ -205,7 +226,7 @@ class Warehouse(Tables):
             parts = {value: part for value, part in parts.items() if files.exists(self.spark, part)}
             for value, name in routes:
                 if value in parts:
-                    self._add_part(name, parts[value])
+                    self._writable_table(name).parts.append(parts[value])
         return read_parquet(self.spark, columns, list(parts.values()))
 
     def routed(self, label: str, targets: Mapping[str, str]) -> DataFrame:
@@ -213,17 +234,33 @@ class Warehouse(Tables):
         labelled = [self[name].withColumn(label, F.lit(value)) for value, name in targets.items()]
         return reduce(DataFrame.unionByName, labelled)
 
-    def upsert(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace or insert one whole row per declared key, and return these rows as stored."""
+    def upsert(self, name: str, rows: DataFrame, removed: Column | None = None) -> DataFrame:
+        """Replace or insert one whole row per declared key, and return these rows.
+
+        A row for which `removed` holds only takes its key out of the table. The partitions in which
+        no key changes stay as they are, and all other rows are written anew.
+        """
         if name not in SCHEMAS or not SCHEMAS[name].key:
             raise ValueError(f"{name} has no declared key")
+        key = SCHEMAS[name].key
         with self.atomic():
             table = self._writable_table(name)
-            path = self._write(name, conform(rows, table.columns))
-            (table.patches if table.parts else table.parts).append(path)
-            if len(table.patches) > 1:
-                self._limit_patches(name)
-        return read_parquet(self.spark, table.columns, [path])
+            flagged = rows.withColumn("_removed", F.lit(False) if removed is None else removed)
+            columns = table.columns | {"_removed": "boolean"}
+            changes = materialize(_with_clean_key(conform(flagged, columns), key))
+            kept, count = _untouched_partitions(table.parts, changes, key)
+            rewritten = sorted(set(table.parts) - set(kept))
+            if not kept:
+                size = sum(files.size(self.spark, part) for part in rewritten)
+                count = 1 + size // PARTITION_BYTES
+
+            old = _with_clean_key(read_parquet(self.spark, table.columns, rewritten), key)
+            merged = upsert(old.withColumn("_removed", F.lit(False)), changes, key)
+            folder = F.concat(_key_hash(key, count).cast("string"), F.lit(f"of{count}"))
+            placed = merged.where("NOT _removed").select(*table.columns, folder.alias("key_hash"))
+            path = self._write(name, placed.hint("rebalance", "key_hash"), "key_hash")
+            table.parts = kept + files.subfolders(self.spark, path)
+        return changes.drop("_removed")
 
     def add_column(self, name: str, column: str, data_type: str) -> None:
         """Add a column that is null in all stored rows.
@@ -240,28 +277,14 @@ class Warehouse(Tables):
             self._writable_table(name).columns[column] = data_type
 
     def compact(self, name: str) -> None:
-        """Write a table anew as one folder, after many small appends or upserts."""
+        """Write a table anew as one folder, after many small appends."""
         with self.atomic():
             self.replace(name, self.stored(name))
 
-    def bookmark(self, name: str, reader: str) -> None:
-        """Note that a reader has seen all rows of a table so far."""
-        with self.atomic():
-            table = self._writable_table(name)
-            table.bookmarks[reader] = len(table.parts)
-
-    def since_bookmark(self, name: str, reader: str) -> DataFrame | None:
-        """The rows appended after a bookmark, or None if there is none or other changes came."""
-        table = self._table(name)
-        seen = table.bookmarks.get(reader)
-        if seen is None or table.patches:
-            return None
-        return clean_codes(read_parquet(self.spark, table.columns, table.parts[seen:]))
-
     def folders_in_use(self) -> set[str]:
         """The folders of this version's changed tables. Others hold old or unfinished work."""
         tables = self._manifest.tables.values()
-        return {path for table in tables for path in table.parts + table.patches}
+        return {path for table in tables for path in table.parts}
 
     def _table(self, name: str) -> TableFolders:
         if name in self._manifest.tables:
@@ -274,33 +297,6 @@ class Warehouse(Tables):
             self._manifest.tables[name] = TableFolders(columns_of(name), supplied)
         return self._manifest.tables[name]
 
-    def _upserted_rows(self, name: str) -> DataFrame:
-        """The latest row of each key in a table's patches."""
-        table, key = self._table(name), SCHEMAS[name].key
-        patches = [
-            read_parquet(self.spark, table.columns, [path]).withColumn("_patch", F.lit(number))
-            for number, path in enumerate(table.patches)
-        ]
-        rows = _with_clean_key(reduce(DataFrame.union, patches), key)
-        latest = pick_per_key(rows, key, ["_patch"], last=True) if len(patches) > 1 else rows
-        return latest.drop("_patch")
-
-    def _limit_patches(self, name: str) -> None:
-        """Keep a table cheap to read, without rewriting a large one for a few changed rows."""
-        table = self._writable_table(name)
-        patch_bytes = sum(files.size(self.spark, path) for path in table.patches)
-        part_bytes = sum(files.size(self.spark, path) for path in table.parts)
-        if patch_bytes > MAX_PATCH_SHARE * part_bytes:
-            self.compact(name)
-        elif len(table.patches) > MAX_PATCHES:
-            table.patches = [self._write(name, self._upserted_rows(name))]
-
-    def _add_part(self, name: str, path: str) -> None:
-        # Patches override every part, so they must not outlast rows that are newer than they are.
-        if self._writable_table(name).patches:
-            self.compact(name)
-        self._writable_table(name).parts.append(path)
-
     def _write(self, name: str, rows: DataFrame, *partition_columns: str) -> str:
         path = f"{self.root}/{name}/{self.version + 1:08d}-{uuid4().hex}"
         started = time.monotonic()
@@ -325,5 +321,21 @@ def _only_allowed(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows
 
 
+def _untouched_partitions(
+    parts: list[str], changes: DataFrame, key: tuple[str, ...]
+) -> tuple[list[str], int]:
+    """The folders of an earlier upsert that hold none of the changed keys, and of how many."""
+    found = [match for match in map(_PARTITION.search, parts) if match]
+    count = int(found[0][2]) if found else 1
+    if count == 1:
+        return [], count
+    touched = {number for (number,) in changes.select(_key_hash(key, count)).distinct().collect()}
+    return [match.string for match in found if int(match[1]) not in touched], count
+
+
+def _key_hash(key: tuple[str, ...], count: int) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(count))
+
+
 def _with_clean_key(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
     return rows.withColumns({name: clean_code(name) for name in key if name in CODE_COLUMNS})

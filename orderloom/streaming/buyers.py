@@ -1,7 +1,7 @@
 """Following what each customer has bought.
 
 What must be remembered lies in tables and not in the state store. A join of two streams without a
-watermark would keep every line for ever, while here a line is kept only until its order comes.
+watermark would keep every line for ever, while here only those ahead of their order are kept.
 """
 
 from __future__ import annotations
@@ -17,12 +17,13 @@ from orderloom.jobs.line_gate import with_customers
 from orderloom.operators.joins import divide, matching, not_logged, not_stored
 from orderloom.reports.ranges import RANGE_MAKERS, range_types
 from orderloom.sources.scratch import materialize
-from orderloom.sources.tables import clean_codes
+from orderloom.sources.tables import of_makers
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming.runner import start_stream
 
 _CUSTOMER = ["customer_num"]
 _PURCHASE = ["customer_num", "stock_num"]
+_WAITING = ["order_num", "stock_num"]
 
 
 def stream_customer_stats(
@@ -53,7 +54,7 @@ def _update_stats(warehouse: Warehouse, arrivals: DataFrame) -> None:
     """
     unseen = not_logged(arrivals.where("is_order"), warehouse["arrived_orders"], ["order_num"])
     new_orders = warehouse.append("arrived_orders", unseen.distinct())
-    purchases = _settle_lines(warehouse, arrivals.where(~F.col("is_order")))
+    purchases = _settle_lines(warehouse, arrivals.where(~F.col("is_order")), new_orders)
     new_types = _remember(warehouse, "customer_types", purchases)
 
     order_gains = new_orders.select(
@@ -75,16 +76,28 @@ def _update_stats(warehouse: Warehouse, arrivals: DataFrame) -> None:
     warehouse.upsert("customer_stats", totals.join(warehouse["customers"], "customer_num"))
 
 
-def _settle_lines(warehouse: Warehouse, arrived: DataFrame) -> DataFrame:
-    """Return the purchases of all lines whose order is now known, and leave the rest waiting."""
-    lines = arrived.select("order_num", "stock_num").union(warehouse["waiting_lines"])
-    owned = with_customers(lines, warehouse["arrived_orders"])
+def _settle_lines(warehouse: Warehouse, arrived: DataFrame, new_orders: DataFrame) -> DataFrame:
+    """The purchases of the lines that have just met their order. Other new lines go on to wait.
+
+    `waiting_lines` is only appended to, and only the lines of the new orders are taken from it.
+    """
+    waiting = warehouse["waiting_lines"]
+    owned = with_customers(arrived.select(*_WAITING), warehouse["arrived_orders"])
     awaited = F.when(~F.col("known_order"), F.col("order_num")).alias("order_num")
-    settled = materialize(owned.select(awaited, "customer_num", "stock_num").distinct())
-    warehouse.replace("waiting_lines", settled.dropna(subset="order_num"))
+    freed = waiting.join(new_orders, "order_num").select(F.lit(None), *_PURCHASE)
+    settled = materialize(owned.select(awaited, *_PURCHASE).union(freed).distinct())
+    unknown = settled.dropna(subset="order_num")
+    warehouse.append("waiting_lines", not_stored(unknown, waiting, _WAITING))
     return settled.select(*_PURCHASE).dropna()
 
 
+def forget_settled_lines(warehouse: Warehouse) -> None:
+    """Take the lines whose order has come out of `waiting_lines`. This only frees space."""
+    with warehouse.atomic():
+        waiting, orders = warehouse["waiting_lines"], warehouse["arrived_orders"]
+        warehouse.replace("waiting_lines", waiting.join(orders, "order_num", "left_anti"))
+
+
 def stream_full_range_buyers(
     warehouse: Warehouse,
     lines: DataFrame,
@@ -92,7 +105,7 @@ def stream_full_range_buyers(
     every: str | None = None,
 ) -> StreamingQuery:
     """Add each customer to `range_announcements` once, when a line completes the makers' range."""
-    from_makers = clean_codes(lines).where(F.col("manu_code").isin(*makers))
+    from_makers = of_makers(lines, makers)
     announce = partial(_announce, makers=makers)
     wanted = from_makers.select("order_num", "stock_num")
     return start_stream(warehouse, "full_range_buyers", wanted, announce, every)

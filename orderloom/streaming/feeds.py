@@ -37,17 +37,14 @@ def stream_price_history(
 def stream_product_updates(
     warehouse: Warehouse, feed: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `products` current from the images of update statements, and log their price changes.
-
-    Each micro-batch writes `products` anew, so choose `every` to suit the size of the catalogue.
-    """
+    """Keep `products` current from the images of update statements, and log their price changes."""
     return start_stream(warehouse, "product_updates", feed, replay_product_updates, every)
 
 
 def stream_catalog_ingest(
     warehouse: Warehouse, feed: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Load catalogue batches, which must arrive whole and in order."""
+    """Load catalogue batches, which should arrive whole and in order, like `ingest_catalog`."""
     return start_stream(warehouse, "catalog_ingest", feed, ingest_catalog, every)
 
 
@@ -58,6 +55,6 @@ def stream_permission_gate(
     unknown_orders_pass: bool = False,
     per_order: bool = False,
 ) -> StreamingQuery:
-    """Admit or quarantine batches of order lines, which must arrive whole, like `admit_lines`."""
+    """Admit or quarantine batches of order lines, which should arrive whole, like `admit_lines`."""
     admit = partial(admit_lines, unknown_orders_pass=unknown_orders_pass, per_order=per_order)
     return start_stream(warehouse, "permission_gate", feed, admit, every)

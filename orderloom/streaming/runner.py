@@ -29,12 +29,11 @@ def start_stream(
     it. A micro-batch's number is published with its changes. If the stream stops after that and
     before Spark has noted it, Spark delivers the micro-batch again and the job is skipped.
     """
-    turn = _turns.setdefault(warehouse.root, Lock())
+    own, turn = warehouse.latest(), _turns.setdefault(warehouse.root, Lock())
 
     def publish(batch: DataFrame, number: int) -> None:
-        with turn, scratch_block(warehouse.spark):
-            current = warehouse.latest()
-            ran = current.once(f"stream/{name}", lambda: job(current, batch), number)
+        with turn, scratch_block(own.spark):
+            ran = own.once(f"stream/{name}", lambda: job(own, batch), number)
         if not ran:
             # Stateful operators save their state only when their output is read.
             batch.write.format("noop").mode("append").save()

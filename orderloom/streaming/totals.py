@@ -1,7 +1,7 @@
 """Running totals.
 
 There is no watermark, because a row counts however late it is. All that is remembered is one row
-per row of the result, and each micro-batch stores only the totals that it changed.
+per row of the result, and each micro-batch upserts only the totals that it changed.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.facts import product_totals
 from orderloom.functions.money import as_amount, line_cents, total
-from orderloom.jobs.line_gate import with_customers, with_reasons
+from orderloom.jobs.line_gate import judge_lines
 from orderloom.operators.joins import matching
 from orderloom.reports.products import rank_totals
 from orderloom.sources.scratch import materialize
@@ -43,21 +43,20 @@ def stream_daily_intake(
     are added up in the table and not in the state store, as a stateful query runs without
     adaptive execution and so could not split a hot order in these joins.
     """
-    dated = clean_codes(feed).dropna(subset="entered_at")
+    dated = feed.dropna(subset="entered_at")
     return start_stream(warehouse, "daily_intake", dated, _add_to_days, every)
 
 
 def _add_to_days(warehouse: Warehouse, lines: DataFrame) -> None:
-    owned = materialize(with_customers(lines, warehouse["sales_orders"]))
-    owned = owned.withColumn("entry_date", F.to_date("entered_at"))
-    increments = with_reasons(owned, warehouse["purchase_permissions"]).select(
+    lines = lines.withColumn("entry_date", F.to_date("entered_at"))
+    increments = judge_lines(lines, warehouse).select(
         "entry_date",
         "manu_code",
         F.lit(1).alias("line_count"),
         F.col("reason").isNotNull().cast("int").alias("violation_count"),
         as_amount(line_cents()).alias("offered_value"),
     )
-    so_far = matching(warehouse["daily_intake"], owned, ["entry_date"])
+    so_far = matching(warehouse["daily_intake"], lines, ["entry_date"])
     corrected = (
         increments.unionByName(so_far)
         .groupBy("entry_date", "manu_code")

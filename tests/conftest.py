@@ -29,16 +29,22 @@ def spark(tmp_path_factory):
     return session
 
 
+def samples(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest set of sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return samples("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir():
     """Sample tables with enough history for a model to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return samples("sf0.01")
 
 
 @pytest.fixture(scope="session")

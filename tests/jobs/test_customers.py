@@ -6,6 +6,7 @@ import pytest
 
 from orderloom.jobs import queries, segments
 from orderloom.jobs.customer_feed import apply_customer_changes, customer_versions
+from orderloom.jobs.customer_merge import merge_duplicate_customers
 from orderloom.jobs.customer_stats import refresh_customer_stats
 from orderloom.operators.admission import Refused
 from tests.support import feed, rows_of, stopped_after_writing
@@ -98,7 +99,7 @@ def test_segments_at_the_spend_threshold_and_on_a_second_run(make_warehouse):
 
 def test_one_bad_customer_refuses_the_whole_migration(spark, make_warehouse):
     warehouse = make_warehouse(customers=[(1,), {"customer_num": 2, "city": TOO_WIDE}, (3,), (3,)])
-    with pytest.raises(Refused, match="customer 2: city_too_wide; customer 3: duplicate_key"):
+    with pytest.raises(Refused, match="2    : city_too_wide; customer 3    : duplicate_key"):
         segments.segment_customers(warehouse)
     assert segment_of(warehouse) == []
     assert rows_of(warehouse.latest()["customers"], "status") == [(None,)] * 4
@@ -121,3 +122,23 @@ def test_a_bad_customer_holds_back_only_its_range(make_warehouse):
         (50, False, None, None),
         (99, True, None, None),
     ]
+
+
+def test_a_merge_moves_orders_and_permissions_all_together_or_not_at_all(make_warehouse):
+    phones = {1: "555-01", 2: "(555) 01", 3: "000"}
+    warehouse = make_warehouse(
+        customers=[{"customer_num": number, "phone": phone} for number, phone in phones.items()],
+        sales_orders=[(10, 1), (11, 2), (12, None), (13, 99)],
+        purchase_permissions=[(1, "AAA", None), (2, "aaa ", None), (99, "AAA", 1)],
+    )
+    with stopped_after_writing("sales_orders"):
+        merge_duplicate_customers(warehouse)
+    assert warehouse.latest().version == 0
+
+    for _ in range(2):
+        merge_duplicate_customers(warehouse)
+        assert rows_of(warehouse["customers"], "customer_num") == [(1,), (3,)]
+        orders = rows_of(warehouse["sales_orders"], "order_num", "customer_num")
+        assert orders == [(10, 1), (11, 1), (12, None), (13, 99)]
+        assert rows_of(warehouse["purchase_permissions"]) == [(1, "AAA", None), (99, "AAA", 1)]
+        assert rows_of(warehouse["customer_merges"]) == [(2, 1, 1)]

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderloom.jobs import catalog_feed, line_gate, loading
-from orderloom.jobs.product_ranking import current_totals, refresh_product_ranking
+from orderloom.jobs.product_ranking import refresh_product_ranking
 from orderloom.reports import gate
 from orderloom.sources.tables import SchemaMismatch
 from tests.support import feed, rows_of, stopped_after_writing
@@ -67,7 +67,7 @@ def test_a_refused_catalogue_batch_blocks_no_key_and_names_no_maker(spark, make_
         (5, 9, "OLD", None),
         (5, None, "OLD", None),
     )
-    with stopped_after_writing("manufacturers"):
+    with stopped_after_writing("created_makers"):
         catalog_feed.ingest_catalog(warehouse, sent)
     for _ in range(2):
         catalog_feed.ingest_catalog(warehouse, sent)
@@ -134,7 +134,7 @@ def test_a_granted_permission_frees_its_batch_once(spark, gated, per_order, free
     line_gate.admit_lines(gated, gated["incoming_lines"], per_order=per_order)
     assert rows_of(gate.blocking_permissions(gated)) == [(1, "AAA", 2, 1, 1, 1, None)]
     grants = [(1, "aaa ", 2), (1, "AAA", 2), (2, "AAA", 1), (None, "AAA", 2)]
-    line_gate.grant_permissions(gated, feed(spark, "permission_grants", grants))
+    line_gate.grant_permissions(gated, feed(spark, "purchase_permissions", grants))
     assert gated["purchase_permissions"].count() == 5
 
     with stopped_after_writing("line_batches"):
@@ -152,7 +152,7 @@ def test_a_granted_permission_frees_its_batch_once(spark, gated, per_order, free
     ]
 
 
-def test_the_ranking_reads_only_new_lines_until_the_lines_are_rewritten(spark, make_warehouse):
+def test_the_ranking_follows_appended_and_rewritten_lines(spark, make_warehouse):
     warehouse = make_warehouse(
         products=[(number, "AAA") for number in range(9)],
         product_types=[(1,), (2,)],
@@ -167,7 +167,6 @@ def test_the_ranking_reads_only_new_lines_until_the_lines_are_rewritten(spark, m
     assert refreshed() == []
     warehouse.append("products", feed(spark, "products", [(9, "AAA")]))
     warehouse.append("order_lines", feed(spark, "order_lines", [(2, 1, 1, "aaa ", 1, 5)]))
-    assert not any("order_lines.parquet" in path for path in current_totals(warehouse).inputFiles())
     assert refreshed() == refreshed() == [(1, 25, 3), (2, None, None)]
 
     warehouse.replace("order_lines", feed(spark, "order_lines", [(3, 1, 2, "AAA", 7, 1)]))

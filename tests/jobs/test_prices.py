@@ -5,11 +5,13 @@ from decimal import Decimal
 
 import pytest
 
+from orderloom import Warehouse
 from orderloom.jobs import price_history, repricing
 from orderloom.jobs.ids import last_id
 from orderloom.jobs.product_feed import replace_catalog, replay_product_updates
 from orderloom.jobs.repricing_trials import RATE_STEP, repricing_outlook
 from orderloom.operators.admission import Refused
+from orderloom.sources.warehouse import ChangedArguments
 from tests.support import feed, rows_of, stopped_after_writing
 
 NOON = datetime(2026, 1, 5, 12)
@@ -117,7 +119,23 @@ def test_only_a_change_between_two_prices_is_logged(spark, make_warehouse):
     for _ in range(2):
         price_history.capture_price_changes(warehouse, images(spark, *sent, *sent))
     assert rows_of(warehouse["price_history"]) == [(1, 0, "AAA", NOON, "clerk", 10, 12, "A")]
-    assert rows_of(warehouse["unpaired_images"]) == []
+    assert rows_of(price_history.unpaired_images(warehouse)) == []
+
+
+def test_a_job_starts_the_history_that_the_source_lacks(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    sent = images(spark, (1, "before", 1, 10), (1, "after", 1, 12))
+    price_history.capture_price_changes(warehouse, sent)
+    assert rows_of(price_history.entries_since_source(warehouse), "history_id") == [(1,)]
+
+
+@pytest.mark.parametrize("job", [repricing.reprice_products, repricing.publish_prices])
+def test_a_finished_run_cannot_be_repeated_at_another_rate(shop, job):
+    job(shop, "night", Decimal("0.100"))
+    job(shop.latest(), "night", Decimal("0.1"))
+    with pytest.raises(ChangedArguments, match="rate 0.1, not rate 0.2"):
+        job(shop.latest(), "night", Decimal("0.200"))
+    assert shop.latest().version == 1
 
 
 def test_a_late_old_image_completes_its_change_but_removes_nothing(spark, make_warehouse):

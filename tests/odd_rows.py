@@ -7,6 +7,8 @@ from datetime import datetime, timedelta
 from itertools import product
 from random import Random
 
+from orderloom.sources.schemas import BATCH_FEEDS
+
 CUSTOMERS = [-60, -1, *range(1, 25), 149, 150, 2**40]
 ORDERS = list(range(3_000_000_000, 3_000_000_090))
 TYPES = [*range(1, 14), 2**33]
@@ -17,7 +19,6 @@ PRICES = [None, "0.00", "0.05", "10.05", "10.05", "12.50", "333.00", "-4.45"]
 DAYS = ["2022-12-31", "2023-01-01", "2023-01-02", "2023-12-31", "2024-01-01", "2025-06-30"]
 
 DELIVERIES = 3
-BATCH_FEEDS = ("catalog_inserts", "incoming_lines")
 
 
 def odd_tables(seed=7):
@@ -107,6 +108,9 @@ def odd_tables(seed=7):
             for seq in range(90)
         ],
         "incoming_lines": incoming,
+        "permission_grants": with_copies(
+            [(row[0], None, owner.get(row[3]), spelled(row[6]), row[5]) for row in incoming[100:]]
+        ),
     }
 
 

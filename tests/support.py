@@ -17,7 +17,7 @@ import pytest
 from orderloom import Warehouse
 from orderloom.sources.schemas import INPUT_TABLES, SCHEMAS, ddl
 
-SOURCE_TABLES = (*INPUT_TABLES, "price_history")
+SOURCE_TABLES = tuple(INPUT_TABLES)
 
 # The tables are tiny, so the JVM's slower optimising compiler would never pay off.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -79,11 +79,9 @@ def write_tables(folder, tables):
 def run_sql(folder, sql):
     """Run DuckDB SQL over the tables of a folder, and return an Arrow table."""
     with duckdb.connect() as connection:
-        for name in SOURCE_TABLES:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

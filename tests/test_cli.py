@@ -72,7 +72,7 @@ def test_a_refused_job_fails_and_names_the_customer(spark, make_warehouse, capsy
     warehouse = make_warehouse(customers=[(42, "x" * 16)])
     command = "job segment_customers --warehouse {} --data {}"
     assert run(spark, command, warehouse.root, warehouse.folder) == 1
-    assert "customer 42: fname_too_wide" in capsys.readouterr().err
+    assert "customer 42   : fname_too_wide" in capsys.readouterr().err
 
 
 @pytest.mark.parametrize(

@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from orderloom.functions import money, rules, stamps, text
+from orderloom.sources.tables import of_maker_range, of_makers
 from tests.support import frame, in_order, rows_of, settings
 
 PRICES = st.decimals("-9999.99", "9999.99", places=2)
@@ -64,3 +65,20 @@ def test_line_values_in_cents_equal_the_decimal_product(spark):
     )
     exact = F.col("quantity") * F.col("unit_price")
     assert lines.where(~money.as_amount(money.line_cents()).eqNullSafe(exact)).isEmpty()
+
+
+def test_a_fixed_width_pads_but_never_cuts(spark):
+    numbers = frame(spark, [(7,), (-42,), (12345,), (2**40,), (None,)], number="bigint")
+    texts = in_order(numbers.select(text.fixed_width("number", 5)))
+    assert texts == [("7    ",), ("-42  ",), ("12345",), (str(2**40),), (None,)]
+
+
+def test_the_filters_for_parquet_let_every_spelling_of_a_code_through(spark):
+    spellings = ["hsk ", "HſK", "ßt", "ﬆ", "zéd", "", " ", "\t", "_a", "~", "Abcde", "n", None]
+    stored = frame(spark, [(code,) for code in spellings], manu_code="string")
+    clean = stored.select(text.clean_code("manu_code").alias("manu_code"))
+    for wanted in (["HSK", "SST"], ["ST", "ZÉD", "ABCDE"], [""], []):
+        assert rows_of(of_makers(stored, wanted)) == rows_of(clean[clean.manu_code.isin(wanted)])
+    for ends in [("HSK", "NRG"), ("S", None), (None, "B"), ("", ""), ("Z", "~"), ("É", "É")]:
+        expected = rows_of(clean.where(rules.in_range("manu_code", *ends)))
+        assert rows_of(of_maker_range(stored, *ends)) == expected

@@ -8,9 +8,11 @@ from orderloom import Tables
 from orderloom.facts import customer_spend, orders_of_range, sales
 from orderloom.functions.rules import in_range
 from orderloom.jobs.customer_stats import customer_stats
+from orderloom.jobs.line_gate import judge_lines
 from orderloom.operators.joins import matching, not_logged
 from orderloom.reports import catalog, demand, makers, permissions, prices, products, ranges
 from orderloom.sources.database import REPORTING_TABLES, DatabaseTables, copy_to_database
+from orderloom.sources.tables import of_maker_range, of_makers
 from tests.support import feed, rows_of, settings
 
 
@@ -78,6 +80,34 @@ def test_spend_reads_only_the_columns_that_make_up_a_lines_value(tables, plan_of
     assert "struct<order_num:bigint,quantity:int,unit_price:decimal(8,2)>" in scan
 
 
+def test_a_choice_of_makers_reaches_the_scan(tables, plan_of):
+    lines = tables.stored("order_lines")
+    for chosen, condition, pushed in (
+        (of_makers(lines, ["HSK", "NRG"]), "IN ('HSK', 'NRG')", "StringStartsWith(manu_code,H"),
+        (of_maker_range(lines, "HSK", "NRG"), "BETWEEN 'HSK' AND 'NRG'", "OrEqual(manu_code,"),
+    ):
+        (scan,) = scans_of(plan_of(chosen), "order_lines")
+        assert pushed in scan
+        assert rows_of(chosen) == rows_of(tables["order_lines"].where(f"manu_code {condition}"))
+
+
+def test_the_gate_shuffles_each_side_once_and_no_table_for_a_small_feed(spark, tables, plan_of):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(judge_lines(tables.stored("incoming_lines"), tables))
+    assert plan.count("hashpartitioning") == 5 and "Broadcast" not in plan
+
+    one_line = feed(spark, "incoming_lines", [(1, 1, None, 1, 1, 1, "AAA")])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1KB"}):
+        plan = plan_of(judge_lines(one_line, tables))
+    assert plan.count("BroadcastHashJoin LeftSemi") == 3
+
+
+def test_order_lines_are_shuffled_twice_for_all_their_details(spark, tables, plan_of):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        steps = plan_of(catalog.order_line_details(tables)).split("\n\n")
+    assert sum("hashpartitioning" in step and "item_num" in step for step in steps) == 2
+
+
 def test_a_log_is_read_only_from_where_the_feed_starts(spark, tables, plan_of):
     arrived = feed(spark, "history_deletes", [(7,)])
     plan = plan_of(not_logged(arrived, tables["price_history"], ["history_id"]))

@@ -1,5 +1,6 @@
 """Chained runs: what a stop leaves behind, and what a restart makes of it."""
 
+from collections import Counter
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -10,10 +11,11 @@ from orderloom.jobs import queries as jobs
 from orderloom.jobs.customer_feed import apply_customer_changes
 from orderloom.jobs.repricing import price_lists
 from orderloom.jobs.segments import SEGMENT_TABLES, segmented_customers
+from orderloom.operators.admission import Refused
 from orderloom.plans import nightly, queries
 from orderloom.quality.reconciliation import reconcile_feeds
 from orderloom.reports import queries as reports
-from orderloom.sources.schemas import BASE_TABLES, FEEDS
+from orderloom.sources.schemas import BASE_TABLES, FEEDS, KEPT_TABLES
 from tests.odd_rows import cut, odd_tables
 from tests.support import (
     assert_matches_sql,
@@ -76,10 +78,13 @@ def test_the_close_accounts_for_every_feed_row(closed, odd_dir):
     def count(query):
         return run_sql(odd_dir, sql_path(query).read_text()).num_rows
 
+    images = set(odd_tables()["product_updates"])
+    sides = Counter((row[0], row[2], row[3].upper().rstrip()) for row in images)
     applied = {
         "catalog_inserts": count(jobs.ingest_catalog) - len(odd_tables()["products"]),
         "customer_changes": count(jobs.customer_change_audit),
         "incoming_lines": count(jobs.permission_gate_strict),
+        "product_updates": 2 * list(sides.values()).count(2),
     }
     offered = {name: len(set(odd_tables()[name])) for name in applied}
     assert rows_of(closed["feed_reconciliation"]) == [
@@ -87,6 +92,27 @@ def test_the_close_accounts_for_every_feed_row(closed, odd_dir):
     ]
 
 
+def test_reconciling_notices_a_stored_row_that_is_gone(spark, closed, odd_dir, tmp_path):
+    damaged = ("admitted_catalog_rows", "admitted_lines", "statement_price_changes")
+    for name in KEPT_TABLES:
+        rows = closed.stored(name).toArrow()
+        pq.write_table(rows[1:] if name in damaged else rows, tmp_path / f"{name}.parquet")
+    accounts = reconcile_feeds(Tables(spark, tmp_path), Tables(spark, odd_dir))
+    assert rows_of(accounts, "feed", "unaccounted") == [
+        ("catalog_inserts", 1),
+        ("customer_changes", 0),
+        ("incoming_lines", 1),
+        ("product_updates", 2),
+    ]
+
+
+def test_the_close_refuses_a_stored_value_that_is_too_wide(make_warehouse):
+    warehouse = make_warehouse(customers=[{"customer_num": 7, "city": "x" * 16}])
+    with pytest.raises(Refused, match="city_too_wide"):
+        nightly.nightly_close(warehouse, warehouse, "night")
+    assert rows_of(warehouse.latest()["segment_violations"], "customer_num") == [(7,)]
+
+
 def test_reconciling_finds_lost_and_doubled_rows(make_warehouse):
     warehouse = make_warehouse(
         customer_changes=[(seq, 1) for seq in (5, 5, 6, 7, 8, 9)],
@@ -111,7 +137,7 @@ def test_two_nights_of_overlapping_feeds_end_like_one(
     for log, column in (("customer_audit", "audit_id"), ("price_history", "history_id")):
         assert rows_of(warehouse[log], column) == rows_of(closed[log], column)
     faults = rows_of(warehouse["feed_reconciliation"], "unaccounted", "counted_twice")
-    assert faults == [(0, 0)] * 3
+    assert faults == [(0, 0)] * 4
 
 
 def test_readers_of_the_last_close_do_not_see_later_work(closed):

@@ -3,10 +3,11 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from orderloom import Tables, Warehouse
+from orderloom.reports.prices import price_periods
 from orderloom.session import PLAN_SETTINGS, concurrently
 from orderloom.sources import warehouse as warehouse_module
 from orderloom.sources.scratch import materialize, scratch_block, shared_folder
@@ -32,6 +33,8 @@ def test_a_missing_log_is_empty_but_a_missing_input_is_an_error(spark, tmp_path)
     assert rows_of(tables["customer_audit"]) == []
     with pytest.raises(AnalysisException, match="customers.parquet"):
         tables["customers"]
+    with pytest.raises(AnalysisException, match="price_history.parquet"):
+        price_periods(tables)
 
 
 def test_appending_leaves_the_source_alone(spark, make_warehouse):
@@ -45,10 +48,20 @@ def test_appending_by_position_ignores_names_but_needs_every_column(spark, make_
     warehouse = make_warehouse()
     warehouse.append_by_position("product_types", frame(spark, [(1, "oar")], a="int", b="string"))
     assert rows_of(warehouse["product_types"]) == [(1, "oar")]
-    with pytest.raises(PySparkException):
+    with pytest.raises(ValueError, match="1 columns cannot fill the 2"):
         warehouse.append_by_position("product_types", frame(spark, [(2,)], stock_num="int"))
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_value_that_does_not_fit_its_position_refuses_the_append(spark, make_warehouse, ansi):
+    warehouse = make_warehouse()
+    swapped = frame(spark, [("oar", 1)], description="string", stock_num="bigint")
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        with pytest.raises(Exception, match="oar does not fit stock_num"):
+            warehouse.append_by_position("product_types", swapped)
+    assert warehouse.latest().version == 0
+
+
 def test_a_warehouse_keeps_to_its_source(spark, make_warehouse, tmp_path):
     warehouse = make_warehouse()
     warehouse.mark("step", 0)
@@ -105,21 +118,32 @@ def test_a_step_runs_once_per_position(make_warehouse):
     assert ran == [True, False, True, False]
 
 
-@pytest.mark.parametrize("max_share, rewritten", [(0.1, True), (100, False)])
-def test_the_latest_upsert_wins_before_and_after_compaction(
-    spark, make_warehouse, monkeypatch, max_share, rewritten
-):
-    monkeypatch.setattr(warehouse_module, "MAX_PATCHES", 2)
-    monkeypatch.setattr(warehouse_module, "MAX_PATCH_SHARE", max_share)
+@pytest.mark.parametrize("partition_bytes", [300, warehouse_module.PARTITION_BYTES])
+def test_the_latest_upsert_wins(spark, make_warehouse, monkeypatch, capsys, partition_bytes):
+    monkeypatch.setattr(warehouse_module, "PARTITION_BYTES", partition_bytes)
     expected = {1: "kept", 2: "first"}
     warehouse = make_warehouse(product_types=list(expected.items()))
-    for changes in ({2: "z", 3: "new"}, {2: None}, {3: "a"}, {4: "last"}):
+    for changes in ({2: "z", 3: "new"}, {2: None}, {}, {3: "a"}, {4: "last"}):
         warehouse.upsert("product_types", types(spark, *changes.items()))
         expected |= changes
         assert rows_of(warehouse.latest()["product_types"]) == list(expected.items())
-    folders = warehouse.folders_in_use()
-    assert len(folders) <= 3
-    assert (f"{warehouse.folder}/product_types.parquet" not in folders) == rewritten
+    warehouse["product_types"].explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_an_upsert_writes_only_the_partitions_that_it_touches(spark, make_warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "PARTITION_BYTES", 200)
+    warehouse = make_warehouse(product_types=[(number, "old") for number in range(100)])
+    warehouse.upsert("product_types", types(spark, (0, "new")))
+    before = warehouse.folders_in_use()
+    warehouse.upsert("product_types", types(spark, (1, None)), removed=F.lit(True))
+    assert len(before) > 4 and len(before - warehouse.folders_in_use()) == 1
+
+    warehouse.append("product_types", types(spark, (100, "old"), (101, "old")))
+    warehouse.upsert("product_types", types(spark, (101, "new")))
+    expected = [(0, "new"), *((number, "old") for number in range(2, 101)), (101, "new")]
+    assert rows_of(warehouse["product_types"]) == expected
 
 
 def test_an_upsert_needs_a_key_and_matches_its_codes_in_any_spelling(spark, make_warehouse):

@@ -1,7 +1,9 @@
 """A stream must end where its batch form does, however it is cut, stopped and replayed."""
 
+from itertools import pairwise
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,6 +11,7 @@ from orderloom import Tables, Warehouse
 from orderloom.jobs import queries as jobs
 from orderloom.reports import queries as reports
 from orderloom.streaming import queries as streams
+from orderloom.streaming.buyers import forget_settled_lines
 from orderloom.streaming.runner import start_stream
 from tests.odd_rows import cut, odd_tables
 from tests.support import (
@@ -103,6 +106,42 @@ def test_a_batch_refresh_between_two_deliveries_is_not_counted_on_top(spark, mak
     assert rows_of(streams.stream_customer_stats(spark, *folders)) == [(1, 2, None, 2)]
 
 
+def half_paired_images(turn):
+    sides = [("before", number) for number in range(20)] + [("after", n) for n in range(10)]
+    return [(turn, side, number, "AAA", number % 2 * len(side)) for side, number in sides]
+
+
+def lines_without_orders(turn):
+    return [(100 * turn + number, 1, 7) for number in range(20)]
+
+
+@pytest.mark.parametrize(
+    "query, source, delivery",
+    [
+        (streams.stream_price_history, "product_updates", half_paired_images),
+        (streams.stream_customer_stats, "order_lines", lines_without_orders),
+    ],
+)
+def test_a_growing_backlog_adds_nothing_to_what_a_micro_batch_writes(
+    spark, tmp_path, query, source, delivery
+):
+    data, out = write_tables(tmp_path / "data", {}), tmp_path / "warehouse"
+    totals = [0]
+    for turn in [*range(10), 3]:
+        add_file(data, source, delivery(turn))
+        query(spark, data, out)
+        totals.append(sum(pq.read_metadata(path).num_rows for path in out.rglob("*.parquet")))
+    *written, on_redelivery = (after - before for before, after in pairwise(totals))
+    assert written == [written[0]] * 10 and written[0] > 0
+    assert on_redelivery == 0
+
+
+def test_forgetting_settled_lines_keeps_those_that_still_wait(make_warehouse):
+    warehouse = make_warehouse(arrived_orders=[(1,)], waiting_lines=[(1, 7), (2, 7)])
+    forget_settled_lines(warehouse)
+    assert rows_of(warehouse["waiting_lines"]) == [(2, 7)]
+
+
 def test_two_running_streams_share_a_warehouse(spark, make_warehouse, tmp_path):
     warehouse, inbox = make_warehouse(), tmp_path / "inbox"
     for number in range(2):
