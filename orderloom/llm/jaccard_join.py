@@ -14,7 +14,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import Lists
@@ -28,11 +28,13 @@ from orderloom.operators.components import connected_components
 from orderloom.operators.joins import lookup
 from orderloom.sources.scratch import materialize, materialize_result
 
-BLOCK_SIZE = BlockSize(texts=256, shingles=200_000)
+BLOCK_SIZE = BlockSize(texts=256, shingles=500_000)
 # A sketch exceeds the shortest safe prefix by this many shingles, and one more for every so many
 # in the set. Neither changes the result: the surplus is room in which to pass over boilerplate.
 SURPLUS_SHINGLES = 24
 SHINGLES_PER_SURPLUS = 20
+# Shingles are ranked by their number of holders in powers of this.
+BOILERPLATE_HOLDERS = 4096.0
 
 
 def jaccard_components(
@@ -121,26 +123,30 @@ def _with_copies(profiles: DataFrame) -> DataFrame:
 
 
 def _group_members(profiles: DataFrame, documents: DataFrame) -> DataFrame:
-    """Put each document into the group of each of its rarer shared shingles.
+    """Put each document into the groups of a prefix of its shared shingles.
 
-    One common shingle is enough for two documents to meet, so each passes over its `common - 1`
-    most frequent ones. A group is named after the shingle's first holder, which merges the many
-    shingles that the same documents share.
+    A shingle's group is named after its first holder. One common shingle is enough for two
+    documents to meet, so each may pass over its last `common - 1` in any order that all agree on.
+    Last come the shingles of very many documents, which are boilerplate, and then those that have
+    few others like them in their group, which near copies share by accident.
     """
     postings = profiles.select("doc_id", F.explode("sketch").alias("shingle"))
+    alike = F.count("*").over(Window.partitionBy("group", F.floor(F.log(4.0, "holders"))))
+    order = F.struct(F.floor(F.log(BOILERPLATE_HOLDERS, "holders")), -alike, "group")
     shared = (
         postings.groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.min("doc_id").alias("group"))
         .where(F.col("holders") > 1)
+        .select("shingle", order.alias("order"))
     )
-    rare_count = F.greatest(F.size("shared") - F.col("common") + 1, F.lit(0))
-    groups = F.sort_array(F.array_distinct(F.slice("shared.group", 1, rare_count)))
+    prefix_size = F.greatest(F.size("shared") - F.col("common") + 1, F.lit(0))
+    groups = F.sort_array(F.array_distinct(F.slice("shared.group", 1, prefix_size)))
     return (
-        lookup(postings, shared, ["shingle"], "inner")
+        postings.join(shared, "shingle")
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("holders", "group"))).alias("shared"))
+        .agg(F.sort_array(F.collect_list("order")).alias("shared"))
         .join(documents, "doc_id")
-        .where(rare_count > 0)
+        .where(prefix_size > 0)
         .select("item", "n_shingles", "copies", groups.alias("groups"))
         .select("*", F.posexplode("groups").alias("place", "group"))
         .withColumn("earlier_groups", F.slice("groups", 1, F.col("place")))

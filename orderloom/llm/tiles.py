@@ -64,6 +64,9 @@ def search_tiles(
     count = F.count("*")
     needed = F.ceil(F.greatest(count / size.texts, F.sum("n_shingles") / size.shingles))
     groups = members.groupBy("group").agg(count.alias("n"), F.least(needed, count).alias("blocks"))
+    # A group's tiles are dealt out in turn, so that no task gets several while others get none.
+    tasks, high = shuffle_partitions(members), F.col("high_block")
+    turn = F.pmod(F.xxhash64("group"), F.lit(tasks)) + high * (high + 1) / 2 + F.col("low_block")
     seats = (
         lookup(members, groups.where(F.col("n") > 1), ["group"], "inner")
         .join(texts, "item")
@@ -72,7 +75,7 @@ def search_tiles(
         .withColumn("low_block", F.least("block", "other"))
         .withColumn("high_block", F.greatest("block", "other"))
         .drop("n", "blocks", "other")
-        .repartition(shuffle_partitions(members), *_TILE_KEY)
+        .repartitionById(tasks, (turn % tasks).cast("int"))
         .sortWithinPartitions(*_TILE_KEY, "item")
     )
 
