@@ -30,6 +30,7 @@ from orderloom.jobs import (
     repricing,
     repricing_trials,
     segments,
+    snapshot_feed,
 )
 from orderloom.models.customers import cluster_customers, predict_customer_reorder
 from orderloom.models.demand import forecast_maker_demand, maker_price_sensitivity
@@ -133,6 +134,7 @@ JOBS = {
     price_history.soft_delete_entries_before: {},
     product_feed.replay_product_updates: {"feed": "product_updates"},
     product_feed.replace_catalog: {"snapshot": "products"},
+    snapshot_feed.adopt_snapshots: {"feed": "catalog_snapshots"},
     catalog_feed.check_catalog_feed: {"feed": "catalog_inserts"},
     catalog_feed.ingest_catalog: {"feed": "catalog_inserts"},
     line_gate.check_line_feed: {"feed": "incoming_lines"},

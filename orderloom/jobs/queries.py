@@ -24,6 +24,7 @@ from orderloom.jobs import (
     repricing,
     repricing_trials,
     segments,
+    snapshot_feed,
 )
 from orderloom.operators.admission import Refused
 from orderloom.quality.checks import profile_columns
@@ -188,6 +189,15 @@ def replay_product_updates(
     return warehouse["products"]
 
 
+def adopt_catalog_snapshots(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Adopt the sound catalogue snapshots, and return the entries that the history gained."""
+    warehouse = Warehouse.over(spark, data_dir, out_dir)
+    snapshot_feed.adopt_snapshots(warehouse, warehouse.verified("catalog_snapshots"), RUN_USER)
+    return price_history.entries_since_source(warehouse)
+
+
 def open_price_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give each product without history an opening entry, and return the whole history."""
     warehouse = Warehouse.over(spark, data_dir, out_dir)

@@ -189,6 +189,14 @@ KEPT_TABLES = {
         {**_PRICED_PRODUCT, "status": "string", "statement_id": "bigint", "listed": "boolean"},
         key=tuple(PRODUCT),
     ),
+    "snapshot_verdicts": Schema(
+        {
+            "taken_at": "timestamp_ntz",
+            "row_count": "bigint",
+            "bad_keys": "bigint",
+            "outcome": "string",
+        }
+    ),
     # The catalogue feed
     "catalog_batches": Schema(
         {"batch_id": "bigint", "row_count": "bigint", "accepted": "boolean", "new_makers": "bigint"}

@@ -10,6 +10,7 @@ from orderloom.jobs import price_history, repricing
 from orderloom.jobs.ids import last_id
 from orderloom.jobs.product_feed import replace_catalog, replay_product_updates
 from orderloom.jobs.repricing_trials import RATE_STEP, repricing_outlook
+from orderloom.jobs.snapshot_feed import adopt_snapshots
 from orderloom.operators.admission import Refused
 from orderloom.sources.warehouse import ChangedArguments
 from tests.support import feed, rows_of, stopped_after_writing
@@ -100,6 +101,24 @@ def test_a_snapshot_with_a_repeated_product_changes_nothing(spark, shop):
     assert shop.latest().version == 0
 
 
+def test_snapshots_are_adopted_in_order_unless_they_are_faulty_or_overtaken(spark, make_warehouse):
+    def send(*rows):
+        full = [(f"2026-01-0{day}", number, "aaa", price) for day, number, price in rows]
+        adopt_snapshots(warehouse, feed(spark, "catalog_snapshots", full), "clerk")
+
+    warehouse = make_warehouse(products=[(1, "AAA", 10), (2, "AAA", 20)])
+    first = [(2, 1, 11), (3, 1, 99), (3, 1, 99), (4, 1, 10), (4, 2, 25)]
+    send(*first)
+    send(*first, (1, 1, 77))
+    assert rows_of(warehouse["products"], "stock_num", "unit_price") == [(1, 10), (2, 25)]
+    logged = rows_of(warehouse["price_history"], "history_id", "old_price", "new_price")
+    assert logged == [(1, 10, 11), (2, 11, 10)]
+    outcomes = [row[-1] for row in rows_of(warehouse["snapshot_verdicts"])]
+    assert outcomes == ["overtaken", "adopted", "refused", "adopted"]
+    with pytest.raises(Refused, match="had 1 rows when it was judged, and now has 2"):
+        send((2, 1, 11), (2, 2, 20))
+
+
 def test_no_restart_raises_a_price_twice(shop):
     with stopped_after_writing("price_history"):
         repricing.publish_prices(shop, "night")

@@ -108,6 +108,11 @@ def odd_tables(seed=7):
             for seq in range(90)
         ],
         "incoming_lines": incoming,
+        "catalog_snapshots": [
+            (day, stock_num, spelled(code), pick(PRICES))
+            for day, extra in zip(DAYS, [[], [(None, "AAA")], [], [(1, "NEW")] * 2, []])
+            for stock_num, code in random.sample(listed, 30) + extra
+        ],
         "permission_grants": with_copies(
             [(row[0], None, owner.get(row[3]), spelled(row[6]), row[5]) for row in incoming[100:]]
         ),
