@@ -8,6 +8,7 @@ and a repeated id counts once. No rows give no rows.
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from orderloom.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, read_table,
 from orderloom.llm.secret_scan import find_secrets, redact_secrets
 from orderloom.llm.tokens import tokenizer_file
 from orderloom.llm.toxicity import drop_toxic
+from orderloom.session import build_session
 from orderloom.sources.scratch import materialize_result
 
 
@@ -66,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("data_dir", help="folder of Parquet tables, which is only read")
+    parser.add_argument("out", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.out)

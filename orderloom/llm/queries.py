@@ -153,6 +153,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(docs, model.score(), held_out, 0.7)
 
 
+QUERIES = (
+    page_texts,
+    quality_rule_verdicts,
+    quality_scores,
+    toxicity_scores,
+    near_duplicate_components,
+    texts_without_repeats,
+    contamination_by_document,
+    secrets_by_document,
+    packed_pieces,
+    token_file_contents,
+)
+
+
 def _ids(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id").dropna().distinct()
 

@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from orderloom.llm import queries
+from orderloom.llm.__main__ import main
 from orderloom.sources.scratch import materialize
 from tests.llm.corpus import CLASHING, ODD_ROWS, ODD_TEXTS, edited, prose
 from tests.support import arrow_table, rows_of
@@ -28,22 +29,14 @@ def write_corpus(folder, **tables):
     return str(folder)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.contamination_by_document,
-        queries.near_duplicate_components,
-        queries.packed_pieces,
-        queries.page_texts,
-        queries.quality_rule_verdicts,
-        queries.quality_scores,
-        queries.secrets_by_document,
-        queries.texts_without_repeats,
-        queries.token_file_contents,
-        queries.toxicity_scores,
-        corpus_pipeline.run,
-    ],
-)
+def test_the_command_line_writes_a_result_and_token_files(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=[(7, "two words")])
+    main(["token_file_contents", folder, f"{folder}/result", f"{folder}/tokens"], spark)
+    assert rows_of(pq.read_table(tmp_path / "result"), "doc_id", "n_tokens") == [(7, 3)]
+    assert len(list(tmp_path.glob("tokens/*.tokens"))) == 1
+
+
+@pytest.mark.parametrize("query", [*queries.QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_nothing(spark, tmp_path, query):
     assert rows_of(query(spark, write_corpus(tmp_path))) == []
 
