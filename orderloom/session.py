@@ -41,9 +41,9 @@ def build_session(
     return builder.config(map={**OWN_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def apply_plan_settings(spark: SparkSession) -> None:
-    """Fill in `PLAN_SETTINGS`, leaving alone every value that the session already sets."""
-    for key, value in PLAN_SETTINGS.items():
+def apply_plan_settings(spark: SparkSession, more: Mapping[str, str] | None = None) -> None:
+    """Fill in `PLAN_SETTINGS` and `more`, leaving alone every value that the session sets."""
+    for key, value in {**PLAN_SETTINGS, **(more or {})}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
