@@ -36,15 +36,17 @@ def training_sample(
     labels for an id the highest counts. Only one of a group of near copies is taken, as its words
     would otherwise pass for evidence.
     """
-    chosen = (
+    labelled = materialize(
         labels.select("doc_id", (F.col(label).cast("int") > 0).alias("label"))
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_rows)
     )
+    # The lowest draws are all but sure to lie below this, so only these meet in the final sort.
+    highest_draw = (1.1 * max_rows + 1000) / max(labelled.count(), 1)
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    chosen = labelled.where(draw <= highest_draw).orderBy(draw, "doc_id").limit(max_rows)
     sample = materialize(
         texts_by_id(docs)
         .join(F.broadcast(chosen), "doc_id")
