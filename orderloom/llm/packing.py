@@ -67,7 +67,7 @@ def pack_pieces(
     corpus's own mix of lengths. Ties go by those two columns, so the result does not depend on how
     the input is partitioned. No pieces give no rows, and one longer than `capacity` is an error.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset"))
+    stored = materialize(pieces.drop("sequence_id", "offset"), compression="zstd")
     shards = max(1, ceil(stored.count() / shard_pieces))
     shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)).cast("int")
     lengths = stored.select("doc_id", "piece", "length", shard.alias("shard"))
