@@ -245,6 +245,8 @@ class Warehouse(Tables):
         key = SCHEMAS[name].key
         with self.atomic():
             table = self._writable_table(name)
+            if not table.parts and removed is None:
+                return self.append(name, _with_clean_key(rows, key))
             flagged = rows.withColumn("_removed", F.lit(False) if removed is None else removed)
             columns = table.columns | {"_removed": "boolean"}
             changes = materialize(_with_clean_key(conform(flagged, columns), key))
