@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +32,8 @@ class Detector:
     """The part of a match that is the secret. It must end where the match ends."""
     min_length: int = 1
     """A match whose secret is shorter is dropped."""
+    needs: tuple[str, ...] = ("",)
+    """Every match holds one of these. Texts without any are spared the slower pattern."""
     tentative: bool = False
     """Whether a match counts only if the corpus shows it to be live."""
 
@@ -40,16 +44,25 @@ BASE_DETECTORS = (
         r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=8,
+        needs=(":", "="),
     ),
-    Detector("access", "AKIA[A-Z0-9]{12,}"),
+    Detector("access", "AKIA[A-Z0-9]{12,}", needs=("AKIA",)),
     Detector("hex", "[0-9a-f]{32,}"),
 )
 DETECTORS = (
     *BASE_DETECTORS,
     # The published prefixes of tokens from code hosts, chat, payment and cloud services.
-    Detector("vendor", r"(?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[A-Za-z0-9_-]{16,}"),
-    Detector("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"),
-    Detector("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[\w\s+/=]++-----END [A-Z ]+-----"),
+    Detector(
+        "vendor",
+        r"(?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[A-Za-z0-9_-]{16,}",
+        needs=("_", "glpat-", "xox", "AIza"),
+    ),
+    Detector("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+", needs=("eyJ",)),
+    Detector(
+        "private_key",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY-----[\w\s+/=]++-----END [A-Z ]+-----",
+        needs=("PRIVATE KEY",),
+    ),
     # Any long run of digits and letters of both cases.
     Detector(
         "random",
@@ -188,7 +201,8 @@ def _matches(detector: Detector) -> Column:
         F.regexp_extract_all(text, pattern, detector.group).alias("secret"),
     )
     matches = F.filter(parts, lambda part: part["whole"].isNotNull())
-    return F.when(text.rlike(detector.pattern), F.transform(matches, describe))
+    likely = reduce(or_, map(text.contains, detector.needs))
+    return F.when(likely & text.rlike(detector.pattern), F.transform(matches, describe))
 
 
 def _looks_random(secret: Column) -> Column:
