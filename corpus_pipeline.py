@@ -12,7 +12,6 @@ import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderloom.llm.decontamination import drop_contaminated
 from orderloom.llm.jaccard_join import drop_near_duplicates
@@ -41,11 +40,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every credential that is not a copied example, and keep `n_chars` in step."""
-    redacted = redact_secrets(docs, find_secrets(docs))
-    if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Mask every credential that is not a copied example."""
+    return redact_secrets(docs, find_secrets(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -124,11 +124,13 @@ def find_secrets(
     )
 
 
-def redact_secrets(docs: DataFrame, secrets: DataFrame, marker: str = "[SECRET]") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, secrets: DataFrame, marker: str = "[SECRET]", length: str = "n_chars"
+) -> DataFrame:
     """All documents, with `marker` in the place of each of `find_secrets` that is no example.
 
-    Secrets that overlap or touch become one marker. Ids are treated as in `find_secrets`, and all
-    other values stay as they are, nulls included.
+    Secrets that overlap or touch become one marker. A changed text's `length` column is updated, if
+    there is one. Ids are treated as in `find_secrets`, and all other values stay, nulls included.
     """
     docs = one_per_id(docs)
     in_order = Window.partitionBy("doc_id").orderBy("first_byte", "end_byte")
@@ -157,8 +159,11 @@ def redact_secrets(docs: DataFrame, secrets: DataFrame, marker: str = "[SECRET]"
         affected.select("doc_id", F.struct("*").alias("row"))
         .join(cuts, "doc_id")
         .select(F.col("row").withField("text", redacted).alias("row"))
+        .select("row.*")
     )
-    return others.union(changed.select("row.*"))
+    if length in docs.columns:
+        changed = changed.withColumn(length, F.length("text").try_cast(dict(docs.dtypes)[length]))
+    return others.union(changed)
 
 
 def _candidates(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
