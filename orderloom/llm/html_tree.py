@@ -74,6 +74,7 @@ class Page:
 
     elements: list[Element]
     paragraphs: list[Paragraph]
+    title: str = ""
 
     def add_up(self, *counters: Counter[Element]) -> None:
         """Make each element's count include those of all elements inside it."""
@@ -96,6 +97,8 @@ def parse_page(html: str) -> Page:
             builder.end(tag)
         elif tag in _RAW_TEXT_ENDS and not markup[0].endswith("/>"):
             at = _RAW_TEXT_ENDS[tag].search(html, at).start()
+            if tag == "title" and not builder.page.title:
+                builder.page.title = " ".join(_decoded(html[markup.end() : at]).split())
         elif tag:
             builder.start(tag, _attributes(markup["attributes"]))
             if tag not in _BLOCKS and tag != "a" and markup[0].endswith("/>"):
@@ -104,6 +107,10 @@ def parse_page(html: str) -> Page:
     return builder.page
 
 
+def _decoded(text: str) -> str:
+    return unescape(_HUGE_REFERENCE.sub("\ufffd", text)) if "&" in text else text
+
+
 def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
 
@@ -119,7 +126,7 @@ class _Builder:
 
     def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in ("br", "hr"):
-            self.add_text(" ")
+            self._paragraph = None
         if tag in _VOID or tag in ("html", "head", "body"):
             return
         is_block = tag in _BLOCKS or ("-" in tag and self._current.block.tag != "p")
@@ -157,8 +164,7 @@ class _Builder:
     def add_text(self, data: str) -> None:
         if not data or self._current.hidden:
             return
-        if "&" in data:
-            data = unescape(_HUGE_REFERENCE.sub("\ufffd", data))
+        data = _decoded(data)
         if self._paragraph is None:
             if data.isspace():
                 return

@@ -23,9 +23,9 @@ _TEXT_BLOCKS = HEADINGS | frozenset(
 )
 # The share of a paragraph's points that its container and the next ones further up receive.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-# Points for lying in an element that is declared as content.
-_DECLARED_BONUS = 50
-# A container's own paragraphs count so many times more if it has the title or a name like content.
+# Points for lying in an element that is declared as content, and in the one with the headline.
+_DECLARED_BONUS, _HEADLINE_BONUS = 50, 10
+# A container's own paragraphs count so many times more under the headline or a name like content.
 _HINT_FACTOR = 1.5
 # A sibling is kept with this share of the best score, or as a paragraph with this much plain text.
 _SIBLING_SHARE, _SIBLING_CHARS = 0.25, 80
@@ -73,36 +73,27 @@ class _ScoredTree:
         self.blocks = _blocks(page, clutter_of(page))
         self._chars: Counter[Element] = Counter()
         self._link_chars: Counter[Element] = Counter()
-        self._titles: Counter[Element] = Counter()
-        self._points: Counter[Element] = Counter()
-        # The points of the paragraphs right in a container, credited to its outermost wrapper.
-        self._own_points: Counter[Element] = Counter()
         for block in self.blocks:
             self._chars[block.element] += len(block.text)
             self._link_chars[block.element] += block.link_chars
-            self._titles[block.element] += block.element.tag == "h1"
-        page.add_up(self._chars, self._link_chars, self._titles)
+        headlines = _headlines(page, self.blocks)
+        self._headlines_inside = Counter(headlines)
+        page.add_up(self._chars, self._link_chars, self._headlines_inside)
 
-        containers, self._wrappers, self._bonuses = {}, {}, {None: 0}
-        articles = sum(element.tag == "article" for element in self._chars)
+        # For each element the block that holds its text, and the outermost one that adds no text.
+        self._container: dict[Element, Element] = {}
+        self._wrapper: dict[Element, Element] = {}
         for element in page.elements:
-            parent = element.parent
-            holds_text = element.block is element and element.tag not in _TEXT_BLOCKS
-            containers[element] = element if holds_text else containers[parent]
-            fills_parent = parent is not None and self._chars[parent] == self._chars[element]
-            self._wrappers[element] = self._wrappers[parent] if fills_parent else element
-            # Of several articles, those without a title are teasers or comments.
-            is_minor = element.tag == "article" and articles > 1 and not self._titles[element]
-            declared = is_declared(element) and not is_minor
-            self._bonuses[element] = self._bonuses[parent] + _DECLARED_BONUS * declared
-        self._titled = {containers[element] for element in self._chars if element.tag == "h1"}
+            self._place(element)
+        self._headlines = {self._wrapper[element] for element in headlines}
+        self._headed = {self._container.get(element.parent) for element in self._headlines}
+        self._bonus = self._inherited_bonuses()
+
+        self._points: Counter[Element] = Counter()
+        # The points of the paragraphs right in a container, credited to its wrapper.
+        self._own_points: Counter[Element] = Counter()
         for block in self.blocks:
-            self._own_points[self._wrappers[containers[block.element]]] += block.points
-            ancestor = block.element
-            for share in _SHARES:
-                if ancestor is not None:
-                    self._points[containers[ancestor]] += share * block.points
-                    ancestor = containers[ancestor].parent
+            self._pass_up(block)
 
     def kept_elements(self) -> set[Element]:
         """The best container and its like siblings, with all inside them that is not a menu."""
@@ -116,6 +107,33 @@ class _ScoredTree:
                 kept.add(element)
         return kept
 
+    def _place(self, element: Element) -> None:
+        parent = element.parent
+        holds_text = element.block is element and element.tag not in _TEXT_BLOCKS
+        self._container[element] = element if holds_text else self._container[parent]
+        fills_parent = parent is not None and self._chars[parent] == self._chars[element]
+        self._wrapper[element] = self._wrapper[parent] if fills_parent else element
+
+    def _inherited_bonuses(self) -> Counter[Element]:
+        bonus: Counter[Element] = Counter()
+        articles = sum(element.tag == "article" for element in self._chars)
+        for element in self._elements:
+            # Of several articles, those without a headline are teasers or comments.
+            has_rivals = element.tag == "article" and articles > 1
+            trusted = is_declared(element) and (element in self._headlines_inside or not has_rivals)
+            own = _DECLARED_BONUS * trusted + _HEADLINE_BONUS * (element in self._headed)
+            bonus[element] = bonus[element.parent] + own
+        return bonus
+
+    def _pass_up(self, block: _Block) -> None:
+        container = self._container[block.element]
+        self._own_points[self._wrapper[container]] += block.points
+        for share in _SHARES:
+            self._points[container] += share * block.points
+            if container.parent is None:
+                return
+            container = self._container[container.parent]
+
     def _link_density(self, element: Element) -> float:
         return self._link_chars[element] / max(self._chars[element], 1)
 
@@ -124,9 +142,9 @@ class _ScoredTree:
         return not is_prose and self._link_density(element) > _MENU_LINK_DENSITY
 
     def _score(self, element: Element) -> float:
-        own_points = self._own_points[self._wrappers[element]]
-        hints = (element in self._titled) + bool(names_of(element) & CONTENT_NAMES)
-        bonus = self._bonuses[element] + hints * _HINT_FACTOR * own_points
+        own_points = self._own_points[self._wrapper[element]]
+        hints = (element in self._headed) + bool(names_of(element) & CONTENT_NAMES)
+        bonus = self._bonus[element] + hints * _HINT_FACTOR * own_points
         return (self._points[element] + bonus) * (1 - self._link_density(element))
 
     def _widened(self, best: Element) -> Element:
@@ -134,23 +152,26 @@ class _ScoredTree:
         around = best
         while around is not None and around.tag != "article":
             around = around.parent
-        return around or (best if is_declared(best) else self._wrappers[best])
+        return around or (best if is_declared(best) else self._wrapper[best])
 
     def _continues(self, sibling: Element, best: Element) -> bool:
         """Whether a sibling holds more of the same text as the best container."""
-        names = names_of(sibling)
-        alike = sibling.tag == best.tag and names == names_of(best)
+        classes = sibling.attributes.get("class")
+        alike = sibling.tag == best.tag and classes == best.attributes.get("class")
         if is_declared(best):
-            return alike and not self._titles[best]
-        if sibling.tag in HEADINGS or (alike and (names or sibling.tag == "section")):
+            return alike and not self._headlines_inside[best]
+        is_heading = sibling.tag in HEADINGS or sibling in self._headlines
+        if is_heading or (alike and (classes or sibling.tag == "section")):
             return True
         if sibling.tag in _TEXT_BLOCKS:
             plain_chars = self._chars[sibling] - self._link_chars[sibling]
             return plain_chars >= _SIBLING_CHARS or is_declared(best.parent)
         # A list of comments or teasers has no paragraphs of its own, however long it is.
         points = self._own_points[sibling] * (1 - self._link_density(sibling))
-        share = _SIBLING_SHARE if alike else 2 * _SIBLING_SHARE
-        return points >= share * max(self._own_points[best], self._points[best])
+        needed = _SIBLING_SHARE * max(self._own_points[best], self._points[best])
+        if not alike:
+            needed = 2 * needed + _HEADLINE_BONUS * (best in self._headlines_inside)
+        return points >= needed
 
 
 def _blocks(page: Page, clutter: set[Element]) -> list[_Block]:
@@ -161,3 +182,13 @@ def _blocks(page: Page, clutter: set[Element]) -> list[_Block]:
             linked = " ".join("".join(text for text, element in parts if element.in_link).split())
             blocks.append(_Block(paragraph.block, text, len(linked)))
     return blocks
+
+
+def _headlines(page: Page, blocks: list[_Block]) -> list[Element]:
+    """The blocks that make up most of the page's title, or else its top-level headings."""
+    matching = [
+        block.element
+        for block in blocks
+        if len(page.title) <= 2 * len(block.text) and block.text in page.title
+    ]
+    return matching or [block.element for block in blocks if block.element.tag == "h1"]

@@ -53,8 +53,9 @@ def test_text_is_kept_to_the_letter():
     assert main_text(page) == "A&B unbreakable! link 3"
 
 
-def test_the_title_marks_a_short_article_beside_longer_text():
-    page = f"<div><div><h1>Title</h1><p>{ONE}</div></div><div>{REPLIES * 2}</div>"
+@pytest.mark.parametrize("headline", ["<h1>Title</h1>", "<title>Title</title><div>Title</div>"])
+def test_the_headline_marks_a_short_article_beside_longer_text(headline):
+    page = f"<div><div>{headline}<p>{ONE}</div></div><div>{REPLIES * 2}</div>"
     assert main_text(page) == f"Title {ONE}"
 
 
