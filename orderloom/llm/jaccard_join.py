@@ -1,7 +1,7 @@
 """An exact self-join of documents on the Jaccard similarity of their word n-grams.
 
 1. Documents with the same set of shingles are merged, so copies cost nothing further.
-2. A prefix filter puts each remaining document into a few groups, in such a way that any two
+2. Its signatures put each remaining document into a few groups, in such a way that any two
    similar documents share one. Most documents are in none.
 3. Each tile of a group builds inverted lists over whole sets, and finds by DivideSkip the
    documents that reach the required overlap with each query.
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from orderloom.llm.arrays import Lists
 from orderloom.llm.divide_skip import InvertedIndex
 from orderloom.llm.documents import one_per_id, only, texts_by_id, without
+from orderloom.llm.signatures import signatures
 from orderloom.llm.similarity import Similarity
 from orderloom.llm.tasks import Columns, map_batches
 from orderloom.llm.tiles import BlockSize, Tile, first_reachable, overlaps, search_tiles
@@ -29,11 +30,7 @@ from orderloom.operators.joins import lookup
 from orderloom.sources.scratch import materialize, materialize_result
 
 BLOCK_SIZE = BlockSize(texts=256, shingles=500_000)
-# A sketch exceeds the shortest safe prefix by this many shingles, and one more for every so many
-# in the set. Neither changes the result: the surplus is room in which to pass over boilerplate.
-SURPLUS_SHINGLES = 24
-SHINGLES_PER_SURPLUS = 20
-# Shingles are ranked by their number of holders in powers of this.
+# Signatures are ranked by their number of holders in powers of this.
 BOILERPLATE_HOLDERS = 4096.0
 
 
@@ -65,10 +62,11 @@ def _components(texts: DataFrame, similarity: Similarity, block_size: BlockSize)
         map_batches(
             texts,
             lambda batch: _profile(batch, similarity),
-            "doc_id bigint, n_shingles bigint, digest binary, sketch array<bigint>, common bigint",
+            "doc_id bigint, n_shingles bigint, digest binary, common bigint, "
+            "signatures array<bigint>",
         )
     )
-    documents = materialize(_with_copies(profiles.drop("sketch")))
+    documents = materialize(_with_copies(profiles.drop("signatures")))
     distinct = without(profiles, documents.where(F.col("doc_id") != F.col("item")))
     members = materialize(_group_members(distinct, documents))
     found = materialize(
@@ -95,19 +93,11 @@ def _components(texts: DataFrame, similarity: Similarity, block_size: BlockSize)
 
 
 def _profile(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
-    """Each set's size and digest, and a sketch of its lowest hashes.
-
-    A set has at most `size - least_overlap` shingles that a similar set lacks. A sketch with k more
-    than that holds the k lowest shared ones, so two such sketches have a known number in `common`.
-    """
+    """Each set's size, digest and signatures, of which any partner has so many in `common`."""
     sets = shingle_sets(batch["text"], similarity.shingle_words)
-    overlap = similarity.least_overlap(sets.sizes)
-    surplus = SURPLUS_SHINGLES + sets.sizes // SHINGLES_PER_SURPLUS
-    partner_surplus = SURPLUS_SHINGLES + overlap // SHINGLES_PER_SURPLUS
-    sketches = sets.heads(sets.sizes - np.maximum(overlap - surplus, 0))
     digests = [blake2b(shingles, digest_size=16).digest() for shingles in sets]
-    common = np.minimum(overlap, partner_surplus)
-    return batch["doc_id"], sets.sizes, digests, sketches.to_arrow(), common
+    signed, common = signatures(sets, similarity)
+    return batch["doc_id"], sets.sizes, digests, common, signed.to_arrow()
 
 
 def _with_copies(profiles: DataFrame) -> DataFrame:
@@ -123,26 +113,26 @@ def _with_copies(profiles: DataFrame) -> DataFrame:
 
 
 def _group_members(profiles: DataFrame, documents: DataFrame) -> DataFrame:
-    """Put each document into the groups of a prefix of its shared shingles.
+    """Put each document into the groups of a prefix of its shared signatures.
 
-    A shingle's group is named after its first holder. One common shingle is enough for two
+    A signature's group is named after its first holder. One common signature is enough for two
     documents to meet, so each may pass over its last `common - 1` in any order that all agree on.
-    Last come the shingles of very many documents, which are boilerplate, and then those that have
-    few others like them in their group, which near copies share by accident.
+    Last come the signatures of very many documents, which are boilerplate, and ahead of them those
+    with few others like them in their group, which near copies share by accident.
     """
-    postings = profiles.select("doc_id", F.explode("sketch").alias("shingle"))
+    postings = profiles.select("doc_id", F.explode("signatures").alias("signature"))
     alike = F.count("*").over(Window.partitionBy("group", F.floor(F.log(4.0, "holders"))))
     order = F.struct(F.floor(F.log(BOILERPLATE_HOLDERS, "holders")), -alike, "group")
     shared = (
-        postings.groupBy("shingle")
+        postings.groupBy("signature")
         .agg(F.count("*").alias("holders"), F.min("doc_id").alias("group"))
         .where(F.col("holders") > 1)
-        .select("shingle", order.alias("order"))
+        .select("signature", order.alias("order"))
     )
     prefix_size = F.greatest(F.size("shared") - F.col("common") + 1, F.lit(0))
     groups = F.sort_array(F.array_distinct(F.slice("shared.group", 1, prefix_size)))
     return (
-        postings.join(shared, "shingle")
+        postings.join(shared, "signature")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list("order")).alias("shared"))
         .join(documents, "doc_id")

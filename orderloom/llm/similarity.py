@@ -30,6 +30,11 @@ class Similarity:
         above, below = self.ratio.as_integer_ratio()
         return -(-sizes * above // below)
 
+    def most_differences(self, sizes: np.ndarray) -> np.ndarray:
+        """In how many elements two similar sets can differ if the smaller has each size."""
+        above, below = self.ratio.as_integer_ratio()
+        return sizes * (below - above) // above
+
     def required_overlaps(self, sizes: np.ndarray) -> np.ndarray:
         """For each two of these set sizes, the overlap from which the sets are similar."""
         above, below = self.ratio.as_integer_ratio()

@@ -1,4 +1,5 @@
 from collections import Counter
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 from orderloom.llm import divide_skip, jaccard_join, queries
 from orderloom.llm.arrays import Lists
 from orderloom.llm.jaccard_join import BLOCK_SIZE, drop_near_duplicates, jaccard_components
+from orderloom.llm.signatures import signatures
 from orderloom.llm.similarity import Similarity
 from orderloom.llm.tiles import BlockSize
 from tests.llm import corpus
@@ -31,6 +33,17 @@ def test_a_search_finds_the_sets_that_reach_their_overlap(indexed, query, probe_
     assert found.tolist() == expected
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.integers(1, 300), st.floats(0, 1), st.sampled_from([30, 80, 90, 100]), st.integers(0))
+def test_sets_at_the_threshold_share_the_promised_signatures(shared, split, percent, seed):
+    differing = shared * (100 - percent) // percent
+    elements = np.random.default_rng(seed).integers(-(2**63), 2**63, shared + differing)
+    cut = round(split * differing)
+    pair = Lists.from_arrow(pa.array([elements[: cut + shared], elements[cut:]]))
+    signed, promised = signatures(pair, Similarity(threshold=percent / 100))
+    assert len(np.intersect1d(*signed)) >= promised.max()
+
+
 def by_brute_force(texts, width, percent):
     sets = {doc_id: corpus.shingle_set(text, width) for doc_id, text in texts.items()}
     pairs = corpus.similar_pairs(sets, percent)
@@ -60,7 +73,7 @@ def test_a_similarity_that_equals_the_threshold_links(spark):
     assert rows_of(found) == [(0, 100, 0, 1), (1, 90, 0, 1), (2, 80, 2, 0)]
 
 
-def test_copies_and_boilerplate_put_nobody_into_a_group(spark, monkeypatch):
+def test_copies_boilerplate_and_stock_phrases_put_nobody_into_a_group(spark, monkeypatch):
     searched = []
 
     def count_members(members, *args):
@@ -70,7 +83,9 @@ def test_copies_and_boilerplate_put_nobody_into_a_group(spark, monkeypatch):
     search_tiles = jaccard_join.search_tiles
     monkeypatch.setattr(jaccard_join, "search_tiles", count_members)
     texts = [f"{prose('menu', 20)}\n{prose(n, 80)}" for n in range(300)] + [prose("copy", 80)] * 300
-    assert drop_near_duplicates(documents(spark, texts)).count() == 301
+    # Most of the shingles of each of these texts are also in some other one.
+    texts += [" ".join(Random(n).choices("abcdefgh", k=900)) for n in range(60)]
+    assert drop_near_duplicates(documents(spark, texts)).count() == 361
     assert searched == [0]
 
 
