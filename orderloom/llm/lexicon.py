@@ -44,6 +44,8 @@ class Matcher:
 
     def __init__(self, terms: Sequence[Term]):
         self._terms = terms
+        # A word with this many letters can match only a stem, whatever follows.
+        self._telling_letters = max((len(t.text) + t.max_edits for t in terms), default=0) + 1
         self._letters = ["", *sorted({letter for term in terms for letter in term.text})]
         self._letter_numbers = np.zeros(0x110000, np.int32)
         numbers = {letter: number for number, letter in enumerate(self._letters) if letter}
@@ -65,6 +67,7 @@ class Matcher:
         """
         if len(self._states) > MAX_STATES:
             self._reset()
+        words = pc.utf8_slice_codeunits(words, 0, self._telling_letters)
         joined = Lists.from_binary(words).values.tobytes().decode()
         letters = self._letter_numbers[np.frombuffer(joined.encode("utf-32-le"), "<u4")]
         bounds = bounds_of(pc.utf8_length(words).to_numpy())
