@@ -13,7 +13,7 @@ from orderloom.functions.rules import first_label
 from orderloom.operators.admission import LATE_FOR_BATCH, unseen_rows
 from orderloom.operators.claims import losing_claimants
 from orderloom.operators.constraints import has_null
-from orderloom.operators.joins import narrowed, since_first
+from orderloom.operators.joins import lookup, narrowed, since_first
 from orderloom.operators.merge import pick_per_key
 from orderloom.sources.schemas import PRODUCT, columns_of
 from orderloom.sources.scratch import materialize
@@ -43,12 +43,7 @@ def judge_catalog_rows(feed: DataFrame, tables: Tables) -> DataFrame:
     logs = ("catalog_batches", "admitted_catalog_rows", "quarantined_catalog_rows")
     rows = unseen_rows(clean_codes(feed), feed, *(tables[name] for name in logs))
     listed = narrowed(tables["products"], clean_codes(feed), PRODUCT, feed)
-    claims = materialize(
-        rows.where("NOT late")
-        .groupBy(*_CLAIM)
-        .agg((F.count("*") > 1).alias("repeated"))
-        .join(listed.select(*PRODUCT, F.lit(True).alias("in_products")), PRODUCT, "left")
-    )
+    claims = materialize(_doubtful_claims(rows.where("NOT late"), listed))
     faults = claims.where(has_null(PRODUCT) | F.col("in_products") | F.col("repeated"))
     faulty = materialize(faults.select("batch_id").distinct())
     outrun = losing_claimants(claims.join(faulty, "batch_id", "left_anti"), "batch_id", PRODUCT)
@@ -71,6 +66,27 @@ def judge_catalog_rows(feed: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
+def _doubtful_claims(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Each batch's keys that hold a null, are `in_products` or come twice in the feed.
+
+    All other rows can offend nobody, so they take no part in the verdicts.
+    """
+    sightings = rows.select(*PRODUCT, F.lit(False).alias("in_products")).union(
+        products.select(*PRODUCT, F.lit(True))
+    )
+    doubtful = (
+        sightings.groupBy(*PRODUCT)
+        .agg(F.count("*").alias("sightings"), F.bool_or("in_products").alias("in_products"))
+        .where(F.col("sightings") > 1)
+    )
+    return (
+        lookup(rows, doubtful, PRODUCT)
+        .where(F.col("sightings").isNotNull() | has_null(PRODUCT))
+        .groupBy(*_CLAIM, "in_products")
+        .agg((F.count("*") > 1).alias("repeated"))
+    )
+
+
 def check_catalog_feed(warehouse: Warehouse, feed: DataFrame) -> None:
     """Store as `catalog_feed_check` the rows of a feed that refuse their batch, loading none.
 

@@ -7,6 +7,7 @@ import pytest
 from orderloom import Tables
 from orderloom.facts import customer_spend, orders_of_range, sales
 from orderloom.functions.rules import in_range
+from orderloom.jobs.catalog_feed import judge_catalog_rows
 from orderloom.jobs.customer_stats import customer_stats
 from orderloom.jobs.line_gate import judge_lines
 from orderloom.operators.joins import matching, not_logged
@@ -102,6 +103,14 @@ def test_the_gate_shuffles_each_side_once_and_no_table_for_a_small_feed(spark, t
     assert plan.count("BroadcastHashJoin LeftSemi") == 3
 
 
+def test_catalogue_rows_meet_their_verdicts_in_two_shuffles(spark, tables, plan_of):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(judge_catalog_rows(tables.stored("catalog_inserts"), tables))
+    shuffles = [step for step in plan.split("\n\n") if "hashpartitioning" in step]
+    assert sum("manu_name" in step for step in shuffles) == 2
+    assert len(shuffles) <= 8 and not scans_of(plan, "products")
+
+
 def test_order_lines_are_shuffled_twice_for_all_their_details(spark, tables, plan_of):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         steps = plan_of(catalog.order_line_details(tables)).split("\n\n")
