@@ -16,7 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import Lists
@@ -28,9 +28,10 @@ from orderloom.llm.tiles import BlockSize, Tile, first_reachable, overlaps, sear
 from orderloom.llm.words import WHITE_SPACE, folded_words, shingle_sets, shingles
 from orderloom.operators.components import connected_components
 from orderloom.operators.joins import lookup
+from orderloom.session import concurrently
 from orderloom.sources.scratch import materialize, materialize_result
 
-BLOCK_SIZE = BlockSize(texts=512, shingles=200_000)
+BLOCK_SIZE = BlockSize(texts=256, shingles=200_000)
 
 _SPAN = "struct<start: bigint, end: bigint>"
 _SPANS = f"array<{_SPAN}>"
@@ -199,34 +200,33 @@ def _repeated_runs(profiles: DataFrame, texts: DataFrame, passages: Passages) ->
     share an anchor but differ from that document's, at the edges of passages, are joined by hash.
     """
     postings = profiles.select("doc_id", F.explode("anchors").alias("anchor"))
-    origins = materialize(
-        _first_holders(postings, "anchor")
-        .groupBy(F.col("first_holder").alias("doc_id"))
-        .agg(F.collect_list("anchor").alias("anchors"))
+    shared = materialize(_first_holders(postings, "anchor"))
+    origins, repeats = concurrently(
+        texts.sparkSession,
+        lambda: _anchors_by_document(shared.withColumnRenamed("first_holder", "doc_id")),
+        lambda: _anchors_by_document(postings.join(shared, "anchor").where(_is_later())),
     )
     originals = map_batches(
         only(texts, origins).join(origins, "doc_id"),
         lambda batch: _runs_by_anchor(batch, passages),
-        "anchor bigint, first_holder bigint, runs array<bigint>",
+        "anchor bigint, runs array<bigint>",
     )
-    suspects = materialize(
-        postings.join(originals, "anchor")
-        .where(F.col("doc_id") > F.col("first_holder"))
+    suspects = (
+        repeats.select("doc_id", F.explode("anchors").alias("anchor"))
+        .join(originals, "anchor")
         .groupBy("doc_id")
         .agg(F.collect_list("anchor"), F.flatten(F.collect_list("runs")))
         .toDF("doc_id", "anchors", "runs")
     )
     compared = materialize(
         map_batches(
-            only(texts, suspects).join(suspects, "doc_id"),
+            only(texts, repeats).join(suspects, "doc_id"),
             lambda batch: _compare_runs(batch, passages),
             f"doc_id bigint, words {_SPAN}, run bigint",
         )
     )
     differing = compared.dropna(subset="run")
-    later = lookup(differing, _first_holders(differing, "run"), ["run"], "inner").where(
-        F.col("doc_id") > F.col("first_holder")
-    )
+    later = lookup(differing, _first_holders(differing, "run"), ["run"], "inner").where(_is_later())
     return compared.where(F.col("run").isNull()).drop("run").union(later.select("doc_id", "words"))
 
 
@@ -236,6 +236,14 @@ def _first_holders(rows: DataFrame, key: str) -> DataFrame:
     return counted.where(F.col("n") > 1).drop("n")
 
 
+def _is_later() -> Column:
+    return F.col("doc_id") > F.col("first_holder")
+
+
+def _anchors_by_document(rows: DataFrame) -> DataFrame:
+    return materialize(rows.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")))
+
+
 def _anchored_runs(batch: pa.RecordBatch, passages: Passages) -> pa.Table:
     """Each `run` that has one of its `row`'s `anchors`, with its `doc_id`, `anchor` and `start`."""
     hashes = folded_words(batch["text"]).hashes()
@@ -247,9 +255,9 @@ def _anchored_runs(batch: pa.RecordBatch, passages: Passages) -> pa.Table:
 
 
 def _runs_by_anchor(batch: pa.RecordBatch, passages: Passages) -> Columns:
-    runs = _anchored_runs(batch, passages).group_by(["anchor", "doc_id"], use_threads=False)
+    runs = _anchored_runs(batch, passages).group_by("anchor", use_threads=False)
     grouped = runs.aggregate([("run", "distinct")])
-    return [grouped[name].combine_chunks() for name in ("anchor", "doc_id", "run_distinct")]
+    return [grouped[name].combine_chunks() for name in ("anchor", "run_distinct")]
 
 
 def _compare_runs(batch: pa.RecordBatch, passages: Passages) -> Columns:
