@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.session import apply_plan_settings
+from orderloom.llm.settings import apply_corpus_settings
 from orderloom.sources.scratch import materialize
 
 # Up to this many 64-bit ids are sent to every executor. More are joined through a shuffle.
@@ -22,7 +22,7 @@ def one_per_id(docs: DataFrame) -> DataFrame:
 
     Only the ids are shuffled to find repeated ones, so a sound table is not moved.
     """
-    apply_plan_settings(docs.sparkSession)
+    apply_corpus_settings(docs.sparkSession)
     named = docs.where(F.col("doc_id").isNotNull())
     repeated = named.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
     if repeated.count() == 0:

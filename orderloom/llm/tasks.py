@@ -17,13 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from orderloom.llm.settings import apply_corpus_settings
 from orderloom.sources import files
 from orderloom.sources.scratch import application_path
 
-# A batch of text needs some twenty times its size in working arrays. A longer row comes alone.
-BATCH_BYTES = 4 << 20
-
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LIBRARY = Path(__file__).parent.parent
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -82,8 +79,7 @@ def runs_of(
 
 def _prepare(spark: SparkSession) -> None:
     """Bound the batches unless the session does, and let the executors import the library."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    apply_corpus_settings(spark)
     # A library that is not a folder came from an archive that spark-submit already hands out.
     if spark.sparkContext in _supplied or not _LIBRARY.is_dir():
         return

@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from orderloom.llm import stream_vbyte
 from orderloom.llm.arrays import Lists, bounds_of, run_starts
 from orderloom.llm.documents import texts_by_id
-from orderloom.llm.tasks import BATCH_BYTES, Columns, map_column, map_partitions, runs_of
+from orderloom.llm.settings import BATCH_BYTES
+from orderloom.llm.tasks import Columns, map_column, map_partitions, runs_of
 from orderloom.llm.tokens import ID_BYTES, ID_TYPE, token_ids
 from orderloom.operators.joins import shuffle_partitions
 from orderloom.operators.windows import over_slices, running_total
