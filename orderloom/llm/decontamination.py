@@ -8,12 +8,20 @@ align a document with an item, and the words around them are then compared one b
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.documents import one_per_id, only, text_or_empty, texts_by_id, without
+from orderloom.llm.documents import (
+    id_and_text,
+    one_per_id,
+    only,
+    text_or_empty,
+    texts_by_id,
+    without,
+)
 from orderloom.llm.expressions import let, per_window, split_words
 from orderloom.sources.scratch import materialize, materialize_result
 
@@ -71,7 +79,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents without `benchmark_overlaps`, with all their columns."""
     docs = one_per_id(docs)
-    return without(docs, benchmark_overlaps(docs, benchmark, tolerance))
+    find = partial(_overlaps, id_and_text(docs), benchmark, tolerance)
+    return without(docs, materialize_result(docs.sparkSession, find))
 
 
 def _overlaps(texts: DataFrame, benchmark: DataFrame, tolerance: Tolerance) -> DataFrame:

@@ -33,10 +33,14 @@ def one_per_id(docs: DataFrame) -> DataFrame:
     return without(named, repeated).union(chosen)
 
 
+def id_and_text(docs: DataFrame) -> DataFrame:
+    """Just the `doc_id` and the `text`, in which null counts as empty."""
+    return docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+
+
 def texts_by_id(docs: DataFrame) -> DataFrame:
-    """The `doc_id` and `text` of `one_per_id`, neither of them null."""
-    chosen = one_per_id(docs.select(F.col("doc_id").cast("bigint"), "text"))
-    return chosen.select("doc_id", text_or_empty().alias("text"))
+    """The `id_and_text` of `one_per_id`."""
+    return one_per_id(id_and_text(docs))
 
 
 def only(docs: DataFrame, listed: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from hashlib import blake2b
 
 import numpy as np
@@ -19,11 +20,11 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import Lists
 from orderloom.llm.divide_skip import InvertedIndex
-from orderloom.llm.documents import one_per_id, only, texts_by_id, without
+from orderloom.llm.documents import id_and_text, one_per_id, only, texts_by_id, without
 from orderloom.llm.signatures import signatures
 from orderloom.llm.similarity import Similarity
 from orderloom.llm.tasks import Columns, map_batches
-from orderloom.llm.tiles import BlockSize, Tile, first_reachable, overlaps, search_tiles
+from orderloom.llm.tiles import BlockSize, Tile, connect_members, count_links, overlaps
 from orderloom.llm.words import shingle_sets
 from orderloom.operators.components import connected_components
 from orderloom.operators.joins import lookup
@@ -45,19 +46,47 @@ def jaccard_components(
     links. Rows without an id are left out, a repeated id counts once, other columns are ignored,
     and no rows give no rows. Shingles are compared by their 64-bit hashes.
     """
-    return materialize_result(
-        docs.sparkSession, lambda: _components(texts_by_id(docs), similarity, block_size)
-    )
 
+    def compute() -> DataFrame:
+        documents, members, texts = _candidates(texts_by_id(docs), similarity)
+        search = partial(_search, similarity=similarity)
+        found = materialize(count_links(members, texts, block_size, search))
+        roots = connected_components(found.drop("links")).toDF("item", "root")
+        outcomes = (
+            found.unionByName(roots, allowMissingColumns=True)
+            .groupBy("item")
+            .agg(F.sum("links").alias("links"), F.min("root").alias("root"))
+        )
+        return lookup(documents, outcomes, ["item"]).select(
+            "doc_id",
+            "n_shingles",
+            F.coalesce("root", "item").alias("component_id"),
+            (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
+        )
+
+    return materialize_result(docs.sparkSession, compute)
+
+
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_size: BlockSize = BLOCK_SIZE
+) -> DataFrame:
+    """The document with the lowest id of each of the `jaccard_components`, with all its columns.
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The document with the lowest id of each of the `jaccard_components`, with all its columns."""
+    As no links are counted, near copies that are already connected are not compared.
+    """
     docs = one_per_id(docs)
-    components = jaccard_components(docs, similarity)
-    return without(docs, components.where(F.col("doc_id") != F.col("component_id")))
 
+    def redundant() -> DataFrame:
+        documents, members, texts = _candidates(id_and_text(docs), similarity)
+        roots = connect_members(members, texts, block_size, partial(_search, similarity=similarity))
+        in_components = documents.join(roots, "item", "left")
+        return in_components.where(F.col("doc_id") != F.coalesce("root", "item")).select("doc_id")
+
+    return without(docs, materialize_result(docs.sparkSession, redundant))
 
-def _components(texts: DataFrame, similarity: Similarity, block_size: BlockSize) -> DataFrame:
+
+def _candidates(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All documents with their `item`, the members of the groups, and those members' texts."""
     profiles = materialize(
         map_batches(
             texts,
@@ -69,27 +98,8 @@ def _components(texts: DataFrame, similarity: Similarity, block_size: BlockSize)
     documents = materialize(_with_copies(profiles.drop("signatures")))
     distinct = without(profiles, documents.where(F.col("doc_id") != F.col("item")))
     members = materialize(_group_members(distinct, documents))
-    found = materialize(
-        search_tiles(
-            members,
-            only(texts, members.select(F.col("item").alias("doc_id"))).toDF("item", "text"),
-            block_size,
-            lambda tile: _search(tile, similarity),
-            "item bigint, linked_to bigint, links bigint",
-        )
-    )
-    roots = connected_components(found.select("item", "linked_to")).toDF("item", "root")
-    outcomes = (
-        found.unionByName(roots, allowMissingColumns=True)
-        .groupBy("item")
-        .agg(F.sum("links").alias("links"), F.min("root").alias("root"))
-    )
-    return lookup(documents, outcomes, ["item"]).select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("root", "item").alias("component_id"),
-        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-    )
+    wanted = only(texts, members.select(F.col("item").alias("doc_id")))
+    return documents, members, wanted.toDF("item", "text")
 
 
 def _profile(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
@@ -144,8 +154,8 @@ def _group_members(profiles: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
-def _search(tile: Tile, similarity: Similarity) -> Columns:
-    """For each linked member of a tile, the lowest one it is connected to and its links there."""
+def _search(tile: Tile, similarity: Similarity) -> np.ndarray:
+    """The links of a tile. Its right side is indexed, and each set of its left side is a query."""
     sets = shingle_sets(tile.rows["text"], similarity.shingle_words)
     index = InvertedIndex(sets.take(tile.right))
     # A pair is examined once: in the first group that it shares, and from one of its two ends.
@@ -157,7 +167,4 @@ def _search(tile: Tile, similarity: Similarity) -> Columns:
     linked = np.zeros_like(elsewhere)
     for query in tile.left:
         linked[query, tile.right[index.search(sets[query], required[query, tile.right])]] = True
-    linked |= linked.T
-    items, has_links = tile.rows["item"].to_numpy(), linked.any(axis=1)
-    links = linked @ tile.rows["copies"].to_numpy()
-    return items[has_links], items[first_reachable(linked)][has_links], links[has_links]
+    return linked | linked.T

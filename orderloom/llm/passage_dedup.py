@@ -1,68 +1,31 @@
-"""Removing long passages that an earlier document already holds, by paragraph MinHash.
+"""Removing long passages that an earlier document already holds.
 
-Paragraphs whose MinHash bands collide are verified by their exact Jaccard similarity and clustered
-into components. A cluster stays in the document with the lowest id and is cut from all others.
-
-A passage that was pasted into a different paragraph, or runs over several short ones, makes no two
-paragraphs similar. To find it as well, each run of `min_words` words gets one MinHash value, its
-anchor. Neighbouring runs mostly share theirs, so there is about one for every ten words. Only the
-runs whose anchors collide are then compared, and each that an earlier document holds is cut.
+`repeated_paragraphs` finds by MinHash banding the paragraphs that are nearly the same. A passage
+that was pasted into a different paragraph, or runs over several short ones, makes no two paragraphs
+similar, so `repeated_runs` adds those that are repeated word for word.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import Lists
-from orderloom.llm.documents import only, split_by_id, texts_by_id
-from orderloom.llm.minhash import Banding, sliding_minimum
-from orderloom.llm.similarity import Similarity
+from orderloom.llm.documents import split_by_id, texts_by_id
+from orderloom.llm.passages import SPAN, Passages
+from orderloom.llm.repeated_paragraphs import PARAGRAPH, long_paragraphs, repeated_paragraphs
+from orderloom.llm.repeated_runs import repeated_runs
 from orderloom.llm.tasks import Columns, map_batches
-from orderloom.llm.tiles import BlockSize, Tile, first_reachable, overlaps, search_tiles
-from orderloom.llm.words import WHITE_SPACE, folded_words, shingle_sets, shingles
-from orderloom.operators.components import connected_components
-from orderloom.operators.joins import lookup
-from orderloom.session import concurrently
+from orderloom.llm.tiles import BlockSize
+from orderloom.llm.words import WHITE_SPACE, folded_words
 from orderloom.sources.scratch import materialize, materialize_result
 
 BLOCK_SIZE = BlockSize(texts=256, shingles=200_000)
 
-_SPAN = "struct<start: bigint, end: bigint>"
-_SPANS = f"array<{_SPAN}>"
-_PARAGRAPH = (
-    f"struct<line: int, words: {_SPAN}, item: bigint, n_shingles: bigint, bands: array<bigint>>"
-)
-
-
-@dataclass(frozen=True)
-class Passages:
-    """Which passages count as repeats."""
-
-    min_words: int = 50
-    similarity: Similarity = Similarity()
-    recall: float = 0.995
-    """The chance of finding two paragraphs that just reach the threshold."""
-
-    @property
-    def banding(self) -> Banding:
-        """The bands that give this recall."""
-        return Banding.tuned(self.similarity.threshold, self.recall)
-
-    def runs(self, words: Lists) -> Lists:
-        """The hash of each run of `min_words` words."""
-        return shingles(words, self.min_words, keep_short=False)
-
-    def anchors(self, words: Lists) -> Lists:
-        """For each of the `runs`, the lowest hash of its parts of two thirds its length."""
-        choices = self.min_words // 3 + 1
-        parts = shingles(words, self.min_words - choices + 1, keep_short=False)
-        return sliding_minimum(parts, choices)
+_SPANS = f"array<{SPAN}>"
 
 
 def remove_repeated_passages(
@@ -93,187 +56,24 @@ def _repeats(texts: DataFrame, passages: Passages, block_size: BlockSize) -> Dat
         map_batches(
             texts,
             lambda batch: _profile(batch, passages),
-            f"doc_id bigint, anchors array<bigint>, paragraphs array<{_PARAGRAPH}>",
+            f"doc_id bigint, anchors array<bigint>, paragraphs array<{PARAGRAPH}>",
         )
     )
     paragraphs = profiles.select("doc_id", F.inline("paragraphs"))
+    postings = profiles.select("doc_id", F.explode("anchors").alias("anchor"))
     return (
-        _repeated_paragraphs(paragraphs, texts, passages.similarity, block_size)
-        .union(_repeated_runs(profiles, texts, passages))
+        repeated_paragraphs(paragraphs, texts, passages.similarity, block_size)
+        .union(repeated_runs(postings, texts, passages))
         .groupBy("doc_id")
         .agg(F.collect_list("words").alias("repeated"))
     )
 
 
 def _profile(batch: pa.RecordBatch, passages: Passages) -> Columns:
-    """Each document's anchors and long paragraphs. Those with equal shingles share an `item`."""
     words = folded_words(batch["text"])
     hashes = words.hashes()
-    line_bounds, first_lines = words.lines()
-    lines = Lists(hashes.values, line_bounds)
-    chosen = np.flatnonzero(lines.sizes >= passages.min_words)
-    long = Lists(chosen, np.searchsorted(chosen, first_lines))
-    sets = shingles(lines.take(chosen), passages.similarity.shingle_words).as_sets()
-    paragraphs = {
-        "line": chosen - first_lines[long.owners],
-        "words": _spans(*(line_bounds[chosen + end] - words.bounds[long.owners] for end in (0, 1))),
-        "item": np.add.reduceat(sets.values, sets.bounds[:-1]),
-        "n_shingles": sets.sizes,
-        "bands": passages.banding.keys(sets).to_arrow(),
-    }
-    return (
-        batch["doc_id"],
-        passages.anchors(hashes).as_sets().to_arrow(),
-        Lists(pa.record_batch(paragraphs).to_struct_array(), long.bounds).to_arrow(),
-    )
-
-
-def _repeated_paragraphs(
-    paragraphs: DataFrame, texts: DataFrame, similarity: Similarity, block_size: BlockSize
-) -> DataFrame:
-    """The `doc_id` and `words` of each paragraph whose cluster is also in an earlier document."""
-    first = F.min(F.struct("doc_id", "line", "n_shingles", "bands"))
-    distinct = materialize(
-        paragraphs.groupBy("item")
-        .agg(first.alias("first"), F.max("doc_id").alias("last_holder"))
-        .select("item", "first.*", "last_holder")
-    )
-    roots = connected_components(_similar_paragraphs(distinct, texts, similarity, block_size))
-    clustered = (
-        distinct.select("item", "doc_id", "last_holder")
-        .join(roots.toDF("item", "root"), "item", "left")
-        .withColumn("root", F.coalesce("root", "item"))
-    )
-    keepers = clustered.groupBy("root").agg(F.min("doc_id").alias("keeper"))
-    repeated = lookup(clustered, keepers, ["root"]).where(F.col("last_holder") > F.col("keeper"))
-    return (
-        paragraphs.join(repeated.select("item", "keeper"), "item")
-        .where(F.col("doc_id") > F.col("keeper"))
-        .select("doc_id", "words")
-    )
-
-
-def _similar_paragraphs(
-    distinct: DataFrame, texts: DataFrame, similarity: Similarity, block_size: BlockSize
-) -> DataFrame:
-    """Links that connect all similar paragraphs among those that collide in a band.
-
-    A bucket's group is named after its first item, which merges buckets of the same paragraphs.
-    """
-    banded = distinct.select("item", F.explode("bands").alias("band"))
-    buckets = (
-        banded.groupBy("band")
-        .agg(F.min("item").alias("group"), F.count("*").alias("size"))
-        .where(F.col("size") > 1)
-    )
-    members = materialize(
-        lookup(banded, buckets, ["band"], "inner")
-        .groupBy("item")
-        .agg(F.collect_set("group").alias("groups"))
-        .join(distinct, "item")
-        .select("item", "doc_id", "line", "n_shingles", F.explode("groups").alias("group"))
-    )
-    lines = only(texts, members).select(
-        "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text")
-    )
-    places = members.select("item", "doc_id", "line").distinct()
-    return search_tiles(
-        members.select("item", "n_shingles", "group"),
-        lines.join(places, ["doc_id", "line"]).select("item", "text"),
-        block_size,
-        lambda tile: _verify(tile, similarity),
-        "item bigint, linked_to bigint",
-    )
-
-
-def _verify(tile: Tile, similarity: Similarity) -> Columns:
-    sets = shingle_sets(tile.rows["text"], similarity.shingle_words)
-    items = tile.rows["item"].to_numpy()
-    roots = items[first_reachable(overlaps(sets) >= similarity.required_overlaps(sets.sizes))]
-    return items[items != roots], roots[items != roots]
-
-
-def _repeated_runs(profiles: DataFrame, texts: DataFrame, passages: Passages) -> DataFrame:
-    """The `doc_id` and `words` of the runs that an earlier document holds as well.
-
-    Nearly all are found by a comparison with the first holder of their anchor. The few runs that
-    share an anchor but differ from that document's, at the edges of passages, are joined by hash.
-    """
-    postings = profiles.select("doc_id", F.explode("anchors").alias("anchor"))
-    shared = materialize(_first_holders(postings, "anchor"))
-    origins, repeats = concurrently(
-        texts.sparkSession,
-        lambda: _anchors_by_document(shared.withColumnRenamed("first_holder", "doc_id")),
-        lambda: _anchors_by_document(postings.join(shared, "anchor").where(_is_later())),
-    )
-    originals = map_batches(
-        only(texts, origins).join(origins, "doc_id"),
-        lambda batch: _runs_by_anchor(batch, passages),
-        "anchor bigint, runs array<bigint>",
-    )
-    suspects = (
-        repeats.select("doc_id", F.explode("anchors").alias("anchor"))
-        .join(originals, "anchor")
-        .groupBy("doc_id")
-        .agg(F.collect_list("anchor"), F.flatten(F.collect_list("runs")))
-        .toDF("doc_id", "anchors", "runs")
-    )
-    compared = materialize(
-        map_batches(
-            only(texts, repeats).join(suspects, "doc_id"),
-            lambda batch: _compare_runs(batch, passages),
-            f"doc_id bigint, words {_SPAN}, run bigint",
-        )
-    )
-    differing = compared.dropna(subset="run")
-    later = lookup(differing, _first_holders(differing, "run"), ["run"], "inner").where(_is_later())
-    return compared.where(F.col("run").isNull()).drop("run").union(later.select("doc_id", "words"))
-
-
-def _first_holders(rows: DataFrame, key: str) -> DataFrame:
-    """For each key that occurs more than once, the lowest `doc_id` as its `first_holder`."""
-    counted = rows.groupBy(key).agg(F.min("doc_id").alias("first_holder"), F.count("*").alias("n"))
-    return counted.where(F.col("n") > 1).drop("n")
-
-
-def _is_later() -> Column:
-    return F.col("doc_id") > F.col("first_holder")
-
-
-def _anchors_by_document(rows: DataFrame) -> DataFrame:
-    return materialize(rows.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")))
-
-
-def _anchored_runs(batch: pa.RecordBatch, passages: Passages) -> pa.Table:
-    """Each `run` that has one of its `row`'s `anchors`, with its `doc_id`, `anchor` and `start`."""
-    hashes = folded_words(batch["text"]).hashes()
-    anchors, runs = passages.anchors(hashes), passages.runs(hashes)
-    at = np.flatnonzero(anchors.found_in(Lists.from_arrow(batch["anchors"])))
-    rows = anchors.owners[at]
-    places = {"row": rows, "doc_id": batch["doc_id"].take(rows), "start": at - runs.bounds[rows]}
-    return pa.table(places | {"run": runs.values[at], "anchor": anchors.values[at]})
-
-
-def _runs_by_anchor(batch: pa.RecordBatch, passages: Passages) -> Columns:
-    runs = _anchored_runs(batch, passages).group_by("anchor", use_threads=False)
-    grouped = runs.aggregate([("run", "distinct")])
-    return [grouped[name].combine_chunks() for name in ("anchor", "run_distinct")]
-
-
-def _compare_runs(batch: pa.RecordBatch, passages: Passages) -> Columns:
-    """One span per stretch of runs that are among a row's `runs`, and each other with its hash."""
-    rows, ids, starts, runs, _ = (column.to_numpy() for column in _anchored_runs(batch, passages))
-    by_row = Lists(runs, np.searchsorted(rows, np.arange(len(batch) + 1)))
-    known = by_row.found_in(Lists.from_arrow(batch["runs"]))
-    continues = np.zeros(len(runs) + 1, bool)
-    continues[1:-1] = known[1:] & known[:-1] & (np.diff(rows) == 0) & (np.diff(starts) == 1)
-    first, last = np.flatnonzero(~continues[:-1]), np.flatnonzero(~continues[1:])
-    spans = _spans(starts[first], starts[last] + passages.min_words)
-    return ids[first], spans, pa.array(runs[first], mask=known[first])
-
-
-def _spans(starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    return pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+    anchors = passages.anchors(hashes).as_sets()
+    return batch["doc_id"], anchors.to_arrow(), long_paragraphs(words, hashes, passages)
 
 
 def _cut(batch: pa.RecordBatch) -> Columns:

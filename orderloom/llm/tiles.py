@@ -13,12 +13,14 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import Lists, run_starts
 from orderloom.llm.tasks import Columns, map_partitions, runs_of
+from orderloom.operators.components import connected_components
 from orderloom.operators.joins import lookup, shuffle_partitions
+from orderloom.sources.scratch import materialize
 
 _TILE_KEY = ["group", "low_block", "high_block"]
 _TILES_PER_BATCH = 256
@@ -49,43 +51,103 @@ class Tile:
         return cls(rows, *sides)
 
 
-def search_tiles(
-    members: DataFrame,
-    texts: DataFrame,
-    size: BlockSize,
-    search: Callable[[Tile], Columns],
-    schema: str,
+Search = Callable[[Tile], np.ndarray]
+"""Gives a tile's symmetric matrix of links, with at least those between its two sides."""
+
+
+def count_links(members: DataFrame, texts: DataFrame, size: BlockSize, search: Search) -> DataFrame:
+    """Rows of an `item`, one that it is `linked_to`, and some of its `links`, which add up.
+
+    `members` has a row for each `item` in each `group`, with its `n_shingles`, the `copies` that a
+    link to it counts for, and whatever else the search needs. `texts` has each item's `text`.
+    """
+    dealt = _with_blocks(members.withColumn("settled", F.lit(False)), size)
+    return _search_tiles(_in_all_tiles(dealt, texts), search)
+
+
+def connect_members(
+    members: DataFrame, texts: DataFrame, size: BlockSize, search: Search
 ) -> DataFrame:
-    """The rows that `search` returns, as NumPy columns, for all tiles.
+    """The lowest item of its component, as the `root` of each `item` that is not that one itself.
 
-    `members` has a row for each `item` in each `group`, with `n_shingles` and whatever else the
-    search needs. `texts` has the `text` of each `item`.
+    Unlike `count_links`, this need not see every link. A large group is first dealt into blocks in
+    two ways, which takes linear work and connects nearly all of a group of near copies. Only the
+    members then left outside its largest component are searched against all the others.
     """
-    count = F.count("*")
-    needed = F.ceil(F.greatest(count / size.texts, F.sum("n_shingles") / size.shingles))
-    groups = members.groupBy("group").agg(count.alias("n"), F.least(needed, count).alias("blocks"))
-    # A group's tiles are dealt out in turn, so that no task gets several while others get none.
-    tasks, high = shuffle_partitions(members), F.col("high_block")
-    turn = F.pmod(F.xxhash64("group"), F.lit(tasks)) + high * (high + 1) / 2 + F.col("low_block")
-    seats = (
-        lookup(members, groups.where(F.col("n") > 1), ["group"], "inner")
-        .join(texts, "item")
-        .withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = _with_blocks(members.withColumns({"settled": F.lit(False), "copies": F.lit(1)}), size)
+    dealt = materialize(dealt.join(texts, "item"))
+    is_large = F.col("blocks") > 1
+    block = F.col("deal") * F.col("blocks") + F.pmod(F.xxhash64("item", "deal"), "blocks")
+    deals = dealt.withColumn("deal", F.explode(F.sequence(F.lit(0), is_large.cast("int"))))
+    seats = deals.withColumns(dict.fromkeys(["block", "low_block", "high_block"], block))
+    roots = connected_components(_search_tiles(seats, search).drop("links")).toDF("item", "root")
+    if dealt.where(is_large).isEmpty():
+        return roots
+
+    large = dealt.where(is_large).drop("text", "blocks", "open_blocks").join(roots, "item", "left")
+    large = large.withColumn("root", F.coalesce("root", "item"))
+    sizes = large.groupBy("group", "root").count()
+    largest = sizes.groupBy("group").agg(F.max(F.struct("count", "root")).alias("largest"))
+    marked = lookup(large, largest, ["group"]).withColumn("settled", F.expr("root = largest.root"))
+    large_texts = dealt.where(is_large).select("item", "text").dropDuplicates(["item"])
+    found = _search_tiles(_in_all_tiles(_with_blocks(marked, size), large_texts), search)
+    return connected_components(roots.union(found.drop("links"))).toDF("item", "root")
+
+
+def _with_blocks(members: DataFrame, size: BlockSize) -> DataFrame:
+    """Add each group's number of `blocks`. The first `open_blocks` take those not `settled`."""
+
+    def needed(chosen: Column) -> Column:
+        texts, shingles = F.count_if(chosen), F.sum(F.when(chosen, F.col("n_shingles")))
+        return F.least(F.ceil(F.greatest(texts / size.texts, shingles / size.shingles)), texts)
+
+    settled = F.col("settled")
+    groups = members.groupBy("group").agg(
+        F.count("*").alias("members"),
+        needed(~settled).alias("open_blocks"),
+        (needed(~settled) + needed(settled)).alias("blocks"),
+    )
+    worth_a_search = groups.where("members > 1 AND open_blocks > 0").drop("members")
+    return lookup(members, worth_a_search, ["group"], "inner")
+
+
+def _in_all_tiles(dealt: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each member once for each block that it must meet. Settled ones need not meet each other."""
+    settled, blocks, open_blocks = F.col("settled"), F.col("blocks"), F.col("open_blocks")
+    draw = F.xxhash64("item")
+    block = F.when(settled, open_blocks + F.pmod(draw, blocks - open_blocks))
+    others = F.when(settled, open_blocks).otherwise(blocks)
+    return (
+        dealt.join(texts, "item")
+        .withColumn("block", block.otherwise(F.pmod(draw, open_blocks)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
         .withColumn("low_block", F.least("block", "other"))
         .withColumn("high_block", F.greatest("block", "other"))
-        .drop("n", "blocks", "other")
-        .repartitionById(tasks, (turn % tasks).cast("int"))
-        .sortWithinPartitions(*_TILE_KEY, "item")
     )
 
+
+def _search_tiles(seats: DataFrame, search: Search) -> DataFrame:
+    def outcome(tile: Tile) -> Columns:
+        linked = search(tile)
+        np.fill_diagonal(linked, False)
+        items, links = tile.rows["item"].to_numpy(), linked @ tile.rows["copies"].to_numpy()
+        return [column[links > 0] for column in (items, items[_first_reachable(linked)], links)]
+
     def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         runs = runs_of(batches, lambda batch: [batch[key].to_numpy() for key in _TILE_KEY])
-        found = (search(tile) for tile in map(Tile.of, runs) if len(tile.left) and len(tile.right))
+        found = (outcome(tile) for tile in map(Tile.of, runs) if len(tile.left) and len(tile.right))
         while results := list(islice(found, _TILES_PER_BATCH)):
             yield [np.concatenate(column) for column in zip(*results)]
 
-    return map_partitions(seats, search_all, schema)
+    # A group's tiles are dealt out in turn, so that no task gets several while others get none.
+    tasks, high = shuffle_partitions(seats), F.col("high_block")
+    turn = F.pmod(F.xxhash64("group"), F.lit(tasks)) + high * (high + 1) / 2 + F.col("low_block")
+    placed = seats.repartitionById(tasks, (turn % tasks).cast("int"))
+    return map_partitions(
+        placed.sortWithinPartitions(*_TILE_KEY, "item"),
+        search_all,
+        "item bigint, linked_to bigint, links bigint",
+    )
 
 
 def overlaps(sets: Lists) -> np.ndarray:
@@ -102,7 +164,7 @@ def overlaps(sets: Lists) -> np.ndarray:
     return counts
 
 
-def first_reachable(linked: np.ndarray) -> np.ndarray:
+def _first_reachable(linked: np.ndarray) -> np.ndarray:
     """For each node of a symmetric matrix of links, the lowest node that it is connected to."""
     first = np.arange(len(linked))
     while True:

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderloom.llm import divide_skip, jaccard_join, queries
+from orderloom.llm import divide_skip, jaccard_join, queries, tiles
 from orderloom.llm.arrays import Lists
 from orderloom.llm.jaccard_join import BLOCK_SIZE, drop_near_duplicates, jaccard_components
 from orderloom.llm.signatures import signatures
@@ -63,7 +63,10 @@ def test_links_and_components_agree_with_comparing_all_pairs(spark, width, perce
     texts += ["One", "one", "one two", "ONE  TWO", "É", "é"]
     similarity = Similarity(width, percent / 100)
     found = jaccard_components(documents(spark, texts), similarity, block_size)
-    assert rows_of(found) == by_brute_force(dict(enumerate(texts)), width, percent)
+    expected = by_brute_force(dict(enumerate(texts)), width, percent)
+    assert rows_of(found) == expected
+    kept = drop_near_duplicates(documents(spark, texts), similarity, block_size)
+    assert rows_of(kept, "doc_id") == sorted({(row[2],) for row in expected})
 
 
 def test_a_similarity_that_equals_the_threshold_links(spark):
@@ -78,10 +81,10 @@ def test_copies_boilerplate_and_stock_phrases_put_nobody_into_a_group(spark, mon
 
     def count_members(members, *args):
         searched.append(members.count())
-        return search_tiles(members, *args)
+        return connect_members(members, *args)
 
-    search_tiles = jaccard_join.search_tiles
-    monkeypatch.setattr(jaccard_join, "search_tiles", count_members)
+    connect_members = jaccard_join.connect_members
+    monkeypatch.setattr(jaccard_join, "connect_members", count_members)
     texts = [f"{prose('menu', 20)}\n{prose(n, 80)}" for n in range(300)] + [prose("copy", 80)] * 300
     # Most of the shingles of each of these texts are also in some other one.
     texts += [" ".join(Random(n).choices("abcdefgh", k=900)) for n in range(60)]
@@ -89,6 +92,20 @@ def test_copies_boilerplate_and_stock_phrases_put_nobody_into_a_group(spark, mon
     assert searched == [0]
 
 
+def test_dropping_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
+    seats = []
+
+    def count_seats(rows, search):
+        seats.append(rows.count())
+        return search_tiles(rows, search)
+
+    search_tiles = tiles._search_tiles
+    monkeypatch.setattr(tiles, "_search_tiles", count_seats)
+    docs = documents(spark, [f"{prose('template', 60)} number {n}" for n in range(2000)])
+    assert drop_near_duplicates(docs, block_size=BlockSize(20, 10**6)).count() == 1
+    assert sum(seats) <= 3 * 2000
+
+
 def test_odd_rows(spark):
     near_long = edited(corpus.LONG_TEXT, 0, 50)
     docs = documents(spark, [*ODD_ROWS, (9, near_long)], clashing=True)
