@@ -146,18 +146,20 @@ def _repeat_words(words: Column) -> Column:
     """Sort the runs of words, so that equal ones are neighbours, and count the words they cover."""
 
     def run(start: Column) -> Column:
-        joined = F.concat_ws(" ", *(words[start + step] for step in range(_WINDOW_WORDS)))
-        return F.struct(joined.alias("words"), start.alias("start"))
+        # Plain strings sort several times as fast as structs, so the start is one more word.
+        parts = (words[start + step] for step in range(_WINDOW_WORDS))
+        return F.concat_ws(" ", *parts, start.cast("string"))
 
-    def covered(runs: Column) -> Column:
-        def repeats(this: Column, place: Column) -> Column:
-            before, after = F.get(runs, place - 1), F.get(runs, place + 1)
-            return (this["words"] == before["words"]) | (this["words"] == after["words"])
+    def repeated(runs: Column) -> Column:
+        def has_twin(bare: Column, at: Column) -> Column:
+            return (bare[at] == F.get(bare, at - 1)) | (bare[at] == F.get(bare, at + 1))
 
-        positions = F.transform(
-            F.filter(runs, repeats),
-            lambda this: F.array(*(this["start"] + step for step in range(_WINDOW_WORDS))),
-        )
-        return F.size(F.array_distinct(F.flatten(positions)))
+        without_start = F.transform(runs, lambda this: F.substring_index(this, " ", _WINDOW_WORDS))
+        return let(without_start, lambda bare: F.filter(runs, lambda _, at: has_twin(bare, at)))
+
+    def places(this: Column) -> Column:
+        start = F.substring_index(this, " ", -1).cast("int")
+        return F.sequence(start, start + (_WINDOW_WORDS - 1))
 
-    return let(F.sort_array(per_window(words, _WINDOW_WORDS, run)), covered)
+    repeats = let(F.sort_array(per_window(words, _WINDOW_WORDS, run)), repeated)
+    return F.size(F.array_distinct(F.flatten(F.transform(repeats, places))))
