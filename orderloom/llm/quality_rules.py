@@ -146,7 +146,7 @@ def _repeat_words(words: Column) -> Column:
     """Sort the runs of words, so that equal ones are neighbours, and count the words they cover."""
 
     def run(start: Column) -> Column:
-        # Plain strings sort several times as fast as structs, so the start is one more word.
+        # Plain strings sort faster than structs, so the start is one more word.
         parts = (words[start + step] for step in range(_WINDOW_WORDS))
         return F.concat_ws(" ", *parts, start.cast("string"))
 
