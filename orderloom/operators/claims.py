@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 from itertools import groupby
-from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,8 +38,12 @@ def losing_claimants(
     while True:
         contested = _contested(claims, claimant, keys)
         standing = materialize(_standing(contested, claimant))
-        blocks = max(1, ceil(contested.count() / block_claims))
-        walked = materialize(_walk(contested, standing, claimant, keys, blocks))
+        unsettled = standing.where(F.col("_lost").isNull())
+        size, start = unsettled.agg(F.zeroifnull(F.sum("_claims")), F.min(claimant)).first()
+        blocks = contested.join(unsettled, claimant).repartitionByRange(
+            1 + size // block_claims, claimant, *keys
+        )
+        walked = materialize(_walk(blocks, claimant, keys, start))
         losers.append(standing.drop("_claims").union(walked).where("_lost").select(claimant))
         if walked.where(F.col("_lost").isNull()).isEmpty():
             return reduce(DataFrame.union, losers)
@@ -72,20 +75,18 @@ def _standing(contested: DataFrame, claimant: str) -> DataFrame:
     )
 
 
-def _walk(
-    contested: DataFrame, standing: DataFrame, claimant: str, keys: Sequence[str], blocks: int
-) -> DataFrame:
+def _walk(blocks: DataFrame, claimant: str, keys: Sequence[str], start: int) -> DataFrame:
     """Whether each open claimant has `_lost` to a sure winner of its block, or null if in doubt.
 
     A claimant stays in doubt if the block has only a part of its claims, or one of its keys may
-    be claimed in an earlier block or by another one in doubt.
+    be claimed in an earlier block or by another one in doubt. No open one comes before `start`.
     """
 
     def walk(batches):
         rows = [row for batch in batches for row in zip(*batch.to_pydict().values())]
         held, in_doubt, lost = set(), set(), {}
-        for (who, wanted, start), own in groupby(sorted(rows), lambda row: row[:3]):
-            earliest = {row[4:]: row[3] for row in own}
+        for (who, wanted), own in groupby(sorted(rows), lambda row: row[:2]):
+            earliest = {row[3:]: row[2] for row in own}
             whole = len(earliest) == wanted
             if not lost:
                 # All claimants from here on are either in this block or have been settled.
@@ -102,11 +103,5 @@ def _walk(
         verdicts = [pa.array(list(lost), pa.int64()), pa.array(list(lost.values()), pa.bool_())]
         yield pa.record_batch(verdicts, [claimant, "_lost"])
 
-    unsettled = standing.where(F.col("_lost").isNull())
-    start = unsettled.agg(F.min(claimant)).scalar().alias("_start")
-    return (
-        contested.join(unsettled, claimant)
-        .select(claimant, "_claims", start, "_earliest", *keys)
-        .repartitionByRange(blocks, claimant, *keys)
-        .mapInArrow(walk, f"{claimant} bigint, _lost boolean")
-    )
+    claims = blocks.select(claimant, "_claims", "_earliest", *keys)
+    return claims.mapInArrow(walk, f"{claimant} bigint, _lost boolean")
