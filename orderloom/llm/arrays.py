@@ -38,7 +38,8 @@ class Lists:
     @classmethod
     def from_binary(cls, column: pa.Array, dtype: str = "u1") -> Lists:
         """The numbers whose bytes a binary or string column without nulls holds."""
-        _, offsets, data = column.cast(pa.large_binary()).buffers()
+        column = column.cast(pa.large_binary())
+        _, offsets, data = column.buffers()
         edges = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
         values = np.frombuffer(data or b"", np.uint8)[edges[0] : edges[-1]].view(dtype)
         return cls(values, (edges - edges[0]) // values.itemsize)

@@ -44,6 +44,11 @@ def test_a_sliding_minimum_stays_within_its_list(lists, width):
     assert [row.tolist() for row in found] == expected
 
 
+def test_a_slice_of_a_column_gives_its_own_bytes():
+    column = pa.array([str(number) for number in range(100)])[97:]
+    assert [row.tobytes() for row in Lists.from_binary(column)] == [b"97", b"98", b"99"]
+
+
 def test_tuned_bands_reach_their_recall_on_real_sets():
     banding = Banding.tuned(threshold=0.8, recall=0.995)
     elements = np.random.default_rng(0).integers(-(2**63), 2**63, (4000, 100))
