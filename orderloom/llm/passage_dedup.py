@@ -23,7 +23,7 @@ from orderloom.llm.tiles import BlockSize
 from orderloom.llm.words import WHITE_SPACE, folded_words
 from orderloom.sources.scratch import materialize, materialize_result
 
-BLOCK_SIZE = BlockSize(texts=256, shingles=200_000)
+BLOCK_SIZE = BlockSize(texts=128, shingles=200_000)
 
 _SPANS = f"array<{SPAN}>"
 
