@@ -45,11 +45,6 @@ def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str], feed: DataF
     return table.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
 
 
-def not_matching(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The part of a table whose keys do not occur in `rows`. A null key never occurs."""
-    return lookup(table, rows.select(*keys).distinct(), keys, "left_anti")
-
-
 def not_stored(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Those of some distinct rows that a large table lacks. For few, the table is only scanned."""
     return rows.join(table.join(rows, list(keys), "left_semi"), list(keys), "left_anti")

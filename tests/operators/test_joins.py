@@ -34,7 +34,7 @@ def test_matching_ignores_copies_and_never_matches_null(spark):
     table = frame(spark, [(1,), (1,), (2,), (None,)], key="int")
     others = frame(spark, [(1,), (1,), (None,)], key="int")
     assert rows_of(joins.matching(table, others, ["key"])) == [(1,), (1,)]
-    assert rows_of(joins.not_matching(table, others, ["key"])) == [(None,), (2,)]
+    assert rows_of(joins.not_stored(table.distinct(), others, ["key"])) == [(None,), (2,)]
     flagged = joins.flag_matching(table, others, ["key"], "found")
     assert rows_of(flagged) == [(None, False), (1, True), (1, True), (2, False)]
 
