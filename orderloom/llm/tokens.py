@@ -26,6 +26,8 @@ ID_TYPE = "<u4"
 ID_BYTES = 4
 # A worker forgets the parts that it has encoded once they take more memory than this.
 MEMORY_BYTES = 48 << 20
+# The tokenizer returns about a kilobyte for each part.
+_PARTS_AT_ONCE = 32768
 
 # Steps of a tokenizer that never look across the end of a word.
 _LOCAL_NORMALIZERS = [
@@ -77,6 +79,8 @@ class Encoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
         """The ids of each text and then `end_id`, as a binary column."""
+        # Arrow's allocator would hold on to the earlier copies of the growing memory.
+        pa.default_memory_pool().release_unused()
         data = Lists.from_binary(texts.fill_null(""))
         edges = self._edges(data)
         parts = Lists(data.values, edges).to_binary().view(pa.string()).dictionary_encode()
@@ -110,12 +114,16 @@ class Encoder:
         return self._ids.take(places)
 
     def _learn(self, parts: pa.Array) -> None:
+        steps = range(0, len(parts), _PARTS_AT_ONCE)
+        learned = [self._tokenize(parts[start : start + _PARTS_AT_ONCE]) for start in steps]
+        self._parts = pa.concat_arrays([self._parts, parts])
+        self._ids = pa.concat_arrays([self._ids, *learned])
+
+    def _tokenize(self, parts: pa.Array) -> pa.Array:
         strings = parts.to_numpy(zero_copy_only=False).tolist()
         encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(part.ids for part in encoded), np.uint32)
-        bounds = bounds_of(np.fromiter(map(len, encoded), np.int64))
-        self._parts = pa.concat_arrays([self._parts, parts])
-        self._ids = pa.concat_arrays([self._ids, Lists(ids, bounds).to_arrow()])
+        return Lists(ids, bounds_of(np.fromiter(map(len, encoded), np.int64))).to_arrow()
 
     def _forget(self) -> None:
         self._parts = pa.array([], pa.string())
