@@ -34,6 +34,10 @@ class BlockSize:
     texts: int
     shingles: int
 
+    def blocks_for(self, texts: Column, shingles: Column) -> Column:
+        """How many blocks so many texts with so many shingles need."""
+        return F.least(F.ceil(F.greatest(texts / self.texts, shingles / self.shingles)), texts)
+
 
 @dataclass(frozen=True)
 class Tile:
@@ -61,8 +65,9 @@ def count_links(members: DataFrame, texts: DataFrame, size: BlockSize, search: S
     `members` has a row for each `item` in each `group`, with its `n_shingles`, the `copies` that a
     link to it counts for, and whatever else the search needs. `texts` has each item's `text`.
     """
-    dealt = _with_blocks(members.withColumn("settled", F.lit(False)), size)
-    return _search_tiles(_in_all_tiles(dealt, texts), search)
+    dealt = _with_blocks(members, size)
+    all_open = dealt.withColumns({"settled": F.lit(False), "open_blocks": F.col("blocks")})
+    return _search_tiles(_in_all_tiles(all_open, texts), search)
 
 
 def connect_members(
@@ -74,7 +79,7 @@ def connect_members(
     two ways, which takes linear work and connects nearly all of a group of near copies. Only the
     members then left outside its largest component are searched against all the others.
     """
-    dealt = _with_blocks(members.withColumns({"settled": F.lit(False), "copies": F.lit(1)}), size)
+    dealt = _with_blocks(members.withColumn("copies", F.lit(1)), size)
     dealt = materialize(dealt.join(texts, "item"))
     is_large = F.col("blocks") > 1
     block = F.col("deal") * F.col("blocks") + F.pmod(F.xxhash64("item", "deal"), "blocks")
@@ -84,31 +89,45 @@ def connect_members(
     if dealt.where(is_large).isEmpty():
         return roots
 
-    large = dealt.where(is_large).drop("text", "blocks", "open_blocks").join(roots, "item", "left")
-    large = large.withColumn("root", F.coalesce("root", "item"))
-    sizes = large.groupBy("group", "root").count()
-    largest = sizes.groupBy("group").agg(F.max(F.struct("count", "root")).alias("largest"))
-    marked = lookup(large, largest, ["group"]).withColumn("settled", F.expr("root = largest.root"))
-    large_texts = dealt.where(is_large).select("item", "text").dropDuplicates(["item"])
-    found = _search_tiles(_in_all_tiles(_with_blocks(marked, size), large_texts), search)
+    large = dealt.where(is_large).drop("blocks")
+    marked = _with_settled(large.drop("text").join(roots, "item", "left"), size)
+    large_texts = large.select("item", "text").dropDuplicates(["item"])
+    found = _search_tiles(_in_all_tiles(marked, large_texts), search)
     return connected_components(roots.union(found.drop("links"))).toDF("item", "root")
 
 
 def _with_blocks(members: DataFrame, size: BlockSize) -> DataFrame:
-    """Add each group's number of `blocks`. The first `open_blocks` take those not `settled`."""
+    """The members of the groups that have several, with their group's number of `blocks`."""
+    groups = _totals(members, "group").where(F.col("texts") > 1)
+    blocks = size.blocks_for(F.col("texts"), F.col("shingles"))
+    return lookup(members, groups.select("group", blocks.alias("blocks")), ["group"], "inner")
+
 
-    def needed(chosen: Column) -> Column:
-        texts, shingles = F.count_if(chosen), F.sum(F.when(chosen, F.col("n_shingles")))
-        return F.least(F.ceil(F.greatest(texts / size.texts, shingles / size.shingles)), texts)
+def _with_settled(members: DataFrame, size: BlockSize) -> DataFrame:
+    """The members of the groups that are not connected yet, `settled` if in the largest component.
 
-    settled = F.col("settled")
-    groups = members.groupBy("group").agg(
-        F.count("*").alias("members"),
-        needed(~settled).alias("open_blocks"),
-        (needed(~settled) + needed(settled)).alias("blocks"),
+    The first `open_blocks` of a group's `blocks` are for the others.
+    """
+    members = members.withColumn("root", F.coalesce("root", "item"))
+    largest = F.max(F.struct("texts", "shingles", "root"))
+    others = (F.sum(name) - largest[name] for name in ("texts", "shingles"))
+    open_blocks = size.blocks_for(*others)
+    groups = (
+        _totals(members, "group", "root")
+        .groupBy("group")
+        .agg(
+            largest["root"].alias("settled_root"),
+            open_blocks.alias("open_blocks"),
+            (open_blocks + size.blocks_for(largest["texts"], largest["shingles"])).alias("blocks"),
+        )
     )
-    worth_a_search = groups.where("members > 1 AND open_blocks > 0").drop("members")
-    return lookup(members, worth_a_search, ["group"], "inner")
+    marked = lookup(members, groups.where(F.col("open_blocks") > 0), ["group"], "inner")
+    return marked.withColumn("settled", F.col("root") == F.col("settled_root"))
+
+
+def _totals(members: DataFrame, *keys: str) -> DataFrame:
+    totals = F.count("*").alias("texts"), F.sum("n_shingles").alias("shingles")
+    return members.groupBy(*keys).agg(*totals)
 
 
 def _in_all_tiles(dealt: DataFrame, texts: DataFrame) -> DataFrame:
