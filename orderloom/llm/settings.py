@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from orderloom.session import apply_plan_settings
 
 # A batch of text needs some twenty times its size in working arrays. A longer row comes alone.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 CORPUS_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),

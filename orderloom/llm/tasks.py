@@ -39,6 +39,7 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        _return_memory()
 
     return rows.mapInArrow(run, fields)
 
@@ -55,7 +56,12 @@ def map_column(
 ) -> Column:
     """A column that `function` computes from another, a batch of values at a time."""
     _prepare(SparkSession.active())
-    return F.arrow_udf(lambda values: function(values), data_type)(column)
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(function, batches)
+        _return_memory()
+
+    return F.arrow_udf(run, data_type)(column)
 
 
 def runs_of(
@@ -77,6 +83,12 @@ def runs_of(
         yield pa.concat_batches(held)
 
 
+def _return_memory() -> None:
+    """Hand a finished task's working memory back, as its worker now idles beside the JVM."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _prepare(spark: SparkSession) -> None:
     """Bound the batches unless the session does, and let the executors import the library."""
     apply_corpus_settings(spark)
