@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-from orderloom.llm.html_tree import Element, Page
+from orderloom.llm.html_tree import HEADINGS, Element, Page
 
 # What a page calls the parts around its content, in tags, ARIA roles, classes and ids.
 _CLUTTER_TAGS = frozenset("aside dialog footer form menu nav search".split())
@@ -14,12 +14,21 @@ _CLUTTER_ROLES = frozenset(
 )
 _CLUTTER_NAMES = frozenset(
     """
-    ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies disclaimer foot footer gdpr masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo recommended related replies reply share sharing side sidebar
-    signup social sponsor sponsored subscribe toolbar widget
+    ad ads adslot advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
+    comments consent cookie cookies disclaimer foot footer gdpr login masthead menu modal nav navbar
+    navigation newsletter notice notices notification pager pagination popup promo promoted
+    recommended related replies reply share sharing side sidebar signup social sponsor sponsored
+    subscribe toolbar topbar widget
     """.split()
 )
+# What it prints at the top of such a part.
+_CLUTTER_LABEL = re.compile(
+    r"""(?:advertisement|sponsored(?:\ content|\ links?)?|anzeige|werbung|publicité|publicidad
+      | (?:\d+\ |reader\ )?(?:comments|kommentare|commentaires|comentarios)(?:\ \(\d+\))?
+      | \d+\ (?:comment|replies|responses) | leave\ a\ (?:comment|reply)
+      | related\ (?:articles|posts|stories) | most\ (?:read|popular) | share\ this):?""",
+    re.IGNORECASE | re.VERBOSE,
+)
 # What it calls the content.
 CONTENT_NAMES = frozenset("article body content entry main post story text".split())
 # A word may be numbered. Letters among more digits are part of a generated name, and no word.
@@ -54,7 +63,7 @@ def clutter_of(page: Page) -> set[Element]:
     mains.update(element.parent for element in page.elements if element.tag == "main")
     page.add_up(chars, titles, mains)
 
-    clutter, in_content = set(), set()
+    clutter, in_content = _labelled_boxes(page) - titles.keys() - mains.keys(), set()
     for element in page.elements[1:]:
         if element.parent in in_content or is_declared(element):
             in_content.add(element)
@@ -68,6 +77,26 @@ def clutter_of(page: Page) -> set[Element]:
     return clutter
 
 
+def _labelled_boxes(page: Page) -> set[Element]:
+    """The boxes whose first words are only a label such as "Advertisement" or "3 comments"."""
+    boxes, begun = set(), {page.elements[0]}
+    for paragraph in page.paragraphs:
+        element = paragraph.block
+        box = element.parent.block if element.tag in HEADINGS or element.tag == "p" else element
+        if box not in begun:
+            first_words = "".join(text for text, _ in paragraph.parts).strip()
+            if _CLUTTER_LABEL.fullmatch(first_words):
+                boxes.add(box)
+        while element not in begun:
+            begun.add(element)
+            element = element.parent
+    return {
+        box
+        for box in boxes
+        if box.tag in ("div", "section") and not (is_declared(box) or names_of(box) & CONTENT_NAMES)
+    }
+
+
 def _is_clutter(element: Element, in_content: bool) -> bool:
     if element.tag in _CLUTTER_TAGS or (element.tag == "header" and not in_content):
         return True

@@ -31,6 +31,8 @@ _HINT_FACTOR = 1.5
 _SIBLING_SHARE, _SIBLING_CHARS = 0.25, 80
 # A block with more of its text in links is a menu.
 _MENU_LINK_DENSITY = 0.5
+# Less makes an advert or a teaser of a box that interrupts plain paragraphs.
+_INSET_LINK_DENSITY = 0.2
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -73,9 +75,12 @@ class _ScoredTree:
         self.blocks = _blocks(page, clutter_of(page))
         self._chars: Counter[Element] = Counter()
         self._link_chars: Counter[Element] = Counter()
+        self._paragraph_chars: Counter[Element] = Counter()
         for block in self.blocks:
             self._chars[block.element] += len(block.text)
             self._link_chars[block.element] += block.link_chars
+            if block.element.tag == "p":
+                self._paragraph_chars[block.element.parent] += len(block.text)
         headlines = _headlines(page, self.blocks)
         self._headlines_inside = Counter(headlines)
         page.add_up(self._chars, self._link_chars, self._headlines_inside)
@@ -139,7 +144,10 @@ class _ScoredTree:
 
     def _is_menu(self, element: Element) -> bool:
         is_prose = element.tag in ("p", "li", "td", "th") or element.tag in HEADINGS
-        return not is_prose and self._link_density(element) > _MENU_LINK_DENSITY
+        among_paragraphs = 2 * self._paragraph_chars[element.parent] > self._chars[element.parent]
+        is_inset = element.tag == "div" and among_paragraphs
+        limit = _INSET_LINK_DENSITY if is_inset else _MENU_LINK_DENSITY
+        return not is_prose and self._link_density(element) > limit
 
     def _score(self, element: Element) -> float:
         own_points = self._own_points[self._wrapper[element]]

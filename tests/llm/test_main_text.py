@@ -48,6 +48,35 @@ def test_the_article_is_found_in_any_layout(body):
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{body}") == f"{ONE} {TWO} {THREE}"
 
 
+@pytest.mark.parametrize(
+    "box",
+    [
+        f"<div><small>Advertisement</small><p>{OTHER}</div>",
+        f"<div><p>Sponsored:</p><div>{OTHER}</div></div>",
+        f"<section><h2>12 Comments</h2>{REPLIES * 3}</section>",
+        '<div>Save on all shoes today, <a href="/">see the offer</a></div>',
+    ],
+    ids=["advert", "sponsor", "comments", "teaser"],
+)
+def test_a_box_without_a_telling_name_is_cut_from_the_article(box):
+    page = f"<article><p>{ONE}<p>{TWO}</p>{box}<p>{THREE}</article>"
+    assert main_text(page) == f"{ONE} {TWO} {THREE}"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div><h1>Comments</h1><p>{ONE}</div>",
+        f"<article><h2>Comments</h2><p>{ONE}</article>",
+        f"<article><table><tr><th>Comments<tr><td>{ONE}</table></article>",
+        f'<article><div><a href="/">Comments {ONE[:99]}</a>{ONE[99:]}</div></article>',
+    ],
+    ids=["headline", "heading", "column", "link"],
+)
+def test_a_label_or_link_that_belongs_to_the_article_stays(page):
+    assert main_text(page) == f"Comments {ONE}"
+
+
 def test_text_is_kept_to_the_letter():
     page = "<article><h1> A&amp;B </h1><p>un<i>break</i>able&#33;\n <a href=/>link</a><!--x--><p>3"
     assert main_text(page) == "A&B unbreakable! link 3"
