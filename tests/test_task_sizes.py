@@ -17,6 +17,7 @@ from tests.test_hot_keys import shuffled_rows
 
 QUERIES = [
     reports.monthly_demand_all_states,
+    reports.unused_permissions,
 ]
 
 CUSTOMERS, ORDERS, LINES, TYPES = 300, 5000, 20_000, 200
