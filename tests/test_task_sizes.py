@@ -10,6 +10,7 @@ from random import Random
 import pytest
 
 from orderloom import Tables, build_session, session
+from orderloom.models import queries as models
 from orderloom.operators.joins import shuffle_partitions
 from orderloom.reports import queries as reports
 from tests.support import QUICK_JVM, add_file, assert_matches_sql, sql_path, write_tables
@@ -18,6 +19,7 @@ from tests.test_hot_keys import shuffled_rows
 QUERIES = [
     reports.monthly_demand_all_states,
     reports.unused_permissions,
+    models.recommend_product_types,
 ]
 
 CUSTOMERS, ORDERS, LINES, TYPES = 300, 5000, 20_000, 200
