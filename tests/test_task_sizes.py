@@ -20,6 +20,7 @@ QUERIES = [
     reports.monthly_demand_all_states,
     reports.unused_permissions,
     models.recommend_product_types,
+    reports.monthly_demand_top_state,
 ]
 
 CUSTOMERS, ORDERS, LINES, TYPES = 300, 5000, 20_000, 200
