@@ -12,6 +12,7 @@ import pytest
 from orderloom import Tables, build_session, session
 from orderloom.models import queries as models
 from orderloom.operators.joins import shuffle_partitions
+from orderloom.plans import queries as plans
 from orderloom.reports import queries as reports
 from tests.support import QUICK_JVM, add_file, assert_matches_sql, sql_path, write_tables
 from tests.test_hot_keys import shuffled_rows
@@ -21,6 +22,7 @@ QUERIES = [
     reports.unused_permissions,
     models.recommend_product_types,
     reports.monthly_demand_top_state,
+    plans.gate_then_refresh_stats,
 ]
 
 CUSTOMERS, ORDERS, LINES, TYPES = 300, 5000, 20_000, 200
