@@ -10,10 +10,12 @@ from random import Random
 import pytest
 
 from orderloom import Tables, build_session, session
+from orderloom.jobs import queries as jobs
 from orderloom.models import queries as models
 from orderloom.operators.joins import shuffle_partitions
 from orderloom.plans import queries as plans
 from orderloom.reports import queries as reports
+from orderloom.streaming import queries as streams
 from tests.support import QUICK_JVM, add_file, assert_matches_sql, sql_path, write_tables
 from tests.test_hot_keys import shuffled_rows
 
@@ -23,6 +25,7 @@ QUERIES = [
     models.recommend_product_types,
     reports.monthly_demand_top_state,
     plans.gate_then_refresh_stats,
+    streams.stream_customer_stats,
 ]
 
 CUSTOMERS, ORDERS, LINES, TYPES = 300, 5000, 20_000, 200
@@ -119,6 +122,19 @@ def test_no_task_gets_a_large_part_of_the_lines(observed, shop_dir, query):
     assert max(map(max, stages)) < LINES / 3
 
 
+def test_a_stream_over_many_tasks_ends_as_the_batch_does(observed, shop_dir):
+    results, _ = observed
+    stats = results[streams.stream_customer_stats]
+    assert_matches_sql(stats, shop_dir, jobs.refresh_customer_stats)
+
+
+def test_a_stream_is_fitted_to_the_files_that_wait_for_it(spark, shop_dir, monkeypatch):
+    monkeypatch.setattr(session, "STORED_BYTES_PER_PARTITION", 1 << 10)
+    lines = Tables(spark.newSession(), shop_dir).stream("order_lines")
+    stored = Tables(spark.newSession(), shop_dir).stored("order_lines")
+    assert shuffle_partitions(lines) == shuffle_partitions(stored) > 100
+
+
 def test_opening_tables_bounds_tasks_unless_the_session_sizes_them(spark, shop_dir):
     plain, tuned = spark.newSession(), spark.newSession()
     tuned.conf.set(TASK_BYTES, "1GB")
