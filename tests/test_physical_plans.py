@@ -92,6 +92,12 @@ def test_a_choice_of_makers_reaches_the_scan(tables, plan_of):
         assert rows_of(chosen) == rows_of(tables["order_lines"].where(f"manu_code {condition}"))
 
 
+def test_other_makers_lines_are_dropped_before_any_spelling_is_tried(tables, plan_of):
+    steps = plan_of(of_makers(tables.stored("order_lines"), ["HSK", "NRG"])).split("\n\n")
+    (condition,) = (step for step in steps if "Condition :" in step)
+    assert condition.index("IN (HSK,NRG)") < condition.index("StartsWith")
+
+
 def test_the_gate_shuffles_each_side_once_and_no_table_for_a_small_feed(spark, tables, plan_of):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(judge_lines(tables.stored("incoming_lines"), tables))
