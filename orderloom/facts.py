@@ -7,14 +7,22 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import as_amount, line_cents, total_line_value
 from orderloom.functions.rules import in_range
+from orderloom.operators.joins import join_in_small_tasks
 from orderloom.sources.schemas import PRODUCT
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import Tables
 
 
+def with_orders(tables: Tables, lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Join order lines of `tables` to orders. Bucketed tables are joined where they lie."""
+    if tables.may_be_bucketed:
+        return lines.join(orders, "order_num")
+    return join_in_small_tasks(lines, orders, ["order_num"], tables.stored("order_lines"))
+
+
 def sales(tables: Tables) -> DataFrame:
     """The order lines of known orders, each with its order's customer and date."""
-    return tables["order_lines"].join(tables["sales_orders"], "order_num")
+    return with_orders(tables, tables["order_lines"], tables["sales_orders"])
 
 
 def located_sales(tables: Tables) -> DataFrame:
@@ -24,7 +32,7 @@ def located_sales(tables: Tables) -> DataFrame:
     """
     states = tables["customers"].select("customer_num", "state")
     orders = tables["sales_orders"].join(states, "customer_num")
-    return tables["order_lines"].join(orders, "order_num")
+    return with_orders(tables, tables["order_lines"], orders)
 
 
 def orders_of_range(

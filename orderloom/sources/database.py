@@ -22,6 +22,8 @@ BUCKET_COLUMN = "order_num"
 class DatabaseTables(Tables):
     """The tables of a catalog database, for any report to read in place of a folder."""
 
+    may_be_bucketed = True
+
     def __init__(self, spark: SparkSession, database: str):
         super().__init__(spark, spark.catalog.getDatabase(database).locationUri)
         self.database = database

@@ -1,9 +1,11 @@
+from collections import Counter
 from datetime import date, timedelta
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom import session
 from orderloom.operators import joins
 from orderloom.operators.as_of import join_as_of_date
 from orderloom.operators.search import count_at_most
@@ -95,3 +97,25 @@ def test_a_filter_on_a_search_result_does_not_blow_up_the_plan(spark):
     filtered = searched.where(F.col("found") == 3)
     assert rows_of(filtered, "id") == [(4,), (5,), (6,)]
     assert len(filtered._jdf.queryExecution().optimizedPlan().toString()) < 10_000
+
+
+@pytest.mark.parametrize("grouped", [False, True])
+def test_a_join_in_small_tasks_keeps_all_matches_and_splits_a_hot_key(
+    spark, tmp_path, monkeypatch, grouped
+):
+    monkeypatch.setattr(session, "STORED_BYTES_PER_PARTITION", 1 << 10)
+    keys = [7] * 2000 + [None] * 500 + list(range(1000)) * 3
+    lines = frame(spark, list(enumerate(keys)), line="bigint", key="bigint")
+    lines.repartition(8).write.parquet(str(tmp_path / "lines"))
+    rows = spark.read.parquet(str(tmp_path / "lines"))
+    table = frame(spark, list(enumerate([None, 7, 8, *range(900)])), tag="bigint", key="bigint")
+    if grouped:
+        table = table.groupBy("key").count()
+    with settings(spark, AS_IF_LARGE):
+        joined = joins.join_in_small_tasks(rows, table, ["key"], rows, grouped)
+        placed = joined.withColumn("task", F.spark_partition_id()).toArrow()
+        per_key = rows_of(joined.groupBy("key").count())
+    plain = rows.join(table, "key")
+    assert rows_of(placed, *joined.columns) == rows_of(plain)
+    assert per_key == rows_of(plain.groupBy("key").count())
+    assert max(Counter(placed["task"].to_pylist()).values()) < len(placed) / 5

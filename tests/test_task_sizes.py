@@ -28,6 +28,12 @@ QUERIES = [
     streams.stream_customer_stats,
 ]
 
+# How often each of these queries joins all lines by their order.
+JOINS_BY_ORDER = {
+    reports.monthly_demand_all_states: 1,
+    reports.unused_permissions: 1,
+}
+
 CUSTOMERS, ORDERS, LINES, TYPES = 300, 5000, 20_000, 200
 LINE_FILES = 16
 TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -78,10 +84,10 @@ def shop_dir(tmp_path_factory):
     return folder
 
 
-def run_with_event_log(shop_dir, scratch):
+def run_with_event_log(shop_dir, scratch, queries, sizes):
     session.STORED_BYTES_PER_PARTITION = 12 << 10
     settings = {
-        **AS_IF_LARGE,
+        **sizes,
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.eventLog.enabled": "true",
         "spark.eventLog.dir": str(scratch),
@@ -98,19 +104,32 @@ def run_with_event_log(shop_dir, scratch):
             spark.sparkContext.setLocalProperty("query", query.__name__)
             return query(spark.newSession(), shop_dir).toArrow()
 
-        with ThreadPoolExecutor(len(QUERIES)) as pool:
-            return dict(zip(QUERIES, pool.map(run, QUERIES)))
+        with ThreadPoolExecutor(len(queries)) as pool:
+            return dict(zip(queries, pool.map(run, queries)))
 
 
-@pytest.fixture(scope="module")
-def observed(shop_dir, tmp_path_factory):
-    scratch = tmp_path_factory.mktemp("events")
+def observe(shop_dir, scratch, queries, sizes):
     with ProcessPoolExecutor(1, get_context("spawn")) as process:
-        results = process.submit(run_with_event_log, shop_dir, scratch).result()
+        results = process.submit(run_with_event_log, shop_dir, scratch, queries, sizes).result()
     (event_log,) = scratch.glob("local-*")
     return results, shuffled_rows(event_log)
 
 
+@pytest.fixture(scope="module")
+def observed(shop_dir, tmp_path_factory):
+    return observe(shop_dir, tmp_path_factory.mktemp("events"), QUERIES, AS_IF_LARGE)
+
+
+@pytest.fixture(scope="module")
+def observed_with_large_tasks(shop_dir, tmp_path_factory):
+    sizes = {
+        **AS_IF_LARGE,
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        TASK_BYTES: "1GB",
+    }
+    return observe(shop_dir, tmp_path_factory.mktemp("events"), list(JOINS_BY_ORDER), sizes)
+
+
 @pytest.mark.parametrize("query", QUERIES)
 def test_no_task_gets_a_large_part_of_the_lines(observed, shop_dir, query):
     results, rows = observed
@@ -122,6 +141,17 @@ def test_no_task_gets_a_large_part_of_the_lines(observed, shop_dir, query):
     assert max(map(max, stages)) < LINES / 3
 
 
+@pytest.mark.parametrize("query", JOINS_BY_ORDER)
+def test_lines_are_joined_in_small_tasks_even_if_the_session_allows_large_ones(
+    observed_with_large_tasks, shop_dir, query
+):
+    results, rows = observed_with_large_tasks
+    if sql_path(query).exists():
+        assert_matches_sql(results[query], shop_dir, query)
+    large = [tasks for tasks in rows[query.__name__].values() if sum(tasks) > LINES]
+    assert sum(max(tasks) < LINES / 3 for tasks in large) >= JOINS_BY_ORDER[query]
+
+
 def test_a_stream_over_many_tasks_ends_as_the_batch_does(observed, shop_dir):
     results, _ = observed
     stats = results[streams.stream_customer_stats]
