@@ -13,8 +13,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.facts import with_orders
 from orderloom.operators.components import connected_components
-from orderloom.operators.joins import fan_out, lookup
+from orderloom.operators.joins import fan_out, join_in_small_tasks, lookup, shuffle_partitions
 from orderloom.operators.merge import pick_per_key
 from orderloom.operators.windows import over_slices, row_number
 from orderloom.session import concurrently
@@ -38,7 +39,7 @@ def recommend_product_types(
     if before is not None:
         orders = orders.where(F.col("order_date") < before)
     orders = orders.join(tables["customers"], "customer_num", "left_semi")
-    lines = tables["order_lines"].dropna(subset="stock_num").join(orders, "order_num")
+    lines = with_orders(tables, tables["order_lines"].dropna(subset="stock_num"), orders)
     contents = materialize(lines.select("customer_num", "order_num", "stock_num").distinct())
     owned, families = concurrently(
         tables.spark,
@@ -65,7 +66,7 @@ def type_families(contents: DataFrame) -> DataFrame:
     counted = contents.select("order_num", "stock_num").join(sales, "stock_num")
     leads = counted.groupBy("order_num").agg(F.max(F.struct("orders", "stock_num")).alias("lead"))
     meetings = (
-        lookup(counted, leads, ["order_num"], "inner")
+        join_in_small_tasks(counted, leads, ["order_num"], contents, grouped=True)
         .where(F.col("stock_num") != F.col("lead.stock_num"))
         .groupBy("stock_num", "orders", "lead")
         .count()
@@ -103,14 +104,22 @@ def _offers(owned: DataFrame, types: DataFrame, suggestions: int) -> DataFrame:
         rarity = types.select(*keys, "stock_num", (-F.col("buyers")).alias("rarity"))
         chart = over_slices(rarity, keys, ["rarity", "stock_num"], place=row_number())
         counts = bought.groupBy("customer_num", *keys).count()
-        return fan_out(counts, F.col("count") + suggestions, "place").join(chart, [*keys, "place"])
+        places = materialize(fan_out(counts, F.col("count") + suggestions, "place"))
+        placed = materialize(chart.drop("rarity"))
+        return join_in_small_tasks(places, placed, [*keys, "place"], places)
 
     pair = ["customer_num", "stock_num"]
-    familiar = top_of_chart(["family"], owned.join(types, "stock_num"))
+    familiar, overall = concurrently(
+        owned.sparkSession,
+        lambda: top_of_chart(["family"], owned.join(types, "stock_num")),
+        lambda: top_of_chart([], owned),
+    )
+    # A pair comes at most once from each source, so no task could merge any ahead of the shuffle.
     return (
         familiar.select(*pair, "count", F.lit(False).alias("has_it"))
-        .union(top_of_chart([], owned).select(*pair, F.lit(0), F.lit(False)))
+        .union(overall.select(*pair, F.lit(0), F.lit(False)))
         .union(owned.select(*pair, F.lit(0), F.lit(True)))
+        .repartition(shuffle_partitions(owned), *pair)
         .groupBy(*pair)
         .agg(F.max("count").alias("family_types"), F.bool_or("has_it").alias("has_it"))
         .where(~F.col("has_it"))
