@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.facts import located_sales
+from orderloom.facts import located_sales, with_orders
 from orderloom.functions.money import as_amount, line_cents, total_line_value
 from orderloom.functions.text import sentence
 from orderloom.operators.top import top_groups
@@ -29,10 +29,9 @@ def monthly_demand_top_state(tables: Tables, ranking: DataFrame | None = None) -
         "customer_num", sentence(F.col("lname"), ", ", F.col("fname")).alias("customer_name")
     )
     orders = tables["sales_orders"].join(residents, "customer_num", "left_semi")
+    lines = tables["order_lines"].join(makers, "manu_code", "left_semi")
     demand = (
-        tables["order_lines"]
-        .join(makers, "manu_code", "left_semi")
-        .join(orders, "order_num")
+        with_orders(tables, lines, orders)
         .groupBy("stock_num", F.month("order_date").alias("month"), "customer_num")
         .agg(
             F.count_distinct("order_num").alias("order_count"),
