@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from orderloom.jobs.customer_stats import customer_stats
 from orderloom.jobs.line_gate import admit_lines, grant_permissions, retry_quarantined_lines
 from orderloom.jobs.product_ranking import refresh_product_ranking
+from orderloom.operators.joins import join_in_small_tasks
 from orderloom.sources.schemas import PRODUCT
 from orderloom.sources.scratch import materialize
 from orderloom.sources.warehouse import Warehouse
@@ -76,7 +77,7 @@ def _touched_stats(
         added.select("order_num", "stock_num", F.lit(True))
     )
     types = materialize(
-        lines.join(their_orders, "order_num")
+        join_in_small_tasks(lines, their_orders, ["order_num"], lines)
         .dropna(subset="stock_num")
         .groupBy("customer_num", "stock_num")
         .agg(F.bool_and("is_new").alias("is_new"))

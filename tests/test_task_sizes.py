@@ -34,6 +34,7 @@ JOINS_BY_ORDER = {
     reports.unused_permissions: 1,
     models.recommend_product_types: 2,
     reports.monthly_demand_top_state: 1,
+    plans.gate_then_refresh_stats: 1,
 }
 
 CUSTOMERS, ORDERS, LINES, TYPES = 300, 5000, 20_000, 200
